@@ -1,0 +1,34 @@
+"""Where the batch jobs keep their layers inside one output folder."""
+
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Outputs:
+    """The folders under ``root``."""
+
+    root: str
+
+    @property
+    def archive(self) -> str:
+        """The raw archive of both feeds."""
+        return f"{self.root}/parquet"
+
+    @property
+    def fact_trip(self) -> str:
+        """The trip fact table."""
+        return f"{self.root}/report/fact_trip"
+
+    @property
+    def revenue_zones(self) -> str:
+        """The revenue report by zone name."""
+        return f"{self.root}/report/revenue_zones"
+
+    @property
+    def revenue(self) -> str:
+        """The revenue report by location id."""
+        return f"{self.root}/report/revenue"
+
+    def warehouse(self, table: str) -> str:
+        """The files of a warehouse table that a job has to create."""
+        return f"{self.root}/warehouse/{table}"
