@@ -73,10 +73,14 @@ def net_flows(trips: DataFrame) -> DataFrame:
     ).where("locationid IS NOT NULL AND moment IS NOT NULL")
     hour_no = F.col("hour_no")
     net_flow = F.col("arrivals") - F.col("departures")
-    since_midnight = Window.partitionBy("locationid", F.floor(hour_no * HOUR / DAY)).orderBy(hour_no)
+    day_no = F.floor(hour_no * HOUR / DAY)
+    since_midnight = Window.partitionBy("locationid", day_no).orderBy(hour_no)
     return (
         ends.groupBy("locationid", F.floor(to_seconds("moment") / HOUR).alias("hour_no"))
-        .agg(F.count_if("arrives").alias("arrivals"), F.count_if(~F.col("arrives")).alias("departures"))
+        .agg(
+            F.count_if("arrives").alias("arrivals"),
+            F.count_if(~F.col("arrives")).alias("departures"),
+        )
         .select(
             "locationid",
             from_seconds(hour_no * HOUR).alias("hour_start"),
@@ -109,6 +113,8 @@ def demand_spikes(
         .agg(F.count("*").alias("pickups"))
         .withColumn("earlier", F.zeroifnull(F.sum("pickups").over(same_weekday_before)))
         .where(F.col("trip_date").between(first_judged, F.lit(span.last_day)))
-        .where((F.col("pickups") >= min_pickups) & (F.col("pickups") * weeks > F.col("earlier") * factor))
-        .select("pulocationid", "trip_date", "pickups", (F.col("earlier") / weeks).alias("usual_pickups"))
+        .where(F.col("pickups") >= min_pickups)
+        .where(F.col("pickups") * weeks > F.col("earlier") * factor)
+        .withColumn("usual_pickups", F.col("earlier") / weeks)
+        .drop("earlier")
     )

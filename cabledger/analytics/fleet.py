@@ -38,7 +38,10 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
     return (
         changes.withColumn("under_way", F.sum("change").over(since_midnight))
         .groupBy("service_type", "day")
-        .agg(peak["under_way"].alias("peak_trips"), from_seconds(-peak["earliness"]).alias("peak_at"))
+        .agg(
+            peak["under_way"].alias("peak_trips"),
+            from_seconds(-peak["earliness"]).alias("peak_at"),
+        )
         .select("service_type", _date_of("day").alias("trip_date"), "peak_trips", "peak_at")
     )
 
@@ -58,7 +61,10 @@ def waits_after_dropoff(trips: DataFrame, max_wait: int = HOUR) -> DataFrame:
         )
         .where("locationid IS NOT NULL AND second IS NOT NULL")
         .groupBy("locationid", "second")
-        .agg(F.count_if(~F.col("is_pickup")).alias("dropoffs"), F.bool_or("is_pickup").alias("has_pickup"))
+        .agg(
+            F.count_if(~F.col("is_pickup")).alias("dropoffs"),
+            F.bool_or("is_pickup").alias("has_pickup"),
+        )
     )
     later_seconds = (
         Window.partitionBy("locationid", "day")
@@ -67,6 +73,7 @@ def waits_after_dropoff(trips: DataFrame, max_wait: int = HOUR) -> DataFrame:
     )
     wait = F.min(F.when(F.col("has_pickup"), second)).over(later_seconds) - second
     followed = F.when(F.col("wait") <= max_wait, F.col("dropoffs")).otherwise(0)
+    seconds_waited = F.sum(followed * F.col("wait"))
     return (
         _in_days_within_reach(seconds, before=max_wait, after=0)
         .withColumn("wait", wait)
@@ -75,7 +82,7 @@ def waits_after_dropoff(trips: DataFrame, max_wait: int = HOUR) -> DataFrame:
         .agg(
             F.sum("dropoffs").alias("dropoffs"),
             F.sum(followed).alias("followed"),
-            F.try_divide(F.sum(followed * F.col("wait")), F.sum(followed)).alias("avg_wait_seconds"),
+            F.try_divide(seconds_waited, F.sum(followed)).alias("avg_wait_seconds"),
         )
     )
 
@@ -104,7 +111,7 @@ def pooling_potential(trips: DataFrame, max_gap: int = 5 * MINUTE) -> DataFrame:
         .groupBy("pulocationid", month_start(_date_of("day")).alias("pickup_month"))
         .agg(
             F.sum("rides").alias("rides"),
-            F.sum(F.when(F.col("partners") > 0, F.col("rides")).otherwise(0)).alias("poolable_rides"),
+            F.expr("sum(if(partners > 0, rides, 0)) AS poolable_rides"),
             F.max("partners").alias("max_partners"),
         )
     )
@@ -126,11 +133,15 @@ def minimum_fleet(trips: DataFrame, max_idle: int = 30 * MINUTE) -> DataFrame:
         .selectExpr(
             "service_type",
             "day",
-            "stack(2, pulocationid, pickup, true, dolocationid, dropoff, false) AS (zone, second, departs)",
+            """stack(2, pulocationid, pickup, true,
+                     dolocationid, dropoff, false) AS (zone, second, departs)""",
         )
         .where(_is_in_own_day())
         .groupBy(*zone_day, "second")
-        .agg(F.count_if("departs").alias("departures"), F.count_if(~F.col("departs")).alias("arrivals"))
+        .agg(
+            F.count_if("departs").alias("departures"),
+            F.count_if(~F.col("departs")).alias("arrivals"),
+        )
     )
     in_time_order = Window.partitionBy(zone_day).orderBy("second")
     too_long_ago = in_time_order.rangeBetween(Window.unboundedPreceding, -max_idle - 1)
@@ -172,7 +183,8 @@ def _in_seconds(trips: DataFrame) -> DataFrame:
 
 def _distinct_rides(trips: DataFrame) -> DataFrame:
     """Each combination of service, route and times once, if none of them is null."""
-    return _in_seconds(trips.dropna(subset=[*ROUTE, "pickup_datetime", "dropoff_datetime"])).distinct()
+    complete = trips.dropna(subset=[*ROUTE, "pickup_datetime", "dropoff_datetime"])
+    return _in_seconds(complete).distinct()
 
 
 def _in_days_within_reach(seconds: DataFrame, before: int, after: int) -> DataFrame:

@@ -19,10 +19,15 @@ def top_zones_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's monthly revenue against the month before, the year before and the year to date."""
+    """Each zone's monthly revenue against the month and the year before, with the year to date."""
     return revenue.revenue_growth(Tables(spark, data_dir).zoned_trips())
 
 
+def revenue_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into the effects of volume, zone mix and price."""
+    return revenue.revenue_bridge(Tables(spark, data_dir).zoned_trips())
+
+
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless daily series per service, with a seven-day average and a running total."""
     return revenue.daily_trend(Tables(spark, data_dir).trips())

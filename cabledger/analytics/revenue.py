@@ -60,7 +60,7 @@ def revenue_cube(zoned: DataFrame) -> DataFrame:
 
 
 def top_zones(zoned: DataFrame, count: int = 10) -> DataFrame:
-    """The ``count`` zone names with the most revenue per service and month, and their share of it."""
+    """The ``count`` zone names with the most revenue per service and month, and their share."""
     month = Window.partitionBy("service_type", "revenue_month")
     return (
         _monthly_cents(zoned.where("pickup_zone IS NOT NULL"))
@@ -102,6 +102,41 @@ def revenue_growth(zoned: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(zoned: DataFrame) -> DataFrame:
+    """Why a service's revenue differs from that of the calendar month before, in three effects.
+
+    Volume is the change in trips at the earlier average total. Price is the change of the average
+    within each zone served in both months. Mix is the rest: trips moving to dearer or cheaper
+    zones. The previous total and the three effects add up to the month's total.
+    """
+
+    def month_before(column: str, *series: str) -> Column:
+        by_month = Window.partitionBy(*series).orderBy(month_number("revenue_month"))
+        return F.sum(column).over(by_month.rangeBetween(-1, -1))
+
+    def at_earlier_average(*series: str) -> Column:
+        return F.col("trips") * month_before("cents", *series) / month_before("trips", *series)
+
+    return (
+        _monthly_cents(zoned)
+        .withColumn("price", F.col("cents") - at_earlier_average("service_type", "revenue_zone"))
+        .groupBy("service_type", "revenue_month")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("trips", "cents", "price")))
+        .withColumn("previous", month_before("cents", "service_type"))
+        .withColumn("scaled", at_earlier_average("service_type"))
+        .where("previous IS NOT NULL")
+        .select(
+            "service_type",
+            "revenue_month",
+            units("previous").alias("previous_total"),
+            units(F.expr("scaled - previous")).alias("volume_effect"),
+            units(F.expr("cents - scaled - price")).alias("mix_effect"),
+            units("price").alias("price_effect"),
+            units("cents").alias("total_amount"),
+        )
+    )
+
+
 def daily_trend(trips: DataFrame) -> DataFrame:
     """Trips and revenue of each service on every day that the files cover, also on empty days."""
     services = F.explode(F.lit([feed.name for feed in FEEDS]))
@@ -130,7 +165,8 @@ def payment_mix(trips: DataFrame) -> DataFrame:
     ``tip_rate`` is tips over fares among trips with a positive fare and a tip that is not negative.
     """
     can_tip = F.expr("fare_amount > 0 AND tip_amount >= 0")
-    tips, fares = (F.sum(F.when(can_tip, hundredths(name))) for name in ("tip_amount", "fare_amount"))
+    tips = F.sum(F.when(can_tip, hundredths("tip_amount")))
+    fares = F.sum(F.when(can_tip, hundredths("fare_amount")))
     month = Window.partitionBy("service_type", "revenue_month")
     return (
         trips.groupBy(
@@ -162,9 +198,11 @@ def fares_by_distance_band(trips: DataFrame) -> DataFrame:
     band_from = F.coalesce(*(F.when(distance >= low, low) for low in reversed(DISTANCE_BANDS)))
     banded = trips.where("trip_distance > 0 AND fare_amount > 0").withColumn("band_from", band_from)
     driven = F.sum(hundredths("trip_distance")).alias("distance")
-    counts = materialize(value_counts(banded, band, hundredths("fare_amount"), driven), "fare-counts")
+    cents = hundredths("fare_amount")
+    counts = materialize(value_counts(banded, band, cents, driven), "fare-counts")
 
-    middles = wide_order_statistics(counts, band, {"lower": at_fraction(1, 2), "upper": upper_middle})
+    middle_positions = {"lower": at_fraction(1, 2), "upper": upper_middle}
+    middles = wide_order_statistics(counts, band, middle_positions)
     prices = counts.groupBy(band).agg(
         F.expr("try_divide(sum(value * frequency), sum(distance)) AS fare_per_mile")
     )

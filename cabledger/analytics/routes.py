@@ -59,6 +59,6 @@ def duration_percentiles(trips: DataFrame) -> DataFrame:
     group = [*ROUTE, "rush_hour"]
     rush_hour = (iso_weekday("pickup_datetime") <= 5) & F.hour("pickup_datetime").isin(*RUSH_HOURS)
     timed = trips.where(has_route() & has_plausible_duration()).withColumn("rush_hour", rush_hour)
-    positions = {f"p{percent}_seconds": at_fraction(percent, 100) for percent in DURATION_PERCENTILES}
+    positions = {f"p{share}_seconds": at_fraction(share, 100) for share in DURATION_PERCENTILES}
     counts = value_counts(timed, group, trip_seconds())
     return order_statistics(counts, group, positions).withColumnRenamed("n", "trips")

@@ -1,18 +1,18 @@
-"""A uniform sample of fixed size from each monthly file, the same on every run and every cluster."""
+"""A uniform sample of fixed size from each monthly file, the same on every run and cluster."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.analytics.sketches import fingerprint
+from cabledger.functions.hashing import fingerprint
 from cabledger.operators.joins import lookup_table
+from cabledger.operators.unify import FILE_KEY
 
-FILE_KEY = ["service_type", "file_month"]
 # Two hashes, so that different records do not share an identity even among trillions.
 IDENTITY = ["identity_high", "identity_low"]
 
 
 def sample_files(trips: DataFrame, size: int = 1000, seed: int = 0) -> DataFrame:
-    """Draw ``size`` trips from each file without replacement, each with the ``weight`` it stands for.
+    """Draw ``size`` trips from each file without replacement, each with its ``weight`` in trips.
 
     Every row runs a race with an exponentially distributed time, and the fastest of a file are
     drawn. Times come from a hash of the record rather than from its position, so the layout of the
@@ -23,7 +23,7 @@ def sample_files(trips: DataFrame, size: int = 1000, seed: int = 0) -> DataFrame
     identified = trips.withColumns(
         {name: fingerprint(trips.columns, 2 * seed + half) for half, name in enumerate(IDENTITY)}
     )
-    file_sizes = lookup_table(trips.groupBy(FILE_KEY).agg(F.count("*").alias("n")), "file-sizes")
+    file_sizes = lookup_table(trips.groupBy(*FILE_KEY).agg(F.count("*").alias("n")), "file-sizes")
     # About ``time * n`` rows finish by any time. That fewer than ``size`` do by this one has a
     # chance below 1e-40.
     expected_finishers = F.lit(2 * size + 200)
@@ -31,12 +31,12 @@ def sample_files(trips: DataFrame, size: int = 1000, seed: int = 0) -> DataFrame
     records = (
         identified.groupBy(*FILE_KEY, *IDENTITY)
         .agg(F.count("*").alias("copies"))
-        .join(file_sizes, FILE_KEY)
+        .join(file_sizes, list(FILE_KEY))
         .where(cutoff.isNull() | (_time_to_next_finish(F.lit(0).cast("long")) <= cutoff))
     )
     finished = F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1))
     in_record = Window.partitionBy(*FILE_KEY, *IDENTITY).orderBy("finished")
-    in_file = Window.partitionBy(FILE_KEY).orderBy("time", *IDENTITY)
+    in_file = Window.partitionBy(*FILE_KEY).orderBy("time", *IDENTITY)
     drawn = (
         records.withColumn("finished", finished)
         .withColumn("time", F.sum(_time_to_next_finish(F.col("finished"))).over(in_record))

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabledger.functions.hashing import fingerprint
 from cabledger.operators.zones import ROUTE, has_route
 
 QUANTILE_MEASURES = ("total_amount", "trip_distance")
@@ -17,7 +18,7 @@ SKETCHED_KEYS = {"trips": ("vendorid", "pickup_datetime", *ROUTE), "routes": ROU
 def amount_quantiles(
     trips: DataFrame, percents: Sequence[int] = PERCENTS, rank_error: float = 0.0005
 ) -> DataFrame:
-    """Quantiles of totals and distances per monthly file, each off by at most ``rank_error`` in rank."""
+    """Quantiles of totals and distances per monthly file, within ``rank_error`` in rank."""
     fractions = [percent / 100 for percent in percents]
     summaries = [
         F.struct(
@@ -38,7 +39,7 @@ def amount_quantiles(
 
 
 def sketch_files(trips: DataFrame) -> DataFrame:
-    """One row per monthly file: its exact rows, and HyperLogLog sketches of its trips and routes."""
+    """Per monthly file: its exact rows, and HyperLogLog sketches of its trips and routes."""
     return trips.groupBy("service_type", "file_month").agg(
         F.count("*").alias("row_count"),
         *(
@@ -64,7 +65,7 @@ def estimate_distinct(sketches: DataFrame) -> DataFrame:
 
 
 def frequent_slots(trips: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The combinations of route and hour that carry at least one in ``one_in`` of a service's trips.
+    """Combinations of route and hour that carry at least one in ``one_in`` of a service's trips.
 
     A task's counters number at most routes times hours, however many trips it reads. They are the
     bounded summary already, so the estimate is the true count and needs no lossy sketch.
@@ -77,9 +78,3 @@ def frequent_slots(trips: DataFrame, one_in: int = 1000) -> DataFrame:
     services = slots.groupBy("service_type").agg(F.sum("estimated_trips").alias("service_trips"))
     is_frequent = F.col("estimated_trips") * one_in >= F.col("service_trips")
     return slots.join(services, "service_type").where(is_frequent)
-
-
-def fingerprint(columns: Sequence[str], seed: int = 0) -> Column:
-    """A 64-bit hash in which null is a value: ``xxhash64`` alone confuses (1, null) with (null, 1)."""
-    parts = ", ".join(f"{name} IS NULL, {name}" for name in columns)
-    return F.expr(f"xxhash64({seed}, {parts})")

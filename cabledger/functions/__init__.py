@@ -1 +1 @@
-"""Column expressions shared by all jobs: money, wall-clock time and typed CSV fields."""
+"""Column expressions shared by all jobs: money, wall-clock time, CSV fields and hashes."""

@@ -4,6 +4,8 @@ Spark's own casts are lenient: they trim white space and accept ``NaN``, ``1e5``
 a time. The feeds write none of these, so such a field is damage and must not pass for a value.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from cabledger.feeds import DOUBLE, INT, STRING, TIMESTAMP
 
 # How the feeds spell a value of each type. The cast then rejects overflow and impossible dates.
 SPELLINGS = {
-    INT: r"[+-]?[0-9]+",
+    INT: r"[+-]?[0-9]++",
     DOUBLE: r"[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)",
     TIMESTAMP: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    STRING: r"[^,]*+",
 }
 
 
@@ -30,6 +33,12 @@ def fits(column: str, kind: str) -> Column:
     return parse_field(column, kind).isNotNull()
 
 
+def is_spelled_right(line: str, kinds: Iterable[str]) -> Column:
+    """Whether a line has one field per type, each empty or spelled like a value of that type."""
+    fields = ",".join(f"(?:{SPELLINGS[kind]})?+" for kind in kinds)
+    return F.col(line).rlike(rf"\A{fields}\z")
+
+
 def split_fields(line: str | Column) -> Column:
     """A line's fields. The feeds never quote, so every comma separates."""
     return F.split(line, ",")

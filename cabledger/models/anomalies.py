@@ -72,16 +72,17 @@ def with_anomaly_scores(trips: DataFrame, norms: DataFrame) -> DataFrame:
         )
     length = F.sqrt(sum(F.pow(F.zeroifnull(name), 2) for name in SIGNALS))
     strongest = F.greatest(*(F.abs(name) for name in SIGNALS))
+    if_strongest = (F.when(F.abs(name) == strongest, name) for name in SIGNALS)
     return scored.withColumns(
         {
             "anomaly_score": F.rint(F.least(length, F.lit(MAX_SCORE)) * 100) / 100,
-            "main_signal": F.coalesce(*(F.when(F.abs(name) == strongest, name) for name in SIGNALS)),
+            "main_signal": F.coalesce(*if_strongest),
         }
     )
 
 
 def with_anomaly_rank(scored: DataFrame) -> DataFrame:
-    """Add ``anomaly_rank``: 1 plus the number of trips with a higher score. Trips are not sorted."""
+    """Add ``anomaly_rank``, 1 plus the number of trips with a higher score, without a sort."""
     counts = sorted(scored.groupBy("anomaly_score").count().collect(), reverse=True)
     first_ranks = accumulate((trips for _, trips in counts), initial=1)
     ranks = literal_table(

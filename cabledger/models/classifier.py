@@ -34,7 +34,11 @@ def fit_classifier(rows: DataFrame, traits: Mapping[str, Column], outcome: Colum
         FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=HASHED_FEATURES),
         # A fixed prior on each coefficient, which weighs less the more examples there are.
         LogisticRegression(
-            family="binomial", weightCol="weight", regParam=3 / examples, standardization=False, tol=1e-4
+            family="binomial",
+            weightCol="weight",
+            regParam=3 / examples,
+            standardization=False,
+            tol=1e-4,
         ),
     ]
     return Pipeline(stages=stages).fit(counts)

@@ -10,7 +10,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import HOUR, MINUTE, has_plausible_duration, iso_weekday, trip_seconds
+from cabledger.functions.clock import (
+    HOUR,
+    MINUTE,
+    has_plausible_duration,
+    iso_weekday,
+    trip_seconds,
+)
 from cabledger.functions.money import has_plausible_distance
 from cabledger.operators.zones import has_route
 from cabledger.storage import materialize
@@ -49,7 +55,9 @@ def train_duration_model(trips: DataFrame, path: str) -> None:
         FeatureHasher(
             inputCols=[*TRAITS, *DISTANCE_TERMS], outputCol="features", numFeatures=HASHED_FEATURES
         ),
-        LinearRegression(weightCol="weight", regParam=10 / examples, standardization=False, tol=1e-3),
+        LinearRegression(
+            weightCol="weight", regParam=10 / examples, standardization=False, tol=1e-3
+        ),
     ]
     Pipeline(stages=stages).fit(averages).save(path)
 

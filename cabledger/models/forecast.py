@@ -14,7 +14,7 @@ PATTERN_PRIOR_PICKUPS = 100
 
 
 def daily_pickups(trips: DataFrame) -> DataFrame:
-    """A stored count of ``pickups`` per service, zone and ``day``, of trips filed in their own month."""
+    """Stored ``pickups`` per service, zone and ``day``, of the trips filed in their own month."""
     counts = (
         trips.where(F.isnotnull("pulocationid") & (months_late() == 0))
         .groupBy("service_type", "pulocationid", F.to_date("pickup_datetime").alias("day"))
@@ -27,8 +27,8 @@ def forecast_month(daily: DataFrame, month: date) -> DataFrame:
     """``forecast_pickups`` for each zone and ``day`` of ``month``, from the days before it only.
 
     Each feed is forecast on its own and from only the months it delivered, so an absent file is not
-    mistaken for a month without demand. A zone gets its share of the feed's pickups on that weekday,
-    corrected by its own weekly pattern as far as its volume supports that.
+    mistaken for a month without demand. A zone gets its share of the feed's pickups on that
+    weekday, corrected by its own weekly pattern as far as its volume supports that.
     """
     history = daily.where(F.col("day") < month).withColumn("weekday", F.weekday("day"))
     zone = ["service_type", "pulocationid"]
@@ -84,6 +84,7 @@ def _feed_weekdays(history: DataFrame) -> DataFrame:
     age = F.datediff(F.max("day").over(feed), "day")
     recent_level = over_feed("recent_pickups") / over_feed("recent_days")
     long_run_level = over_feed("weekday_pickups") / over_feed("days")
+    feed_forecast = F.col("weekday_pickups") / F.col("days") * recent_level / long_run_level
     return (
         delivered_days.join(per_day, ["service_type", "day"], "left")
         .fillna(0, ["pickups"])
@@ -100,7 +101,7 @@ def _feed_weekdays(history: DataFrame) -> DataFrame:
             "weekday",
             "weekday_pickups",
             over_feed("weekday_pickups").alias("feed_pickups"),
-            (F.expr("weekday_pickups / days") * recent_level / long_run_level).alias("feed_forecast"),
+            feed_forecast.alias("feed_forecast"),
         )
     )
 

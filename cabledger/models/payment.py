@@ -20,7 +20,7 @@ def train_payment_model(trips: DataFrame, path: str) -> None:
 
 
 def with_predicted_payment(trips: DataFrame, path: str) -> DataFrame:
-    """Add ``predicted_payment_type``, the likelier of card and cash, whatever nulls a trip holds."""
+    """Add ``predicted_payment_type``, the likelier of card and cash, whatever a trip's nulls."""
     likelier = F.when(F.col("card_chance") >= 0.5, CARD_PAYMENT).otherwise(CASH_PAYMENT)
     scored = with_chance(trips, _traits(), PipelineModel.load(path), "card_chance")
     return scored.select(*trips.columns, likelier.alias("predicted_payment_type"))

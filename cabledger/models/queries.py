@@ -31,7 +31,12 @@ def trip_duration_model(
     model_path = work_folder(spark, "duration-model")
     duration.train_duration_model(trips.where(~is_later), model_path)
     return duration.with_predicted_seconds(trips.where(is_later), model_path).select(
-        "service_type", "pickup_datetime", *ROUTE, "trip_distance", "actual_seconds", "predicted_seconds"
+        "service_type",
+        "pickup_datetime",
+        *ROUTE,
+        "trip_distance",
+        "actual_seconds",
+        "predicted_seconds",
     )
 
 
@@ -73,7 +78,7 @@ def payment_type_imputation(
 def zone_demand_forecast(
     spark: SparkSession, data_dir: str, month: date = date(2021, 6, 1)
 ) -> DataFrame:
-    """Each zone's forecast daily pickups for a month, beside the actual ones and a naive baseline."""
+    """Each zone's forecast daily pickups for a month, beside the actual ones and a baseline."""
     return forecast.backtest_month(forecast.daily_pickups(Tables(spark, data_dir).trips()), month)
 
 

@@ -60,7 +60,7 @@ def fit_tariffs(trips: DataFrame) -> DataFrame:
 
 
 def _exact_sums(metered: DataFrame) -> DataFrame:
-    """Sum in fast 64-bit integers within a task, and in decimals, which cannot overflow, across tasks."""
+    """Sum in fast 64-bit integers within a task, and across tasks in decimals, which have room."""
     terms = {"trips": "1", **{name: name for name in VARIABLES}}
     terms |= {name: f"{a} * {b}" for name, (a, b) in PRODUCTS.items()}
     return (
@@ -73,7 +73,7 @@ def _exact_sums(metered: DataFrame) -> DataFrame:
 
 
 def _cross_difference(a: str, b: str, c: str, d: str) -> Column:
-    """``a * b - c * d``: exact if it fits a decimal, else in doubles with their noise taken as 0."""
+    """``a * b - c * d``: exact if it fits a decimal, else in doubles whose noise counts as 0."""
     exact = f"double(try_subtract(try_multiply({a}, {b}), try_multiply({c}, {d})))"
     left, right = f"double({a}) * double({b})", f"double({c}) * double({d})"
     inexact = f"if(abs({left} - {right}) > 1e-14 * abs({left}), {left} - {right}, 0)"

@@ -20,7 +20,7 @@ Centres = dict[int, list[float]]
 
 
 def hourly_profiles(trips: DataFrame, min_pickups: int = 20) -> DataFrame:
-    """Each zone's ``pickups``, its ``profile`` of shares by hour of day, and its earliest peak hour."""
+    """Each zone's ``pickups``, its ``profile`` of shares by hour, and its earliest peak hour."""
     per_hour = ", ".join(f"sum(if(hour = {hour}, count, 0))" for hour in HOURS)
     return (
         trips.where("pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL")
@@ -68,7 +68,8 @@ def _topped_up(profiles: DataFrame, centres: list[list[float]], clusters: int) -
     """
     while len(centres) < clusters:
         gap = _nearest(dict(enumerate(centres)))["squared_distance"] if centres else F.lit(1.0)
-        seed = profiles.where(gap > 0).orderBy(F.desc(gap * F.col("pickups")), "pulocationid").first()
+        farthest_first = [F.desc(gap * F.col("pickups")), "pulocationid"]
+        seed = profiles.where(gap > 0).orderBy(farthest_first).first()
         if seed is None:
             break
         centres = [*centres, seed.profile]
@@ -87,7 +88,7 @@ def _cluster_means(profiles: DataFrame, centres: Centres) -> Centres:
 
 
 def _nearest(centres: Centres) -> Column:
-    """The ``squared_distance`` from a row's profile to the nearest centre, and that centre's ``label``."""
+    """The ``label`` of the centre nearest to a row's profile, and its ``squared_distance``."""
     listed = ", ".join(
         f"struct({label}, array({', '.join(f'{share!r}D' for share in centre)}))"
         for label, centre in centres.items()

@@ -12,8 +12,10 @@ SWEEPS_PER_CHECKPOINT = 4
 MAX_CHECKPOINTS = 2000
 
 
-def balance_flows(trips: DataFrame, first_current_month: date, tolerance: float = 1e-8) -> DataFrame:
-    """The trips to expect on each route if only the zones' totals had changed since the base period.
+def balance_flows(
+    trips: DataFrame, first_current_month: date, tolerance: float = 1e-8
+) -> DataFrame:
+    """The trips to expect on each route if only the zones' totals had changed since the base.
 
     There is a row for every pair of a current origin and a current destination. ``expected_trips``
     is its base trips plus one, times a factor for each end, such that every origin and destination
@@ -22,7 +24,8 @@ def balance_flows(trips: DataFrame, first_current_month: date, tolerance: float
     is_current = F.col("file_month") >= first_current_month
     observed = materialize(
         trips.groupBy(*ROUTE).agg(
-            F.count_if(~is_current).alias("base_trips"), F.count_if(is_current).alias("current_trips")
+            F.count_if(~is_current).alias("base_trips"),
+            F.count_if(is_current).alias("current_trips"),
         ),
         "route-counts",
     )
@@ -43,7 +46,9 @@ def balance_flows(trips: DataFrame, first_current_month: date, tolerance: float
 def _full_matrix(observed: DataFrame) -> DataFrame:
     """Every current origin with every current destination, and the totals of both."""
     origins, destinations = (
-        observed.groupBy(end).agg(F.sum("current_trips").alias(f"{end}_total")).where(f"{end}_total > 0")
+        observed.where("current_trips > 0")
+        .groupBy(end)
+        .agg(F.sum("current_trips").alias(f"{end}_total"))
         for end in ROUTE
     )
     matrix_row = destinations.agg(F.collect_list(F.struct("*"))).scalar()

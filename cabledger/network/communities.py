@@ -77,7 +77,10 @@ def _best_moves(nodes: DataFrame, links: DataFrame, all_ends: int) -> tuple[Data
     community pulls with 0 and is the target ``null``. Modularity is scaled by ``all_ends`` squared.
     """
     neighbours = nodes.selectExpr(
-        "node AS other", "community", "degree", "sum(degree) OVER (PARTITION BY community) AS volume"
+        "node AS other",
+        "community",
+        "degree",
+        "sum(degree) OVER (PARTITION BY community) AS volume",
     )
     ties = (
         links.join(neighbours, "other")
@@ -93,11 +96,13 @@ def _best_moves(nodes: DataFrame, links: DataFrame, all_ends: int) -> tuple[Data
             f"weight - degree / {all_ends}D * (volume - zeroifnull(own_degree)) AS pull",
         )
     )
+    is_own = F.isnotnull("own_degree")
+    attracts = ~is_own & (F.col("pull") > 0)
     options = checkpoint(
         ties.groupBy("node", "degree")
         .agg(
-            F.expr("max(struct(pull, community, volume, weight)) FILTER (WHERE own_degree > 0) AS own"),
-            F.expr("max(struct(pull, community, volume)) FILTER (WHERE own_degree IS NULL AND pull > 0) AS best"),
+            F.max(F.when(is_own, F.struct("pull", "community", "volume", "weight"))).alias("own"),
+            F.max(F.when(attracts, F.struct("pull", "community", "volume"))).alias("best"),
         )
         .selectExpr(
             "node",
@@ -110,7 +115,8 @@ def _best_moves(nodes: DataFrame, links: DataFrame, all_ends: int) -> tuple[Data
         )
     )
     outlook = options.agg(
-        F.sum("modularity").alias("modularity"), F.max(F.struct("gain", "node", "upwards")).alias("best")
+        F.sum("modularity").alias("modularity"),
+        F.max(F.struct("gain", "node", "upwards")).alias("best"),
     )
     return options, outlook.select("modularity", "best.*").first()
 

@@ -19,7 +19,9 @@ def flows_between_zones(trips: DataFrame) -> DataFrame:
 def zone_degrees(flows: DataFrame) -> DataFrame:
     """Each ``zone`` at either end of a flow, with its ``trips_out`` and ``trips_in``."""
     return (
-        flows.selectExpr("stack(2, origin, trips, 0L, destination, 0L, trips) AS (zone, sent, received)")
+        flows.selectExpr(
+            "stack(2, origin, trips, 0L, destination, 0L, trips) AS (zone, sent, received)"
+        )
         .groupBy("zone")
         .agg(F.sum("sent").alias("trips_out"), F.sum("received").alias("trips_in"))
     )

@@ -27,6 +27,8 @@ def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_communities(flows_between_zones(Tables(spark, data_dir).zoned_trips()))
 
 
-def flow_matrix_balancing(spark: SparkSession, data_dir: str, current_year: int = 2021) -> DataFrame:
+def flow_matrix_balancing(
+    spark: SparkSession, data_dir: str, current_year: int = 2021
+) -> DataFrame:
     """The travel pattern of earlier years projected onto the current zone totals."""
     return balance_flows(Tables(spark, data_dir).zoned_trips(), date(current_year, 1, 1))

@@ -25,7 +25,7 @@ def observed_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:
 
 
 def quickest_chains(legs: DataFrame) -> DataFrame:
-    """For each pair of zones that legs connect, the least total time and the fewest legs at that time.
+    """For each pair of connected zones, the least total time and the fewest legs at that time.
 
     Each step doubles the length of the chains that are known. A best chain of more than ``length``
     legs starts with a best chain of exactly that many, so only those are extended, and the search

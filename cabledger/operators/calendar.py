@@ -14,7 +14,7 @@ def file_months(rows: DataFrame) -> list[date]:
 def filed_span(trips: DataFrame) -> DataFrame:
     """One row: ``first_day`` of the earliest file month and ``last_day`` of the latest.
 
-    File months bound the calendar rather than pickup times, which reset clocks scatter over decades.
+    File months bound the calendar, because reset clocks scatter pickup times over decades.
     """
     return trips.agg(
         F.min("file_month").alias("first_day"), F.last_day(F.max("file_month")).alias("last_day")

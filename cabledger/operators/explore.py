@@ -23,7 +23,8 @@ def checked_against(answer: DataFrame, expected: DataFrame, key: str, value: str
     """The ``key`` and ``value`` of ``answer``; computing it fails wherever ``expected`` differs."""
     both = answer.join(expected.withColumnRenamed(value, "expected"), key, "full")
     complaint = F.format_string(f"two answers disagree on {value} of %s", key)
-    agreed = F.when(F.equal_null(value, "expected"), F.col(value)).otherwise(F.raise_error(complaint))
+    agree = F.equal_null(value, "expected")
+    agreed = F.when(agree, F.col(value)).otherwise(F.raise_error(complaint))
     return both.select(key, agreed.alias(value))
 
 

@@ -1,43 +1,45 @@
 """How rows are spread over tasks, and so over files, before they are written."""
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.literals import look_up
-
 ROWS_PER_SLICE = 100_000
 
 
-def cluster_by_month(rows: DataFrame) -> DataFrame:
-    """Bring each file month's rows together, so that a partitioned write makes few, full files.
+@dataclass(frozen=True)
+class MonthLayout:
+    """How the file months of some rows lie in the tasks that read them.
 
-    Adaptive execution splits a large month over many tasks and joins small months in one.
+    A piece is one task's rows of one month. Written as they lie, each piece becomes a file.
     """
-    return rows.hint("rebalance", "file_month")
 
+    months: list[date]
+    tasks: int
+    pieces: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "MonthLayout":
+        """Measure the layout in one pass over the ``file_month`` column."""
+        task = F.spark_partition_id()
+        pieces = rows.select("file_month", task.alias("task")).distinct()
+        found = pieces.agg(F.collect_set("file_month"), F.count_distinct("task"), F.count("*"))
+        months, tasks, piece_count = found.first()
+        return cls(sorted(months), tasks, piece_count)
+
+    def suits_writing(self, cores: int) -> bool:
+        """Whether the tasks keep ``cores`` busy and mostly hold one or two months each."""
+        return self.tasks >= cores and self.pieces <= 2 * self.tasks + len(self.months)
 
-def spread_over_files(rows: DataFrame, files: Mapping[date, int]) -> DataFrame:
-    """Deal out each file month's rows in turn over ``files[month]`` different tasks.
 
-    Even copies of one row are spread. Sorting first ties a row's turn to the task's content, so a
-    task that is run again sends every row where it went before.
+def cluster_by_month(rows: DataFrame) -> DataFrame:
+    """Bring each file month's rows together, so that a partitioned write makes few, full files.
+
+    Adaptive execution splits a large month over many tasks and joins small months in one.
     """
-    counts = list(files.values())
-    first_file = dict(zip(files, accumulate(counts, initial=0)))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, *counts, min(sum(counts), cores))
-    file_no = look_up(first_file, "file_month") + F.col("_turn") % look_up(files, "file_month")
-    return (
-        rows.withColumn("_content", F.xxhash64("*"))
-        .sortWithinPartitions("file_month", "_content", *rows.columns)
-        .withColumn("_turn", F.monotonically_increasing_id())
-        .repartitionById(tasks, file_no.cast("int"))
-        .drop("_content", "_turn")
-    )
+    return rows.hint("rebalance", "file_month")
 
 
 def repeat_rows(rows: DataFrame, count_column: str) -> DataFrame:

@@ -51,7 +51,7 @@ def order_statistics(
 def wide_order_statistics(
     counts: DataFrame, keys: Sequence[str], positions: Mapping[str, Position]
 ) -> DataFrame:
-    """:func:`order_statistics` for whole numbers of any size, such as cents. Reads ``counts`` twice.
+    """:func:`order_statistics` for whole numbers of any size; reads ``counts`` twice.
 
     It first finds the band of values that holds each position, and then looks only into that band.
     Bands follow the square root, so both their number and their width stay near the square root of
@@ -80,7 +80,9 @@ def wide_order_statistics(
     return _values_at(counted, keys, positions)
 
 
-def _values_at(counted: DataFrame, keys: Sequence[str], positions: Mapping[str, Position]) -> DataFrame:
+def _values_at(
+    counted: DataFrame, keys: Sequence[str], positions: Mapping[str, Position]
+) -> DataFrame:
     return counted.groupBy(*keys, "n").agg(
         *(
             F.min(F.when(F.col("reached") >= position(F.col("n")), F.col("value"))).alias(name)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.feeds import YELLOW
 from cabledger.operators import explore
-from cabledger.operators.revenue import revenue_by_zone_name
+from cabledger.operators.revenue import revenue_by_location_id, revenue_by_zone_name
 from cabledger.operators.zone_history import with_zones_as_of
 from cabledger.operators.zones import ROUTE
 from cabledger.sources.tables import Tables
@@ -38,6 +38,11 @@ def vendor_trips_preview(
     return explore.preview(trips, ["tpep_pickup_datetime", *ROUTE], count)
 
 
+def revenue_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per pickup location id and service, of all trips, without the lookup."""
+    return revenue_by_location_id(Tables(spark, data_dir).trips())
+
+
 def revenue_by_zone_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue report under the zone names that held when each trip began."""
     tables = Tables(spark, data_dir)

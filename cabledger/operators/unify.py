@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from cabledger.feeds import COMMON_COLUMNS, FEEDS, Feed
 
+# What names one monthly file among the unified trips.
+FILE_KEY = ("service_type", "file_month")
+
 
 def harmonise(feed: Feed, rows: DataFrame) -> DataFrame:
     """A feed's rows with plainly named times, tagged with their ``service_type``."""
-    renames = {name: feed.plain_name(name) for name in feed.columns if name != feed.plain_name(name)}
+    renames = {name: feed.plain_name(name) for name in feed.columns if feed.time_prefix in name}
     return rows.withColumnsRenamed(renames).withColumn("service_type", F.lit(feed.name))
 
 

@@ -23,7 +23,7 @@ def has_route() -> Column:
 
 
 def with_zone_id(lookup: DataFrame) -> DataFrame:
-    """Add ``zone_id``, the lookup's text id as an integer; null, matching no trip, if it is none."""
+    """Add ``zone_id``, the text id as an integer; null, which matches no trip, if it is none."""
     return lookup.withColumn("zone_id", parse_field("locationid", INT))
 
 
@@ -61,7 +61,7 @@ def with_zone_labels(rows: DataFrame, lookup: DataFrame, id_column: str) -> Data
 
 
 def with_loss_reason(trips: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add ``loss_reason``, the first reason why :func:`with_zones` drops a trip; null if it stays."""
+    """Add ``loss_reason``, the first reason why :func:`with_zones` drops a trip, if any."""
     zones = _dimension(lookup)
     for role, key in ROLE_KEYS.items():
         known = zones.selectExpr(f"zone_id AS known_{role}")

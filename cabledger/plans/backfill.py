@@ -10,6 +10,7 @@ from cabledger.feeds import FEEDS, Feed
 from cabledger.functions.literals import literal_table
 from cabledger.months import month_window
 from cabledger.operators.revenue import revenue_by_location_id
+from cabledger.operators.unify import FILE_KEY
 from cabledger.plans.monthly_run import archive_files
 from cabledger.plans.outputs import Outputs
 from cabledger.session import side_by_side
@@ -45,6 +46,5 @@ def months_to_fetch(trips: DataFrame, window: Sequence[date]) -> DataFrame:
         {"service_type": "string", "file_month": "date", "months_back": "int"},
         [(feed.name, month, back) for feed in FEEDS for back, month in enumerate(window)],
     )
-    file_key = ["service_type", "file_month"]
-    loaded = trips.where(F.col("file_month").isin(list(window))).select(file_key).distinct()
-    return wanted.join(loaded, file_key, "left_anti")
+    loaded = trips.where(F.col("file_month").isin(list(window))).select(*FILE_KEY).distinct()
+    return wanted.join(loaded, list(FILE_KEY), "left_anti")

@@ -1,53 +1,67 @@
-"""Rewriting archived months of many small files into few large ones."""
+"""Rewriting archived months of many small files into few large ones.
 
-from collections.abc import Sequence
+A month is rewritten once, without a shuffle, into ``<root>/_compacting``. When the copy has been
+counted against the original, two renames exchange them. The original moves to ``<root>/_retired``,
+where it stays for the storage's retention policy: compaction itself deletes nothing.
+"""
+
+import uuid
+from collections.abc import Mapping
 from datetime import date
 from math import ceil
 
 from cabledger.feeds import Feed
-from cabledger.operators.layout import spread_over_files
+from cabledger.session import side_by_side
 from cabledger.sources.archive import RawArchive
-from cabledger.storage import staging_folder
+from cabledger.storage import WRITE_COMMIT_MARKER, Storage
 
-TARGET_FILE_BYTES = 96 * 1024 * 1024
+MIN_FILE_BYTES = 16 * 1024 * 1024
+MAX_FILE_BYTES = 256 * 1024 * 1024
 
 
-def compact_feed(
-    archive: RawArchive, feed: Feed, target_file_bytes: int = TARGET_FILE_BYTES
-) -> list[date]:
+def compact_feed(archive: RawArchive, feed: Feed, file_bytes: int | None = None) -> list[date]:
     """Compact each month that has more files than its size calls for, and return those months.
 
-    The new files are first written to a staging folder and counted against the old ones. Only then
-    do they replace them, and the staged copy is kept until the archive has been counted again.
+    By default files are as large as they can be while every core has one to write.
     """
-    needed = {
-        month: ceil(archive.size(feed, month) / target_file_bytes)
-        for month in archive.complete_months(feed)
-    }
-    files = {month: n for month, n in needed.items() if n < archive.file_count(feed, month)}
-    months = list(files)
+    staged = RawArchive(archive.spark, f"{archive.root}/_compacting", archive.compression)
+    _finish_stopped_exchanges(archive, staged, feed)
+    files = _files_needed(archive, feed, file_bytes)
+    months = [month for month, needed in files.items() if needed < archive.file_count(feed, month)]
     if not months:
         return []
-    expected = _row_counts(archive, feed, months)
-    with staging_folder(archive.spark, archive.root) as folder:
-        staged = RawArchive(archive.spark, folder, archive.compression)
-        rows = spread_over_files(archive.read_with_issue(feed, months), files)
-        staged.replace_months(feed, rows, months)
-        _require_counts(staged, feed, months, expected)
-        archive.replace_months(feed, staged.read_with_issue(feed), months)
-        _require_counts(archive, feed, months, expected)
+
+    def rewrite(month: date) -> None:
+        rows = archive.spark.read.parquet(archive.month_folder(feed, month)).coalesce(files[month])
+        rows.write.options(**WRITE_COMMIT_MARKER).parquet(
+            staged.month_folder(feed, month), mode="overwrite", compression=archive.compression
+        )
+
+    side_by_side(archive.spark, rewrite, months)
+    expected, found = side_by_side(
+        archive.spark, lambda copy: copy.row_counts(feed, months), [archive, staged]
+    )
+    if found != expected:
+        raise RuntimeError(f"compaction of {feed.name} wrote {found} rows instead of {expected}")
+
+    storage = Storage(archive.spark)
+    retired = RawArchive(archive.spark, f"{archive.root}/_retired/{uuid.uuid4().hex}")
+    for month in months:
+        storage.move(archive.month_folder(feed, month), retired.month_folder(feed, month))
+        storage.move(staged.month_folder(feed, month), archive.month_folder(feed, month))
     return months
 
 
-def _row_counts(archive: RawArchive, feed: Feed, months: Sequence[date]) -> dict[date, int]:
-    return dict(archive.read(feed, months).groupBy("file_month").count().collect())
+def _files_needed(archive: RawArchive, feed: Feed, file_bytes: int | None) -> Mapping[date, int]:
+    sizes = {month: archive.size(feed, month) for month in archive.complete_months(feed)}
+    even_share = sum(sizes.values()) // archive.spark.sparkContext.defaultParallelism
+    file_bytes = file_bytes or min(max(even_share, MIN_FILE_BYTES), MAX_FILE_BYTES)
+    return {month: ceil(size / file_bytes) for month, size in sizes.items()}
 
 
-def _require_counts(
-    archive: RawArchive, feed: Feed, months: Sequence[date], expected: dict[date, int]
-) -> None:
-    found = _row_counts(archive, feed, months)
-    if found != expected:
-        raise RuntimeError(
-            f"compaction stopped: {archive.feed_folder(feed)} holds {found}, not {expected}"
-        )
+def _finish_stopped_exchanges(archive: RawArchive, staged: RawArchive, feed: Feed) -> None:
+    """A stop between the two renames leaves a month's counted copy staged and its place empty."""
+    storage = Storage(archive.spark)
+    for month in staged.complete_months(feed):
+        if not storage.exists(archive.month_folder(feed, month)):
+            storage.move(staged.month_folder(feed, month), archive.month_folder(feed, month))

@@ -26,7 +26,7 @@ def lookup_changes(stored: DataFrame, fetched: DataFrame) -> DataFrame:
 
 
 def refresh_lookup(table: VersionedTable, fetch: str, fetched: DataFrame) -> DataFrame:
-    """Insert, update and delete the table's zones until it equals ``fetched``; return the changes."""
+    """Insert, update and delete zones until the table equals ``fetched``; return the changes."""
     changes = lookup_changes(table.read(), fetched)
 
     def revise(stored: DataFrame) -> DataFrame:

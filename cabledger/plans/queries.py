@@ -14,19 +14,17 @@ from cabledger.feeds import FEEDS, YELLOW, Feed
 from cabledger.functions.literals import literal_table
 from cabledger.functions.money import exact_sum
 from cabledger.months import add_months, month_window
-from cabledger.operators.calendar import file_months
-from cabledger.operators.layout import cluster_by_month, spread_over_files
+from cabledger.operators.layout import cluster_by_month
 from cabledger.operators.revenue import revenue_by_location_id, revenue_by_zone_name
-from cabledger.operators.unify import harmonise
+from cabledger.operators.unify import FILE_KEY, harmonise
 from cabledger.operators.zone_history import newest_fetch, zone_history
 from cabledger.operators.zones import trip_fact, with_zone_labels
+from cabledger.plans import reissues
 from cabledger.plans.backfill import backfill_year, months_to_fetch
-from cabledger.plans.compaction import compact_feed
 from cabledger.plans.fact_window import move_fact_window
 from cabledger.plans.lookup_refresh import refresh_lookup, with_affected_trips
 from cabledger.plans.monthly_run import run_monthly_batch
 from cabledger.plans.outputs import Outputs
-from cabledger.plans.reissues import apply_issues, diff_records, replaced_and_replacing
 from cabledger.plans.star_model import audit_star_model, load_star_model
 from cabledger.plans.stored_report import StoredReport
 from cabledger.session import side_by_side
@@ -40,8 +38,6 @@ from cabledger.sources.tables import Tables
 from cabledger.sources.zone_csv import write_lookup_csv
 from cabledger.storage import materialize, work_folder
 
-FILE_KEY = ["service_type", "file_month"]
-
 
 def monthly_batch_run(
     spark: SparkSession, data_dir: str, n_month: int = 6, year: int = 2021, month: int = 2
@@ -71,7 +67,7 @@ def missing_months(
 
 
 def raw_month_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both feeds archived by file month, the newest written twice, and summarised from the archive."""
+    """Both feeds archived by file month, the newest twice, and summarised from the archive."""
     tables = Tables(spark, data_dir)
     archive = _archived(tables)
 
@@ -82,7 +78,7 @@ def raw_month_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     side_by_side(spark, write_newest_again, FEEDS)
     return (
         archive.trips()
-        .groupBy(FILE_KEY)
+        .groupBy(*FILE_KEY)
         .agg(
             F.count("*").alias("row_count"),
             exact_sum("total_amount").alias("total_amount"),
@@ -99,33 +95,6 @@ def trips_in_month_window(
     return _archived(Tables(spark, data_dir)).trips(month_window(n_month, year, month))
 
 
-def raw_archive_compaction(spark: SparkSession, data_dir: str, files_per_month: int = 24) -> DataFrame:
-    """An archive of many files per month, compacted; rows, money and files of each month."""
-    tables = Tables(spark, data_dir)
-    archive = RawArchive(spark, _outputs(spark).archive)
-
-    def write_and_compact(feed: Feed) -> list[tuple]:
-        rows = tables.feed(feed)
-        months = file_months(rows)
-        scattered = spread_over_files(rows, dict.fromkeys(months, files_per_month))
-        archive.replace_months(feed, scattered, months)
-        before = {month: archive.file_count(feed, month) for month in months}
-        compact_feed(archive, feed)
-        return [(feed.name, m, before[m], archive.file_count(feed, m)) for m in months]
-
-    files = literal_table(
-        spark,
-        {
-            "service_type": "string",
-            "file_month": "date",
-            "files_before": "bigint",
-            "files_after": "bigint",
-        },
-        [row for rows in side_by_side(spark, write_and_compact, FEEDS) for row in rows],
-    )
-    return _rows_and_money(archive.trips(), "row_count", "total_amount").join(files, FILE_KEY)
-
-
 def fact_trip_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table: each trip with the names of its pickup and dropoff zone."""
     tables = Tables(spark, data_dir)
@@ -144,10 +113,12 @@ def fact_window_advance(
     window = month_window(n_month, year, month)
 
     move_fact_window(trips, lookup, table, location, window)
-    counted = spark.table(table).groupBy(FILE_KEY).agg(F.count("*").alias("rows_before"))
+    counted = spark.table(table).groupBy(*FILE_KEY).agg(F.count("*").alias("rows_before"))
     before = materialize(counted, "rows-before")
     move = move_fact_window(trips, lookup, table, location, [add_months(m, 1) for m in window])
-    after = _rows_and_money(spark.table(table), "rows_after", "total_after")
+    after = spark.table(table).groupBy(*FILE_KEY).agg(
+        F.count("*").alias("rows_after"), exact_sum("total_amount").alias("total_after")
+    )
 
     action = (
         F.when(F.col("file_month").isin(move.retired), "retired")
@@ -155,7 +126,7 @@ def fact_window_advance(
         .otherwise("kept")
     )
     return (
-        before.join(after, FILE_KEY, "full")
+        before.join(after, list(FILE_KEY), "full")
         .fillna(0, ["rows_before", "rows_after"])
         .select(*FILE_KEY, action.alias("action"), "rows_before", "rows_after", "total_after")
     )
@@ -212,7 +183,7 @@ def report_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report by location id as a database table holds it after being loaded twice."""
     trips = Tables(spark, data_dir).trips()
     report = overwrite_folder(revenue_by_location_id(trips), _outputs(spark).revenue)
-    database = Database.of_session(spark)
+    database = Database.configured_or_embedded(spark)
     table = unique_table_name("revenue")
     for _ in range(2):
         database.replace(table, report.where("service_type = 'yellow'"))
@@ -240,7 +211,7 @@ def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = tables.feed(YELLOW)
     report = StoredReport(spark, work_folder(spark, "stored-report"), tables.zone_lookup())
     report.merge("first-issues", harmonise(YELLOW, rows))
-    withdrawn, replacing = replaced_and_replacing(rows, tables.reissues())
+    withdrawn, replacing = reissues.replaced_and_replacing(rows, tables.reissues())
     report.restate("reissues", harmonise(YELLOW, withdrawn), harmonise(YELLOW, replacing))
     return report.moved_figures(since="first-issues").drop("service_type")
 
@@ -249,14 +220,26 @@ def reissued_months_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived yellow feed after each reissued month was replaced by its newest issue."""
     tables = Tables(spark, data_dir)
     archive = _archived(tables, [YELLOW])
-    apply_issues(archive, YELLOW, tables.reissues())
+    reissues.apply_issues(archive, YELLOW, tables.reissues())
     return archive.read_with_issue(YELLOW)
 
 
 def reissue_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the newest issue of each reissued month adds or withdraws."""
     tables = Tables(spark, data_dir)
-    return diff_records(YELLOW, *replaced_and_replacing(tables.feed(YELLOW), tables.reissues()))
+    old, new = reissues.replaced_and_replacing(tables.feed(YELLOW), tables.reissues())
+    return reissues.diff_records(YELLOW, old, new)
+
+
+def reissue_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips each reissued month adds, withdraws or corrects, and in which columns."""
+    return reissues.explain_changes(YELLOW, reissue_row_diff(spark, data_dir))
+
+
+def reissue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and revenue of every issue against the one before, and whether it changes anything."""
+    tables = Tables(spark, data_dir)
+    return reissues.compare_issues(YELLOW, tables.feed(YELLOW), tables.reissues())
 
 
 def zone_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,19 +263,9 @@ def _outputs(spark: SparkSession) -> Outputs:
 
 def _archived(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> RawArchive:
     archive = RawArchive(tables.spark, _outputs(tables.spark).archive)
-
-    def store(feed: Feed) -> None:
-        archive.replace_months(feed, cluster_by_month(tables.feed(feed)))
-
-    side_by_side(tables.spark, store, feeds)
+    side_by_side(tables.spark, lambda feed: archive.store(feed, tables.feed(feed)), feeds)
     return archive
 
 
 def _main_report(tables: Tables) -> DataFrame:
     return revenue_by_zone_name(tables.zoned_trips())
-
-
-def _rows_and_money(trips: DataFrame, rows_name: str, money_name: str) -> DataFrame:
-    return trips.groupBy(FILE_KEY).agg(
-        F.count("*").alias(rows_name), exact_sum("total_amount").alias(money_name)
-    )

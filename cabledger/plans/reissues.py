@@ -3,12 +3,17 @@
 from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.feeds import Feed
+from cabledger.functions.hashing import checksum
 from cabledger.functions.literals import look_up
+from cabledger.functions.money import hundredths, units
+from cabledger.operators.calendar import file_months
 from cabledger.operators.layout import cluster_by_month
+from cabledger.operators.unify import stack
+from cabledger.operators.zones import ROUTE
 from cabledger.sources.archive import RawArchive
 
 
@@ -40,7 +45,7 @@ def apply_issues(archive: RawArchive, feed: Feed, issues: DataFrame) -> list[dat
     """
     offered = newest_issues(issues)
     stored = newest_issues(archive.read_with_issue(feed, list(offered)))
-    newer = {month: at for month, at in offered.items() if month not in stored or at > stored[month]}
+    newer = {month: at for month, at in offered.items() if at > stored.get(month, datetime.min)}
     archive.replace_months(feed, cluster_by_month(rows_of_issues(issues, newer)), list(newer))
     return sorted(newer)
 
@@ -61,3 +66,75 @@ def diff_records(feed: Feed, old: DataFrame, new: DataFrame) -> DataFrame:
         )
         .where("old_copies != new_copies")
     )
+
+
+def explain_changes(feed: Feed, differences: DataFrame) -> DataFrame:
+    """The result of :func:`diff_records` summed up by what happened to each trip.
+
+    Records with one vendor, pickup time and route belong to one trip. If one of them went and one
+    came, the trip was ``corrected``, and ``changed_columns`` says where. If more went and came, the
+    change is ``ambiguous``; otherwise the trip was ``added`` or ``withdrawn``.
+    """
+    trip = ["vendorid", f"{feed.time_prefix}pickup_datetime", *ROUTE]
+    copies = F.col("new_copies") - F.col("old_copies")
+    came, went = F.count_if(copies > 0), F.count_if(copies < 0)
+    is_corrected = (came == 1) & (went == 1)
+    change = (
+        F.when(went == 0, "added")
+        .when(came == 0, "withdrawn")
+        .when(is_corrected, "corrected")
+        .otherwise("ambiguous")
+    )
+    differing = (
+        F.when(F.expr(f"count({name}) = 1 OR min({name}) != max({name})"), name)
+        for name in feed.columns
+        if name not in trip
+    )
+    return (
+        differences.groupBy("file_month", *trip)
+        .agg(
+            change.alias("change"),
+            F.when(is_corrected, F.concat_ws(",", *differing)).alias("changed_columns"),
+            F.sum(copies).alias("rows"),
+            F.sum(copies * hundredths("total_amount")).alias("cents"),
+        )
+        .groupBy("file_month", "change", "changed_columns")
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum("rows").alias("row_change"),
+            units(F.zeroifnull(F.sum("cents"))).alias("total_change"),
+        )
+    )
+
+
+def compare_issues(feed: Feed, rows: DataFrame, issues: DataFrame) -> DataFrame:
+    """Each issue against the one before it, or against the month's first delivery in ``rows``.
+
+    ``is_changed`` tells whether any record differs at all. It compares checksums, so issues that
+    change nothing are found without shuffling a single trip.
+    """
+    first_deliveries = rows.where(F.col("file_month").isin(file_months(issues)))
+    in_issue_order = Window.partitionBy("file_month").orderBy(F.asc_nulls_first("issued_at"))
+
+    def change_of(column: str) -> Column:
+        return F.col(column) - F.lag(column, default=0).over(in_issue_order)
+
+    return (
+        stack([issues, first_deliveries])
+        .groupBy("file_month", "issued_at")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(hundredths("total_amount"))).alias("cents"),
+            checksum(feed.columns).alias("checksum"),
+        )
+        .select(
+            "file_month",
+            "issued_at",
+            "row_count",
+            units("cents").alias("total_amount"),
+            change_of("row_count").alias("row_change"),
+            units(change_of("cents")).alias("total_change"),
+            (change_of("checksum") != 0).alias("is_changed"),
+        )
+        .where("issued_at IS NOT NULL")
+    )

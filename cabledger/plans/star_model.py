@@ -1,4 +1,4 @@
-"""The dashboard's star model: one trip fact and its date, zone, vendor, rate and payment dimensions.
+"""The dashboard's star model: a trip fact with date, zone, vendor, rate and payment dimensions.
 
 A key is computed from the value it stands for, so the fact is written without a single join and
 keys stay the same from load to load. No trip is dropped: a null points to a dimension's *missing*
@@ -129,7 +129,7 @@ def _fact_rows(trips: DataFrame) -> DataFrame:
 
 
 def _key_usage(fact: DataFrame) -> DataFrame:
-    """How many fact rows hold each value of each foreign key, from one pass over the key columns."""
+    """How many fact rows hold each value of each foreign key, from one pass over the keys."""
     cases = ", ".join(f"'{key}', '{dimension}', {key}" for key, dimension in FOREIGN_KEYS.items())
     return (
         fact.selectExpr(f"stack({len(FOREIGN_KEYS)}, {cases}) AS (foreign_key, dimension, key)")
@@ -152,7 +152,8 @@ def _completed(listed: DataFrame, used_keys: DataFrame) -> DataFrame:
 
 def _with_calendar_attributes(dates: DataFrame) -> DataFrame:
     day = F.when(
-        F.col("key") != MISSING_KEY, F.expr("make_date(key DIV 10000, key DIV 100 % 100, key % 100)")
+        F.col("key") != MISSING_KEY,
+        F.expr("make_date(key DIV 10000, key DIV 100 % 100, key % 100)"),
     )
     return dates.withColumn("day", day).withColumns(
         {

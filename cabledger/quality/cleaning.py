@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.feeds import COMMON_COLUMNS, TRIP_COLUMNS
-from cabledger.functions.clock import DAY, month_of, months_late, trip_seconds
+from cabledger.functions.clock import DAY, months_late, trip_seconds
 from cabledger.operators.zones import with_loss_reason
 from cabledger.session import side_by_side
+from cabledger.sinks.folders import overwrite_folder
 
-# A trip may be filed from one month before its pickup to twelve months after it.
-FILING_DELAYS = range(-1, 13)
+# How far a trip's file month may lie before and after its pickup month.
+MAX_MONTHS_EARLY = 1
+MAX_MONTHS_LATE = 12
 SURPLUS_COPY = "surplus_copy"
 
 
@@ -28,17 +30,13 @@ class CleanedTrips:
 
 
 def clean_and_store(trips: DataFrame, lookup: DataFrame, folder: str) -> CleanedTrips:
-    """Write both tables under ``<folder>/verdict=clean|quarantined`` and check that no row is lost."""
-    spark = trips.sparkSession
+    """Write ``<folder>/verdict=clean`` and ``verdict=quarantined``; fail if a row is in neither."""
     verdict = F.when(F.isnull("reason"), "clean").otherwise("quarantined")
-    judged = judge_trips(trips, lookup).withColumn("verdict", verdict)
-    judged.write.option("partitionOverwriteMode", "static").parquet(
-        folder, mode="overwrite", partitionBy="verdict"
-    )
-    stored = spark.read.schema(judged.schema).parquet(folder)
+    rows = with_verdicts(trips, lookup).withColumn("verdict", verdict)
+    stored = overwrite_folder(rows, folder, partition_by=["verdict"])
 
     tallies = [trips.agg(F.count("*")), stored.agg(F.zeroifnull(F.sum("copies")))]
-    received, accounted = side_by_side(spark, lambda tally: tally.first()[0], tallies)
+    received, accounted = side_by_side(trips.sparkSession, lambda tally: tally.first()[0], tallies)
     if received != accounted:
         raise RuntimeError(f"cleaning received {received} rows but accounts for {accounted}")
     return CleanedTrips(
@@ -47,53 +45,44 @@ def clean_and_store(trips: DataFrame, lookup: DataFrame, folder: str) -> Cleaned
     )
 
 
-def judge_trips(trips: DataFrame, lookup: DataFrame) -> DataFrame:
-    """All trips with ``copies`` and the ``reason`` to set them aside, which is null for clean ones."""
-    checked = with_loss_reason(trips, lookup).withColumn("reason", _first_broken_rule())
-    invalid = checked.where("reason IS NOT NULL").selectExpr(*TRIP_COLUMNS, "reason", "1L AS copies")
+def with_verdicts(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each record with its ``copies`` and the ``reason`` to set them aside; null for a clean trip.
+
+    The first copy of a valid record is clean, under the earliest file month that had one. Its
+    further copies are one row, under the latest. Invalid rows keep their own file month and flag.
+    Copies combine before the only shuffle, so a flood of one record never reaches one task.
+    """
+    is_valid = F.isnull("reason")
     flag = F.upper(F.trim("store_and_fwd_flag"))
-    valid = checked.where("reason IS NULL").withColumn(
-        "store_and_fwd_flag", F.when(flag.isin("Y", "N"), flag)
+    tidy_flag = F.when(~is_valid, F.col("store_and_fwd_flag")).when(flag.isin("Y", "N"), flag)
+    return (
+        with_loss_reason(trips, lookup)
+        .withColumn("reason", _first_broken_rule())
+        .withColumn("store_and_fwd_flag", tidy_flag)
+        .withColumn("rejected_from", F.when(~is_valid, F.col("file_month")))
+        .groupBy(*COMMON_COLUMNS, "service_type", "reason", "rejected_from")
+        .agg(
+            F.count("*").alias("filed"),
+            F.min("file_month").alias("earliest"),
+            F.max("file_month").alias("latest"),
+        )
+        .withColumn("surplus", F.when(is_valid, F.col("filed") - 1).otherwise(0))
+        .selectExpr(
+            *COMMON_COLUMNS,
+            "service_type",
+            f"""stack(2, earliest, reason, filed - surplus,
+                      latest, '{SURPLUS_COPY}', surplus) AS (file_month, reason, copies)""",
+        )
+        .where("copies > 0")
     )
-    return _first_and_surplus_copies(valid).unionByName(invalid)
 
 
 def _first_broken_rule() -> Column:
     rules = {
-        "implausible_pickup_time": months_late().between(FILING_DELAYS[0], FILING_DELAYS[-1]),
+        "implausible_pickup_time": months_late().between(-MAX_MONTHS_EARLY, MAX_MONTHS_LATE),
         "implausible_duration": trip_seconds().between(1, DAY),
         "implausible_distance": F.col("trip_distance") >= 0,
         "implausible_total": F.col("total_amount") >= 0,
     }
     broken = (F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items())
     return F.coalesce(*broken, "loss_reason")
-
-
-def _first_and_surplus_copies(valid: DataFrame) -> DataFrame:
-    """Each record once with its earliest file month, and its further copies per file month.
-
-    A valid record can only be filed with one of a few delays. Counting its copies per delay keeps
-    every copy's month, with a single shuffle in which copies are already combined.
-    """
-    per_delay = ", ".join(f"count_if(delay = {delay})" for delay in FILING_DELAYS)
-    records = (
-        valid.withColumn("delay", months_late())
-        .groupBy(*COMMON_COLUMNS, "service_type")
-        .agg(F.min("delay").alias("first_delay"), F.expr(f"array({per_delay}) AS per_delay"))
-    )
-    delay = F.col("position") + FILING_DELAYS[0]
-    return (
-        records.select("*", F.posexplode("per_delay").alias("position", "filed"))
-        .where("filed > 0")
-        .withColumns(
-            {
-                "file_month": F.add_months(month_of("pickup_datetime"), delay),
-                "kept": (delay == F.col("first_delay")).cast("long"),
-            }
-        )
-        .selectExpr(
-            *TRIP_COLUMNS,
-            f"stack(2, NULL, kept, '{SURPLUS_COPY}', filed - kept) AS (reason, copies)",
-        )
-        .where("copies > 0")
-    )

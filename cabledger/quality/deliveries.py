@@ -17,7 +17,8 @@ from cabledger.operators.unify import stack
 from cabledger.sources.landing import feed_of_path, lines_of_feed, month_of_path
 
 TYPE_LABELS = {INT: "int", DOUBLE: "double", TIMESTAMP: "timestamp", STRING: "string"}
-PROPOSAL_ORDER = (INT, DOUBLE, TIMESTAMP)
+# The types to propose, narrowest first, each with the narrowest types of the values that fit it.
+FITTING_VALUES = {INT: (INT,), DOUBLE: (INT, DOUBLE), TIMESTAMP: (TIMESTAMP,)}
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -34,7 +35,9 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def declared_fields(lines: DataFrame, feed: Feed) -> DataFrame:
     """A feed's data lines with the text at each declared position; null if empty or missing."""
-    by_position = (f"nullif(get(fields, {at}), '') AS {name}" for at, name in enumerate(feed.columns))
+    by_position = (
+        f"nullif(get(fields, {at}), '') AS {name}" for at, name in enumerate(feed.columns)
+    )
     return data_lines(lines_of_feed(lines, feed)).selectExpr("*", *by_position)
 
 
@@ -88,20 +91,22 @@ def propose_schema(lines: DataFrame, min_fit_percent: int = 95) -> DataFrame:
     It is the narrowest type that ``min_fit_percent`` of the values fit, so a few damaged lines do
     not turn a number into text.
     """
-    tallies = ("value_count", *(f"fit_{kind}" for kind in PROPOSAL_ORDER))
     per_position = (
         data_lines(lines)
         .select("file_path", F.posexplode("fields").alias("position", "field"))
         .where("field != ''")
-        .groupBy("file_path", "position")
-        .agg(
-            F.count("*").alias("value_count"),
-            *(F.count_if(fits("field", kind)).alias(f"fit_{kind}") for kind in PROPOSAL_ORDER),
-        )
+        .groupBy("file_path", "position", _narrowest_type("field").alias("narrowest"))
+        .count()
     )
-    needed = F.greatest(F.col("value_count") * min_fit_percent, F.lit(1))
+
+    def values_of(kinds: Sequence[str]) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("narrowest").isin(*kinds), F.col("count"))))
+
+    value_count = F.zeroifnull(F.sum("count"))
+    needed = F.greatest(value_count * min_fit_percent, F.lit(1))
     candidates = (
-        F.when(F.col(f"fit_{kind}") * 100 >= needed, TYPE_LABELS[kind]) for kind in PROPOSAL_ORDER
+        F.when(values_of(fitting) * 100 >= needed, TYPE_LABELS[kind])
+        for kind, fitting in FITTING_VALUES.items()
     )
     return (
         headers(lines)
@@ -110,13 +115,7 @@ def propose_schema(lines: DataFrame, min_fit_percent: int = 95) -> DataFrame:
         .groupBy(feed_of_path("file_path").alias("service_type"), "column_name")
         .agg(
             F.count_distinct("file_path").alias("files"),
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in tallies),
-        )
-        .select(
-            "service_type",
-            "column_name",
-            "files",
-            "value_count",
+            value_count.alias("value_count"),
             F.coalesce(*candidates, F.lit(TYPE_LABELS[STRING])).alias("proposed_type"),
         )
     )
@@ -150,6 +149,10 @@ def read_by_header(lines: DataFrame) -> DataFrame:
     )
 
 
+def _narrowest_type(column: str) -> Column:
+    return F.coalesce(*(F.when(fits(column, kind), kind) for kind in FITTING_VALUES))
+
+
 def _misfits_per_file(lines: DataFrame, feed: Feed) -> DataFrame:
     tallies = [
         F.struct(

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.feeds import COMMON_COLUMNS
-from cabledger.functions.clock import from_seconds, to_seconds
+from cabledger.functions.clock import from_seconds, month_start, to_seconds
+from cabledger.functions.money import hundredths, units
 from cabledger.operators.components import connected_components
 from cabledger.operators.joins import join_null_safe, lookup_table
 from cabledger.operators.zones import ROUTE
@@ -39,6 +40,31 @@ def find_duplicates(trips: DataFrame) -> DataFrame:
     )
 
 
+def measure_overstatement(trips: DataFrame) -> DataFrame:
+    """Per service and pickup month, the revenue that is reported more than once.
+
+    Rows with one service, vendor, route and pair of times are versions of one charge, or of one
+    reversal if their total is negative. The version from the latest file settles it; within a file
+    the greatest total does, since tips are added afterwards. Rows without a pickup time or a total
+    cannot be told apart and are left out.
+    """
+    cents = hundredths("total_amount")
+    settled = F.max(F.struct("file_month", cents.alias("cents")))["cents"]
+    return (
+        trips.dropna(subset=["pickup_datetime", "total_amount"])
+        .groupBy(*TRIP_KEY, "dropoff_datetime", F.col("total_amount") < 0)
+        .agg(F.count("*").alias("rows"), F.sum(cents).alias("reported"), settled.alias("settled"))
+        .groupBy("service_type", month_start("pickup_datetime").alias("revenue_month"))
+        .agg(
+            F.sum("rows").alias("reported_rows"),
+            F.count("*").alias("settled_rows"),
+            units(F.sum("reported")).alias("reported_total"),
+            units(F.sum("settled")).alias("settled_total"),
+            units(F.sum("reported") - F.sum("settled")).alias("overstatement"),
+        )
+    )
+
+
 def cluster_near_duplicates(trips: DataFrame, max_drift: int = MAX_DRIFT_SECONDS) -> DataFrame:
     """Clusters of records of one trip that was resent with drifting clocks.
 
@@ -92,7 +118,8 @@ def _without_loners(points: DataFrame, side: int) -> DataFrame:
         .where("is_crowded")
         .select("tile")
     )
-    return points.join(lookup_table(crowded, "crowded-tiles"), tile(0) == F.col("tile"), "left_semi")
+    tiles = lookup_table(crowded, "crowded-tiles")
+    return points.join(tiles, tile(0) == F.col("tile"), "left_semi")
 
 
 def _numbered_cells(points: DataFrame, side: int) -> DataFrame:

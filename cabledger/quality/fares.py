@@ -93,7 +93,11 @@ def find_fare_outliers(trips: DataFrame, min_trips: int = 10) -> DataFrame:
         fares.join(lookup_table(quartiles, "route-quartiles"), route)
         .where(~cents.between(F.col("q1") - reach, F.col("q3") + reach))
         .select(
-            *route, "pickup_datetime", "fare_amount", units("q1").alias("q1"), units("q3").alias("q3")
+            *route,
+            "pickup_datetime",
+            "fare_amount",
+            units("q1").alias("q1"),
+            units("q3").alias("q3"),
         )
     )
 
@@ -105,7 +109,9 @@ def measure_fare_drift(trips: DataFrame) -> DataFrame:
     """
     fare = F.col("fare_amount")
     fare_bin = (
-        F.when(fare.isNull(), -2).when(fare < 0, -1).otherwise(F.floor(F.least(fare, F.lit(TOP_FARE_BIN))))
+        F.when(fare.isNull(), -2)
+        .when(fare < 0, -1)
+        .otherwise(F.floor(F.least(fare, F.lit(TOP_FARE_BIN))))
     )
     files = (
         trips.groupBy("service_type", "file_month", fare_bin.alias("bin"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cabledger.feeds import GREEN, Feed
 from cabledger.operators.revenue import MEASURES
+from cabledger.operators.unify import FILE_KEY
 from cabledger.storage import materialize
 
 CODED_COLUMNS = ("vendorid", "ratecodeid", "payment_type", "store_and_fwd_flag", "trip_type")
@@ -74,11 +75,11 @@ def profile_codes(trips: DataFrame) -> DataFrame:
     ``trips`` must carry green's ``trip_type``. The few combinations of codes are counted first, so
     only those are unpivoted.
     """
-    combinations = trips.groupBy("service_type", "file_month", *CODED_COLUMNS).count()
+    combinations = trips.groupBy(*FILE_KEY, *CODED_COLUMNS).count()
     as_text = combinations.withColumns({name: F.col(name).cast("string") for name in CODED_COLUMNS})
     column = Window.partitionBy("service_type", "column_name")
     return (
-        as_text.unpivot(["service_type", "file_month", "count"], CODED_COLUMNS, "column_name", "code")
+        as_text.unpivot([*FILE_KEY, "count"], CODED_COLUMNS, "column_name", "code")
         .where((F.col("column_name") != "trip_type") | (F.col("service_type") == GREEN.name))
         .groupBy("service_type", "column_name", "code")
         .agg(

@@ -1,19 +1,19 @@
-"""Strict loading: a line is either sound in every field and loaded, or quarantined with a reason."""
+"""Strict loading: a line is sound in every field and loaded, or quarantined with a reason."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.feeds import FEEDS, STRING, Feed
+from cabledger.functions.fields import is_spelled_right
 from cabledger.operators.joins import lookup_table
 from cabledger.operators.unify import stack
 from cabledger.quality.deliveries import declared_fields, headers, is_unfit
 from cabledger.session import side_by_side
+from cabledger.sinks.folders import overwrite_folder
 from cabledger.sources.landing import month_of_path
 
-QUARANTINE_COLUMNS = ("file_path", "line_no", "reason", "bad_column", "line")
-
 
 @dataclass(frozen=True)
 class StrictLoad:
@@ -24,61 +24,78 @@ class StrictLoad:
 
 
 def load_strictly(lines: DataFrame, root: str) -> StrictLoad:
-    """Validate every data line and store it under ``<root>/<feed>/verdict=loaded|quarantined``.
+    """Validate every data line and store it in ``<root>/<feed>`` or in ``<root>/quarantine``.
 
-    One write per feed fills both of its tables, so each line is validated once and cannot end up in
-    both or in neither.
+    One write per feed sorts its lines into sound and damaged ones, so no line can end up in both
+    tables or in neither. Only the few damaged lines are then examined field by field.
     """
     spark = lines.sparkSession
     first_lines = lookup_table(headers(lines).drop("names"), "headers")
 
     def store(feed: Feed) -> DataFrame:
-        judged = _judged(lines, first_lines, feed)
-        folder = f"{root}/{feed.name}"
-        judged.write.option("partitionOverwriteMode", "static").parquet(
-            folder, mode="overwrite", partitionBy="verdict"
-        )
-        return spark.read.schema(judged.schema).parquet(folder)
+        rows = _typed_or_damaged(lines, first_lines, feed)
+        return overwrite_folder(rows, f"{root}/{feed.name}", partition_by=["verdict"])
 
     stored = dict(zip(FEEDS, side_by_side(spark, store, FEEDS)))
+    damaged = [
+        _with_reason(rows.where("verdict = 'damaged'"), first_lines, feed)
+        for feed, rows in stored.items()
+    ]
     return StrictLoad(
         loaded={
-            feed: rows.where("verdict = 'loaded'").selectExpr(*feed.columns, "file_month")
+            feed: rows.where("verdict = 'sound'").selectExpr(*feed.columns, "file_month")
             for feed, rows in stored.items()
         },
-        quarantine=stack(
-            [
-                rows.where("verdict = 'quarantined'").selectExpr(*QUARANTINE_COLUMNS)
-                for rows in stored.values()
-            ]
-        ),
+        quarantine=overwrite_folder(stack(damaged), f"{root}/quarantine"),
     )
 
 
-def _judged(lines: DataFrame, first_lines: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's data lines with typed values, and with reason and text if they are damaged."""
-    checked = {name: kind for name, kind in feed.columns.items() if kind != STRING}
-    leftmost_unfit = F.coalesce(*(F.when(is_unfit(name, kind), name) for name, kind in checked.items()))
-    reason = (
-        F.when(F.col("line") == F.col("header"), "repeated_header")
-        .when(F.size("fields") < len(feed.columns), "too_few_fields")
-        .when(F.size("fields") > len(feed.columns), "too_many_fields")
-        .when(F.isnotnull("unfit"), "bad_value")
+def _typed_or_damaged(lines: DataFrame, first_lines: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's data lines with their ``verdict``: sound ones typed, damaged ones as text."""
+    kinds = feed.columns
+    spelled_right = is_spelled_right("line", kinds.values()) & (F.col("line") != F.col("header"))
+    values = (
+        f"CASE WHEN spelled_right THEN try_cast({name} AS {kind}) END AS {name}"
+        for name, kind in kinds.items()
     )
-    is_damaged = F.isnotnull("reason")
+    # A number that overflows and a date that does not exist are spelled right, but cast to null.
+    is_sound = F.col("spelled_right") & (_filled(feed) == F.col("filled_fields"))
     return (
         declared_fields(lines, feed)
         .join(first_lines, "file_path")
-        .withColumn("unfit", leftmost_unfit)
-        .withColumn("reason", reason)
+        .withColumns({"spelled_right": spelled_right, "filled_fields": _filled(feed)})
+        .selectExpr("file_path", "line_no", "line", "spelled_right", "filled_fields", *values)
+        .withColumn("verdict", F.when(is_sound, "sound").otherwise("damaged"))
         .select(
-            *(F.expr(f"try_cast({name} AS {kind}) AS {name}") for name, kind in feed.columns.items()),
+            *kinds,
             month_of_path("file_path").alias("file_month"),
             "file_path",
             "line_no",
-            "reason",
-            F.when(F.col("reason") == "bad_value", F.col("unfit")).alias("bad_column"),
-            F.when(is_damaged, F.col("line")).alias("line"),
-            F.when(is_damaged, "quarantined").otherwise("loaded").alias("verdict"),
+            F.when(F.col("verdict") == "damaged", F.col("line")).alias("line"),
+            "verdict",
         )
     )
+
+
+def _filled(feed: Feed) -> Column:
+    """How many of a feed's columns are not null."""
+    return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in feed.columns))
+
+
+def _with_reason(damaged: DataFrame, first_lines: DataFrame, feed: Feed) -> DataFrame:
+    """Damaged lines with the first ``reason`` that applies, and the leftmost ``bad_column``."""
+    reason = (
+        F.when(F.col("line") == F.col("header"), "repeated_header")
+        .when(F.size("fields") < len(feed.columns), "too_few_fields")
+        .when(F.size("fields") > len(feed.columns), "too_many_fields")
+        .otherwise("bad_value")
+    )
+    checked = {name: kind for name, kind in feed.columns.items() if kind != STRING}
+    leftmost = F.coalesce(*(F.when(is_unfit(name, kind), name) for name, kind in checked.items()))
+    return (
+        declared_fields(damaged.select("file_path", "line_no", "line"), feed)
+        .join(first_lines, "file_path")
+        .withColumn("reason", reason)
+        .withColumn("bad_column", F.when(F.col("reason") == "bad_value", leftmost))
+        .select("file_path", "line_no", "reason", "bad_column", "line")
+    )

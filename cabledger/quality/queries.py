@@ -10,6 +10,7 @@ from cabledger.plans.outputs import Outputs
 from cabledger.quality import deliveries, duplicates, fares, profiles, reconciliation, timeliness
 from cabledger.quality.cleaning import clean_and_store
 from cabledger.quality.quarantine import load_strictly
+from cabledger.quality.scorecard import score_files
 from cabledger.sinks.folders import overwrite_folder
 from cabledger.sources.tables import Tables
 from cabledger.storage import work_folder
@@ -37,7 +38,7 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All CSV files as unified trips, bound by their own headers so that drifted layouts read right."""
+    """All CSV files as unified trips, bound by their own headers to read drifted layouts right."""
     return deliveries.read_by_header(Tables(spark, data_dir).csv_lines())
 
 
@@ -62,6 +63,11 @@ def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.find_duplicates(Tables(spark, data_dir).trips())
 
 
+def revenue_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue is counted again by copies and superseded versions."""
+    return duplicates.measure_overstatement(Tables(spark, data_dir).trips())
+
+
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of records of one trip whose times drift by seconds from copy to copy."""
     return duplicates.cluster_near_duplicates(Tables(spark, data_dir).trips())
@@ -95,6 +101,17 @@ def late_arrival_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.late_arrivals(Tables(spark, data_dir).trips())
 
 
+def late_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue so far, and what the files still to come can be expected to add."""
+    return timeliness.forecast_late_revenue(Tables(spark, data_dir).trips())
+
+
+def delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each monthly file is fit to publish, and which checks it fails."""
+    tables = Tables(spark, data_dir)
+    return score_files(tables.trips(), tables.zone_lookup())
+
+
 def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days on which a vendor reported no trips."""
     return timeliness.reporting_gaps(Tables(spark, data_dir).trips())

@@ -18,13 +18,14 @@ def zone_join_losses(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     return (
         with_loss_reason(trips, lookup)
         .where("loss_reason IS NOT NULL")
-        .groupBy("service_type", F.col("loss_reason").alias("reason"), unknown_id.alias("locationid"))
+        .select("*", F.col("loss_reason").alias("reason"), unknown_id.alias("locationid"))
+        .groupBy("service_type", "reason", "locationid")
         .agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("total_amount"))
     )
 
 
 def fact_rows_per_file(trips: DataFrame, lookup: DataFrame) -> DataFrame:
-    """For each service and file month of archived trips, its rows and how many reach the fact table."""
+    """The archived rows of each service and file month, and how many reach the fact table."""
     return (
         with_loss_reason(trips, lookup)
         .groupBy("service_type", "file_month")

@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import months_late
-from cabledger.functions.money import exact_sum
+from cabledger.functions.money import exact_sum, hundredths, units
+from cabledger.operators.unify import FILE_KEY
+from cabledger.storage import materialize
 
 
 def late_arrivals(trips: DataFrame) -> DataFrame:
     """Trips and revenue of each monthly file by how many months late they were filed."""
-    file = Window.partitionBy("service_type", "file_month")
+    file = Window.partitionBy(*FILE_KEY)
     return (
-        trips.groupBy("service_type", "file_month", months_late().alias("months_late"))
+        trips.groupBy(*FILE_KEY, months_late().alias("months_late"))
         .agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("total_amount"))
         .select(
-            "service_type",
-            "file_month",
+            *FILE_KEY,
             "months_late",
             "trips",
             (F.col("trips") / F.sum("trips").over(file)).alias("file_share"),
@@ -24,6 +25,43 @@ def late_arrivals(trips: DataFrame) -> DataFrame:
     )
 
 
+def forecast_late_revenue(trips: DataFrame, horizon: int = 12) -> DataFrame:
+    """For each delivered month, its revenue so far and what later files can be expected to add.
+
+    The file that comes ``delay`` months later adds a share of a month's on-time revenue. That share
+    is measured on the months whose later file is there, and applied to those still waiting for it,
+    up to ``horizon`` months. An absent file counts as awaited, not as one that added nothing.
+    """
+    filed = materialize(
+        trips.groupBy(*FILE_KEY, months_late().alias("delay")).agg(
+            F.sum(hundredths("total_amount")).alias("cents")
+        ),
+        "filed-revenue",
+    )
+    files = filed.groupBy(*FILE_KEY).agg(F.expr("zeroifnull(sum(if(delay = 0, cents, 0))) AS own"))
+    later_files = (
+        files.selectExpr("service_type", "file_month AS month", "own AS on_time")
+        .withColumn("delay", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .withColumn("file_month", F.add_months("month", F.col("delay")))
+        .join(files, list(FILE_KEY), "left")
+        .join(filed, [*FILE_KEY, "delay"], "left")
+    )
+    is_awaited = F.isnull("own")
+    same_delay = Window.partitionBy("service_type", "delay")
+    base = F.sum(F.when(~is_awaited, F.col("on_time"))).over(same_delay)
+    share = F.when(is_awaited & (base > 0), F.sum("cents").over(same_delay) / base)
+    return (
+        later_files.withColumn("expected", F.col("on_time") * share)
+        .groupBy("service_type", F.col("month").cast("timestamp_ntz").alias("revenue_month"))
+        .agg(
+            units(F.max("on_time")).alias("on_time_total"),
+            units(F.zeroifnull(F.sum("cents"))).alias("late_total"),
+            F.count_if(is_awaited).alias("files_awaited"),
+            units(F.zeroifnull(F.sum("expected"))).alias("expected_late_total"),
+        )
+    )
+
+
 def reporting_gaps(trips: DataFrame) -> DataFrame:
     """Runs of silent days between two days on which a vendor reported trips for a service.
 

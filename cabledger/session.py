@@ -11,11 +11,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# None of these changes a result. Master, memory and parallelism are left to spark-submit.
+# None of these changes a result. Master, memory and parallelism are left to spark-submit, and jobs
+# open no web port unless they are asked to.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.storage import runs_locally
 
-URL_SETTING = "spark.cabledger.jdbc.url"
+SETTINGS_PREFIX = "spark.cabledger.jdbc."
+URL_SETTING = f"{SETTINGS_PREFIX}url"
 MAX_CONNECTIONS = 8
 ROWS_PER_BATCH = 10_000
 
 
 class Database:
-    """A database that every executor can reach. ``properties`` hold the user, password and so on."""
+    """A database that every executor can reach. ``properties`` go to its JDBC connections."""
 
     def __init__(
         self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None
@@ -29,18 +30,29 @@ class Database:
         }
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
+    def configured(cls, spark: SparkSession) -> "Database":
         """The database that ``spark.cabledger.jdbc.url`` names.
 
-        A local session without that setting gets a new embedded Derby database, which needs no
-        server. It lives in the session's own process, so it cannot serve a cluster.
+        Further settings under ``spark.cabledger.jdbc.``, such as ``user``, become its properties.
         """
-        url = spark.conf.get(URL_SETTING, None)
-        if url:
-            return cls(spark, url)
-        if not runs_locally(spark):
+        properties = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
+        if "url" not in properties:
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls(spark, f"jdbc:derby:memory:cabledger_{uuid.uuid4().hex};create=true")
+        return cls(spark, properties.pop("url"), properties)
+
+    @classmethod
+    def configured_or_embedded(cls, spark: SparkSession) -> "Database":
+        """The configured database, or for a local session without one a new embedded Derby.
+
+        That needs no server. It lives in the session's own process, so it cannot serve a cluster.
+        """
+        if runs_locally(spark) and not spark.conf.get(URL_SETTING, None):
+            return cls(spark, f"jdbc:derby:memory:cabledger_{uuid.uuid4().hex};create=true")
+        return cls.configured(spark)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's content, creating the table if need be."""

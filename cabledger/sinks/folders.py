@@ -1,15 +1,22 @@
 """Parquet folders. Each writer returns the rows as they are read back from what it wrote."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 
-def overwrite_folder(rows: DataFrame, folder: str, single_file: bool = False) -> DataFrame:
-    """Replace a folder's rows.
+def overwrite_folder(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), single_file: bool = False
+) -> DataFrame:
+    """Replace all of a folder's rows.
 
     ``single_file`` is for reports that are handed on as one file. It shuffles the finished rows,
     so the work that produces them stays parallel.
     """
-    (rows.repartition(1) if single_file else rows).write.parquet(folder, mode="overwrite")
+    writer = (rows.repartition(1) if single_file else rows).write
+    writer.option("partitionOverwriteMode", "static").parquet(
+        folder, mode="overwrite", partitionBy=list(partition_by) or None
+    )
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

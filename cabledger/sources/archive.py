@@ -14,20 +14,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.feeds import Feed, ddl
+from cabledger.feeds import INT, TIMESTAMP, Feed, ddl
 from cabledger.functions.literals import literal_table
-from cabledger.operators.calendar import file_months
+from cabledger.operators.layout import MonthLayout, cluster_by_month
 from cabledger.operators.unify import unify
 from cabledger.session import side_by_side
 from cabledger.storage import COMMIT_MARKER, Storage
 
-MAX_ROWS_PER_FILE = 10_000_000
+MAX_ROWS_PER_FILE = 20_000_000
 # Spark replaces only the folders for which it has rows. One that keeps this marker got none.
 OUTDATED_MARKER = "_OUTDATED"
 
 
 class RawArchive:
-    """One raw archive."""
+    """One raw archive, with one writer at a time for each month."""
 
     def __init__(self, spark: SparkSession, root: str, compression: str = "gzip") -> None:
         self.spark = spark
@@ -58,23 +58,33 @@ class RawArchive:
         """The stored bytes of a month."""
         return self._storage.size(self.month_folder(feed, month))
 
-    def replace_months(
-        self, feed: Feed, rows: DataFrame, months: Sequence[date] | None = None
-    ) -> None:
+    def row_counts(self, feed: Feed, months: Sequence[date] | None = None) -> dict[date, int]:
+        """The rows of each month that has any, counted from the Parquet footers."""
+        return dict(self.read(feed, months).groupBy("file_month").count().collect())
+
+    def store(self, feed: Feed, rows: DataFrame) -> list[date]:
+        """Replace the months that occur in ``rows``, and return them.
+
+        Rows that come grouped by month are written as they lie. Others are shuffled first, or each
+        task would leave a small file in every month.
+        """
+        layout = MonthLayout.of(rows)
+        as_they_lie = layout.suits_writing(self.spark.sparkContext.defaultParallelism)
+        self.replace_months(feed, rows if as_they_lie else cluster_by_month(rows), layout.months)
+        return layout.months
+
+    def replace_months(self, feed: Feed, rows: DataFrame, months: Sequence[date]) -> None:
         """Replace ``months`` by their part of ``rows``, in one job, and leave all others alone.
 
-        By default these are the months that occur in ``rows``. A month without rows is stored as
-        complete and empty. Nothing is shuffled; see :mod:`cabledger.operators.layout` for rows that
-        do not come grouped by month.
+        A month without rows is stored as complete and empty. Nothing is shuffled.
         """
-        months = file_months(rows) if months is None else list(months)
         if not months:
             return
         folders = [self.month_folder(feed, month) for month in months]
         for folder in filter(self._storage.exists, folders):
             self._storage.touch(f"{folder}/{OUTDATED_MARKER}")
         (
-            rows.where(F.col("file_month").isin(months))
+            rows.where(F.col("file_month").isin(list(months)))
             .withColumn("file_year", F.year("file_month"))
             .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
             .partitionBy("file_year", "file_month")
@@ -89,10 +99,13 @@ class RawArchive:
 
         side_by_side(self.spark, commit, folders)
 
+    def read(self, feed: Feed, months: Sequence[date] | None = None) -> DataFrame:
+        """A feed's declared columns and ``file_month``, from all months or only the given ones."""
+        return self.read_with_issue(feed, months).drop("issued_at")
+
     def read_with_issue(self, feed: Feed, months: Sequence[date] | None = None) -> DataFrame:
         """The rows of :meth:`read` and ``issued_at``, which is null in months never reissued."""
-        partitions = {"file_year": "int", "file_month": "date"}
-        columns = {**feed.columns, "issued_at": "timestamp_ntz", **partitions}
+        columns = {**feed.columns, "issued_at": TIMESTAMP, "file_year": INT, "file_month": "date"}
         folders = [
             self.month_folder(feed, month)
             for month in self.complete_months(feed)
@@ -105,10 +118,6 @@ class RawArchive:
             rows = literal_table(self.spark, columns, [])
         return rows.selectExpr(*feed.columns, "file_month", "issued_at")
 
-    def read(self, feed: Feed, months: Sequence[date] | None = None) -> DataFrame:
-        """A feed's declared columns and ``file_month``, from all months or only the given ones."""
-        return self.read_with_issue(feed, months).drop("issued_at")
-
     def trips(self, months: Sequence[date] | None = None) -> DataFrame:
         """Both feeds in one shape, from all months or only the given ones."""
         return unify(lambda feed: self.read(feed, months))

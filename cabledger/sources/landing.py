@@ -11,6 +11,7 @@ large for one gzip stream is written, and read, by many tasks.
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,11 +93,16 @@ class Landing:
         }
         if not lengths:
             return []
-        lines_per_part = lines_per_part or self._lines_per_part(sum(lengths.values()))
+        cores = self.spark.sparkContext.defaultParallelism
+        total = sum(lengths.values())
+        even_share = min(max(total // cores, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
+        lines_per_part = lines_per_part or even_share
         parts = {path: ceil(length / lines_per_part) for path, length in sorted(lengths.items())}
+        tasks = min(sum(parts.values()), max(ceil(total / lines_per_part), 2 * cores))
         with staging_folder(self.spark, self.root) as staging:
             written = f"{staging}/files"
-            _dealt_into_parts(lines, parts).write.partitionBy("file_no").text(written, "gzip")
+            dealt = _dealt_into_parts(lines, parts, tasks)
+            dealt.write.partitionBy("file_no").text(written, "gzip")
             for file_no, path in enumerate(parts):
                 source = f"{written}/file_no={file_no}"
                 if parts[path] == 1:
@@ -104,26 +110,22 @@ class Landing:
                 self._storage.move(source, f"{self.root}/{path}")
         return list(parts)
 
-    def _lines_per_part(self, total_lines: int) -> int:
-        even_share = total_lines // self.spark.sparkContext.defaultParallelism
-        return min(max(even_share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
 
-
-def _dealt_into_parts(lines: DataFrame, parts: dict[str, int]) -> DataFrame:
+def _dealt_into_parts(lines: DataFrame, parts: dict[str, int], tasks: int) -> DataFrame:
     """Arrange lines so that a task holds at most one part of a file: its header, then its lines."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    tasks = max(*parts.values(), min(sum(parts.values()), 2 * cores))
-    part_count = F.col("parts")
+    file_numbers = {path: number for number, path in enumerate(parts)}
+    first_parts = list(accumulate(parts.values(), initial=0))
+    part_count = F.get(F.lit(list(parts.values())), "file_no")
     in_parts = F.when(F.col("line_no") == 1, F.sequence(F.lit(0), part_count - 1)).otherwise(
         F.array(F.pmod(F.hash("line_no"), part_count))
     )
-    file_numbers = {path: number for number, path in enumerate(parts)}
     return (
         lines.withColumn("file_no", look_up(file_numbers, "file_path"))
         .where("file_no IS NOT NULL")
-        .withColumn("parts", F.get(F.lit(list(parts.values())), "file_no"))
         .withColumn("part", F.explode(in_parts))
-        .repartitionById(tasks, F.col("file_no") + F.col("part"))
+        .withColumn("part", F.get(F.lit(first_parts), "file_no") + F.col("part"))
+        .drop("file_path")
+        .repartitionById(max(tasks, *parts.values()), "part")
         .sortWithinPartitions("file_no", "line_no")
         .select("file_no", "line")
     )

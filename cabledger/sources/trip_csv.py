@@ -7,8 +7,9 @@ empty or ill-typed is null and never spoils its neighbours; surplus fields are i
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cabledger.feeds import STRING, Feed, ddl
 from cabledger.functions.fields import parse_field
@@ -55,13 +56,12 @@ def stream_trip_csv(spark: SparkSession, feed: Feed, folder: str, **options: str
     return _typed(_scan(reader.option("pathGlobFilter", "*.gz"), feed, folder), feed)
 
 
-def _scan(reader, feed: Feed, source: str | list[str]) -> DataFrame:
-    as_text = ddl(dict.fromkeys(feed.columns, STRING))
-    return (
-        reader.schema(as_text)
-        .csv(source)
-        .select("*", month_of_path("_metadata.file_path").alias("file_month"), "_metadata.file_size")
-    )
+def _scan(
+    reader: DataFrameReader | DataStreamReader, feed: Feed, source: str | list[str]
+) -> DataFrame:
+    fields = reader.schema(ddl(dict.fromkeys(feed.columns, STRING))).csv(source)
+    file_month = month_of_path("_metadata.file_path").alias("file_month")
+    return fields.select("*", file_month, "_metadata.file_size")
 
 
 def _spread_large_files(fields: DataFrame, paths: list[str], bytes_per_task: int) -> DataFrame:

@@ -17,6 +17,7 @@ from cabledger.streaming.job import (
     wall_clock_of,
 )
 
+INPUT_COLUMNS = ("pickup_datetime", "pulocationid", "total_amount", "file_month")
 # A file's recent pickups span two calendar months and come in any order.
 MAX_DISORDER = "62 days"
 END_OF_TIME = date(9999, 1, 1)

@@ -1,7 +1,8 @@
 """The folder through which unified trips reach the streaming jobs.
 
-Producers deliver in file-month order; within a month any order and any cut will do. A producer that
-is done closes the inbox, which lets jobs finish what they were holding back for late trips.
+Producers deliver in file-month order; within a month any order and any cut will do. A column that a
+delivery leaves out reads as null. A producer that is done closes the inbox, which lets jobs finish
+what they were holding back for late trips.
 """
 
 from collections.abc import Iterator
@@ -35,7 +36,7 @@ class TripInbox:
         self._storage.make_folder(self._deliveries)
 
     def stream(self, **options: str) -> DataFrame:
-        """All deliveries as a stream. ``options``, such as ``maxBytesPerTrigger``, go to the source."""
+        """All deliveries as a stream. ``options`` go to Spark's file source."""
         schema = ddl({**TRIP_COLUMNS, END_OF_FEED: "boolean"})
         reader = self.spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
         return reader.parquet(self._deliveries)
@@ -50,21 +51,23 @@ class TripInbox:
         """Announce that no more trips will come."""
         self.deliver(self.spark.range(1, numPartitions=1).select(F.lit(True).alias(END_OF_FEED)))
 
-    def replay(self, trips: DataFrame, deliveries: int) -> Iterator[bool]:
-        """Hand over stored trips in up to ``deliveries`` runs of months, reading them only once.
+    def replay(self, trips: DataFrame, deliveries: int) -> Iterator[None]:
+        """Hand over stored trips in up to ``deliveries`` runs of months, and close the inbox.
 
-        Pauses after each delivery, yielding whether it was the last, so that jobs can catch up
-        before the next one arrives.
+        The trips are read once. The iterator pauses whenever jobs have something new to catch up
+        on; the last delivery and the end of the feed arrive together.
         """
         months = file_months(trips)
         delivery_of = {month: at * deliveries // len(months) for at, month in enumerate(months)}
-        numbers = sorted(set(delivery_of.values()))
         with self._staging() as folder:
             numbered = trips.withColumn("delivery", look_up(delivery_of, "file_month").cast("int"))
             numbered.write.partitionBy("delivery").parquet(folder)
-            for number in numbers:
+            for earlier, number in enumerate(sorted(set(delivery_of.values()))):
+                if earlier:
+                    yield
                 self._publish(f"{folder}/delivery={number}")
-                yield number == numbers[-1]
+        self.close()
+        yield
 
     @contextmanager
     def _staging(self) -> Iterator[str]:

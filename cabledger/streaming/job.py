@@ -11,13 +11,15 @@ from cabledger.functions.clock import DAY, from_seconds, months_late, to_seconds
 from cabledger.session import temporary_settings
 from cabledger.storage import COMMIT_MARKER, WRITE_COMMIT_MARKER, Storage
 
-# State grows with the trips of a few months, so it is kept on disk, and only its changes are
-# uploaded. Sessions merge before the shuffle, so a hot zone sends spells rather than pickups.
+# State grows with the trips of a few months, so it is kept on disk, only its changes are uploaded,
+# and its rows are not counted, which would cost a lookup per write. Sessions merge before the
+# shuffle, so a hot zone sends spells rather than pickups.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -29,6 +31,10 @@ class StreamTable(ABC):
     ``root`` carries on where the last one stopped.
     """
 
+    # Output that waits for the watermark needs a micro-batch without data to release it. For other
+    # output that would only drop expired state, which the next micro-batch does anyway.
+    waits_for_watermark = False
+
     def __init__(self, rows: DataFrame, root: str) -> None:
         self.spark = rows.sparkSession
         self.rows = rows
@@ -47,9 +53,11 @@ class StreamTable(ABC):
         """Start the query; ``trigger`` is as for ``DataStreamWriter.trigger``.
 
         ``state_partitions`` defaults to the session's shuffle partitions. Spark fixes it for good
-        on the first start.
+        on the first start. ``STATE_SETTINGS`` apply where the session has not chosen otherwise.
         """
-        settings = dict(STATE_SETTINGS)
+        chosen = self.spark.conf.getAll
+        settings = {key: value for key, value in STATE_SETTINGS.items() if key not in chosen}
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(self.waits_for_watermark)
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self._writer().option("checkpointLocation", self.checkpoint)
@@ -60,6 +68,8 @@ class StreamTable(ABC):
 class AppendedTable(StreamTable):
     """Rows that are final once written, stored through Spark's transactional file sink."""
 
+    waits_for_watermark = True
+
     def __init__(self, rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> None:
         super().__init__(rows, root)
         self._partition_by = list(partition_by)
@@ -77,8 +87,9 @@ class AppendedTable(StreamTable):
 class UpdatedTable(StreamTable):
     """The output of an aggregation in update mode, in one folder per micro-batch.
 
-    A micro-batch that is run again overwrites its own folder. If rows can be revised, ``keys`` names
-    what identifies them, and readers get the latest revision; a write never touches earlier rows.
+    A micro-batch that is run again overwrites its own folder. If rows can be revised, ``keys``
+    names what identifies them, and readers get the latest revision; a write never touches earlier
+    rows.
     """
 
     def __init__(self, rows: DataFrame, root: str, keys: Sequence[str] = ()) -> None:
@@ -121,7 +132,7 @@ def catch_up(tables: Sequence[StreamTable], state_partitions: int | None = None)
 
 
 def is_recent() -> Column:
-    """Whether a trip was picked up in its file month or the one before; false without a pickup time.
+    """Whether a trip was picked up in its file month or the one before; false without a time.
 
     Jobs that keep time by pickups filter on this first, or one reset clock would push their
     watermark decades ahead and turn every sound trip into a late one.
@@ -130,7 +141,7 @@ def is_recent() -> Column:
 
 
 def event_time(wall_clock: str) -> Column:
-    """A wall-clock time as the instant that watermarks and windows need, whatever the session's zone."""
+    """A wall-clock time as the instant that watermarks and windows need, in any session zone."""
     return F.timestamp_seconds(to_seconds(wall_clock))
 
 

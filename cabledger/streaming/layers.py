@@ -24,7 +24,7 @@ def raw_table(landing: Landing, feed: Feed, root: str, **source_options: str) ->
     return AppendedTable(rows, root, partition_by=["file_month"])
 
 
-def fact_table(stream: DataFrame, lookup: DataFrame, root: str) -> StreamTable:
+def fact_table(stream: DataFrame, root: str, lookup: DataFrame) -> StreamTable:
     """The trip fact table, appended to as trips arrive."""
     return AppendedTable(trip_fact(only_trips(stream), lookup), root)
 
@@ -32,7 +32,7 @@ def fact_table(stream: DataFrame, lookup: DataFrame, root: str) -> StreamTable:
 class RevenueReportTable(StreamTable):
     """The revenue report, into which each micro-batch is merged once, under the batch's number."""
 
-    def __init__(self, stream: DataFrame, lookup: DataFrame, root: str) -> None:
+    def __init__(self, stream: DataFrame, root: str, lookup: DataFrame) -> None:
         super().__init__(only_trips(stream), root)
         self._report = StoredReport(self.spark, self.folder, lookup)
 

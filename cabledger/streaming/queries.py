@@ -4,23 +4,25 @@ The input arrives in several deliveries. The job is stopped after each one and r
 checkpoint for the next, and the answer is read from the table that the job has stored.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.feeds import FEEDS
+from cabledger.feeds import FEEDS, TRIP_COLUMNS
 from cabledger.functions.money import exact_sum
-from cabledger.operators.unify import unify
+from cabledger.operators.unify import FILE_KEY, unify
 from cabledger.sources.landing import Landing, month_of_path
 from cabledger.sources.tables import Tables
 from cabledger.storage import work_folder
-from cabledger.streaming import dedup, demand, layers
+from cabledger.streaming import dedup, demand, layers, reversals
 from cabledger.streaming.inbox import TripInbox
 from cabledger.streaming.job import StreamTable, catch_up
-from cabledger.streaming.reversals import ReversalMatches
+
+StreamJob = Callable[[DataFrame, str], StreamTable]
 
 MIN_DELIVERIES = 2
 STORED_BYTES_PER_DELIVERY = 1024**3
@@ -30,7 +32,7 @@ STORED_BYTES_PER_STATE_PARTITION = 1024**3
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, restart_after: date = date(2020, 9, 1)
 ) -> DataFrame:
-    """Rows, null pickups and revenue per monthly file, from raw tables fed by landing CSV files."""
+    """Rows, null pickups and revenue per monthly file, from raw tables fed by landing files."""
     lines = Tables(spark, data_dir).csv_lines()
     landing = Landing(spark, work_folder(spark, "landing"))
     raw = {feed: layers.raw_table(landing, feed, work_folder(spark, feed.name)) for feed in FEEDS}
@@ -40,7 +42,7 @@ def stream_file_ingest(
         catch_up(list(raw.values()))
     return (
         unify(lambda feed: raw[feed].read())
-        .groupBy("service_type", "file_month")
+        .groupBy(*FILE_KEY)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.isnull("pickup_datetime")).alias("null_pickups"),
@@ -52,15 +54,13 @@ def stream_file_ingest(
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip fact table, built by adding zone names to trips as they arrive."""
     tables = Tables(spark, data_dir)
-    return _replayed(tables, [lambda trips, root: layers.fact_table(trips, tables.zone_lookup(), root)])
+    return _replayed(tables, [partial(layers.fact_table, lookup=tables.zone_lookup())])
 
 
 def stream_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly revenue report, kept current as trips arrive, however late."""
     tables = Tables(spark, data_dir)
-    return _replayed(
-        tables, [lambda trips, root: layers.RevenueReportTable(trips, tables.zone_lookup(), root)]
-    )
+    return _replayed(tables, [partial(layers.RevenueReportTable, lookup=tables.zone_lookup())])
 
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,21 +70,23 @@ def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's pickups and revenue of the last hour, every quarter of an hour."""
-    return _replayed(Tables(spark, data_dir), [demand.sliding_demand])
+    return _replayed(Tables(spark, data_dir), [demand.sliding_demand], demand.INPUT_COLUMNS)
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of at least three pickups in a zone without a pause of over a quarter of an hour."""
-    return _replayed(Tables(spark, data_dir), [demand.busy_spells])
+    return _replayed(Tables(spark, data_dir), [demand.busy_spells], demand.INPUT_COLUMNS)
 
 
 def stream_reversal_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reversal with the file month of the recent charge that it matches, if any."""
-    return _replayed(Tables(spark, data_dir), [ReversalMatches])
+    return _replayed(Tables(spark, data_dir), [reversals.ReversalMatches], reversals.INPUT_COLUMNS)
 
 
-def _replayed(tables: Tables, jobs: Sequence[Callable[[DataFrame, str], StreamTable]]) -> DataFrame:
-    """Stream all trips through some jobs, and read the first job's table."""
+def _replayed(
+    tables: Tables, jobs: Sequence[StreamJob], columns: Iterable[str] = TRIP_COLUMNS
+) -> DataFrame:
+    """Stream some ``columns`` of all trips through the jobs, and read the first job's table."""
     spark = tables.spark
     size = tables.trip_bytes()
     deliveries = max(MIN_DELIVERIES, ceil(size / STORED_BYTES_PER_DELIVERY))
@@ -93,8 +95,6 @@ def _replayed(tables: Tables, jobs: Sequence[Callable[[DataFrame, str], StreamTa
     )
     inbox = TripInbox(spark, work_folder(spark, "inbox"))
     stored = [job(inbox.stream(), work_folder(spark, "stream")) for job in jobs]
-    for is_last in inbox.replay(tables.trips(), deliveries):
-        if is_last:
-            inbox.close()
+    for _ in inbox.replay(tables.trips().select(*columns), deliveries):
         catch_up(stored, state_partitions)
     return stored[0].read()

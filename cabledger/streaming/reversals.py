@@ -1,6 +1,6 @@
 """Arriving reversals matched to recent charges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import month_of, months_late
@@ -9,6 +9,7 @@ from cabledger.operators.zones import ROUTE
 from cabledger.streaming.job import UpdatedTable, event_day
 
 TRIP_KEY = ("service_type", "vendorid", "pickup_datetime", *ROUTE)
+INPUT_COLUMNS = (*TRIP_KEY, "total_amount", "file_month")
 # A charge can be reversed in its own file month and in the two after it.
 PERIOD_MONTHS = 3
 # A file's records belong to periods that start from two months before it to two months after it.
@@ -26,7 +27,7 @@ class ReversalMatches(UpdatedTable):
     """
 
     def __init__(self, stream: DataFrame, root: str) -> None:
-        super().__init__(_verdicts(stream), root, keys=[*TRIP_KEY, "total_amount", "file_month"])
+        super().__init__(_verdicts(stream), root, keys=INPUT_COLUMNS)
 
     def read(self) -> DataFrame:
         """One row per reversal, repeats included."""
@@ -37,21 +38,21 @@ def _verdicts(stream: DataFrame) -> DataFrame:
     is_charge = F.col("total_amount") > 0
     lifetime = F.when(is_charge, PERIOD_MONTHS - 1).otherwise(0)
     periods = F.sequence(
-        F.floor(F.col("delay") / PERIOD_MONTHS), F.floor((F.col("delay") + lifetime) / PERIOD_MONTHS)
+        F.floor(F.col("delay") / PERIOD_MONTHS),
+        F.floor((F.col("delay") + lifetime) / PERIOD_MONTHS),
     )
     period_delay = (F.col("period") * PERIOD_MONTHS).cast("int")
     filed_at = F.col("delay") - period_delay
 
-    per_month = [
-        F.struct(
+    def verdict(at: int) -> Column:
+        """What a period knows about the reversals filed in its month number ``at``."""
+        is_open_charge = is_charge & filed_at.between(at - PERIOD_MONTHS + 1, at)
+        return F.struct(
             F.add_months("period_month", at).alias("file_month"),
-            F.min(
-                F.when(is_charge & filed_at.between(at - PERIOD_MONTHS + 1, at), F.col("file_month"))
-            ).alias("charge_file_month"),
+            F.min(F.when(is_open_charge, F.col("file_month"))).alias("charge_file_month"),
             F.count_if(~is_charge & (filed_at == at)).alias("copies"),
         )
-        for at in range(PERIOD_MONTHS)
-    ]
+
     return (
         stream.where("pickup_datetime IS NOT NULL AND total_amount != 0")
         .withColumn("delay", months_late())
@@ -59,8 +60,9 @@ def _verdicts(stream: DataFrame) -> DataFrame:
         .withColumn("period_month", F.add_months(month_of("pickup_datetime"), period_delay))
         .withColumn("period_start", event_day(F.col("period_month")))
         .withWatermark("period_start", MEMORY)
-        .groupBy("period_start", "period_month", *TRIP_KEY, (-F.abs("total_amount")).alias("refund"))
-        .agg(F.array(per_month).alias("per_month"))
+        .withColumn("refund", -F.abs("total_amount"))
+        .groupBy("period_start", "period_month", *TRIP_KEY, "refund")
+        .agg(F.array([verdict(at) for at in range(PERIOD_MONTHS)]).alias("per_month"))
         .select(*TRIP_KEY, F.col("refund").alias("total_amount"), F.inline("per_month"))
         .where("copies > 0")
     )

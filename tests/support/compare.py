@@ -1,6 +1,8 @@
 """Comparing results as bags of rows, and asking DuckDB about a data folder."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -41,8 +43,8 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(tuple(row) for row in rows.collect())
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Names, types and rows must be equal; doubles may differ in their last digits."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """Names, types and rows must be equal, but for a double's last digits. Returns the rows."""
     with connect(data_dir) as connection:
         relation = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in relation.types]
@@ -56,8 +58,21 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
             np.testing.assert_allclose(actual[name], expected[name], 1e-10, 1e-9, err_msg=name)
         else:
             assert actual[name].equals(expected[name].cast(actual[name].type)), f"{name} differs"
+    return actual.num_rows
 
 
 def _in_order(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def file_stamps(folder: str) -> dict[str, int]:
+    """The Parquet files under a folder with the times they were written, to see what a job left."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan that Spark starts with, as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

@@ -1,0 +1,41 @@
+"""The fixtures that all test modules share."""
+
+import os
+from collections.abc import Iterator
+
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from cabledger.session import open_session
+from tests.support.odd_tables import write_odd_tables
+from tests.support.rows import lookup_frame, write_tables
+from tests.support.sessions import local_settings
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    with open_session("tests", local_settings(tmp_path_factory.mktemp("spark"))) as session:
+        yield session
+
+
+@pytest.fixture(scope="session")
+def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """Data folders by name: two sizes of sample data, made-up odd tables, and empty tables."""
+    samples = os.environ["TEST_DATA_DIR"]
+    return {
+        "small": f"{samples}/sf0.001",
+        "medium": f"{samples}/sf0.01",
+        "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture
+def folder(tmp_path) -> str:
+    """A new, empty folder."""
+    return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def lookup(spark: SparkSession) -> DataFrame:
+    return lookup_frame(spark)
