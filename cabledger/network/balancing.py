@@ -2,14 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabledger.network.iteration import settle
 from cabledger.operators.zones import ROUTE
-from cabledger.storage import checkpoint, materialize
+from cabledger.storage import materialize
 
-SWEEPS_PER_CHECKPOINT = 4
-MAX_CHECKPOINTS = 2000
+ORIGIN, DESTINATION = ROUTE
+SWEEPS_PER_STRETCH = 3
 
 
 def balance_flows(
@@ -17,9 +18,10 @@ def balance_flows(
 ) -> DataFrame:
     """The trips to expect on each route if only the zones' totals had changed since the base.
 
-    There is a row for every pair of a current origin and a current destination. ``expected_trips``
-    is its base trips plus one, times a factor for each end, such that every origin and destination
-    gets its current total to within the relative ``tolerance``.
+    There is a row for every pair of a current origin and a current destination, so ``trips`` should
+    be limited to known zones. ``expected_trips`` is a pair's base trips plus one, times a factor
+    for each end, such that every origin and destination gets its current total to within the
+    relative ``tolerance``.
     """
     is_current = F.col("file_month") >= first_current_month
     observed = materialize(
@@ -31,55 +33,40 @@ def balance_flows(
     )
     matrix = materialize(_full_matrix(observed), "flow-matrix")
 
-    origins = matrix.select("pulocationid").distinct().withColumn("factor", F.lit(1.0))
-    for _ in range(MAX_CHECKPOINTS):
-        for _ in range(SWEEPS_PER_CHECKPOINT):
-            destinations = _fit_side(matrix, origins, "pulocationid", "dolocationid")
-            origins = _fit_side(matrix, destinations, "dolocationid", "pulocationid")
-        origins = checkpoint(origins)
-        fitted = _with_expected_trips(matrix, origins)
-        if _worst_origin_error(fitted) <= tolerance:
-            return fitted.select(*ROUTE, "base_trips", "current_trips", "expected_trips")
-    raise RuntimeError(f"the zone totals were not met to within {tolerance}")
+    def sweep(origins: DataFrame) -> DataFrame:
+        return _fit_side(matrix, _fit_side(matrix, origins, DESTINATION), ORIGIN)
 
-
-def _full_matrix(observed: DataFrame) -> DataFrame:
-    """Every current origin with every current destination, and the totals of both."""
-    origins, destinations = (
-        observed.where("current_trips > 0")
-        .groupBy(end)
-        .agg(F.sum("current_trips").alias(f"{end}_total"))
-        for end in ROUTE
-    )
-    matrix_row = destinations.agg(F.collect_list(F.struct("*"))).scalar()
+    start = matrix.selectExpr(f"{ORIGIN} AS node", "0D AS value").distinct()
+    origins = settle(start, sweep, SWEEPS_PER_STRETCH, tolerance)
+    destinations = _fit_side(matrix, origins, DESTINATION)
     return (
-        origins.withColumn("cells", matrix_row)
-        .select(*origins.columns, F.inline("cells"))
-        .join(observed, list(ROUTE), "left")
-        .fillna(0, ["base_trips", "current_trips"])
+        matrix.join(origins.toDF(ORIGIN, "of_origin"), ORIGIN)
+        .join(destinations.toDF(DESTINATION, "of_destination"), DESTINATION)
+        .withColumn("expected_trips", F.expr("(base_trips + 1) * exp(of_origin + of_destination)"))
+        .select(*ROUTE, "base_trips", "current_trips", "expected_trips")
     )
 
 
-def _fit_side(matrix: DataFrame, factors: DataFrame, given: str, fitted: str) -> DataFrame:
-    """The factors of one end that meet its totals exactly, given the factors of the other end."""
+def _full_matrix(observed: DataFrame) -> DataFrame:
+    """Every current origin with every current destination, driven or not, and their totals."""
+    current = observed.where("current_trips > 0")
+    totals = {f"{end}_total": F.sum("current_trips").over(Window.partitionBy(end)) for end in ROUTE}
     return (
-        factors.join(matrix, given)
-        .groupBy(fitted)
-        .agg(F.expr(f"max({fitted}_total) / sum((base_trips + 1) * factor) AS factor"))
+        current.select(ORIGIN)
+        .distinct()
+        .withColumn("destinations", current.agg(F.collect_set(DESTINATION)).scalar())
+        .select(ORIGIN, F.explode("destinations").alias(DESTINATION))
+        .join(observed, list(ROUTE), "left")
+        .fillna(0, ["base_trips", "current_trips"])
+        .withColumns(totals)
     )
 
 
-def _with_expected_trips(matrix: DataFrame, origins: DataFrame) -> DataFrame:
-    destinations = _fit_side(matrix, origins, "pulocationid", "dolocationid")
+def _fit_side(matrix: DataFrame, other_side: DataFrame, end: str) -> DataFrame:
+    """The log factors with which one ``end`` meets its totals exactly, given the other side's."""
+    other_end = ORIGIN if end == DESTINATION else DESTINATION
     return (
-        matrix.join(origins.withColumnRenamed("factor", "origin_factor"), "pulocationid")
-        .join(destinations, "dolocationid")
-        .withColumn("expected_trips", F.expr("(base_trips + 1) * origin_factor * factor"))
-    )
-
-
-def _worst_origin_error(fitted: DataFrame) -> float:
-    errors = fitted.groupBy("pulocationid").agg(
-        F.expr("abs(sum(expected_trips) / sum(current_trips) - 1) AS error")
+        other_side.join(matrix, F.expr(f"node = {other_end}"))
+        .groupBy(F.expr(f"{end} AS node"))
+        .agg(F.expr(f"ln(max({end}_total) / sum((base_trips + 1) * exp(value))) AS value"))
     )
-    return errors.agg(F.zeroifnull(F.max("error"))).first()[0]

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.network.flows import zone_degrees
-from cabledger.storage import checkpoint, materialize
+from cabledger.network.iteration import settle
+from cabledger.storage import materialize
 
-STEPS_PER_CHECKPOINT = 8
-MAX_CHECKPOINTS = 200
+STEPS_PER_STRETCH = 5
 
 
 def rank_zones(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -18,39 +18,25 @@ def rank_zones(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     inflow(visits)``, which takes one join and one aggregation per step. The summed error of the
     scores is at most ``tolerance``.
     """
-    zones = materialize(zone_degrees(flows), "zone-degrees")
-    followed = flows.join(zones, F.col("origin") == F.col("zone")).select(
-        "zone", "destination", (F.col("trips") / F.col("trips_out") * damping).alias("chance")
+    zones = zone_degrees(flows)
+    followed = flows.join(zones, F.col("origin") == F.col("zone")).selectExpr(
+        "origin AS node", "destination", f"trips / trips_out * {damping}D AS chance"
     )
-    # A weightless loop keeps zones without inflow in the aggregation, and carries their last value.
-    loops = zones.selectExpr("zone", "zone AS destination", "0D AS chance")
+    # A weightless loop keeps a zone without inflow in the aggregation.
+    loops = zones.selectExpr("zone AS node", "zone AS destination", "0D AS chance")
     moves = materialize(followed.unionByName(loops), "walk-moves")
 
-    visits = zones.selectExpr("zone", f"1D / (1D - {damping}D) AS visits")
-    for _ in range(MAX_CHECKPOINTS):
-        for _ in range(STEPS_PER_CHECKPOINT):
-            visits = _step(visits, moves)
-        visits = checkpoint(visits)
-        n, total, growth, change = visits.selectExpr(
-            "count(*)", "sum(visits)", "sum(visits - previous)", "sum(abs(visits - previous))"
-        ).first()
-        if n == 0 or 2 * change * damping / (1 - damping) <= tolerance * total:
-            score = F.col("visits") / F.lit(total).cast("double")
-            return zones.join(visits, "zone").select(
-                F.col("zone").alias("locationid"), "trips_out", "trips_in", score.alias("score")
-            )
-        # The total is the slowest thing to settle, so jump to the scale at which it stays constant.
-        visits = visits.withColumn("visits", (F.col("visits") - 1) * (n / (n - growth)) + 1)
-    raise RuntimeError(f"the walk did not settle to within {tolerance}")
-
-
-def _step(visits: DataFrame, moves: DataFrame) -> DataFrame:
-    return (
-        visits.join(moves, "zone")
-        .groupBy("destination")
-        .agg(
-            F.expr("1 + sum(visits * chance) AS visits"),
-            F.expr("max(visits) FILTER (WHERE zone = destination) AS previous"),
-        )
-        .withColumnRenamed("destination", "zone")
+    def step(visits: DataFrame) -> DataFrame:
+        arrivals = visits.join(moves, "node").groupBy(F.expr("destination AS node"))
+        return arrivals.agg(F.expr("1 + sum(value * chance) AS value"))
+
+    shrinkage = damping**STEPS_PER_STRETCH
+    start = zones.selectExpr("zone AS node", "1D AS value")
+    visits = settle(start, step, STEPS_PER_STRETCH, tolerance * (1 - shrinkage) / 2)
+    all_visits = visits.agg(F.sum("value")).scalar()
+    return zones.join(visits, F.col("zone") == F.col("node")).select(
+        F.col("zone").alias("locationid"),
+        "trips_out",
+        "trips_in",
+        (F.col("value") / all_visits).alias("score"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cabledger.network.flows import zone_degrees
-from cabledger.storage import checkpoint, materialize
+from cabledger.storage import materialize
 
 
 def find_communities(flows: DataFrame, min_gain: float = 1e-5) -> DataFrame:
@@ -36,7 +36,7 @@ def find_communities(flows: DataFrame, min_gain: float = 1e-5) -> DataFrame:
     )
     while all_ends:
         zones, _ = _settle(zones, links, all_ends, min_gain)
-        zones = checkpoint(_named_by_smallest_node(zones))
+        zones = materialize(_named_by_smallest_node(zones), "communities")
         areas, have_merged = _settle(*_condensed(zones, links), all_ends, min_gain)
         if not have_merged:
             break
@@ -98,7 +98,7 @@ def _best_moves(nodes: DataFrame, links: DataFrame, all_ends: int) -> tuple[Data
     )
     is_own = F.isnotnull("own_degree")
     attracts = ~is_own & (F.col("pull") > 0)
-    options = checkpoint(
+    options = materialize(
         ties.groupBy("node", "degree")
         .agg(
             F.max(F.when(is_own, F.struct("pull", "community", "volume", "weight"))).alias("own"),
@@ -112,7 +112,8 @@ def _best_moves(nodes: DataFrame, links: DataFrame, all_ends: int) -> tuple[Data
             f"2 * (zeroifnull(best.pull) - own.pull) / {all_ends}D AS gain",
             "(best.volume, best.community) > (own.volume, own.community) AS upwards",
             f"own.weight * {all_ends}BD - CAST(degree AS decimal(18)) * own.volume AS modularity",
-        )
+        ),
+        "best-moves",
     )
     outlook = options.agg(
         F.sum("modularity").alias("modularity"),
@@ -143,7 +144,7 @@ def _condensed(zones: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame
         .groupBy("node", "other")
         .agg(F.expr("sum(if(node = other, 0, weight)) AS weight"))
     )
-    return areas, checkpoint(between)
+    return areas, materialize(between, "area-links")
 
 
 def _named_by_smallest_node(nodes: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Travel times between all zones, chained from the routes that are driven often enough."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import has_plausible_duration, trip_seconds
+from cabledger.operators.joins import broadcast_if_small
 from cabledger.operators.order_statistics import at_fraction, order_statistics, value_counts
 from cabledger.operators.zones import ROUTE
-from cabledger.storage import checkpoint, materialize
+from cabledger.storage import materialize
 
 # A chain's cost is ``seconds * LEG_SLOTS + legs``: one number that adds up along a chain, and whose
 # minimum is the quickest chain with the fewest legs.
@@ -31,19 +32,23 @@ def quickest_chains(legs: DataFrame) -> DataFrame:
     legs starts with a best chain of exactly that many, so only those are extended, and the search
     ends when there are none.
     """
+    cores = legs.sparkSession.sparkContext.defaultParallelism
     legs = materialize(legs, "legs")
     best = legs.selectExpr("from_id", "to_id", f"direct_seconds * {LEG_SLOTS} + 1 AS cost")
     length = 1
-    while not (longest := best.where(F.col("cost") % LEG_SLOTS == length)).isEmpty():
+    while not best.where(_has_legs(length)).isEmpty():
+        # The join is far larger than its inputs, so it is spread over all cores explicitly.
+        tails = broadcast_if_small(best.selectExpr("from_id AS via", "to_id", "cost AS tail"))
+        heads = best.repartition(cores, "from_id").withColumnRenamed("to_id", "via")
         extended = (
-            longest.selectExpr("from_id", "to_id AS via", "cost AS head")
-            .join(best.selectExpr("from_id AS via", "to_id", "cost AS tail"), "via")
+            heads.where(_has_legs(length))
+            .join(tails, "via")
             .where("from_id != to_id")
-            .selectExpr("from_id", "to_id", "head + tail AS cost")
-        )
-        best = checkpoint(
-            best.unionByName(extended).groupBy("from_id", "to_id").agg(F.min("cost").alias("cost"))
+            .groupBy("from_id", "to_id")
+            .agg(F.expr("min(cost + tail) AS cost"))
         )
+        known = best.unionByName(extended).groupBy("from_id", "to_id")
+        best = materialize(known.agg(F.min("cost").alias("cost")), "chains")
         length *= 2
     return best.join(legs, ["from_id", "to_id"], "left").selectExpr(
         "from_id",
@@ -52,3 +57,7 @@ def quickest_chains(legs: DataFrame) -> DataFrame:
         f"int(cost % {LEG_SLOTS}) AS legs",
         "direct_seconds",
     )
+
+
+def _has_legs(count: int) -> Column:
+    return F.col("cost") % LEG_SLOTS == count

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TRIPS_VIEW = "trips_data"
@@ -39,6 +39,6 @@ def preview(rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
     Unlike ``head`` or ``show``, this gives the same rows however the input is laid out. Each task
     keeps only its own first rows, so nothing is sorted in full.
     """
-    first = rows.select(*columns).orderBy([F.asc_nulls_last(name) for name in columns]).limit(count)
-    row_no = (F.monotonically_increasing_id() + 1).cast("int")
-    return first.select(row_no.alias("row_no"), *columns)
+    order = [F.asc_nulls_last(name) for name in columns]
+    first = rows.select(*columns).orderBy(order).limit(count)
+    return first.select(F.row_number().over(Window.orderBy(order)).alias("row_no"), *columns)

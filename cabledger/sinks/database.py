@@ -51,7 +51,9 @@ class Database:
         That needs no server. It lives in the session's own process, so it cannot serve a cluster.
         """
         if runs_locally(spark) and not spark.conf.get(URL_SETTING, None):
-            return cls(spark, f"jdbc:derby:memory:cabledger_{uuid.uuid4().hex};create=true")
+            url = f"jdbc:derby:memory:cabledger_{uuid.uuid4().hex};create=true"
+            # Derby stores text as large objects, which it cannot compare.
+            return cls(spark, url, {"pushDownPredicate": "false"})
         return cls.configured(spark)
 
     def replace(self, table: str, rows: DataFrame) -> None:

@@ -114,15 +114,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and read that table.
 
     Later steps neither repeat the work nor lose it with an executor, and they are planned with
-    the table's true size.
+    the table's true size. ``DataFrame.checkpoint`` keeps the estimated size instead, and in a loop
+    that joins its state with itself, that number grows until planning takes hours.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of an iteration's state with a reliable checkpoint in the shared folder."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()

@@ -1,13 +1,16 @@
 """Each analysis against a dense computation with NumPy, on sample data and on odd networks."""
 
+from datetime import date
 from itertools import combinations, product
 from math import inf
 
 import numpy as np
 import pytest
 
-from cabledger.network import queries
+from cabledger.network import iteration, queries
+from cabledger.network.balancing import balance_flows
 from cabledger.network.communities import find_communities
+from cabledger.operators.layout import repeat_rows
 from tests.support.compare import ask_duckdb, bag
 from tests.support.rows import frame, trip, write_tables
 from tests.support.sessions import run_ahead
@@ -146,3 +149,31 @@ def test_balanced_flows_equal_those_of_dense_proportional_fitting(results, netwo
     found = sorted(results["flow_matrix_balancing", data].result())
     assert [row[:4] for row in found] == cells
     np.testing.assert_allclose([row.expected_trips for row in found], expected.ravel(), rtol=1e-6)
+
+
+def test_flows_balance_although_busy_routes_all_but_cut_their_zones_off(spark, monkeypatch):
+    # Plain proportional fitting needs about 4,000 sweeps for these totals; 45 are allowed.
+    monkeypatch.setattr(iteration, "MAX_STRETCHES", 15)
+    counts = dict.fromkeys(product(range(4), repeat=2), (1, 1))
+    counts |= {(0, 0): (5000, 6000), (1, 1): (5000, 4000), (0, 2): (1, 9)}
+    rows = [
+        (*route, date(year, 1, 1), copies)
+        for route, per_year in counts.items()
+        for year, copies in zip((2020, 2021), per_year)
+    ]
+    columns = {"pulocationid": "int", "dolocationid": "int", "file_month": "date", "copies": "int"}
+    trips = repeat_rows(frame(spark, columns, rows), "copies")
+
+    flows = balance_flows(trips, date(2021, 1, 1)).toArrow().to_pandas()
+    for end in ("pulocationid", "dolocationid"):
+        totals = flows.groupby(end).sum()
+        np.testing.assert_allclose(totals.expected_trips, totals.current_trips, rtol=1e-8)
+
+
+def test_a_harmful_jump_is_taken_back(spark):
+    # Far from 0 each step moves almost equally far, so extrapolating overshoots.
+    def step(nodes):
+        return nodes.selectExpr("node", "value - tanh(value) AS value")
+
+    settled = iteration.settle(spark.sql("SELECT 1 AS node, 6D AS value"), step, 1, 1e-9)
+    assert settled.first().value == pytest.approx(0, abs=1e-9)

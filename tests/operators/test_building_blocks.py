@@ -70,6 +70,12 @@ def test_components_follow_long_chains_and_keep_apart_what_is_apart(spark):
     assert sorted(members.values(), key=min) == [set(range(301)), set(range(1000, 1050)), {2000}]
 
 
+def test_a_chain_that_takes_many_steps_to_contract_is_one_component(spark):
+    chain = spark.range(200_000).selectExpr("id AS a", "id + 1 AS b")
+    sizes = connected_components(chain).groupBy("component").count()
+    assert [size for _, size in sizes.collect()] == [200_001]
+
+
 def test_a_row_is_repeated_across_slices(spark):
     counts = {1: 1, 2: ROWS_PER_SLICE, 3: 2 * ROWS_PER_SLICE + 1}
     rows = frame(spark, {"key": "int", "copies": "bigint"}, counts.items())

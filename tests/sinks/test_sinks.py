@@ -93,7 +93,7 @@ def test_a_database_table_is_replaced_or_appended_to_with_values_intact(spark, r
     assert bag(database.read("report")) == bag(report)
 
     database.append("report", report)
-    assert set(bag(database.read("report")).values()) == {2}
+    assert database.read("report").where("service_type = 'yellow'").count() == 10
 
 
 def test_a_database_takes_its_address_and_properties_from_the_session(spark):

@@ -7,22 +7,16 @@ from cabledger.session import side_by_side, temporary_settings
 from cabledger.storage import (
     CHECKPOINT_DIR_SETTING,
     Storage,
-    checkpoint,
     materialize,
     shared_root,
     staging_folder,
 )
 
 
-def test_intermediate_tables_and_checkpoints_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get(CHECKPOINT_DIR_SETTING)
+def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(5), "numbers")
-    cut = checkpoint(stored)
-
-    assert all(shared in path for path in stored.inputFiles())
-    assert shared in spark.sparkContext.getCheckpointDir()
-    assert list(Path(shared).glob("*/rdd-*/part-*"))
-    assert cut.count() == 5
+    assert all(spark.conf.get(CHECKPOINT_DIR_SETTING) in path for path in stored.inputFiles())
+    assert stored.count() == 5
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
