@@ -33,11 +33,11 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"))
         .withColumn("day", _day_of(F.col("second")))
     )
-    since_midnight = Window.partitionBy("service_type", "day").orderBy("second")
+    since_midnight = Window.partitionBy("day", "service_type").orderBy("second")
     peak = F.max(F.struct("under_way", (-F.col("second")).alias("earliness")))
     return (
         changes.withColumn("under_way", F.sum("change").over(since_midnight))
-        .groupBy("service_type", "day")
+        .groupBy("day", "service_type")
         .agg(
             peak["under_way"].alias("peak_trips"),
             from_seconds(-peak["earliness"]).alias("peak_at"),
@@ -125,7 +125,7 @@ def minimum_fleet(trips: DataFrame, max_idle: int = 30 * MINUTE) -> DataFrame:
     do not compete for hand-overs, and within a zone it is optimal to give each departure the cab
     that has waited longest, because all cabs wait equally long.
     """
-    zone_day = ["service_type", "day", "zone"]
+    zone_day = ["day", "zone", "service_type"]
     seconds = (
         _distinct_rides(trips)
         .where("dropoff > pickup")

@@ -1,4 +1,7 @@
-"""The command line: one subcommand per job, for a person or a scheduler to call."""
+"""The command line: one subcommand per job, for a person or a scheduler to call.
+
+The commands that check something exit with status 1 if they find a fault.
+"""
 
 import argparse
 import inspect
@@ -9,15 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.catalog import named_queries
 from cabledger.feeds import FEEDS
+from cabledger.months import month_window
 from cabledger.operators import explore
-from cabledger.plans.backfill import backfill_year
+from cabledger.outputs import Outputs
+from cabledger.plans.backfill import archive_anew, backfill_year
 from cabledger.plans.compaction import compact_feed
 from cabledger.plans.monthly_run import run_monthly_batch
-from cabledger.plans.outputs import Outputs
+from cabledger.plans.star_model import audit_star_model, load_star_model
+from cabledger.plans.verification import stale_months
+from cabledger.quality.cleaning import clean_and_store
+from cabledger.quality.quarantine import grade_files
 from cabledger.session import open_session
 from cabledger.sinks.database import Database
 from cabledger.sinks.folders import write_new_folder
 from cabledger.sources.archive import RawArchive
+from cabledger.sources.landing import Landing
+from cabledger.sources.lines import read_landed_lines
+from cabledger.sources.tables import Tables
+from cabledger.streaming.job import catch_up
+from cabledger.streaming.layers import raw_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -48,16 +61,23 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         return sub
 
+    check = command("check", check_files, "landing")
     run = command("run", run_months, "landing", "output")
-    run.add_argument("--year", type=int, required=True, help="the year of the newest month")
-    run.add_argument("--month", type=int, required=True, help="the newest month, 1 to 12")
-    run.add_argument("--n-month", type=int, default=6, help="how many months to load")
+    for sub in (check, run):
+        sub.add_argument("--year", type=int, required=True, help="the year of the newest month")
+        sub.add_argument("--month", type=int, required=True, help="the newest month, 1 to 12")
+        sub.add_argument("--n-month", type=int, default=6, help="how many months to take")
     run.add_argument("--table", default="revenue_zones", help="the warehouse table")
     run.add_argument("--allow-missing", action="store_true", help="go on if a file has not landed")
 
     whole_year = command("backfill", backfill, "landing", "output")
     whole_year.add_argument("--year", type=int, required=True, help="the year to convert")
+    verification = command("verify", verify, "landing", "output")
+    verification.add_argument("--repair", action="store_true", help="convert stale months anew")
+    command("ingest", ingest, "landing", "output")
     command("compact", compact, "output")
+    command("clean", clean, "output")
+    command("star", build_star_model, "output")
     to_database = command("export", export, "output")
     to_database.add_argument("--table", required=True, help="the database table to replace")
 
@@ -77,6 +97,20 @@ def list_queries() -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def check_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Check the header and every line of a window's landed files, before they are loaded."""
+    months = month_window(arguments.n_month, arguments.year, arguments.month)
+    landing = Landing(spark, arguments.landing)
+    absent = landing.absent_files(months)
+    grades = sorted(grade_files(read_landed_lines(landing, months)).collect())
+    for grade in grades:
+        figures = grade.asDict()
+        print(f"{figures.pop('file_path')}:", *(f"{name}={figures[name]}" for name in figures))
+    unfit = absent + [grade.file_path for grade in grades if not grade.loadable]
+    if unfit:
+        raise SystemExit(f"absent or not loadable: {', '.join(unfit)}")
+
+
 def run_months(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load a window of months and publish their revenue report."""
     summary = run_monthly_batch(
@@ -100,6 +134,30 @@ def backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"{Outputs(arguments.output).revenue} holds {report.count()} rows")
 
 
+def verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Find the archived months whose landed file has changed since."""
+    landing, archive = Landing(spark, arguments.landing), _archive(spark, arguments)
+    stale = {feed: stale_months(landing, archive, feed) for feed in FEEDS}
+    names = ", ".join(f"{feed.name} {month:%Y-%m}" for feed in FEEDS for month in stale[feed])
+    if not names:
+        print("the archive matches the landed files")
+    elif arguments.repair:
+        for feed, months in stale.items():
+            archive_anew(landing, archive, feed, months)
+        print(f"converted anew: {names}")
+    else:
+        raise SystemExit(f"stale: {names}")
+
+
+def ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Append the gzip files that have landed since the last call to streamed raw tables."""
+    landing, outputs = Landing(spark, arguments.landing), Outputs(arguments.output)
+    tables = [raw_table(landing, feed, outputs.streamed(feed.name)) for feed in FEEDS]
+    catch_up(tables)
+    for table in tables:
+        print(f"{table.folder} holds {table.read().count()} rows")
+
+
 def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rewrite the archived months that consist of many small files."""
     for feed in FEEDS:
@@ -107,6 +165,20 @@ def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(f"{feed.name}: compacted {len(months)} months")
 
 
+def clean(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store the archived trips without impossible ones and repeats, and those beside them."""
+    tables, folder = Tables(spark, arguments.output), Outputs(arguments.output).clean_trips
+    cleaned = clean_and_store(tables.trips(), tables.zone_lookup(), folder)
+    print(f"{folder} holds {cleaned.clean.count()} clean trips")
+
+
+def build_star_model(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load the dashboard's star model from the archived trips, and audit its keys."""
+    tables, root = Tables(spark, arguments.output), Outputs(arguments.output).star_model
+    load_star_model(tables.trips(), tables.zone_lookup(), root)
+    audit_star_model(spark, root).orderBy("foreign_key").show(truncate=False)
+
+
 def export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Copy the stored revenue report to the database that spark.cabledger.jdbc.url names."""
     database = Database.configured(spark)
@@ -120,7 +192,7 @@ def ask_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a named query on the tables of a data folder."""
+    """Run a named query on a data folder, or on the output folder of the monthly run."""
     _hand_over(named_queries()[arguments.name](spark, arguments.data), arguments)
 
 

@@ -24,12 +24,14 @@ def parse_field(column: str, kind: str) -> Column:
     """The text in ``column`` as a value of type ``kind``; null if it is empty or does not fit."""
     if kind == STRING:
         return F.expr(f"nullif({column}, '')")
-    spelled_right = rf"{column} RLIKE r'\A{SPELLINGS[kind]}\z'"
-    return F.expr(f"CASE WHEN {spelled_right} THEN try_cast({column} AS {kind}) END")
+    return F.expr(f"CASE WHEN {_spelled_like(column, kind)} THEN try_cast({column} AS {kind}) END")
 
 
 def fits(column: str, kind: str) -> Column:
-    """Whether the text in ``column`` is a value of type ``kind``."""
+    """Whether the text in ``column``, which must not be null, is a value of type ``kind``."""
+    if kind == DOUBLE:
+        # Every decimal number has a nearest double, so the costly conversion can be left out.
+        return F.expr(_spelled_like(column, kind))
     return parse_field(column, kind).isNotNull()
 
 
@@ -42,3 +44,7 @@ def is_spelled_right(line: str, kinds: Iterable[str]) -> Column:
 def split_fields(line: str | Column) -> Column:
     """A line's fields. The feeds never quote, so every comma separates."""
     return F.split(line, ",")
+
+
+def _spelled_like(column: str, kind: str) -> str:
+    return rf"{column} RLIKE r'\A{SPELLINGS[kind]}\z'"

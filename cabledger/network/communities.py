@@ -84,7 +84,6 @@ def _best_moves(nodes: DataFrame, links: DataFrame, all_ends: int) -> tuple[Data
     )
     ties = (
         links.join(neighbours, "other")
-        .repartition("node")
         .groupBy("node", "community", "volume")
         .agg(
             F.expr("sum(weight) AS weight"),

@@ -60,19 +60,25 @@ def with_zone_labels(rows: DataFrame, lookup: DataFrame, id_column: str) -> Data
     return rows.join(labels, F.col(id_column) == F.col("zone_id")).drop("zone_id")
 
 
-def with_loss_reason(trips: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add ``loss_reason``, the first reason why :func:`with_zones` drops a trip, if any."""
+def with_known_ends(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add ``known_pickup`` and ``known_dropoff``: each end's id, or null if the lookup lacks it."""
     zones = _dimension(lookup)
     for role, key in ROLE_KEYS.items():
         known = zones.selectExpr(f"zone_id AS known_{role}")
         trips = trips.join(known, F.col(key) == F.col(f"known_{role}"), "left")
+    return trips
+
+
+def with_loss_reason(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add ``loss_reason``, the first reason why :func:`with_zones` drops a trip, if any."""
     reason = (
         F.when(F.isnull("pulocationid"), "null_pickup")
         .when(F.isnull("known_pickup"), "unknown_pickup")
         .when(F.isnull("dolocationid"), "null_dropoff")
         .when(F.isnull("known_dropoff"), "unknown_dropoff")
     )
-    return trips.withColumn("loss_reason", reason).drop("known_pickup", "known_dropoff")
+    checked = with_known_ends(trips, lookup)
+    return checked.withColumn("loss_reason", reason).drop("known_pickup", "known_dropoff")
 
 
 def _dimension(lookup: DataFrame) -> DataFrame:

@@ -14,6 +14,11 @@ class Outputs:
         """The raw archive of both feeds."""
         return f"{self.root}/parquet"
 
+    @property
+    def zone_lookup(self) -> str:
+        """The zone lookup that the last monthly run used, named as in a data folder."""
+        return f"{self.root}/zone_lookup.parquet"
+
     @property
     def fact_trip(self) -> str:
         """The trip fact table."""
@@ -29,6 +34,20 @@ class Outputs:
         """The revenue report by location id."""
         return f"{self.root}/report/revenue"
 
+    @property
+    def clean_trips(self) -> str:
+        """The clean trips, and those that cleaning set aside."""
+        return f"{self.root}/clean_trips"
+
+    @property
+    def star_model(self) -> str:
+        """The fact table and the dimensions of the dashboard."""
+        return f"{self.root}/star"
+
+    def streamed(self, name: str) -> str:
+        """A table that a streaming job keeps current, with that job's checkpoint."""
+        return f"{self.root}/stream/{name}"
+
     def warehouse(self, table: str) -> str:
         """The files of a warehouse table that a job has to create."""
         return f"{self.root}/warehouse/{table}"

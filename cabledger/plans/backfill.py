@@ -11,8 +11,8 @@ from cabledger.functions.literals import literal_table
 from cabledger.months import month_window
 from cabledger.operators.revenue import revenue_by_location_id
 from cabledger.operators.unify import FILE_KEY
+from cabledger.outputs import Outputs
 from cabledger.plans.monthly_run import archive_files
-from cabledger.plans.outputs import Outputs
 from cabledger.session import side_by_side
 from cabledger.sinks.folders import overwrite_folder
 from cabledger.sources.archive import RawArchive
@@ -29,16 +29,17 @@ def backfill_year(spark: SparkSession, landing_dir: str, output_dir: str, year:
     landing = Landing(spark, landing_dir)
     outputs = Outputs(output_dir)
     archive = RawArchive(spark, outputs.archive)
-
-    def convert(feed: Feed) -> None:
-        files = {month: path for month, path in landing.files(feed).items() if month in months}
-        archive_files(archive, feed, files)
-
-    side_by_side(spark, convert, FEEDS)
+    side_by_side(spark, lambda feed: archive_anew(landing, archive, feed, months), FEEDS)
     report = revenue_by_location_id(archive.trips(months))
     return overwrite_folder(report, outputs.revenue, single_file=True)
 
 
+def archive_anew(landing: Landing, archive: RawArchive, feed: Feed, months: Sequence[date]) -> None:
+    """Replace each of ``months`` that has a landed file by what that file holds now."""
+    files = {month: path for month, path in landing.files(feed).items() if month in months}
+    archive_files(archive, feed, files)
+
+
 def months_to_fetch(trips: DataFrame, window: Sequence[date]) -> DataFrame:
     """Each feed's months of ``window`` (newest first) that no row of ``trips`` was filed under."""
     wanted = literal_table(

@@ -13,7 +13,7 @@ from math import ceil
 from cabledger.feeds import Feed
 from cabledger.session import side_by_side
 from cabledger.sources.archive import RawArchive
-from cabledger.storage import WRITE_COMMIT_MARKER, Storage
+from cabledger.storage import FAST_GZIP, WRITE_COMMIT_MARKER, Storage
 
 MIN_FILE_BYTES = 16 * 1024 * 1024
 MAX_FILE_BYTES = 256 * 1024 * 1024
@@ -33,7 +33,7 @@ def compact_feed(archive: RawArchive, feed: Feed, file_bytes: int | None = None)
 
     def rewrite(month: date) -> None:
         rows = archive.spark.read.parquet(archive.month_folder(feed, month)).coalesce(files[month])
-        rows.write.options(**WRITE_COMMIT_MARKER).parquet(
+        rows.write.options(**WRITE_COMMIT_MARKER, **FAST_GZIP).parquet(
             staged.month_folder(feed, month), mode="overwrite", compression=archive.compression
         )
 

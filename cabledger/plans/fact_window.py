@@ -35,9 +35,9 @@ def move_fact_window(
     Only the trips of new months are read, and kept months are not touched.
     """
     spark = trips.sparkSession
-    fact = trip_fact(trips, lookup, "file_month")
+    columns = trip_fact(trips, lookup, "file_month").schema.toNullable().toDDL()
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({fact.schema.toNullable().toDDL()}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
         f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION {{location}}",
         location=location,
     )
@@ -46,8 +46,10 @@ def move_fact_window(
     move = WindowMove(added=sorted(set(window) - stored), retired=sorted(stored - set(window)))
 
     if move.added:
+        # Trips are shuffled before they get their zone names, which would double their size.
+        new_trips = cluster_by_month(trips.where(F.col("file_month").isin(move.added)))
         (
-            cluster_by_month(fact.where(F.col("file_month").isin(move.added)))
+            trip_fact(new_trips, lookup, "file_month")
             .write.option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(location, mode="overwrite")

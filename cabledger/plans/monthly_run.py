@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -11,12 +12,12 @@ from cabledger.feeds import FEEDS, Feed
 from cabledger.months import month_window
 from cabledger.operators.revenue import revenue_by_zone_name
 from cabledger.operators.zones import trip_fact
-from cabledger.plans.outputs import Outputs
-from cabledger.session import side_by_side
+from cabledger.outputs import Outputs
+from cabledger.session import together
 from cabledger.sinks.folders import overwrite_folder
 from cabledger.sinks.warehouse import LoadAudit, publish_report
 from cabledger.sources.archive import RawArchive
-from cabledger.sources.landing import Landing, monthly_file
+from cabledger.sources.landing import Landing
 from cabledger.sources.trip_csv import read_trip_csv
 from cabledger.sources.zone_csv import read_text_csv
 
@@ -55,15 +56,16 @@ def run_monthly_batch(
     months = month_window(n_month, year, month)
     landing = Landing(spark, landing_dir)
     outputs = Outputs(output_dir)
-    landed = {feed: landing.files(feed) for feed in FEEDS}
-    absent = [monthly_file(feed, m) for feed in FEEDS for m in months if m not in landed[feed]]
+    absent = landing.absent_files(months)
     if absent and not allow_missing:
         raise FileNotFoundError(f"not landed in {landing_dir}: {', '.join(absent)}")
-    lookup = read_text_csv(spark, landing.lookup_path)
+    landed_lookup = read_text_csv(spark, landing.lookup_path)
 
     archive = RawArchive(spark, outputs.archive)
-    per_feed = side_by_side(
-        spark, lambda feed: _archive_window(archive, feed, landed[feed], months), FEEDS
+    lookup, *per_feed = together(
+        spark,
+        partial(overwrite_folder, landed_lookup, outputs.zone_lookup),
+        *(partial(_archive_window, landing, archive, feed, months) for feed in FEEDS),
     )
     fact = overwrite_folder(trip_fact(archive.trips(months), lookup), outputs.fact_trip)
     overwrite_folder(revenue_by_zone_name(fact), outputs.revenue_zones)
@@ -83,9 +85,9 @@ def archive_files(archive: RawArchive, feed: Feed, files: Mapping[date, str]) ->
 
 
 def _archive_window(
-    archive: RawArchive, feed: Feed, landed: Mapping[date, str], months: list[date]
+    landing: Landing, archive: RawArchive, feed: Feed, months: list[date]
 ) -> dict[tuple[str, date], str]:
-    complete = archive.complete_months(feed)
+    landed, complete = landing.files(feed), archive.complete_months(feed)
     due = {month: landed[month] for month in months if month in landed and month not in complete}
     archive_files(archive, feed, due)
     log.info("archived %d of %d %s months", len(due), len(months), feed.name)

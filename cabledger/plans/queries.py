@@ -16,18 +16,19 @@ from cabledger.functions.money import exact_sum
 from cabledger.months import add_months, month_window
 from cabledger.operators.layout import cluster_by_month
 from cabledger.operators.revenue import revenue_by_location_id, revenue_by_zone_name
-from cabledger.operators.unify import FILE_KEY, harmonise
+from cabledger.operators.unify import FILE_KEY, harmonise, stack
 from cabledger.operators.zone_history import newest_fetch, zone_history
 from cabledger.operators.zones import trip_fact, with_zone_labels
+from cabledger.outputs import Outputs
 from cabledger.plans import reissues
 from cabledger.plans.backfill import backfill_year, months_to_fetch
 from cabledger.plans.fact_window import move_fact_window
 from cabledger.plans.lookup_refresh import refresh_lookup, with_affected_trips
 from cabledger.plans.monthly_run import run_monthly_batch
-from cabledger.plans.outputs import Outputs
 from cabledger.plans.star_model import audit_star_model, load_star_model
 from cabledger.plans.stored_report import StoredReport
-from cabledger.session import side_by_side
+from cabledger.plans.verification import compare_months
+from cabledger.session import side_by_side, together
 from cabledger.sinks.database import Database
 from cabledger.sinks.folders import overwrite_folder, write_new_folder
 from cabledger.sinks.versioned import VersionedTable
@@ -45,8 +46,11 @@ def monthly_batch_run(
     """The whole monthly run on a window's CSV files; returns the published warehouse table."""
     tables = Tables(spark, data_dir)
     landing = Landing(spark, work_folder(spark, "landing"))
-    landing.receive(lines_of(tables.csv_lines(), month_window(n_month, year, month)))
-    write_lookup_csv(tables.zone_lookup(), landing.lookup_path)
+    together(
+        spark,
+        lambda: landing.receive(lines_of(tables.csv_lines(), month_window(n_month, year, month))),
+        lambda: write_lookup_csv(tables.zone_lookup(), landing.lookup_path),
+    )
     table = unique_table_name("revenue_zones")
     run_monthly_batch(spark, landing.root, _outputs(spark).root, table, n_month, year, month)
     return spark.table(table)
@@ -95,6 +99,15 @@ def trips_in_month_window(
     return _archived(Tables(spark, data_dir)).trips(month_window(n_month, year, month))
 
 
+def archive_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month of an archive of first deliveries, compared with what its feed publishes now."""
+    tables = Tables(spark, data_dir)
+    archive = _archived(tables)
+    published = {feed: tables.feed(feed) for feed in FEEDS}
+    published[YELLOW] = reissues.with_newest_issues(published[YELLOW], tables.reissues())
+    return stack([compare_months(feed, archive.read(feed), published[feed]) for feed in FEEDS])
+
+
 def fact_trip_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table: each trip with the names of its pickup and dropoff zone."""
     tables = Tables(spark, data_dir)

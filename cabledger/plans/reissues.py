@@ -38,6 +38,13 @@ def replaced_and_replacing(rows: DataFrame, issues: DataFrame) -> tuple[DataFram
     return replaced, rows_of_issues(issues, newest).drop("issued_at")
 
 
+def with_newest_issues(rows: DataFrame, issues: DataFrame) -> DataFrame:
+    """A feed as it is published now: its rows, with each reissued month's newest issue in place."""
+    newest = newest_issues(issues)
+    kept = rows.where(~F.col("file_month").isin(list(newest)))
+    return kept.unionByName(rows_of_issues(issues, newest).drop("issued_at"))
+
+
 def apply_issues(archive: RawArchive, feed: Feed, issues: DataFrame) -> list[date]:
     """Replace each archived month for which ``issues`` holds something newer than is stored.
 

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.feeds import COMMON_COLUMNS, TRIP_COLUMNS
-from cabledger.functions.clock import DAY, months_late, trip_seconds
+from cabledger.functions.clock import DAY, month_start, months_late, trip_seconds
+from cabledger.functions.money import hundredths, units
 from cabledger.operators.zones import with_loss_reason
 from cabledger.session import side_by_side
 from cabledger.sinks.folders import overwrite_folder
@@ -45,6 +46,21 @@ def clean_and_store(trips: DataFrame, lookup: DataFrame, folder: str) -> Cleaned
     )
 
 
+def measure_cleaning(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per service and pickup month, the trips and revenue that are ``clean`` or fail each rule."""
+    period = ["service_type", "revenue_month"]
+    return (
+        with_verdicts(trips, lookup)
+        .withColumn("revenue_month", month_start("pickup_datetime"))
+        .groupBy(*period, F.coalesce("reason", F.lit("clean")).alias("verdict"))
+        .agg(
+            F.sum("copies").alias("trips"),
+            units(F.sum(F.col("copies") * hundredths("total_amount"))).alias("total_amount"),
+        )
+        .withColumn("trip_share", F.col("trips") / F.sum("trips").over(Window.partitionBy(period)))
+    )
+
+
 def with_verdicts(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each record with its ``copies`` and the ``reason`` to set them aside; null for a clean trip.
 

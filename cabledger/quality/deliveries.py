@@ -17,8 +17,8 @@ from cabledger.operators.unify import stack
 from cabledger.sources.landing import feed_of_path, lines_of_feed, month_of_path
 
 TYPE_LABELS = {INT: "int", DOUBLE: "double", TIMESTAMP: "timestamp", STRING: "string"}
-# The types to propose, narrowest first, each with the narrowest types of the values that fit it.
-FITTING_VALUES = {INT: (INT,), DOUBLE: (INT, DOUBLE), TIMESTAMP: (TIMESTAMP,)}
+# Narrowest first.
+PROPOSED_TYPES = (INT, DOUBLE, TIMESTAMP)
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -91,27 +91,29 @@ def propose_schema(lines: DataFrame, min_fit_percent: int = 95) -> DataFrame:
     It is the narrowest type that ``min_fit_percent`` of the values fit, so a few damaged lines do
     not turn a number into text.
     """
+    # Every single field is counted under its file, which is quicker by a number than by a path.
+    file_key = F.xxhash64("file_path")
     per_position = (
         data_lines(lines)
-        .select("file_path", F.posexplode("fields").alias("position", "field"))
+        .withColumn("file_key", file_key)
+        .select("file_key", F.posexplode("fields").alias("position", "field"))
         .where("field != ''")
-        .groupBy("file_path", "position", _narrowest_type("field").alias("narrowest"))
-        .count()
+        .groupBy("file_key", "position")
+        .agg(
+            F.count("*").alias("filled"),
+            *(F.count_if(fits("field", kind)).alias(f"fit_{kind}") for kind in PROPOSED_TYPES),
+        )
     )
-
-    def values_of(kinds: Sequence[str]) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.col("narrowest").isin(*kinds), F.col("count"))))
-
-    value_count = F.zeroifnull(F.sum("count"))
-    needed = F.greatest(value_count * min_fit_percent, F.lit(1))
+    value_count = F.zeroifnull(F.sum("filled"))
     candidates = (
-        F.when(values_of(fitting) * 100 >= needed, TYPE_LABELS[kind])
-        for kind, fitting in FITTING_VALUES.items()
+        F.when(F.sum(f"fit_{kind}") * 100 >= value_count * min_fit_percent, TYPE_LABELS[kind])
+        for kind in PROPOSED_TYPES
     )
     return (
         headers(lines)
         .select("file_path", F.posexplode("names").alias("position", "column_name"))
-        .join(per_position, ["file_path", "position"], "left")
+        .withColumn("file_key", file_key)
+        .join(per_position, ["file_key", "position"], "left")
         .groupBy(feed_of_path("file_path").alias("service_type"), "column_name")
         .agg(
             F.count_distinct("file_path").alias("files"),
@@ -149,10 +151,6 @@ def read_by_header(lines: DataFrame) -> DataFrame:
     )
 
 
-def _narrowest_type(column: str) -> Column:
-    return F.coalesce(*(F.when(fits(column, kind), kind) for kind in FITTING_VALUES))
-
-
 def _misfits_per_file(lines: DataFrame, feed: Feed) -> DataFrame:
     tallies = [
         F.struct(

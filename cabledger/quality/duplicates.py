@@ -157,7 +157,7 @@ def _linked_cells(cells: DataFrame, max_drift: int) -> DataFrame:
     neighbours = cells.selectExpr(*RESENT_VALUES, "cell_x", "cell_y", "node AS b", "outline AS far")
     in_reach = f"greatest(abs(q.x - p.x), q.low - p.high, p.low - q.high) <= {max_drift}"
     return (
-        join_null_safe(towards_neighbours, neighbours, [*RESENT_VALUES, "cell_x", "cell_y"])
+        join_null_safe(towards_neighbours, neighbours, ["cell_x", "cell_y", *RESENT_VALUES])
         .where(f"exists(near, p -> exists(far, q -> {in_reach}))")
         .select("a", "b")
     )

@@ -9,11 +9,13 @@ from cabledger.feeds import FEEDS, STRING, Feed
 from cabledger.functions.fields import is_spelled_right
 from cabledger.operators.joins import lookup_table
 from cabledger.operators.unify import stack
-from cabledger.quality.deliveries import declared_fields, headers, is_unfit
+from cabledger.quality.deliveries import check_headers, declared_fields, headers, is_unfit
 from cabledger.session import side_by_side
 from cabledger.sinks.folders import overwrite_folder
 from cabledger.sources.landing import month_of_path
 
+REASONS = ("repeated_header", "too_few_fields", "too_many_fields", "bad_value")
+
 
 @dataclass(frozen=True)
 class StrictLoad:
@@ -30,7 +32,7 @@ def load_strictly(lines: DataFrame, root: str) -> StrictLoad:
     tables or in neither. Only the few damaged lines are then examined field by field.
     """
     spark = lines.sparkSession
-    first_lines = lookup_table(headers(lines).drop("names"), "headers")
+    first_lines = _first_lines(lines)
 
     def store(feed: Feed) -> DataFrame:
         rows = _typed_or_damaged(lines, first_lines, feed)
@@ -50,6 +52,32 @@ def load_strictly(lines: DataFrame, root: str) -> StrictLoad:
     )
 
 
+def grade_files(lines: DataFrame, max_damaged_percent: int = 5) -> DataFrame:
+    """Per file, the lines that a strict load would set aside, by reason; nothing is loaded.
+
+    A file is ``loadable`` if it has the declared header, so that its columns can be bound by
+    position, and at most ``max_damaged_percent`` of its data lines are damaged.
+    """
+    first_lines = _first_lines(lines)
+    damage = (
+        stack([_with_reason(lines, first_lines, feed) for feed in FEEDS])
+        .groupBy("file_path")
+        .agg(*(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS))
+    )
+    is_mostly_sound = sum(map(F.col, REASONS)) * 100 <= F.col("data_lines") * max_damaged_percent
+    return (
+        check_headers(lines)
+        .select("file_path", "header_ok", "data_lines")
+        .join(damage, "file_path", "left")
+        .fillna(0, REASONS)
+        .withColumn("loadable", F.col("header_ok") & is_mostly_sound)
+    )
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    return lookup_table(headers(lines).drop("names"), "headers")
+
+
 def _typed_or_damaged(lines: DataFrame, first_lines: DataFrame, feed: Feed) -> DataFrame:
     """A feed's data lines with their ``verdict``: sound ones typed, damaged ones as text."""
     kinds = feed.columns
@@ -82,20 +110,19 @@ def _filled(feed: Feed) -> Column:
     return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in feed.columns))
 
 
-def _with_reason(damaged: DataFrame, first_lines: DataFrame, feed: Feed) -> DataFrame:
-    """Damaged lines with the first ``reason`` that applies, and the leftmost ``bad_column``."""
-    reason = (
+def _with_reason(lines: DataFrame, first_lines: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's data lines with the first ``reason`` to reject them, if any, and ``bad_column``."""
+    misshapen = (
         F.when(F.col("line") == F.col("header"), "repeated_header")
         .when(F.size("fields") < len(feed.columns), "too_few_fields")
         .when(F.size("fields") > len(feed.columns), "too_many_fields")
-        .otherwise("bad_value")
     )
     checked = {name: kind for name, kind in feed.columns.items() if kind != STRING}
     leftmost = F.coalesce(*(F.when(is_unfit(name, kind), name) for name, kind in checked.items()))
     return (
-        declared_fields(damaged.select("file_path", "line_no", "line"), feed)
+        declared_fields(lines.select("file_path", "line_no", "line"), feed)
         .join(first_lines, "file_path")
-        .withColumn("reason", reason)
-        .withColumn("bad_column", F.when(F.col("reason") == "bad_value", leftmost))
+        .withColumn("bad_column", F.when(misshapen.isNull(), leftmost))
+        .withColumn("reason", misshapen.when(F.isnotnull("bad_column"), "bad_value"))
         .select("file_path", "line_no", "reason", "bad_column", "line")
     )

@@ -6,16 +6,27 @@ from cabledger.feeds import FEEDS
 from cabledger.operators.revenue import revenue_by_zone_name
 from cabledger.operators.unify import stack
 from cabledger.operators.zones import trip_fact
-from cabledger.plans.outputs import Outputs
+from cabledger.outputs import Outputs
 from cabledger.quality import deliveries, duplicates, fares, profiles, reconciliation, timeliness
-from cabledger.quality.cleaning import clean_and_store
-from cabledger.quality.quarantine import load_strictly
+from cabledger.quality.attribution import allocate_lost_revenue, find_name_conflicts
+from cabledger.quality.cleaning import clean_and_store, measure_cleaning
+from cabledger.quality.quarantine import grade_files, load_strictly
 from cabledger.quality.scorecard import score_files
+from cabledger.quality.surcharges import audit_surcharges
 from cabledger.sinks.folders import overwrite_folder
+from cabledger.sources.landing import Landing
+from cabledger.sources.lines import read_landed_lines
 from cabledger.sources.tables import Tables
 from cabledger.storage import work_folder
 
 
+def landed_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each CSV file can be loaded, judged from the lines of the landed file itself."""
+    landing = Landing(spark, work_folder(spark, "landing"))
+    landing.receive(Tables(spark, data_dir).csv_lines())
+    return grade_files(read_landed_lines(landing))
+
+
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The damaged lines that a strict load of all CSV files sets aside, each with its reason."""
     lines = Tables(spark, data_dir).csv_lines()
@@ -80,12 +91,30 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_and_store(tables.trips(), tables.zone_lookup(), folder).clean
 
 
+def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips and revenue that each rule of the cleaning takes out of each month."""
+    tables = Tables(spark, data_dir)
+    return measure_cleaning(tables.trips(), tables.zone_lookup())
+
+
 def zone_join_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue that never reach the fact table because of a null or unknown zone id."""
     tables = Tables(spark, data_dir)
     return reconciliation.zone_join_losses(tables.trips(), tables.zone_lookup())
 
 
+def lost_revenue_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per pickup zone, completed by its part of what the zone joins drop."""
+    tables = Tables(spark, data_dir)
+    return allocate_lost_revenue(tables.trips(), tables.zone_lookup())
+
+
+def zone_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones that the report merges or splits because of their names, and the revenue at stake."""
+    tables = Tables(spark, data_dir)
+    return find_name_conflicts(tables.trips(), tables.zone_lookup())
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips, stored fact table and stored report set against each other, month by month."""
     tables = Tables(spark, data_dir)
@@ -122,6 +151,11 @@ def fare_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.check_totals(Tables(spark, data_dir).trips(own_columns=["ehail_fee"]))
 
 
+def surcharge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each vendor sets a tax or surcharge above or below what like trips are charged."""
+    return audit_surcharges(Tables(spark, data_dir).zoned_trips())
+
+
 def reversal_netting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reversals set off against the charges they cancel, and those that cancel nothing."""
     return fares.net_reversals(Tables(spark, data_dir).trips())

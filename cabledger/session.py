@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from operator import call
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,3 +55,8 @@ def side_by_side(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run a few different, independent jobs at once; see :func:`side_by_side`."""
+    return side_by_side(spark, call, jobs)

@@ -1,8 +1,15 @@
-"""Report tables in a relational database, reached over JDBC."""
+"""Report tables in a relational database, reached over JDBC.
+
+Spark commits each task's rows on their own. A failed job leaves some of them behind, and a task
+whose executor is lost just after its commit is run again and writes its rows twice. So rows go to
+a staging table first, are counted there, and reach their table in one transaction.
+"""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.storage import runs_locally
@@ -11,6 +18,7 @@ SETTINGS_PREFIX = "spark.cabledger.jdbc."
 URL_SETTING = f"{SETTINGS_PREFIX}url"
 MAX_CONNECTIONS = 8
 ROWS_PER_BATCH = 10_000
+STAGING_ATTEMPTS = 3
 
 
 class Database:
@@ -21,12 +29,13 @@ class Database:
     ) -> None:
         self.spark = spark
         self.url = url
+        self._connection_properties = dict(properties or {})
         self.properties = {
             "numPartitions": str(MAX_CONNECTIONS),
             "batchsize": str(ROWS_PER_BATCH),
             "fetchsize": str(ROWS_PER_BATCH),
             "preferTimestampNTZ": "true",
-            **(properties or {}),
+            **self._connection_properties,
         }
 
     @classmethod
@@ -57,13 +66,63 @@ class Database:
         return cls.configured(spark)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the table's content, creating the table if need be."""
-        rows.write.jdbc(self.url, table, mode="overwrite", properties=self.properties)
+        """Make ``rows`` the table's content. A table that exists keeps its indexes and grants."""
+        self._load(table, rows, replace=True)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table, creating it if need be."""
-        rows.write.jdbc(self.url, table, mode="append", properties=self.properties)
+        self._load(table, rows, replace=False)
 
     def read(self, table: str) -> DataFrame:
         """The table's rows."""
         return self.spark.read.jdbc(self.url, table, properties=self.properties)
+
+    def _load(self, table: str, rows: DataFrame, replace: bool) -> None:
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        self._write(table, rows.limit(0), "ignore")
+        self._write(staging, rows.limit(0), "errorifexists")
+        try:
+            self._stage(staging, rows)
+            with self._transaction() as statement:
+                quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
+                names = ", ".join(f"{quote}{name}{quote}" for name in rows.columns)
+                if replace:
+                    statement.execute(f"DELETE FROM {table}")
+                statement.execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
+        finally:
+            with self._transaction() as statement:
+                statement.execute(f"DROP TABLE {staging}")
+
+    def _stage(self, staging: str, rows: DataFrame) -> None:
+        expected = rows.count()
+        for _ in range(STAGING_ATTEMPTS):
+            self._write(staging, rows, "append")
+            with self._transaction() as statement:
+                counted = statement.executeQuery(f"SELECT count(*) FROM {staging}")
+                counted.next()
+                found = counted.getLong(1)
+                if found == expected:
+                    return
+                statement.execute(f"DELETE FROM {staging}")
+        raise RuntimeError(f"{staging} received {found} rows instead of {expected}")
+
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        rows.write.jdbc(self.url, table, mode=mode, properties=self.properties)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A JDBC statement whose work is committed if the block succeeds, and else undone."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for key, value in self._connection_properties.items():
+            properties.setProperty(key, value)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement()
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()

@@ -19,7 +19,7 @@ from cabledger.functions.literals import literal_table
 from cabledger.operators.layout import MonthLayout, cluster_by_month
 from cabledger.operators.unify import unify
 from cabledger.session import side_by_side
-from cabledger.storage import COMMIT_MARKER, Storage
+from cabledger.storage import COMMIT_MARKER, FAST_GZIP, Storage
 
 MAX_ROWS_PER_FILE = 20_000_000
 # Spark replaces only the folders for which it has rows. One that keeps this marker got none.
@@ -87,6 +87,7 @@ class RawArchive:
             rows.where(F.col("file_month").isin(list(months)))
             .withColumn("file_year", F.year("file_month"))
             .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
+            .options(**FAST_GZIP)
             .partitionBy("file_year", "file_month")
             .parquet(self.feed_folder(feed), mode="overwrite", compression=self.compression)
         )

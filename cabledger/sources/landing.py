@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cabledger.feeds import FEEDS, Feed
 from cabledger.functions.literals import look_up
-from cabledger.storage import Storage, staging_folder
+from cabledger.storage import FAST_GZIP, Storage, staging_folder
 
 FILE_NAME = r"([a-z]+)_tripdata_([0-9]{4}-[0-9]{2})\.csv"
 MIN_LINES_PER_PART = 100_000
@@ -79,6 +79,11 @@ class Landing:
             if path.endswith((".csv", ".csv.gz"))
         }
 
+    def absent_files(self, months: Sequence[date]) -> list[str]:
+        """The relative paths of the files that either feed has yet to land for ``months``."""
+        landed = {feed: self.files(feed) for feed in FEEDS}
+        return [monthly_file(feed, m) for feed in FEEDS for m in months if m not in landed[feed]]
+
     def receive(self, lines: DataFrame, lines_per_part: int | None = None) -> list[str]:
         """Land a delivery that is held as a table of ``file_path``, ``line_no`` and ``line``.
 
@@ -102,7 +107,7 @@ class Landing:
         with staging_folder(self.spark, self.root) as staging:
             written = f"{staging}/files"
             dealt = _dealt_into_parts(lines, parts, tasks)
-            dealt.write.partitionBy("file_no").text(written, "gzip")
+            dealt.write.options(**FAST_GZIP).partitionBy("file_no").text(written, "gzip")
             for file_no, path in enumerate(parts):
                 source = f"{written}/file_no={file_no}"
                 if parts[path] == 1:

@@ -2,6 +2,9 @@
 
 Each table is a file or folder called ``<name>.parquet``. Schemas are declared, so opening a table
 reads no footers and starts no job.
+
+The output folder of the monthly run is a data folder too. Its feeds are read from the raw archive,
+and it has the zone lookup but none of the other tables.
 """
 
 from collections.abc import Sequence
@@ -11,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cabledger.feeds import FEEDS, LOOKUP_COLUMNS, YELLOW, Feed, ddl
 from cabledger.operators.unify import unify
 from cabledger.operators.zones import with_zones
+from cabledger.outputs import Outputs
+from cabledger.sources.archive import RawArchive
 from cabledger.storage import Storage
 
 
@@ -20,9 +25,14 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self._storage = Storage(spark)
+        archived = Outputs(data_dir).archive
+        self._archive = RawArchive(spark, archived) if self._storage.exists(archived) else None
 
     def feed(self, feed: Feed) -> DataFrame:
         """A feed's records as delivered: its declared columns and ``file_month``."""
+        if self._archive:
+            return self._archive.read(feed)
         return self._read(f"{feed.name}_trips", f"{feed.schema}, file_month date")
 
     def trips(self, own_columns: Sequence[str] = ()) -> DataFrame:
@@ -35,8 +45,9 @@ class Tables:
 
     def trip_bytes(self) -> int:
         """The stored size of both feeds."""
-        storage = Storage(self.spark)
-        return sum(storage.size(self._path(f"{feed.name}_trips")) for feed in FEEDS)
+        if self._archive:
+            return self._storage.size(self._archive.root)
+        return sum(self._storage.size(self._path(f"{feed.name}_trips")) for feed in FEEDS)
 
     def reissues(self) -> DataFrame:
         """Whole yellow files that were published again, each with the time of its issue."""

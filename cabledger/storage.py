@@ -8,8 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+TINY_TABLE_SETTING = "spark.cabledger.tinyTableBytes"
+DEFAULT_TINY_TABLE_BYTES = 1024 * 1024
 COMMIT_MARKER = "_SUCCESS"
 WRITE_COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 
 
 class Storage:
@@ -116,8 +119,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Later steps neither repeat the work nor lose it with an executor, and they are planned with
     the table's true size. ``DataFrame.checkpoint`` keeps the estimated size instead, and in a loop
     that joins its state with itself, that number grows until planning takes hours.
+
+    A table that turns out tiny is declared to be one partition. Adaptive execution would make it
+    that after every shuffle anyway, and knowing it beforehand, Spark plans no shuffles for it.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, label)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    tiny = int(spark.conf.get(TINY_TABLE_SETTING, str(DEFAULT_TINY_TABLE_BYTES)))
+    return table.coalesce(1) if Storage(spark).size(folder) <= tiny else table

@@ -5,9 +5,9 @@ import pytest
 
 from cabledger.feeds import FEEDS, GREEN, YELLOW
 from cabledger.months import month_window
+from cabledger.outputs import Outputs
 from cabledger.plans.backfill import backfill_year, months_to_fetch
 from cabledger.plans.monthly_run import MISSING, SKIPPED, WRITTEN, run_monthly_batch
-from cabledger.plans.outputs import Outputs
 from cabledger.sinks.warehouse import unique_table_name
 from cabledger.sources.archive import RawArchive
 from cabledger.sources.zone_csv import write_lookup_csv

@@ -1,7 +1,9 @@
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from cabledger.operators.revenue import revenue_by_location_id
 from cabledger.session import temporary_settings
@@ -96,6 +98,32 @@ def test_a_database_table_is_replaced_or_appended_to_with_values_intact(spark, r
     assert database.read("report").where("service_type = 'yellow'").count() == 10
 
 
+def test_rows_that_a_repeated_task_wrote_twice_arrive_once(spark, report, monkeypatch):
+    database = Database.configured_or_embedded(spark)
+    write, repeats = database._write, [report.limit(2)]
+
+    def write_some_twice(table, rows, mode):
+        write(table, rows, mode)
+        if mode == "append" and repeats:
+            write(table, repeats.pop(), mode)
+
+    monkeypatch.setattr(database, "_write", write_some_twice)
+    database.append("report", report)
+    assert not repeats
+    assert bag(database.read("report")) == bag(report)
+
+
+def test_a_load_that_the_database_refuses_changes_nothing_and_leaves_no_table(spark, report):
+    database = Database.configured_or_embedded(spark)
+    database.replace("report", report)
+    with pytest.raises(Py4JJavaError, match="unknown_column"):
+        database.replace("report", report.withColumn("unknown_column", F.lit(1)))
+
+    assert bag(database.read("report")) == bag(report)
+    own_tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') AS own_tables"
+    assert database.read(own_tables).collect() == [("REPORT",)]
+
+
 def test_a_database_takes_its_address_and_properties_from_the_session(spark):
     # A made-up address and user; nothing connects to them.
     settings = {URL_SETTING: "jdbc:example://host/db", f"{SETTINGS_PREFIX}user": "loader"}

@@ -1,11 +1,13 @@
 """A landing folder with a few made-up trips."""
 
+import gzip
 from collections.abc import Iterable, Mapping
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from cabledger.feeds import FEEDS
+from cabledger.feeds import FEEDS, Feed
 from cabledger.sources.landing import Landing, monthly_file
 from cabledger.sources.zone_csv import write_lookup_csv
 from tests.support.rows import (
@@ -36,3 +38,11 @@ def land(spark: SparkSession, root: str, months: Iterable[date]) -> Landing:
     landing.receive(frame(spark, LINE_COLUMNS, numbered_lines(files)))
     write_lookup_csv(lookup_frame(spark), landing.lookup_path)
     return landing
+
+
+def correct_in_place(landing: Landing, feed: Feed, month: date, trips: Iterable[Mapping]) -> None:
+    """Give a landed file other trips, and discard the checksum that Hadoop keeps beside it."""
+    path = Path(landing.root, monthly_file(feed, month))
+    lines = [csv_header(feed), *(csv_line(feed, row) for row in trips)]
+    path.write_bytes(gzip.compress("\n".join(lines).encode()))
+    path.with_name(f".{path.name}.crc").unlink(missing_ok=True)

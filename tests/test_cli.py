@@ -7,11 +7,13 @@ import pytest
 
 from cabledger.catalog import named_queries
 from cabledger.cli import build_parser, main
+from cabledger.feeds import GREEN
 from cabledger.months import month_window
 from cabledger.session import temporary_settings
 from cabledger.sinks.database import URL_SETTING
 from cabledger.sinks.warehouse import unique_table_name
-from tests.support.landing import land
+from tests.support.landing import correct_in_place, land
+from tests.support.rows import month, trip
 from tests.support.sessions import local_settings
 
 
@@ -39,10 +41,37 @@ def test_the_commands_work_on_each_others_outputs(spark, cabledger, folder):
     assert "holds 2 rows" in cabledger(f"backfill --landing {landing.root} {output} --year 2020")
     assert "yellow: compacted 0 months" in cabledger(f"compact {output}")
     assert "|12 " in cabledger(f"ask {output} 'SELECT count(*) FROM trips_data'")
+    assert "holds 4 clean trips" in cabledger(f"clean {output}")
+    assert "|vendor_key      |dim_vendor |12 " in cabledger(f"star {output}")
+    assert "|unknown_dropoff|999 " in cabledger(f"query zone_join_loss --data {folder}/out")
     with temporary_settings(spark, {URL_SETTING: f"jdbc:derby:memory:{table};create=true"}):
         assert "report holds 4 rows" in cabledger(f"export {output} --table report")
 
 
+def test_the_checks_fail_on_files_that_are_absent_damaged_or_changed(spark, cabledger, folder):
+    landing = land(spark, f"{folder}/landing", [month("2021-01")])
+    folders = f"--landing {landing.root} --output {folder}/out"
+    check = f"check --landing {landing.root} --year 2021 --month 1 --n-month"
+    assert cabledger(f"{check} 1").count("loadable=True") == 2
+    cabledger(f"backfill {folders} --year 2021")
+
+    # A deliberately corrupted passenger count.
+    correct_in_place(landing, GREEN, month("2021-01"), [trip(passenger_count="1.0")])
+    with pytest.raises(SystemExit, match="yellow_tripdata_2020-12.*green_tripdata_2021-01"):
+        cabledger(f"{check} 2")
+    with pytest.raises(SystemExit, match="stale: green 2021-01$"):
+        cabledger(f"verify {folders}")
+    assert "converted anew: green 2021-01" in cabledger(f"verify {folders} --repair")
+    assert "matches" in cabledger(f"verify {folders}")
+
+
+def test_each_ingest_takes_up_only_the_new_files(spark, cabledger, folder):
+    for n_month in (1, 2):
+        landing = land(spark, f"{folder}/landing", month_window(n_month, 2021, 1))
+        printed = cabledger(f"ingest --landing {landing.root} --output {folder}/out")
+        assert printed.count(f"holds {3 * n_month} rows") == 2
+
+
 def test_a_query_runs_in_a_process_of_its_own_and_saves_its_result(data_dirs, tmp_path):
     settings = [f"--conf={key}={value}" for key, value in local_settings(tmp_path).items()]
     command = ["query", "trips_by_service", "--data", data_dirs["odd"], "--save", tmp_path / "out"]

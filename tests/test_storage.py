@@ -6,11 +6,13 @@ import pytest
 from cabledger.session import side_by_side, temporary_settings
 from cabledger.storage import (
     CHECKPOINT_DIR_SETTING,
+    TINY_TABLE_SETTING,
     Storage,
     materialize,
     shared_root,
     staging_folder,
 )
+from tests.support.compare import plan_of
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -19,6 +21,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert stored.count() == 5
 
 
+@pytest.mark.parametrize(("tiny_bytes", "is_shuffled"), [("100000", False), ("100", True)])
+def test_only_a_table_measured_to_be_tiny_is_left_to_one_task(spark, tiny_bytes, is_shuffled):
+    with temporary_settings(spark, {TINY_TABLE_SETTING: tiny_bytes}):
+        stored = materialize(spark.range(100), "numbers")
+    assert ("Exchange" in plan_of(stored.distinct())) == is_shuffled
+    assert stored.distinct().count() == 100
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={}, sparkContext=cluster)
