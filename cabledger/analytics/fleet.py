@@ -34,13 +34,13 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
         .withColumn("day", _day_of(F.col("second")))
     )
     since_midnight = Window.partitionBy("day", "service_type").orderBy("second")
-    peak = F.max(F.struct("under_way", (-F.col("second")).alias("earliness")))
+    busiest_then_earliest = F.col("under_way") * DAY - F.col("second")
     return (
         changes.withColumn("under_way", F.sum("change").over(since_midnight))
         .groupBy("day", "service_type")
         .agg(
-            peak["under_way"].alias("peak_trips"),
-            from_seconds(-peak["earliness"]).alias("peak_at"),
+            F.max("under_way").alias("peak_trips"),
+            from_seconds(F.max_by("second", busiest_then_earliest)).alias("peak_at"),
         )
         .select("service_type", _date_of("day").alias("trip_date"), "peak_trips", "peak_at")
     )

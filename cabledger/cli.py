@@ -17,6 +17,7 @@ from cabledger.operators import explore
 from cabledger.outputs import Outputs
 from cabledger.plans.backfill import archive_anew, backfill_year
 from cabledger.plans.compaction import compact_feed
+from cabledger.plans.file_summaries import FileSummaries
 from cabledger.plans.monthly_run import run_monthly_batch
 from cabledger.plans.star_model import audit_star_model, load_star_model
 from cabledger.plans.verification import stale_months
@@ -29,6 +30,7 @@ from cabledger.sources.archive import RawArchive
 from cabledger.sources.landing import Landing
 from cabledger.sources.lines import read_landed_lines
 from cabledger.sources.tables import Tables
+from cabledger.sources.zone_csv import read_text_csv
 from cabledger.streaming.job import catch_up
 from cabledger.streaming.layers import raw_table
 
@@ -63,7 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     check = command("check", check_files, "landing")
     run = command("run", run_months, "landing", "output")
-    for sub in (check, run):
+    report = command("report", report_window, "landing", "output")
+    for sub in (check, run, report):
         sub.add_argument("--year", type=int, required=True, help="the year of the newest month")
         sub.add_argument("--month", type=int, required=True, help="the newest month, 1 to 12")
         sub.add_argument("--n-month", type=int, default=6, help="how many months to take")
@@ -85,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     ask.add_argument("sql", help=f"SQL text in which the trips are called {explore.TRIPS_VIEW}")
     query = command("query", run_query, "data")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see 'cabledger list'")
-    for sub in (ask, query):
+    for sub in (report, ask, query):
         sub.add_argument("--save", help="a new Parquet folder for the result, in place of printing")
         sub.add_argument("--rows", type=int, default=20, help="how many rows to print")
     return parser
@@ -128,6 +131,16 @@ def run_months(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"{arguments.table} holds {summary.published.loaded_rows} rows")
 
 
+def report_window(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Report a window of archived months under the landed lookup, reading only new trips."""
+    months = month_window(arguments.n_month, arguments.year, arguments.month)
+    summaries = FileSummaries(spark, Outputs(arguments.output).file_summaries)
+    for feed in FEEDS:
+        summaries.catch_up(_archive(spark, arguments), feed, months)
+    lookup = read_text_csv(spark, Landing(spark, arguments.landing).lookup_path)
+    _hand_over(summaries.report(lookup, months), arguments)
+
+
 def backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Convert a year's files anew and report its revenue per location id."""
     report = backfill_year(spark, arguments.landing, arguments.output, arguments.year)

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.storage import materialize
+from cabledger.storage import iteration_table
 
 HASHED_FEATURES = 2**14
 
@@ -26,7 +26,7 @@ def fit_classifier(rows: DataFrame, traits: Mapping[str, Column], outcome: Colum
         .groupBy(*traits, outcome.cast("double").alias("label"))
         .agg(F.count("*").alias("weight"))
     )
-    counts = materialize(counts, "trait-counts")
+    counts = iteration_table(counts, "trait-counts")
     examples = counts.agg(F.sum("weight")).first()[0]
     if not examples:
         raise ValueError("there are no trips to learn from")

@@ -10,7 +10,7 @@ from math import dist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.storage import materialize
+from cabledger.storage import iteration_table
 
 HOURS = range(24)
 SETTLED_SHIFT = 1e-12
@@ -44,7 +44,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     Every zone ends up nearest to its own centre. No cluster is empty, so there are fewer than
     ``clusters`` only if there are fewer different profiles.
     """
-    profiles = materialize(profiles, "zone-profiles")
+    profiles = iteration_table(profiles, "zone-profiles")
     centres: Centres = {}
     for _ in range(MAX_STEPS):
         seeded = _topped_up(profiles, list(centres.values()), clusters)

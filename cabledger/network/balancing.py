@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabledger.network.iteration import settle
 from cabledger.operators.zones import ROUTE
-from cabledger.storage import materialize
+from cabledger.storage import iteration_table
 
 ORIGIN, DESTINATION = ROUTE
 SWEEPS_PER_STRETCH = 3
@@ -24,14 +24,14 @@ def balance_flows(
     relative ``tolerance``.
     """
     is_current = F.col("file_month") >= first_current_month
-    observed = materialize(
+    observed = iteration_table(
         trips.groupBy(*ROUTE).agg(
             F.count_if(~is_current).alias("base_trips"),
             F.count_if(is_current).alias("current_trips"),
         ),
         "route-counts",
     )
-    matrix = materialize(_full_matrix(observed), "flow-matrix")
+    matrix = iteration_table(_full_matrix(observed), "flow-matrix")
 
     def sweep(origins: DataFrame) -> DataFrame:
         return _fit_side(matrix, _fit_side(matrix, origins, DESTINATION), ORIGIN)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cabledger.network.flows import zone_degrees
-from cabledger.storage import materialize
+from cabledger.storage import iteration_table
 
 
 def find_communities(flows: DataFrame, min_gain: float = 1e-5) -> DataFrame:
@@ -21,7 +21,7 @@ def find_communities(flows: DataFrame, min_gain: float = 1e-5) -> DataFrame:
     Neither moving one zone nor merging two communities would raise modularity by over ``min_gain``.
     """
     # Each route in both directions, and a weightless loop through which a node sees its own label.
-    links = materialize(
+    links = iteration_table(
         flows.selectExpr(
             """stack(4, origin, destination, trips, destination, origin, trips,
                      origin, origin, 0L, destination, destination, 0L) AS (node, other, weight)"""
@@ -36,7 +36,7 @@ def find_communities(flows: DataFrame, min_gain: float = 1e-5) -> DataFrame:
     )
     while all_ends:
         zones, _ = _settle(zones, links, all_ends, min_gain)
-        zones = materialize(_named_by_smallest_node(zones), "communities")
+        zones = iteration_table(_named_by_smallest_node(zones), "communities")
         areas, have_merged = _settle(*_condensed(zones, links), all_ends, min_gain)
         if not have_merged:
             break
@@ -97,7 +97,7 @@ def _best_moves(nodes: DataFrame, links: DataFrame, all_ends: int) -> tuple[Data
     )
     is_own = F.isnotnull("own_degree")
     attracts = ~is_own & (F.col("pull") > 0)
-    options = materialize(
+    options = iteration_table(
         ties.groupBy("node", "degree")
         .agg(
             F.max(F.when(is_own, F.struct("pull", "community", "volume", "weight"))).alias("own"),
@@ -143,7 +143,7 @@ def _condensed(zones: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame
         .groupBy("node", "other")
         .agg(F.expr("sum(if(node = other, 0, weight)) AS weight"))
     )
-    return areas, materialize(between, "area-links")
+    return areas, iteration_table(between, "area-links")
 
 
 def _named_by_smallest_node(nodes: DataFrame) -> DataFrame:

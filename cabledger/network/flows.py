@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.storage import materialize
+from cabledger.storage import iteration_table
 
 
 def flows_between_zones(trips: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def flows_between_zones(trips: DataFrame) -> DataFrame:
         .groupBy(F.col("pulocationid").alias("origin"), F.col("dolocationid").alias("destination"))
         .agg(F.count("*").alias("trips"))
     )
-    return materialize(flows, "zone-flows")
+    return iteration_table(flows, "zone-flows")
 
 
 def zone_degrees(flows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.storage import materialize
+from cabledger.storage import iteration_table
 
 MAX_STRETCHES = 1000
 REMEMBERED_STRETCHES = 6
@@ -32,7 +32,7 @@ def settle(
     nodes, remembered = _without_history(start), 0
     before_jump, least_change, reach = None, inf, MAX_JUMP
     for _ in range(MAX_STRETCHES):
-        nodes = materialize(_advanced(nodes, step, stretch), "settling")
+        nodes = iteration_table(_advanced(nodes, step, stretch), "settling")
         remembered = min(remembered + 1, REMEMBERED_STRETCHES)
         change, products = _measured(nodes, remembered)
         if change <= tolerance:

@@ -10,7 +10,7 @@ aggregation and two joins; no task ever holds a component.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.storage import materialize
+from cabledger.storage import iteration_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,11 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's nodes.
     """
     merges = []
-    edges = materialize(edges.select("a", "b"), "edges")
+    edges = iteration_table(edges.select("a", "b"), "edges")
     while not edges.isEmpty():
-        merged = materialize(_merge_targets(edges, step=len(merges)), "merges")
+        merged = iteration_table(_merge_targets(edges, step=len(merges)), "merges")
         merges.append(merged)
-        edges = materialize(_contracted(edges, merged), "edges")
+        edges = iteration_table(_contracted(edges, merged), "edges")
 
     labels = edges.selectExpr("a AS node", "b AS component")
     for merged in reversed(merges):

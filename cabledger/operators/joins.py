@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.storage import Storage, materialize
@@ -38,6 +38,16 @@ def lookup_table(summary: DataFrame, label: str) -> DataFrame:
     return broadcast_if_small(materialize(summary, label))
 
 
+def with_key_among(rows: DataFrame, key: Column, wanted: DataFrame, label: str) -> DataFrame:
+    """The rows whose ``key`` occurs in the only column of ``wanted``.
+
+    With a hash for a key, this picks the few candidates out of many wide rows before those are
+    compared exactly. A collision lets a needless row through, and never loses one.
+    """
+    keys = lookup_table(wanted.toDF("_wanted"), label)
+    return rows.join(keys, key == F.col("_wanted"), "left_semi")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

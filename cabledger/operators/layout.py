@@ -2,44 +2,84 @@
 
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabledger.functions.literals import look_up
+
 ROWS_PER_SLICE = 100_000
+# A month is shared between writing tasks in portions of about this many rows.
+ROWS_PER_PORTION = 20_000
+MAX_ROWS_PER_TASK = 5_000_000
 
 
 @dataclass(frozen=True)
 class MonthLayout:
     """How the file months of some rows lie in the tasks that read them.
 
-    A piece is one task's rows of one month. Written as they lie, each piece becomes a file.
+    ``sizes`` holds each month's rows, oldest month first. A piece is one task's rows of one month.
+    Written as they lie, each piece becomes a file.
     """
 
-    months: list[date]
+    sizes: dict[date, int]
     tasks: int
     pieces: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "MonthLayout":
         """Measure the layout in one pass over the ``file_month`` column."""
-        task = F.spark_partition_id()
-        pieces = rows.select("file_month", task.alias("task")).distinct()
-        found = pieces.agg(F.collect_set("file_month"), F.count_distinct("task"), F.count("*"))
-        months, tasks, piece_count = found.first()
-        return cls(sorted(months), tasks, piece_count)
+        measured = (
+            rows.groupBy("file_month", F.spark_partition_id().alias("task"))
+            .count()
+            .rollup("file_month")
+            .agg(F.sum("count"), F.count_distinct("task"), F.count("*"))
+        )
+        figures = {month: rest for month, *rest in measured.collect()}
+        _, tasks, pieces = figures.pop(None, (0, 0, 0))
+        return cls({month: figures[month][0] for month in sorted(figures)}, tasks, pieces)
+
+    @property
+    def months(self) -> list[date]:
+        """The months that have rows, oldest first."""
+        return list(self.sizes)
 
     def suits_writing(self, cores: int) -> bool:
         """Whether the tasks keep ``cores`` busy and mostly hold one or two months each."""
-        return self.tasks >= cores and self.pieces <= 2 * self.tasks + len(self.months)
+        return self.tasks >= cores and self.pieces <= 2 * self.tasks + len(self.sizes)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The measured ``rows``, ready for a write by month that makes few files in even tasks.
 
-def cluster_by_month(rows: DataFrame) -> DataFrame:
-    """Bring each file month's rows together, so that a partitioned write makes few, full files.
+        Rows that suit writing stay as they lie. Otherwise the months are laid end to end and the
+        line is cut into equal stretches, so a large month is shared by many tasks and small ones
+        share a task. A row's place in its month is a hash of its values and its input task, which
+        spreads copies too, and is the same when a lost task is run again.
+        """
+        portions = {month: ceil(size / ROWS_PER_PORTION) for month, size in self.sizes.items()}
+        cores = min(rows.sparkSession.sparkContext.defaultParallelism, sum(portions.values()))
+        if self.suits_writing(cores):
+            return rows
+        *starts, total = accumulate(self.sizes.values(), initial=0)
+        tasks = max(cores, ceil(total / MAX_ROWS_PER_TASK))
+        start, size, portion_count = (
+            look_up(by_month, "file_month")
+            for by_month in (dict(zip(self.sizes, starts)), self.sizes, portions)
+        )
+        portion = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), portion_count)
+        place = start + (portion + 0.5) / portion_count * size
+        return (
+            rows.withColumn("_task", (place / total * tasks).cast("int"))
+            .repartitionById(tasks, "_task")
+            .drop("_task")
+        )
 
-    Adaptive execution splits a large month over many tasks and joins small months in one.
-    """
-    return rows.hint("rebalance", "file_month")
+
+def cluster_by_month(rows: DataFrame) -> DataFrame:
+    """Measure ``rows`` and arrange them for a write by month; see :meth:`MonthLayout.arrange`."""
+    return MonthLayout.of(rows).arrange(rows)
 
 
 def repeat_rows(rows: DataFrame, count_column: str) -> DataFrame:

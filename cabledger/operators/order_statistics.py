@@ -31,6 +31,17 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: Column, *also: Col
     return rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("frequency"), *also)
 
 
+def column_value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """:func:`value_counts` of several columns in one pass, told apart by their ``column_name``.
+
+    Values are counted under their column's number, which is far cheaper to hash than its name.
+    """
+    values = rows.select(*keys, F.posexplode(F.array(*columns)).alias("column_no", "value"))
+    counts = value_counts(values, [*keys, "column_no"], F.col("value"))
+    name = F.get(F.lit(list(columns)), "column_no").alias("column_name")
+    return counts.select(*keys, name, "value", "frequency")
+
+
 def order_statistics(
     counts: DataFrame, keys: Sequence[str], positions: Mapping[str, Position]
 ) -> DataFrame:

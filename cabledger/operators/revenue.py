@@ -5,13 +5,13 @@ that totals of different deliveries can be added or subtracted without the trips
 *report* is the totals turned into amounts and averages.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import month_start
-from cabledger.functions.money import hundredths
-from cabledger.operators.unify import stack
-from cabledger.operators.zones import with_zones
+from cabledger.functions.money import hundredths, units
+from cabledger.operators.unify import FILE_KEY, stack
+from cabledger.operators.zones import ROUTE, with_zones
 
 REPORT_KEYS = ("revenue_zone", "revenue_month", "service_type")
 
@@ -36,15 +36,17 @@ TOTALS = ("trips", *(f"{measure}_{part}" for measure in MEASURES for part in ("s
 
 def revenue_totals(trips: DataFrame, zone_column: str) -> DataFrame:
     """Totals per value of ``zone_column``, pickup month and service; nulls form groups."""
-    aggregates = [F.count("*").alias("trips")]
-    for measure in MEASURES:
-        aggregates.append(F.sum(hundredths(measure)).alias(f"{measure}_sum"))
-        aggregates.append(F.expr(f"count({measure}) AS {measure}_count"))
     return trips.groupBy(
         F.col(zone_column).alias("revenue_zone"),
         month_start("pickup_datetime").alias("revenue_month"),
         "service_type",
-    ).agg(*aggregates)
+    ).agg(*_totals_of_trips())
+
+
+def route_totals(trips: DataFrame) -> DataFrame:
+    """Totals per monthly file, pair of zone ids, known or not, and pickup month."""
+    month = month_start("pickup_datetime").alias("revenue_month")
+    return trips.groupBy(*FILE_KEY, *ROUTE, month).agg(*_totals_of_trips())
 
 
 def zone_name_totals(trips: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -71,6 +73,29 @@ def negate_totals(totals: DataFrame) -> DataFrame:
     return totals.selectExpr(*REPORT_KEYS, *(f"-{name} AS {name}" for name in TOTALS))
 
 
+def moved_figures(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The groups whose trips or total amount differ between two totals; 0 where one has none."""
+    sides = [
+        totals.selectExpr(*REPORT_KEYS, f"trips AS {side}_trips", f"total_amount_sum AS {side}")
+        for side, totals in (("old", old), ("new", new))
+    ]
+    figures = ("old_trips", "new_trips", "old", "new")
+    return (
+        stack(sides)
+        .groupBy(*REPORT_KEYS)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
+        .where("old_trips != new_trips OR old != new")
+        .select(
+            *REPORT_KEYS,
+            "old_trips",
+            "new_trips",
+            units("old").alias("old_total"),
+            units("new").alias("new_total"),
+            units(F.col("new") - F.col("old")).alias("total_change"),
+        )
+    )
+
+
 def revenue_report(totals: DataFrame, *also: str) -> DataFrame:
     """The 13 report columns of some totals, followed by their columns in ``also``."""
     return totals.selectExpr(
@@ -92,3 +117,11 @@ def revenue_by_zone_name(fact: DataFrame) -> DataFrame:
 def revenue_by_location_id(trips: DataFrame) -> DataFrame:
     """The report by pickup location id, known or not, which needs no lookup."""
     return revenue_report(revenue_totals(trips, "pulocationid"))
+
+
+def _totals_of_trips() -> list[Column]:
+    aggregates = [F.count("*").alias("trips")]
+    for measure in MEASURES:
+        aggregates.append(F.sum(hundredths(measure)).alias(f"{measure}_sum"))
+        aggregates.append(F.expr(f"count({measure}) AS {measure}_count"))
+    return aggregates

@@ -34,6 +34,11 @@ class Outputs:
         """The revenue report by location id."""
         return f"{self.root}/report/revenue"
 
+    @property
+    def file_summaries(self) -> str:
+        """The totals of each archived file, from which reports are made without the trips."""
+        return f"{self.root}/summaries"
+
     @property
     def clean_trips(self) -> str:
         """The clean trips, and those that cleaning set aside."""

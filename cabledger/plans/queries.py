@@ -14,8 +14,7 @@ from cabledger.feeds import FEEDS, YELLOW, Feed
 from cabledger.functions.literals import literal_table
 from cabledger.functions.money import exact_sum
 from cabledger.months import add_months, month_window
-from cabledger.operators.layout import cluster_by_month
-from cabledger.operators.revenue import revenue_by_location_id, revenue_by_zone_name
+from cabledger.operators.revenue import moved_figures, revenue_by_location_id, revenue_by_zone_name
 from cabledger.operators.unify import FILE_KEY, harmonise, stack
 from cabledger.operators.zone_history import newest_fetch, zone_history
 from cabledger.operators.zones import trip_fact, with_zone_labels
@@ -23,6 +22,7 @@ from cabledger.outputs import Outputs
 from cabledger.plans import reissues
 from cabledger.plans.backfill import backfill_year, months_to_fetch
 from cabledger.plans.fact_window import move_fact_window
+from cabledger.plans.file_summaries import FileSummaries
 from cabledger.plans.lookup_refresh import refresh_lookup, with_affected_trips
 from cabledger.plans.monthly_run import run_monthly_batch
 from cabledger.plans.star_model import audit_star_model, load_star_model
@@ -77,7 +77,7 @@ def raw_month_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def write_newest_again(feed: Feed) -> None:
         newest = archive.complete_months(feed)[-1:]
-        archive.replace_months(feed, cluster_by_month(tables.feed(feed)), newest)
+        archive.store(feed, tables.feed(feed).where(F.col("file_month").isin(newest)))
 
     side_by_side(spark, write_newest_again, FEEDS)
     return (
@@ -264,6 +264,15 @@ def zone_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_affected_trips(changes, tables.trips())
 
 
+def lookup_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's figures that move under the newest lookup, from stored summaries per file."""
+    tables = Tables(spark, data_dir)
+    summaries = FileSummaries(spark, _outputs(spark).file_summaries)
+    summaries.summarise(tables.trips())
+    fetched = materialize(newest_fetch(tables.lookup_fetches()), "newest-fetch")
+    return moved_figures(summaries.totals(tables.zone_lookup()), summaries.totals(fetched))
+
+
 def zone_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored zone dimension with validity periods, built from all lookup fetches."""
     history = zone_history(Tables(spark, data_dir).lookup_fetches())

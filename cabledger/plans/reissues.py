@@ -11,7 +11,6 @@ from cabledger.functions.hashing import checksum
 from cabledger.functions.literals import look_up
 from cabledger.functions.money import hundredths, units
 from cabledger.operators.calendar import file_months
-from cabledger.operators.layout import cluster_by_month
 from cabledger.operators.unify import stack
 from cabledger.operators.zones import ROUTE
 from cabledger.sources.archive import RawArchive
@@ -53,8 +52,7 @@ def apply_issues(archive: RawArchive, feed: Feed, issues: DataFrame) -> list[dat
     offered = newest_issues(issues)
     stored = newest_issues(archive.read_with_issue(feed, list(offered)))
     newer = {month: at for month, at in offered.items() if at > stored.get(month, datetime.min)}
-    archive.replace_months(feed, cluster_by_month(rows_of_issues(issues, newer)), list(newer))
-    return sorted(newer)
+    return archive.store(feed, rows_of_issues(issues, newer))
 
 
 def diff_records(feed: Feed, old: DataFrame, new: DataFrame) -> DataFrame:

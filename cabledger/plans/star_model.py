@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import iso_weekday, trip_seconds
-from cabledger.functions.literals import literal_table
+from cabledger.functions.literals import literal_table, look_up
 from cabledger.operators.calendar import filed_days
+from cabledger.operators.order_statistics import column_value_counts
 from cabledger.operators.revenue import MEASURES
 from cabledger.operators.unify import stack
 from cabledger.operators.zones import ZONE_ATTRIBUTES, with_zone_id
@@ -130,12 +131,8 @@ def _fact_rows(trips: DataFrame) -> DataFrame:
 
 def _key_usage(fact: DataFrame) -> DataFrame:
     """How many fact rows hold each value of each foreign key, from one pass over the keys."""
-    cases = ", ".join(f"'{key}', '{dimension}', {key}" for key, dimension in FOREIGN_KEYS.items())
-    return (
-        fact.selectExpr(f"stack({len(FOREIGN_KEYS)}, {cases}) AS (foreign_key, dimension, key)")
-        .groupBy("foreign_key", "dimension", "key")
-        .agg(F.count("*").alias("trips"))
-    )
+    usage = column_value_counts(fact, [], list(FOREIGN_KEYS)).toDF("foreign_key", "key", "trips")
+    return usage.withColumn("dimension", look_up(FOREIGN_KEYS, "foreign_key"))
 
 
 def _completed(listed: DataFrame, used_keys: DataFrame) -> DataFrame:

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.functions.money import units
 from cabledger.operators.joins import join_null_safe
 from cabledger.operators.revenue import (
     REPORT_KEYS,
     add_totals,
+    moved_figures,
     negate_totals,
     revenue_report,
     zone_name_totals,
 )
-from cabledger.operators.unify import stack
 from cabledger.sinks.versioned import VersionedTable
 
 
@@ -52,25 +51,7 @@ class StoredReport:
 
     def moved_figures(self, since: str) -> DataFrame:
         """The groups whose trips or total differ from what the change ``since`` left."""
-        sides = [
-            totals.selectExpr(*REPORT_KEYS, f"trips AS {side}_trips", f"total_amount_sum AS {side}")
-            for side, totals in (("old", self._table.read(since)), ("new", self._table.read()))
-        ]
-        figures = ("old_trips", "new_trips", "old", "new")
-        return (
-            stack(sides)
-            .groupBy(*REPORT_KEYS)
-            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
-            .where("old_trips != new_trips OR old != new")
-            .select(
-                *REPORT_KEYS,
-                "old_trips",
-                "new_trips",
-                units("old").alias("old_total"),
-                units("new").alias("new_total"),
-                units(F.col("new") - F.col("old")).alias("total_change"),
-            )
-        )
+        return moved_figures(self._table.read(since), self._table.read())
 
     def _add(self, change: str, *totals: DataFrame) -> bool:
         def revise(stored: DataFrame | None) -> DataFrame:

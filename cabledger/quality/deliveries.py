@@ -98,10 +98,13 @@ def propose_schema(lines: DataFrame, min_fit_percent: int = 95) -> DataFrame:
         .withColumn("file_key", file_key)
         .select("file_key", F.posexplode("fields").alias("position", "field"))
         .where("field != ''")
+        .withColumn(f"is_{INT}", fits("field", INT))
+        .withColumn(f"is_{DOUBLE}", F.col(f"is_{INT}") | fits("field", DOUBLE))
+        .withColumn(f"is_{TIMESTAMP}", ~F.col(f"is_{DOUBLE}") & fits("field", TIMESTAMP))
         .groupBy("file_key", "position")
         .agg(
             F.count("*").alias("filled"),
-            *(F.count_if(fits("field", kind)).alias(f"fit_{kind}") for kind in PROPOSED_TYPES),
+            *(F.count_if(f"is_{kind}").alias(f"fit_{kind}") for kind in PROPOSED_TYPES),
         )
     )
     value_count = F.zeroifnull(F.sum("filled"))

@@ -7,7 +7,7 @@ from cabledger.feeds import COMMON_COLUMNS
 from cabledger.functions.clock import from_seconds, month_start, to_seconds
 from cabledger.functions.money import hundredths, units
 from cabledger.operators.components import connected_components
-from cabledger.operators.joins import join_null_safe, lookup_table
+from cabledger.operators.joins import join_null_safe, with_key_among
 from cabledger.operators.zones import ROUTE
 from cabledger.storage import materialize
 
@@ -20,10 +20,14 @@ CELLS_PER_TILE = 16
 def find_duplicates(trips: DataFrame) -> DataFrame:
     """Groups of rows with one service, vendor, pickup time and route; null equals null.
 
-    ``copies`` counts a group's rows, and ``versions`` its different records. Equal records are
-    combined first, so neither many copies nor many versions meet in one task.
+    ``copies`` counts a group's rows, and ``versions`` its different records. Most trips come once,
+    and are ruled out by counting hashes of the key. Of the rest, equal records are combined first,
+    so neither many copies nor many versions meet in one task.
     """
-    versions = trips.groupBy("service_type", *COMMON_COLUMNS).agg(
+    key = F.xxhash64(*TRIP_KEY)
+    repeated = trips.groupBy(key).count().where("count > 1").drop("count")
+    candidates = with_key_among(trips, key, repeated, "repeated-keys")
+    versions = candidates.groupBy("service_type", *COMMON_COLUMNS).agg(
         F.count("*").alias("copies"),
         F.min("file_month").alias("first_file_month"),
         F.max("file_month").alias("last_file_month"),
@@ -118,8 +122,7 @@ def _without_loners(points: DataFrame, side: int) -> DataFrame:
         .where("is_crowded")
         .select("tile")
     )
-    tiles = lookup_table(crowded, "crowded-tiles")
-    return points.join(tiles, tile(0) == F.col("tile"), "left_semi")
+    return with_key_among(points, tile(0), crowded, "crowded-tiles")
 
 
 def _numbered_cells(points: DataFrame, side: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.money import hundredths, units
-from cabledger.operators.joins import lookup_table
+from cabledger.operators.joins import lookup_table, with_key_among
 from cabledger.operators.order_statistics import at_fraction, value_counts, wide_order_statistics
 from cabledger.operators.zones import ROUTE
 from cabledger.storage import materialize
@@ -54,11 +54,11 @@ def net_reversals(trips: DataFrame) -> DataFrame:
     rare, so charges are first narrowed to those that share a fingerprint with one.
     """
     records = trips.where("total_amount != 0").withColumn("amount", F.abs("total_amount"))
-    records = records.withColumn("fingerprint", F.xxhash64(*CHARGE_KEY))
-    reversed_keys = records.where("total_amount < 0").select("fingerprint").distinct()
+    key = F.xxhash64(*CHARGE_KEY)
+    reversed_keys = records.where("total_amount < 0").select(key).distinct()
     cancelled = F.least("charges", "reversals")
     return (
-        records.join(lookup_table(reversed_keys, "reversed-keys"), "fingerprint", "left_semi")
+        with_key_among(records, key, reversed_keys, "reversed-keys")
         .groupBy(*CHARGE_KEY)
         .agg(
             F.count_if(F.col("total_amount") > 0).alias("charges"),

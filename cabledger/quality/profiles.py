@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.feeds import GREEN, Feed
+from cabledger.operators.order_statistics import column_value_counts
 from cabledger.operators.revenue import MEASURES
 from cabledger.operators.unify import FILE_KEY
 from cabledger.storage import materialize
@@ -36,13 +37,9 @@ def profile_measures(trips: DataFrame) -> DataFrame:
     distinct count costs nothing more.
     """
     column = ["service_type", "column_name"]
-    counts = materialize(
-        trips.unpivot("service_type", list(MEASURES), "column_name", "value")
-        .groupBy(*column, "value")
-        .agg(F.count("value").alias("frequency")),
-        "measure-counts",
-    )
-    value, frequency = F.col("value"), F.col("frequency")
+    counts = materialize(column_value_counts(trips, ["service_type"], MEASURES), "measure-counts")
+    value = F.col("value")
+    frequency = F.when(value.isNull(), 0).otherwise(F.col("frequency"))
 
     def values_where(condition: Column) -> Column:
         return F.sum(F.when(condition, frequency).otherwise(0))

@@ -13,10 +13,12 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # None of these changes a result. Master, memory and parallelism are left to spark-submit, and jobs
-# open no web port unless they are asked to.
+# open no web port unless they are asked to. Loops and streams repeat more stages than the 100 whose
+# compiled code Spark keeps by default.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

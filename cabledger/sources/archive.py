@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cabledger.feeds import INT, TIMESTAMP, Feed, ddl
 from cabledger.functions.literals import literal_table
-from cabledger.operators.layout import MonthLayout, cluster_by_month
+from cabledger.operators.layout import MonthLayout
 from cabledger.operators.unify import unify
 from cabledger.session import side_by_side
 from cabledger.storage import COMMIT_MARKER, FAST_GZIP, Storage
@@ -69,8 +69,7 @@ class RawArchive:
         task would leave a small file in every month.
         """
         layout = MonthLayout.of(rows)
-        as_they_lie = layout.suits_writing(self.spark.sparkContext.defaultParallelism)
-        self.replace_months(feed, rows if as_they_lie else cluster_by_month(rows), layout.months)
+        self.replace_months(feed, layout.arrange(rows), layout.months)
         return layout.months
 
     def replace_months(self, feed: Feed, rows: DataFrame, months: Sequence[date]) -> None:

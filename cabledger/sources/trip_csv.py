@@ -4,47 +4,46 @@ The first line and empty lines are skipped, and fields bind by position. A field
 empty or ill-typed is null and never spoils its neighbours; surplus fields are ignored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from cabledger.feeds import STRING, Feed, ddl
-from cabledger.functions.fields import parse_field
+from cabledger.feeds import Feed
+from cabledger.functions.fields import parse_field, split_fields
 from cabledger.operators.unify import stack
 from cabledger.sources.landing import month_of_path
 from cabledger.storage import Storage
 
-# The feeds never quote, and a junk line may hold any number of commas.
-CSV_OPTIONS = {"header": "true", "quote": "", "maxColumns": "65536"}
-# A gzip file cannot be split anyway. Read as one stream, it also keeps lines of white space only,
-# which Spark's splittable reader takes for empty.
-GZIP_OPTIONS = {**CSV_OPTIONS, "multiLine": "true"}
-GZIP_BYTES_PER_TASK = 64 * 1024 * 1024
+# Spark's CSV reader skips the header, but fails on a junk line with too many commas. With a
+# noncharacter for a separator it hands over whole lines, which are then split like in the audits.
+SPLIT_FILE_OPTIONS = {"header": "true", "sep": "\uffff", "quote": ""}
+WHOLE_FILE_OPTIONS = {**SPLIT_FILE_OPTIONS, "multiLine": "true"}
+BYTES_PER_TASK = 64 * 1024 * 1024
 
 
 def read_trip_csv(
-    spark: SparkSession,
-    feed: Feed,
-    paths: Sequence[str],
-    gzip_bytes_per_task: int = GZIP_BYTES_PER_TASK,
+    spark: SparkSession, feed: Feed, paths: Sequence[str], bytes_per_task: int = BYTES_PER_TASK
 ) -> DataFrame:
     """Monthly files, gzip or plain, as the feed's declared columns and each file's ``file_month``.
 
-    Plain files are split over tasks by Spark. One task has to unpack a gzip file, but if that file
-    is large, its lines are passed on to many tasks before they are typed and used.
+    One task has to unpack a gzip file, but if that has over ``bytes_per_task``, its lines are
+    passed on to many tasks before they are typed and used. A plain file of that size is split by
+    Spark, whose reader for splits takes a line of nothing but white space for an empty one.
     """
-    packed = [path for path in paths if path.endswith(".gz")]
-    plain = [path for path in paths if not path.endswith(".gz")]
-    scans = []
-    if packed:
-        fields = _scan(spark.read.options(**GZIP_OPTIONS), feed, packed)
-        scans.append(_spread_large_files(fields, packed, gzip_bytes_per_task))
-    if plain or not packed:
-        scans.append(_scan(spark.read.options(**CSV_OPTIONS), feed, plain))
-    return _typed(stack(scans), feed)
+    storage = Storage(spark)
+    sizes = {path: storage.size(path) for path in paths}
+    split = [path for path in paths if sizes[path] > bytes_per_task and not path.endswith(".gz")]
+    whole = {path: size for path, size in sizes.items() if path not in split}
+
+    lines = _scan(spark.read.options(**WHOLE_FILE_OPTIONS), list(whole))
+    if any(whole[path] > bytes_per_task and not storage.count(f"{path}/*") for path in whole):
+        lines = _spread(lines, whole, bytes_per_task)
+    if split:
+        lines = stack([lines, _scan(spark.read.options(**SPLIT_FILE_OPTIONS), split)])
+    return _typed(lines, feed)
 
 
 def stream_trip_csv(spark: SparkSession, feed: Feed, folder: str, **options: str) -> DataFrame:
@@ -52,29 +51,28 @@ def stream_trip_csv(spark: SparkSession, feed: Feed, folder: str, **options: str
 
     ``options`` go to Spark's file source, for instance ``maxFilesPerTrigger``.
     """
-    reader = spark.readStream.options(**GZIP_OPTIONS, recursiveFileLookup="true", **options)
-    return _typed(_scan(reader.option("pathGlobFilter", "*.gz"), feed, folder), feed)
+    reader = spark.readStream.options(**WHOLE_FILE_OPTIONS, recursiveFileLookup="true", **options)
+    return _typed(_scan(reader.option("pathGlobFilter", "*.gz"), folder), feed)
 
 
-def _scan(
-    reader: DataFrameReader | DataStreamReader, feed: Feed, source: str | list[str]
-) -> DataFrame:
-    fields = reader.schema(ddl(dict.fromkeys(feed.columns, STRING))).csv(source)
+def _scan(reader: DataFrameReader | DataStreamReader, source: str | list[str]) -> DataFrame:
+    lines = reader.schema("line string").csv(source)
     file_month = month_of_path("_metadata.file_path").alias("file_month")
-    return fields.select("*", file_month, "_metadata.file_size")
+    return lines.select("line", file_month, "_metadata.file_size")
 
 
-def _spread_large_files(fields: DataFrame, paths: list[str], bytes_per_task: int) -> DataFrame:
-    storage = Storage(fields.sparkSession)
-    sizes = {path: storage.size(path) for path in paths}
-    if all(size <= bytes_per_task or storage.count(f"{path}/*") for path, size in sizes.items()):
-        return fields
+def _spread(lines: DataFrame, sizes: Mapping[str, int], bytes_per_task: int) -> DataFrame:
     # A file is always read in the same order, so a repeated task cuts the same slices.
     slice_no = F.monotonically_increasing_id() % F.ceil(F.col("file_size") / bytes_per_task)
     tasks = sum(ceil(size / bytes_per_task) for size in sizes.values())
-    return fields.withColumn("slice_no", slice_no).repartition(tasks, "file_month", "slice_no")
+    return lines.withColumn("slice_no", slice_no).repartition(tasks, "file_month", "slice_no")
 
 
-def _typed(fields: DataFrame, feed: Feed) -> DataFrame:
+def _typed(lines: DataFrame, feed: Feed) -> DataFrame:
+    texts = (f"get(fields, {at}) AS {name}" for at, name in enumerate(feed.columns))
     values = (parse_field(name, kind).alias(name) for name, kind in feed.columns.items())
-    return fields.select(*values, "file_month")
+    return (
+        lines.withColumn("fields", split_fields("line"))
+        .selectExpr(*texts, "file_month")
+        .select(*values, "file_month")
+    )

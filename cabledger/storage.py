@@ -40,6 +40,11 @@ class Storage:
         system, located = self._locate(path)
         return system.getContentSummary(located).getLength()
 
+    def written_at(self, path: str) -> int:
+        """When a file was last written, in milliseconds on the file system's clock."""
+        system, located = self._locate(path)
+        return system.getFileStatus(located).getModificationTime()
+
     def touch(self, path: str) -> None:
         """Create an empty file."""
         system, located = self._locate(path)
@@ -119,13 +124,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Later steps neither repeat the work nor lose it with an executor, and they are planned with
     the table's true size. ``DataFrame.checkpoint`` keeps the estimated size instead, and in a loop
     that joins its state with itself, that number grows until planning takes hours.
+    """
+    return _stored(rows, work_folder(rows.sparkSession, label))
+
+
+def iteration_table(rows: DataFrame, label: str) -> DataFrame:
+    """:func:`materialize` for the tables that a loop works on, step after step.
 
-    A table that turns out tiny is declared to be one partition. Adaptive execution would make it
+    One that turns out tiny is declared to be a single partition. Adaptive execution would make it
     that after every shuffle anyway, and knowing it beforehand, Spark plans no shuffles for it.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, label)
-    rows.write.parquet(folder)
-    table = spark.read.schema(rows.schema).parquet(folder)
+    table = _stored(rows, folder)
     tiny = int(spark.conf.get(TINY_TABLE_SETTING, str(DEFAULT_TINY_TABLE_BYTES)))
     return table.coalesce(1) if Storage(spark).size(folder) <= tiny else table
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

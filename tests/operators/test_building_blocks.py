@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabledger.operators.components import connected_components
 from cabledger.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, join_null_safe
-from cabledger.operators.layout import ROWS_PER_SLICE, MonthLayout, repeat_rows
+from cabledger.operators.layout import ROWS_PER_SLICE, MonthLayout, cluster_by_month, repeat_rows
 from cabledger.operators.order_statistics import (
     at_fraction,
     order_statistics,
@@ -90,3 +90,16 @@ def test_only_rows_that_lie_grouped_by_month_are_written_without_a_shuffle(spark
     assert len(layout.months) == 12
     assert layout.suits_writing(cores=8) == suits
     assert not layout.suits_writing(cores=9)
+
+
+def test_a_month_with_most_of_the_rows_is_shared_evenly_and_small_ones_stay_whole(spark):
+    months = "add_months(DATE '2020-01-01', int(if(id % 3 = 0, id DIV 3 % 12, 5))) AS file_month"
+    rows = spark.range(600_000, numPartitions=2).selectExpr("id", months)
+
+    pieces = cluster_by_month(rows).groupBy("file_month", F.spark_partition_id().alias("task"))
+    pieces = pieces.count().toArrow().to_pandas()
+
+    cores = spark.sparkContext.defaultParallelism
+    assert pieces["count"].sum() == 600_000
+    assert pieces.groupby("task")["count"].sum().max() < 1.2 * 600_000 / cores
+    assert len(pieces) < 12 + cores

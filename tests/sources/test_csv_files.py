@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabledger.feeds import GREEN, LOOKUP_COLUMNS, YELLOW
+from cabledger.session import temporary_settings
 from cabledger.sources.landing import Landing, monthly_file
 from cabledger.sources.trip_csv import read_trip_csv
 from cabledger.sources.zone_csv import read_text_csv, write_lookup_csv
@@ -49,7 +50,8 @@ def test_trips_survive_a_file_and_take_the_month_of_its_name(
     assert bag(rows) == bag(expected)
 
 
-def test_a_damaged_field_spoils_neither_its_neighbours_nor_its_line(spark, tmp_path):
+@pytest.mark.parametrize("suffix", [".csv", ".csv.gz"])
+def test_a_damaged_field_spoils_neither_its_neighbours_nor_its_line(spark, tmp_path, suffix):
     header, sound = csv_header(YELLOW), csv_line(YELLOW, trip())
     lines = [
         header,
@@ -59,8 +61,10 @@ def test_a_damaged_field_spoils_neither_its_neighbours_nor_its_line(spark, tmp_p
         "1,not a time",
         header,
         " ",
+        "5" + "," * 200_000,
+        csv_line(YELLOW, trip(store_and_fwd_flag="\0N\0")),
     ]
-    path = write_file(tmp_path / "yellow_tripdata_2021-01.csv.gz", lines)
+    path = write_file(tmp_path / f"yellow_tripdata_2021-01{suffix}", lines)
 
     rows = read_trip_csv(spark, YELLOW, [path])
     assert bag(rows.select("vendorid", "passenger_count", "store_and_fwd_flag", "tip_amount")) == {
@@ -69,6 +73,8 @@ def test_a_damaged_field_spoils_neither_its_neighbours_nor_its_line(spark, tmp_p
         (1, None, None, None): 1,
         (None, None, "store_and_fwd_flag", None): 1,
         (None, None, None, None): 1,
+        (5, None, None, None): 1,
+        (2, 1, "\0N\0", 2.0): 1,
     }
 
 
@@ -80,12 +86,24 @@ def test_a_large_gzip_file_is_typed_by_many_tasks(spark, tmp_path):
     lines = [csv_header(YELLOW), *(csv_line(YELLOW, trip(vendorid=n)) for n in range(2000))]
     path = write_file(tmp_path / "yellow_tripdata_2021-01.csv.gz", lines)
 
-    rows = read_trip_csv(spark, YELLOW, [path], gzip_bytes_per_task=500)
+    rows = read_trip_csv(spark, YELLOW, [path], bytes_per_task=500)
     found = rows.select("vendorid", F.spark_partition_id()).collect()
     assert sorted(vendor for vendor, _ in found) == list(range(2000))
     assert len({task for _, task in found}) > 3
 
 
+def test_a_large_plain_file_is_split_and_read_beside_a_small_one(spark, tmp_path):
+    lines = [csv_header(YELLOW), *(csv_line(YELLOW, trip(vendorid=n)) for n in range(200))]
+    large = write_file(tmp_path / "yellow_tripdata_2021-01.csv", lines)
+    small = write_file(tmp_path / "yellow_tripdata_2021-02.csv.gz", lines[:2])
+
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        rows = read_trip_csv(spark, YELLOW, [large, small], bytes_per_task=4000)
+        found = rows.select("vendorid", F.spark_partition_id()).collect()
+    assert sorted(vendor for vendor, _ in found) == [0, *range(200)]
+    assert len({task for _, task in found}) > 3
+
+
 def test_a_landed_file_holds_its_lines_in_order(spark, tmp_path):
     path = monthly_file(GREEN, JANUARY)
     lines = ["header", "b", "", " a", "b"]

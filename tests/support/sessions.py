@@ -20,6 +20,7 @@ def local_settings(scratch: Path) -> dict[str, str]:
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.default.parallelism": "4",
         "spark.log.level": "ERROR",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",

@@ -8,6 +8,7 @@ from cabledger.storage import (
     CHECKPOINT_DIR_SETTING,
     TINY_TABLE_SETTING,
     Storage,
+    iteration_table,
     materialize,
     shared_root,
     staging_folder,
@@ -24,7 +25,7 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 @pytest.mark.parametrize(("tiny_bytes", "is_shuffled"), [("100000", False), ("100", True)])
 def test_only_a_table_measured_to_be_tiny_is_left_to_one_task(spark, tiny_bytes, is_shuffled):
     with temporary_settings(spark, {TINY_TABLE_SETTING: tiny_bytes}):
-        stored = materialize(spark.range(100), "numbers")
+        stored = iteration_table(spark.range(100), "numbers")
     assert ("Exchange" in plan_of(stored.distinct())) == is_shuffled
     assert stored.distinct().count() == 100
 
