@@ -134,9 +134,12 @@ def run_months(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def report_window(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Report a window of archived months under the landed lookup, reading only new trips."""
     months = month_window(arguments.n_month, arguments.year, arguments.month)
+    archive = _archive(spark, arguments)
     summaries = FileSummaries(spark, Outputs(arguments.output).file_summaries)
     for feed in FEEDS:
-        summaries.catch_up(_archive(spark, arguments), feed, months)
+        summaries.catch_up(archive, feed, months)
+        for month in sorted(set(months).difference(archive.complete_months(feed))):
+            print(f"{feed.name} {month:%Y-%m}: not archived, so missing from the report")
     lookup = read_text_csv(spark, Landing(spark, arguments.landing).lookup_path)
     _hand_over(summaries.report(lookup, months), arguments)
 

@@ -31,7 +31,7 @@ def rank_zones(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         return arrivals.agg(F.expr("1 + sum(value * chance) AS value"))
 
     shrinkage = damping**STEPS_PER_STRETCH
-    start = zones.selectExpr("zone AS node", "1D AS value")
+    start = zones.selectExpr("zone AS node", f"1 / (1 - {damping}D) AS value")
     visits = settle(start, step, STEPS_PER_STRETCH, tolerance * (1 - shrinkage) / 2)
     all_visits = visits.agg(F.sum("value")).scalar()
     return zones.join(visits, F.col("zone") == F.col("node")).select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cabledger.functions.clock import month_start
 from cabledger.functions.money import hundredths, units
 from cabledger.operators.unify import FILE_KEY, stack
-from cabledger.operators.zones import ROUTE, with_zones
+from cabledger.operators.zones import ROUTE, with_zone_at
 
 REPORT_KEYS = ("revenue_zone", "revenue_month", "service_type")
 
@@ -49,9 +49,16 @@ def route_totals(trips: DataFrame) -> DataFrame:
     return trips.groupBy(*FILE_KEY, *ROUTE, month).agg(*_totals_of_trips())
 
 
-def zone_name_totals(trips: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Totals per pickup zone name, over the trips that reach the fact table."""
-    return revenue_totals(with_zones(trips, lookup), "pickup_zone")
+def named_totals(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each pickup id's totals under its zone name, over the trips that reach the fact table.
+
+    Names are looked up for the totals rather than for each trip, so a hot zone joins as a few rows.
+    Ids that share a name stay apart until :func:`add_totals`.
+    """
+    arriving = with_zone_at(trips, lookup, "dropoff", "left_semi")
+    by_id = revenue_totals(arriving, "pulocationid")
+    named = with_zone_at(by_id.withColumnRenamed("revenue_zone", "pulocationid"), lookup, "pickup")
+    return named.withColumnRenamed("pickup_zone", "revenue_zone").selectExpr(*REPORT_KEYS, *TOTALS)
 
 
 def add_totals(*parts: DataFrame) -> DataFrame:
@@ -114,6 +121,11 @@ def revenue_by_zone_name(fact: DataFrame) -> DataFrame:
     return revenue_report(revenue_totals(fact, "pickup_zone"))
 
 
+def revenue_without_fact(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """:func:`revenue_by_zone_name` straight from the trips, for when no fact table is wanted."""
+    return revenue_report(add_totals(named_totals(trips, lookup)))
+
+
 def revenue_by_location_id(trips: DataFrame) -> DataFrame:
     """The report by pickup location id, known or not, which needs no lookup."""
     return revenue_report(revenue_totals(trips, "pulocationid"))

@@ -44,6 +44,11 @@ def with_zones(trips: DataFrame, lookup: DataFrame, how: str = "inner") -> DataF
     return trips
 
 
+def with_zone_at(rows: DataFrame, lookup: DataFrame, role: str, how: str = "inner") -> DataFrame:
+    """:func:`with_zones` for one end only, ``"pickup"`` or ``"dropoff"``."""
+    return rows.join(zones_in_role(_dimension(lookup), role), ROLE_KEYS[role], how)
+
+
 def trip_fact(trips: DataFrame, lookup: DataFrame, *also: str) -> DataFrame:
     """The fact table's 23 columns, in which zone names replace the ids, and those in ``also``."""
     return with_zones(trips, lookup).selectExpr(*FACT_COLUMNS, *also)

@@ -14,7 +14,7 @@ from cabledger.feeds import FEEDS, YELLOW, Feed
 from cabledger.functions.literals import literal_table
 from cabledger.functions.money import exact_sum
 from cabledger.months import add_months, month_window
-from cabledger.operators.revenue import moved_figures, revenue_by_location_id, revenue_by_zone_name
+from cabledger.operators.revenue import moved_figures, revenue_by_location_id, revenue_without_fact
 from cabledger.operators.unify import FILE_KEY, harmonise, stack
 from cabledger.operators.zone_history import newest_fetch, zone_history
 from cabledger.operators.zones import trip_fact, with_zone_labels
@@ -290,4 +290,4 @@ def _archived(tables: Tables, feeds: Sequence[Feed] = FEEDS) -> RawArchive:
 
 
 def _main_report(tables: Tables) -> DataFrame:
-    return revenue_by_zone_name(tables.zoned_trips())
+    return revenue_without_fact(tables.trips(), tables.zone_lookup())

@@ -8,9 +8,9 @@ from cabledger.operators.revenue import (
     REPORT_KEYS,
     add_totals,
     moved_figures,
+    named_totals,
     negate_totals,
     revenue_report,
-    zone_name_totals,
 )
 from cabledger.sinks.versioned import VersionedTable
 
@@ -31,12 +31,12 @@ class StoredReport:
 
     def merge(self, delivery: str, trips: DataFrame) -> bool:
         """Add a delivery's trips, late ones too. Returns false if it was merged before."""
-        return self._add(delivery, zone_name_totals(trips, self._lookup))
+        return self._add(delivery, named_totals(trips, self._lookup))
 
     def restate(self, change: str, withdrawn: DataFrame, replacing: DataFrame) -> bool:
         """Exchange trips that were merged earlier for others; emptied groups are deleted."""
-        taken_back = negate_totals(zone_name_totals(withdrawn, self._lookup))
-        return self._add(change, taken_back, zone_name_totals(replacing, self._lookup))
+        taken_back = negate_totals(named_totals(withdrawn, self._lookup))
+        return self._add(change, taken_back, named_totals(replacing, self._lookup))
 
     def read_with_actions(self, since: str) -> DataFrame:
         """The report with ``merge_action``: what deliveries after ``since`` did to each row."""

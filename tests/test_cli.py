@@ -41,8 +41,8 @@ def test_the_commands_work_on_each_others_outputs(spark, cabledger, folder):
     assert "holds 2 rows" in cabledger(f"backfill --landing {landing.root} {output} --year 2020")
     assert "yellow: compacted 0 months" in cabledger(f"compact {output}")
     assert "|12 " in cabledger(f"ask {output} 'SELECT count(*) FROM trips_data'")
-    window = "--year 2020 --month 12 --n-month 1"
-    assert cabledger(f"report --landing {landing.root} {output} {window}").count("Harbour") == 2
+    report = cabledger(f"report --landing {landing.root} {output} --year 2020 --month 12")
+    assert (report.count("Harbour"), report.count("not archived")) == (2, 10)
     assert "holds 4 clean trips" in cabledger(f"clean {output}")
     assert "|vendor_key      |dim_vendor |12 " in cabledger(f"star {output}")
     assert "|unknown_dropoff|999 " in cabledger(f"query zone_join_loss --data {folder}/out")

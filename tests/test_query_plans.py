@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from cabledger.feeds import FEEDS
 from cabledger.operators import queries
-from cabledger.operators.revenue import revenue_by_zone_name
+from cabledger.operators.revenue import revenue_by_zone_name, revenue_without_fact
 from cabledger.operators.zones import trip_fact
 from cabledger.quality import deliveries
 from cabledger.sources.tables import Tables
@@ -34,6 +35,16 @@ def test_the_report_shuffles_once_and_only_partial_totals(tables):
     assert not [name for name in operators if "Python" in name]
 
 
+def test_without_a_fact_table_names_are_joined_to_totals_and_not_to_trips(tables):
+    report = revenue_without_fact(tables.trips(), tables.zone_lookup())
+    operators = operators_of(report)
+    assert operators[operators.index("Exchange") - 1] == "HashAggregate"
+
+    on_trips, on_totals = plan_of(report).split(") Exchange", maxsplit=1)
+    assert re.findall(r"Join type: (\w+)", on_trips) == ["LeftSemi"] * len(FEEDS)
+    assert re.findall(r"Join type: (\w+)", on_totals) == ["Inner"]
+
+
 def test_the_report_reads_only_the_columns_it_needs(tables):
     scans = re.findall(r"ReadSchema: (.*)", plan_of(revenue_by_zone_name(tables.zoned_trips())))
     assert scans
