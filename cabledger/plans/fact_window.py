@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cabledger.feeds import FEEDS
 from cabledger.operators.layout import cluster_by_month
 from cabledger.operators.zones import trip_fact
+from cabledger.storage import Storage
 
 PARTITION_COLUMNS = ("service_type", "file_month")
 
@@ -39,7 +40,7 @@ def move_fact_window(
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
         f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION {{location}}",
-        location=location,
+        location=Storage(spark).absolute(location),
     )
     partitions = spark.sql(f"SHOW PARTITIONS {table}").collect()
     stored = {date.fromisoformat(row.partition.rpartition("=")[2]) for row in partitions}

@@ -21,6 +21,8 @@ from cabledger.storage import Storage
 # noncharacter for a separator it hands over whole lines, which are then split like in the audits.
 SPLIT_FILE_OPTIONS = {"header": "true", "sep": "\uffff", "quote": ""}
 WHOLE_FILE_OPTIONS = {**SPLIT_FILE_OPTIONS, "multiLine": "true"}
+# Downloads often keep their source's timestamp, and by default a stream ignores week-old files.
+STREAM_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.gz", "maxFileAge": "36500d"}
 BYTES_PER_TASK = 64 * 1024 * 1024
 
 
@@ -51,8 +53,8 @@ def stream_trip_csv(spark: SparkSession, feed: Feed, folder: str, **options: str
 
     ``options`` go to Spark's file source, for instance ``maxFilesPerTrigger``.
     """
-    reader = spark.readStream.options(**WHOLE_FILE_OPTIONS, recursiveFileLookup="true", **options)
-    return _typed(_scan(reader.option("pathGlobFilter", "*.gz"), folder), feed)
+    reader = spark.readStream.options(**(WHOLE_FILE_OPTIONS | STREAM_OPTIONS | options))
+    return _typed(_scan(reader, folder), feed)
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, source: str | list[str]) -> DataFrame:

@@ -22,6 +22,11 @@ class Storage:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
 
+    def absolute(self, path: str) -> str:
+        """A path in full. A catalog would take a relative one to lie in its own folder."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         system, located = self._locate(path)

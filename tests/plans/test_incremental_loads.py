@@ -1,4 +1,5 @@
 from datetime import datetime
+from os.path import relpath
 
 import pytest
 
@@ -39,6 +40,12 @@ def test_moving_the_window_adds_and_retires_without_touching_kept_months(spark,
     assert kept and kept.items() <= file_stamps(folder).items()
 
 
+def test_a_window_at_a_relative_location_reads_the_files_it_wrote(spark, lookup, folder):
+    table = unique_table_name("fact")
+    move_fact_window(trips_frame(spark, [trip()]), lookup, table, relpath(folder), [JANUARY])
+    assert spark.table(table).count() == 1
+
+
 @pytest.mark.parametrize("order", [(EARLIER, LATER, LATER), (LATER, EARLIER)])
 def test_the_newest_issue_wins_in_any_order(spark, folder, order):
     archive = RawArchive(spark, folder)

@@ -1,3 +1,4 @@
+from os.path import relpath
 from pathlib import Path
 
 import pytest
@@ -87,6 +88,13 @@ def test_publishing_loads_every_file_and_replaces_unless_told_to_append(spark, r
     assert (appended.row_delta, appended.loaded_total, appended.balanced) == (5, 101.0, False)
 
 
+def test_a_relative_table_location_means_the_same_as_any_other_path(spark, report, folder):
+    overwrite_folder(report, f"{folder}/report")
+    location = relpath(f"{folder}/table")
+    publish_report(spark, f"{folder}/report", unique_table_name("report"), location)
+    assert file_stamps(location)
+
+
 def test_a_database_table_is_replaced_or_appended_to_with_values_intact(spark, report):
     database = Database.configured_or_embedded(spark)
     for _ in range(2):

@@ -1,5 +1,6 @@
 """Each job is stopped after every delivery and started again from its checkpoint."""
 
+import os
 from collections import Counter
 from datetime import datetime
 from functools import partial
@@ -11,7 +12,7 @@ import pytest
 from cabledger.definitions import sql_definition
 from cabledger.feeds import YELLOW
 from cabledger.months import month_window
-from cabledger.sources.landing import Landing
+from cabledger.sources.landing import Landing, monthly_file
 from cabledger.streaming import dedup, demand, layers, queries
 from cabledger.streaming.inbox import TripInbox
 from cabledger.streaming.job import catch_up
@@ -165,3 +166,15 @@ def test_files_are_ingested_once_in_whatever_order_they_land(spark, folder):
 
     assert ingest(MARCH) == {MARCH: 3}
     assert ingest(JANUARY, FEBRUARY, MARCH) == {JANUARY: 3, FEBRUARY: 3, MARCH: 3}
+
+
+def test_a_file_that_lands_with_an_old_timestamp_is_not_overlooked(spark, folder):
+    table = layers.raw_table(land(spark, f"{folder}/landing", [MARCH]), YELLOW, f"{folder}/raw")
+    catch_up([table])
+
+    landing = land(spark, f"{folder}/landing", [JANUARY])
+    published = datetime(2021, 2, 1).timestamp()
+    os.utime(Path(landing.root, monthly_file(YELLOW, JANUARY)), (published, published))
+    catch_up([table])
+
+    assert bag(table.read().select("file_month")) == {(JANUARY,): 3, (MARCH,): 3}
