@@ -58,7 +58,8 @@ from cabledger.storage import materialize
 LAST_RANK = 2**63 - 1
 ANCHOR_BATCH_BYTES = 48 * 1024
 
-# An address is a block's number, times 2**32, plus a position in that block's texts.
+# An address is a block's number, times 2**32, plus a position in that block's texts. A gap of one
+# after each text keeps the spans of neighbouring texts apart.
 SNIPPETS = (
     "shard int, data array<binary>, ranks array<long>, addresses array<long>, "
     "lanes array<short>, crowded array<boolean>"
@@ -162,7 +163,7 @@ class _Search:
         snippets = _Snippets(
             _pieces(data, starts, lengths),
             block["rank"].to_numpy()[owners],
-            (number << 32) + starts,
+            (number << 32) + starts + owners,
             anchors.astype(np.int16),
             crowded,
         )
@@ -299,13 +300,11 @@ def _remove(block: pa.Table, found: pa.Table) -> pa.Table:
     block = block.sort_by("name")
     data, offsets = _end_to_end(block["text"].cast(pa.large_binary()).fill_null(b""))
     copies = np.flatnonzero(_is_among(block, found))
-    starts = np.append(unpacked(found, "starts"), offsets[copies])
-    ends = np.append(unpacked(found, "ends"), offsets[copies + 1])
-
-    # A gap after each text keeps the runs of neighbouring texts apart.
-    gaps = np.searchsorted(offsets, starts, side="right") - 1
-    starts, ends = merge_spans(starts + gaps, ends + gaps)
     spaced = offsets + np.arange(len(offsets))
+    starts, ends = merge_spans(
+        np.append(unpacked(found, "starts"), spaced[copies]),
+        np.append(unpacked(found, "ends"), spaced[copies + 1] - 1),
+    )
     firsts = np.searchsorted(starts, spaced)
     spans = np.column_stack([starts, ends]) - np.repeat(spaced[:-1], np.diff(firsts))[:, None]
 
