@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.network.iteration import settle
+from cabledger.operators.joins import broadcast_if_small
 from cabledger.operators.zones import ROUTE
-from cabledger.storage import iteration_table
+from cabledger.storage import materialize
 
 ORIGIN, DESTINATION = ROUTE
 SWEEPS_PER_STRETCH = 3
@@ -24,17 +25,18 @@ def balance_flows(
     relative ``tolerance``.
     """
     is_current = F.col("file_month") >= first_current_month
-    observed = iteration_table(
+    observed = materialize(
         trips.groupBy(*ROUTE).agg(
             F.count_if(~is_current).alias("base_trips"),
             F.count_if(is_current).alias("current_trips"),
         ),
         "route-counts",
     )
-    matrix = iteration_table(_full_matrix(observed), "flow-matrix")
+    matrix = materialize(_full_matrix(observed), "flow-matrix")
+    pairs = broadcast_if_small(matrix)
 
     def sweep(origins: DataFrame) -> DataFrame:
-        return _fit_side(matrix, _fit_side(matrix, origins, DESTINATION), ORIGIN)
+        return _fit_side(pairs, _fit_side(pairs, origins, DESTINATION), ORIGIN)
 
     start = matrix.selectExpr(f"{ORIGIN} AS node", "0D AS value").distinct()
     origins = settle(start, sweep, SWEEPS_PER_STRETCH, tolerance)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabledger.network.flows import zone_degrees
 from cabledger.network.iteration import settle
-from cabledger.storage import iteration_table
+from cabledger.operators.joins import lookup_table
 
 STEPS_PER_STRETCH = 5
 
@@ -24,7 +24,7 @@ def rank_zones(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     )
     # A weightless loop keeps a zone without inflow in the aggregation.
     loops = zones.selectExpr("zone AS node", "zone AS destination", "0D AS chance")
-    moves = iteration_table(followed.unionByName(loops), "walk-moves")
+    moves = lookup_table(followed.unionByName(loops), "walk-moves")
 
     def step(visits: DataFrame) -> DataFrame:
         arrivals = visits.join(moves, "node").groupBy(F.expr("destination AS node"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cabledger.network.flows import zone_degrees
-from cabledger.storage import iteration_table
+from cabledger.storage import LoopTables
 
 
 def find_communities(flows: DataFrame, min_gain: float = 1e-5) -> DataFrame:
@@ -20,37 +20,42 @@ def find_communities(flows: DataFrame, min_gain: float = 1e-5) -> DataFrame:
 
     Neither moving one zone nor merging two communities would raise modularity by over ``min_gain``.
     """
+    phases, moves = (LoopTables(flows.sparkSession, label) for label in ("communities", "moves"))
     # Each route in both directions, and a weightless loop through which a node sees its own label.
-    links = iteration_table(
+    links, totals = phases.store_and_measure(
         flows.selectExpr(
             """stack(4, origin, destination, trips, destination, origin, trips,
                      origin, origin, 0L, destination, destination, 0L) AS (node, other, weight)"""
         )
         .groupBy(F.col("node").cast("long"), F.col("other").cast("long"))
         .agg(F.sum("weight").alias("weight")),
-        "zone-links",
+        ends=F.sum("weight"),
     )
-    all_ends = links.agg(F.sum("weight")).first()[0]
+    all_ends = totals["ends"]
     zones = zone_degrees(flows).selectExpr(
         "bigint(zone) AS node", "trips_out + trips_in AS degree", "bigint(zone) AS community"
     )
     while all_ends:
-        zones, _ = _settle(zones, links, all_ends, min_gain)
-        zones = iteration_table(_named_by_smallest_node(zones), "communities")
-        areas, have_merged = _settle(*_condensed(zones, links), all_ends, min_gain)
+        zones, _ = _settle(moves, zones, links, all_ends, min_gain)
+        zones = phases.store(_named_by_smallest_node(zones))
+        phases.keep_only(links, zones)
+        areas, between = _condensed(zones, links)
+        areas, have_merged = _settle(moves, areas, phases.store(between), all_ends, min_gain)
         if not have_merged:
             break
         merged = areas.selectExpr("node AS community", "community AS merged")
         zones = _named_by_smallest_node(
             zones.join(merged, "community").selectExpr("node", "degree", "merged AS community")
         )
+    for tables in (phases, moves):
+        tables.keep_only(zones)
     return zones.selectExpr(
         "int(node) AS locationid", "degree AS trip_ends", "int(community) AS community_id"
     )
 
 
 def _settle(
-    nodes: DataFrame, links: DataFrame, all_ends: int, min_gain: float
+    steps: LoopTables, nodes: DataFrame, links: DataFrame, all_ends: int, min_gain: float
 ) -> tuple[DataFrame, bool]:
     """Move nodes until none gains ``min_gain``; also says whether any moved.
 
@@ -58,19 +63,22 @@ def _settle(
     two nodes never just swap places. If together they do not raise modularity, the step is taken
     back and only the best move is made, which always does.
     """
-    options, outlook = _best_moves(nodes, links, all_ends)
+    options, outlook = _best_moves(steps, nodes, links, all_ends)
     for step in count(1):
         if outlook.gain <= min_gain:
             return options.select("node", "degree", "community"), step > 1
         in_step = (F.col("gain") > min_gain) & (F.col("upwards") == outlook.upwards)
         for moves in (in_step, F.col("node") == outlook.node):
-            tried, result = _best_moves(_moved(options, moves, step), links, all_ends)
+            tried, result = _best_moves(steps, _moved(options, moves, step), links, all_ends)
             if result.modularity > outlook.modularity:
                 break
         options, outlook = tried, result
+        steps.keep_only(options)
 
 
-def _best_moves(nodes: DataFrame, links: DataFrame, all_ends: int) -> tuple[DataFrame, Row]:
+def _best_moves(
+    steps: LoopTables, nodes: DataFrame, links: DataFrame, all_ends: int
+) -> tuple[DataFrame, Row]:
     """Each node's best ``target`` and its ``gain``; and the best move overall, with the modularity.
 
     A community's pull on a node is their links less those expected by chance. A new, empty
@@ -84,6 +92,7 @@ def _best_moves(nodes: DataFrame, links: DataFrame, all_ends: int) -> tuple[Data
     )
     ties = (
         links.join(neighbours, "other")
+        .repartition("node")
         .groupBy("node", "community", "volume")
         .agg(
             F.expr("sum(weight) AS weight"),
@@ -97,7 +106,8 @@ def _best_moves(nodes: DataFrame, links: DataFrame, all_ends: int) -> tuple[Data
     )
     is_own = F.isnotnull("own_degree")
     attracts = ~is_own & (F.col("pull") > 0)
-    options = iteration_table(
+    best = F.max(F.struct("gain", "node", "upwards"))
+    options, outlook = steps.store_and_measure(
         ties.groupBy("node", "degree")
         .agg(
             F.max(F.when(is_own, F.struct("pull", "community", "volume", "weight"))).alias("own"),
@@ -112,13 +122,10 @@ def _best_moves(nodes: DataFrame, links: DataFrame, all_ends: int) -> tuple[Data
             "(best.volume, best.community) > (own.volume, own.community) AS upwards",
             f"own.weight * {all_ends}BD - CAST(degree AS decimal(18)) * own.volume AS modularity",
         ),
-        "best-moves",
+        modularity=F.sum("modularity"),
+        **{name: best[name] for name in ("gain", "node", "upwards")},
     )
-    outlook = options.agg(
-        F.sum("modularity").alias("modularity"),
-        F.max(F.struct("gain", "node", "upwards")).alias("best"),
-    )
-    return options, outlook.select("modularity", "best.*").first()
+    return options, Row(**outlook)
 
 
 def _moved(options: DataFrame, moves: Column, step: int) -> DataFrame:
@@ -143,7 +150,7 @@ def _condensed(zones: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame
         .groupBy("node", "other")
         .agg(F.expr("sum(if(node = other, 0, weight)) AS weight"))
     )
-    return areas, iteration_table(between, "area-links")
+    return areas, between
 
 
 def _named_by_smallest_node(nodes: DataFrame) -> DataFrame:

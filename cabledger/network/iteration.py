@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.storage import iteration_table
+from cabledger.storage import LoopTables
 
 MAX_STRETCHES = 1000
 REMEMBERED_STRETCHES = 6
@@ -31,12 +31,15 @@ def settle(
     """
     nodes, remembered = _without_history(start), 0
     before_jump, least_change, reach = None, inf, MAX_JUMP
+    steps = LoopTables(start.sparkSession, "settling")
     for _ in range(MAX_STRETCHES):
-        nodes = iteration_table(_advanced(nodes, step, stretch), "settling")
-        remembered = min(remembered + 1, REMEMBERED_STRETCHES)
-        change, products = _measured(nodes, remembered)
+        nodes, change, products = _stored_and_measured(steps, _advanced(nodes, step, stretch))
         if change <= tolerance:
+            steps.keep_only(nodes)
             return nodes.select("node", "value")
+        steps.keep_only(nodes, nodes if before_jump is None else before_jump)
+        remembered = min(remembered + 1, REMEMBERED_STRETCHES)
+        products = products[:remembered, :remembered]
         if before_jump is None or change < 2 * least_change:
             before_jump, least_change = nodes, min(change, least_change)
             nodes = nodes.withColumn("value", _after_jump(products, reach))
@@ -65,15 +68,20 @@ def _advanced(nodes: DataFrame, step: Callable[[DataFrame], DataFrame], stretch:
     )
 
 
-def _measured(nodes: DataFrame, remembered: int) -> tuple[float, np.ndarray]:
-    """The greatest change in the last stretch, and the inner products of the recent changes."""
-    pairs = list(combinations_with_replacement(range(REMEMBERED_STRETCHES), 2))
-    sums = (f"zeroifnull(sum(get(changes, {a}) * get(changes, {b})))" for a, b in pairs)
-    change, *totals = nodes.selectExpr("zeroifnull(max(abs(changes[0])))", *sums).first()
+def _stored_and_measured(steps: LoopTables, nodes: DataFrame) -> tuple[DataFrame, float, np.ndarray]:
+    """The nodes, the greatest change in the last stretch, and inner products of recent changes."""
+    pairs = combinations_with_replacement(range(REMEMBERED_STRETCHES), 2)
+    named = {f"product_{a}_{b}": (a, b) for a, b in pairs}
+    sums = {
+        name: F.expr(f"zeroifnull(sum(get(changes, {a}) * get(changes, {b})))")
+        for name, (a, b) in named.items()
+    }
+    greatest = F.expr("zeroifnull(max(abs(changes[0])))")
+    nodes, measures = steps.store_and_measure(nodes, change=greatest, **sums)
     products = np.zeros((REMEMBERED_STRETCHES, REMEMBERED_STRETCHES))
-    for (a, b), total in zip(pairs, totals):
-        products[a, b] = products[b, a] = total
-    return change, products[:remembered, :remembered]
+    for name, (a, b) in named.items():
+        products[a, b] = products[b, a] = measures[name]
+    return nodes, measures["change"], products
 
 
 def _after_jump(products: np.ndarray, reach: float) -> Column:

@@ -7,7 +7,7 @@ from cabledger.functions.clock import has_plausible_duration, trip_seconds
 from cabledger.operators.joins import broadcast_if_small
 from cabledger.operators.order_statistics import at_fraction, order_statistics, value_counts
 from cabledger.operators.zones import ROUTE
-from cabledger.storage import iteration_table
+from cabledger.storage import LoopTables
 
 # A chain's cost is ``seconds * LEG_SLOTS + legs``: one number that adds up along a chain, and whose
 # minimum is the quickest chain with the fewest legs.
@@ -33,7 +33,8 @@ def quickest_chains(legs: DataFrame) -> DataFrame:
     ends when there are none.
     """
     cores = legs.sparkSession.sparkContext.defaultParallelism
-    legs = iteration_table(legs, "legs")
+    steps = LoopTables(legs.sparkSession, "chains")
+    legs = steps.store(legs)
     best = legs.selectExpr("from_id", "to_id", f"direct_seconds * {LEG_SLOTS} + 1 AS cost")
     length = 1
     while not best.where(_has_legs(length)).isEmpty():
@@ -48,7 +49,8 @@ def quickest_chains(legs: DataFrame) -> DataFrame:
             .agg(F.expr("min(cost + tail) AS cost"))
         )
         known = best.unionByName(extended).groupBy("from_id", "to_id")
-        best = iteration_table(known.agg(F.min("cost").alias("cost")), "chains")
+        best = steps.store(known.agg(F.min("cost").alias("cost")))
+        steps.keep_only(legs, best)
         length *= 2
     return best.join(legs, ["from_id", "to_id"], "left").selectExpr(
         "from_id",

@@ -10,7 +10,8 @@ aggregation and two joins; no task ever holds a component.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.storage import iteration_table
+from cabledger.operators.joins import broadcast_if_small
+from cabledger.storage import LoopTables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,12 +19,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is one of the component's nodes.
     """
-    merges = []
-    edges = iteration_table(edges.select("a", "b"), "edges")
-    while not edges.isEmpty():
-        merged = iteration_table(_merge_targets(edges, step=len(merges)), "merges")
-        merges.append(merged)
-        edges = iteration_table(_contracted(edges, merged), "edges")
+    steps, merges = LoopTables(edges.sparkSession, "components"), []
+    edges, left = steps.store_and_measure(edges.select("a", "b"), edges=F.count("*"))
+    while left["edges"]:
+        merges.append(steps.store(_merge_targets(edges, step=len(merges))))
+        contracted = _contracted(edges, broadcast_if_small(merges[-1]))
+        edges, left = steps.store_and_measure(contracted, edges=F.count("*"))
+        steps.keep_only(edges, *merges)
 
     labels = edges.selectExpr("a AS node", "b AS component")
     for merged in reversed(merges):
@@ -31,6 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = merged.join(later, "target", "left").select(
             "node", F.coalesce("component", "target").alias("component")
         )
+    labels = steps.store(labels)
+    steps.keep_only(labels)
     return labels
 
 

@@ -3,13 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
-TINY_TABLE_SETTING = "spark.cabledger.tinyTableBytes"
-DEFAULT_TINY_TABLE_BYTES = 1024 * 1024
 COMMIT_MARKER = "_SUCCESS"
 WRITE_COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
@@ -55,6 +53,21 @@ class Storage:
         system, located = self._locate(path)
         system.create(located, True).close()
 
+    def read_text(self, path: str) -> str:
+        """The content of a small text file."""
+        system, located = self._locate(path)
+        with closing(system.open(located)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small text file at a free path. It appears whole, by a rename."""
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
+        system, located = self._locate(draft)
+        with closing(system.create(located, False)) as stream:
+            stream.write(text.encode())
+        self.move(draft, path)
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         system, located = self._locate(path)
@@ -133,17 +146,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _stored(rows, work_folder(rows.sparkSession, label))
 
 
-def iteration_table(rows: DataFrame, label: str) -> DataFrame:
-    """:func:`materialize` for the tables that a loop works on, step after step.
+class LoopTables:
+    """:func:`materialize` for the steps of a loop, which are removed once nothing reads them."""
 
-    One that turns out tiny is declared to be a single partition. Adaptive execution would make it
-    that after every shuffle anyway, and knowing it beforehand, Spark plans no shuffles for it.
-    """
-    spark = rows.sparkSession
-    folder = work_folder(spark, label)
-    table = _stored(rows, folder)
-    tiny = int(spark.conf.get(TINY_TABLE_SETTING, str(DEFAULT_TINY_TABLE_BYTES)))
-    return table.coalesce(1) if Storage(spark).size(folder) <= tiny else table
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._label = label
+        self._folders: list[str] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store one step's table."""
+        self._folders.append(work_folder(self._spark, self._label))
+        return _stored(rows, self._folders[-1])
+
+    def store_and_measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Store one step's table, and gather some aggregates of it in the same job."""
+        observation = Observation()
+        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+        return self.store(rows.observe(observation, *named)), observation.get
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove the tables stored here that none of the ``needed`` DataFrames reads."""
+        read = {path.split("/")[-2] for rows in needed for path in rows.inputFiles()}
+        for folder in [own for own in self._folders if own.rpartition("/")[2] not in read]:
+            Storage(self._spark)._delete(folder)
+            self._folders.remove(folder)
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ import pytest
 from cabledger.network import iteration, queries
 from cabledger.network.balancing import balance_flows
 from cabledger.network.communities import find_communities
+from cabledger.operators.joins import BROADCAST_LIMIT_SETTING
 from cabledger.operators.layout import repeat_rows
-from cabledger.storage import TINY_TABLE_SETTING
 from tests.support.compare import ask_duckdb, bag
 from tests.support.rows import frame, trip, write_tables
 from tests.support.sessions import run_ahead
@@ -43,7 +43,7 @@ def results(spark, networks):
     def analyse(session, name, data):
         if data == "odd":
             # Small as it is, this network takes the shuffles that a large one gets.
-            session.conf.set(TINY_TABLE_SETTING, "0")
+            session.conf.set(BROADCAST_LIMIT_SETTING, "0")
         return getattr(queries, name)(session, networks[data]).collect()
 
     return run_ahead(spark, analyse, product(ANALYSES, DATA))

@@ -2,13 +2,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabledger.session import side_by_side, temporary_settings
 from cabledger.storage import (
     CHECKPOINT_DIR_SETTING,
-    TINY_TABLE_SETTING,
+    LoopTables,
     Storage,
-    iteration_table,
     materialize,
     shared_root,
     staging_folder,
@@ -22,12 +22,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert stored.count() == 5
 
 
-@pytest.mark.parametrize(("tiny_bytes", "is_shuffled"), [("100000", False), ("100", True)])
-def test_only_a_table_measured_to_be_tiny_is_left_to_one_task(spark, tiny_bytes, is_shuffled):
-    with temporary_settings(spark, {TINY_TABLE_SETTING: tiny_bytes}):
-        stored = iteration_table(spark.range(100), "numbers")
-    assert ("Exchange" in plan_of(stored.distinct())) == is_shuffled
-    assert stored.distinct().count() == 100
+def test_a_loop_keeps_only_the_steps_that_are_still_read(spark):
+    shared, steps = Path(shared_root(spark)), LoopTables(spark, "counting")
+    first = steps.store(spark.range(100))
+    second, measures = steps.store_and_measure(first.where("id < 9"), total=F.sum("id"))
+    assert len(list(shared.glob("*/counting-*"))) == 2
+
+    distinct = second.distinct()
+    steps.keep_only(distinct)
+    assert len(list(shared.glob("*/counting-*"))) == 1
+    assert (distinct.count(), measures) == (9, {"total": 36})
+    assert "Exchange" in plan_of(distinct)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
