@@ -145,11 +145,13 @@ def _learn_lexicons(sample: DataFrame, max_entries: int) -> list[Lexicon]:
 
 
 def _with_stems(words: Column) -> Column:
+    """Each word and its stems, so that a stem has the evidence of all its forms in a text."""
+
     def stems(length: int) -> Column:
         long_enough = F.filter(words, lambda word: F.length(word) >= length)
         return F.transform(long_enough, lambda word: F.concat(word.substr(1, length), F.lit("*")))
 
-    return F.concat(words, *(F.array_distinct(stems(length)) for length in STEM_LENGTHS))
+    return F.concat(words, *map(stems, STEM_LENGTHS))
 
 
 def _feature_matrix(sample: DataFrame, lexicons: list[Lexicon]) -> tuple[np.ndarray, ...]:
