@@ -147,16 +147,19 @@ def term_postings(texts: list[bytes]) -> Postings:
 
 
 def fill_order(index: Bm25Index, lengths: list[int], window: int) -> Iterator[tuple[int, float]]:
-    """All documents in the order in which they fill sequences, each with its score."""
+    """All documents in the order in which they fill sequences, each with its score.
+
+    A document is a seed if it opens a sequence, or if the seed before has no neighbour left.
+    """
     used = np.zeros(len(lengths), bool)
     scores, filled = np.zeros(len(lengths)), 0
     for _ in lengths:
         chosen = int(scores.argmax())
         yield chosen, scores[chosen]
+        is_seed = filled == 0 or filled + lengths[chosen] > window or scores[chosen] == 0
         used[chosen], scores[chosen] = True, -np.inf
-        opens_sequence = filled == 0 or filled + lengths[chosen] > window
         filled = (filled + lengths[chosen]) % window
-        if opens_sequence:
+        if is_seed:
             scores = np.where(used, -np.inf, index.scores(chosen))
 
 
