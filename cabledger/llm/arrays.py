@@ -75,6 +75,13 @@ def octets(data: bytes) -> np.ndarray:
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
 
 
+def min_hashes(texts: list[bytes], gram_octets: int) -> np.ndarray:
+    """A MinHash of each text's strings of ``8 * gram_octets`` bytes, which similar texts share."""
+    padded = (octets(text.ljust(8 * gram_octets))[:-7] for text in texts)
+    least = [gram_hashes(loads, gram_octets, stride=8).min() for loads in padded]
+    return scramble(np.array(least, np.uint64))
+
+
 def piece_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each piece of ``data``. No piece may be empty."""
     loads = octets(data)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.llm.arrays import gram_hashes, octets, offsets_of, ranges, scramble
+from cabledger.llm.arrays import min_hashes, offsets_of, ranges
 from cabledger.llm.blocks import (
     BLOCK_BYTES,
     COUNTS,
@@ -213,6 +213,5 @@ def _by_owner(values: np.ndarray, owners: np.ndarray, size: int) -> list[np.ndar
 
 
 def _sketch(texts: list[bytes]) -> dict[str, np.ndarray]:
-    """Each text's number of terms, and a cell from the least hash of its 8-byte strings."""
-    least = np.array([gram_hashes(octets(text + b" "), 1).min() for text in texts], np.uint64)
-    return {"cell": scramble(least) % CELLS, "n_terms": Words(texts, NOT_ALPHANUMERIC).counts}
+    cells = min_hashes(texts, gram_octets=1) % CELLS
+    return {"cell": cells, "n_terms": Words(texts, NOT_ALPHANUMERIC).counts}

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabledger.llm.arrays import min_hashes
 from cabledger.llm.boosting import BoostedTrees, Isotonic, fit_boosted_trees, fit_isotonic
 from cabledger.llm.texts import (
     alphanumeric_words,
@@ -64,8 +65,9 @@ def fit_toxicity(
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null in either teach nothing. A
     document counts once, as toxic if any of its labels says so, and with the first of its texts in
-    sort order. The lexicon gains at most the ``max_entries`` entries with the most evidence.
-    Without any labelled document, the model scores everything 0.
+    sort order. Near copies count once too, or all their rare words would look toxic. The lexicon
+    gains at most the ``max_entries`` entries with the most evidence. Without any labelled document,
+    the model scores everything 0.
     """
     chosen = (
         labels.select("doc_id", "toxic")
@@ -76,12 +78,17 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    sample = materialize(
+    labelled = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.min("text").alias("text"))
-        .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))),
+    )
+    sample = materialize(
+        with_measures(labelled, _signatures, "signature long")
+        .groupBy("signature", "toxic")
+        .agg(F.min(F.struct("doc_id", "text")).alias("first"))
+        .select("first.*", "toxic", F.pmod("signature", F.lit(FOLDS)).alias("fold")),
         "toxicity-sample",
     )
     *without_fold, lexicon = _learn_lexicons(sample, max_entries)
@@ -108,6 +115,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return unwrapped(scored.where(F.col("score") < threshold))
 
 
+def _signatures(texts: list[bytes]) -> dict[str, np.ndarray]:
+    return {"signature": min_hashes(texts, gram_octets=4).view(np.int64)}
+
+
 def _learn_lexicons(sample: DataFrame, max_entries: int) -> list[Lexicon]:
     """A lexicon learned without each fold, and then one learned from all."""
     n_toxic, n_rows = sample.agg(F.count_if("toxic"), F.count("*")).first()
