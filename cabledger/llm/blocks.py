@@ -56,10 +56,11 @@ def with_spread(docs: DataFrame, block_bytes: int) -> DataFrame:
         docs.join(crowds, "spread", "left_semi")
         .groupBy(docs.columns)
         .count()
+        .withColumn("spread", F.xxhash64(F.struct("*").cast("string")))
         .withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(REPEATS_PER_ROW))))
         .repartition("spread", "first")
         .withColumn("repeat", F.explode(repeats))
-        .withColumn("spread", F.xxhash64(F.struct("*").cast("string")))
+        .withColumn("spread", F.xxhash64("spread", "repeat"))
     )
     return docs.join(crowds, "spread", "left_anti").unionByName(scattered.select(docs.columns))
 
@@ -75,7 +76,7 @@ def each_cogroup(left: GroupedData, right: GroupedData, step: Callable, schema:
 
 
 def packed(name: str, targets: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
-    """One row for each distinct target, called ``name``, with its share of each column as a list."""
+    """A row per distinct target, called ``name``, with its share of each column as a list."""
     queue = np.sort(targets.astype(np.int64) << 32 | np.arange(len(targets)))
     order, targets = queue & 0xFFFFFFFF, (queue >> 32).astype(np.int32)
     bounds = run_bounds(targets)

@@ -81,7 +81,7 @@ def find_contamination(
     hits = _extended_hits(scanned.select("row_key", F.inline("marks")), items, window)
     n_hit = F.size("hit_words").cast("long")
     return (
-        scanned.join(lookup_table(hits, "hits"), "row_key", "left")
+        scanned.join(materialize(hits, "hits"), "row_key", "left")
         .select(
             "doc_id",
             "row_key",

@@ -15,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabledger.functions.literals import literal_table
 from cabledger.llm.arrays import octets, run_bounds
 from cabledger.llm.texts import with_measures
+from cabledger.session import temporary_settings
 
 UNDETERMINED = "und"
 FEATURE_BITS = 16
@@ -82,33 +84,24 @@ def fit_languages(
     """
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     rows = labelled.select("lang", "text", F.xxhash64("text").alias("draw")).where(usable)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    cutoffs = (
-        rows.select("lang", "draw")
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= rows_per_language)
-        .groupBy("lang")
-        .agg(F.max("draw").alias("cutoff"))
-        .take(MAX_MACHINES + 2)
-    )
+    cutoffs = _sample_cutoffs(rows, rows_per_language)
     family_of = {code: family for family, codes in families.items() for code in codes}
     grouped: dict[str, list[str]] = {}
-    for lang, _ in sorted(cutoffs):
+    for lang in sorted(cutoffs):
         grouped.setdefault(family_of.get(lang, lang), []).append(lang)
     learned = list(grouped.values())
     machines = duels(learned)
     if len(machines) > MAX_MACHINES:
         raise ValueError(f"these languages and families need over {MAX_MACHINES} machines")
 
-    spark, cutoff = labelled.sparkSession, dict(cutoffs)
     sides = [
-        (lang, cutoff[lang], machine, sign)
+        (lang, cutoffs[lang], machine, sign)
         for machine, duel in enumerate(machines)
         for sign, side in zip((1, -1), duel)
         for lang in side
     ]
-    sides = spark.createDataFrame(sides, "lang string, cutoff long, machine int, sign int")
+    columns = {"lang": "string", "cutoff": "bigint", "machine": "int", "sign": "int"}
+    sides = literal_table(labelled.sparkSession, columns, sides)
     sample = rows.join(F.broadcast(sides), "lang").where("draw <= cutoff")
     sample = sample.select("machine", "sign", "draw", "text").distinct()
     fitted = (
@@ -125,7 +118,7 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add or replace ``lang_pred`` and ``score``, a confidence from 0 to 1, from the whole ``text``.
+    """Add or replace ``lang_pred`` and ``score``, a confidence from 0 to 1, for each ``text``.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing
     was learned. A tie in votes goes to the larger sum of margins, then to the first in sort order.
@@ -171,6 +164,22 @@ def fit_linear_svm(
     return weights
 
 
+def _sample_cutoffs(rows: DataFrame, size: int) -> dict[str, int]:
+    """For each language, the ``draw`` up to which it has ``size`` distinct ones.
+
+    Each task passes on only its own least draws, so no task sees all of a language.
+    """
+    least = (
+        rows.select("lang", "draw")
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("place") <= size)
+    )
+    limited_per_task = {"spark.sql.optimizer.windowGroupLimitThreshold": str(size)}
+    with temporary_settings(rows.sparkSession, limited_per_task):
+        return dict(least.groupBy("lang").agg(F.max("draw")).take(MAX_MACHINES + 2))
+
+
 def _measure(texts: list[bytes]) -> dict:
     features, values = zip(*map(gram_features, texts))
     return {"features": features, "values": values}

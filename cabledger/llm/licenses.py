@@ -51,13 +51,14 @@ def scan_licenses(
     worded = docs.select(
         "doc_id", row_key().alias("row_key"), alphanumeric_words(F.col("text")).alias("words")
     )
+    known = F.filter(_tokens(F.col("words")), lambda at: at["token"].isin(vocabulary))
     scanned = materialize(
         worded.select(
             "doc_id",
             "row_key",
             F.size("words").cast("long").alias("n_words"),
             _mentions(F.col("words"), phrases).alias("mentions"),
-            F.filter(_tokens(F.col("words")), lambda at: at["token"].isin(vocabulary)).alias("marks"),
+            known.alias("marks"),
         ),
         "license-marks",
     )
@@ -69,7 +70,7 @@ def scan_licenses(
     )
     labels = F.concat("mentions.label", "matches.label")
     return (
-        scanned.join(lookup_table(matches, "license-matches"), "row_key", "left")
+        scanned.join(materialize(matches, "license-matches"), "row_key", "left")
         .select("doc_id", "n_words", "mentions", F.coalesce("matches", F.array()).alias("matches"))
         .withColumn("labels", F.sort_array(F.array_distinct(labels)))
         .withColumn("score", F.coalesce(F.array_max("matches.containment"), F.lit(0.0)))

@@ -74,7 +74,7 @@ def _measure(texts: list[bytes], min_repeat_words: int) -> dict:
     vocabulary, numbers = words.numbered()
     chars_before = offsets_of(pc.utf8_length(vocabulary).to_numpy()[numbers])
 
-    # Each text has an alphabet of its own, so one array serves the batch and no repeat leaves a text.
+    # Each text has an alphabet of its own, so no repeat in the batch's array leaves its text.
     lengths = longest_repeats(words.owners * len(vocabulary) + numbers)
     maximal = np.flatnonzero((lengths >= min_repeat_words) & (np.diff(lengths, prepend=0) >= 0))
     gaps = words.owners[maximal]

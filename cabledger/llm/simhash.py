@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from cabledger.llm.texts import row_key, unwrapped, with_measures, wrapped
 from cabledger.operators.components import connected_components
-from cabledger.operators.joins import lookup_table
 from cabledger.storage import materialize
 
 HASH_SEED = 42
@@ -55,19 +54,22 @@ def near_duplicate_groups(
     linked = materialize(
         classes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"), "linked"
     )
-    leaders = lookup_table(linked.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
-    led = linked.join(leaders, "component").select("fingerprint", "leader")
+    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    # Summaries are stored before they are joined back, which lets Spark split a hot key's rows.
+    led = linked.join(materialize(leaders, "leaders"), "component").select("fingerprint", "leader")
     firsts = classes.join(led, "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "first").alias("first")
     )
-    return members.join(lookup_table(firsts, "firsts"), "fingerprint").select(
+    return members.join(materialize(firsts, "firsts"), "fingerprint").select(
         *members.columns,
         F.col("first.doc_id").alias("component_id"),
         (F.col("first.row_key") == F.col("row_key")).alias("is_first"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the :func:`near_duplicate_groups`."""
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first")
     rows = wrapped(docs, row_key=row_key()).dropDuplicates(["row_key"])

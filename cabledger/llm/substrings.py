@@ -65,7 +65,9 @@ SNIPPETS = (
     "lanes array<short>, crowded array<boolean>"
 )
 SPANS = "block int, starts array<long>, ends array<long>"
-REMAINS = "n_bytes long, removed array<struct<start:long, end:long>>, kept_bytes binary, text string"
+REMAINS = (
+    "n_bytes long, removed array<struct<start:long, end:long>>, kept_bytes binary, text string"
+)
 
 
 def remove_repeated_substrings(

@@ -118,8 +118,8 @@ def _require_plain_byte_pairs(model: dict) -> None:
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     if not plain or splitter["add_prefix_space"] or model["normalizer"]:
         raise ValueError("only byte-level BPE without normalisation or prefix space is supported")
-    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["model"]["merges"])
-    merged = [model["model"]["vocab"]["".join(pair)] for pair in pairs]
+    ids, merges = model["model"]["vocab"], model["model"]["merges"]
+    merged = [ids["".join(pair).replace(" ", "")] for pair in merges]
     if merged != sorted(merged):
         raise ValueError("the model's ids must follow the order of its merges")
 

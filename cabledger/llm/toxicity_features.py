@@ -109,13 +109,14 @@ def text_features(texts: list[bytes], lexicon: Lexicon) -> np.ndarray:
     certain, likely = places(grades == 2), places(grades > 0)
     pronouns = places(pc.is_in(lowered, pa.array(SECOND_PERSON)))
     crowding = within(likely, likely, PASSAGE_WORDS // 2)
+    densest = reduce_segments(np.maximum, crowding, likely.searchsorted(words.offsets))
     features = {
         "n_words": words.counts,
         "certain_density": density(certain),
         "certain_words": different(certain),
         "likely_density": density(likely),
         "likely_words": different(likely),
-        "densest_passage": reduce_segments(np.maximum, crowding, likely.searchsorted(words.offsets)),
+        "densest_passage": densest,
         "disguised_density": density(places(pc.and_(grades > 0, pc.not_equal(plain, lowered)))),
         "second_person_density": density(pronouns),
         "second_person_proximity": density(likely[within(pronouns, likely, NEARBY_WORDS) > 0]),

@@ -17,16 +17,17 @@ CLASHING = (
 def prose(seed: int, words: int, syllables: str = "ka lo mi nu pre sto é ß 語 zan") -> str:
     """Invented words, with some capitals, punctuation and line breaks."""
     draw, parts = random.Random(seed), syllables.split()
+    cases, ends = [str, str, str, str.capitalize], [" "] * 12 + [", ", ". ", ".\n"]
     return "".join(
-        draw.choice([str, str, str, str.capitalize])("".join(draw.choices(parts, k=draw.randint(1, 4))))
-        + draw.choice([" "] * 12 + [", ", ". ", ".\n"])
+        draw.choice(cases)("".join(draw.choices(parts, k=draw.randint(1, 4)))) + draw.choice(ends)
         for _ in range(words)
     ).strip()
 
 
 def odd_docs() -> list[Doc]:
     """Plain texts, copies and shared passages, and every kind of odd row."""
-    passage, plain = prose(100, 60), [(number, prose(number, 30 + 20 * number)) for number in range(12)]
+    passage = prose(100, 60)
+    plain = [(number, prose(number, 30 + 20 * number)) for number in range(12)]
     return [
         *plain,
         (20, plain[5][1]),
@@ -39,7 +40,7 @@ def odd_docs() -> list[Doc]:
         (27, " \t\r\n\x0b\x0c"),
         (28, "one"),
         (29, "One TWO"),
-        (30, "a b c \x00 K \U0001f695 \x1c d"),
+        (30, "a\u00a0b\u2003c \x00 \u212a \U0001f695 \x1c d"),
         (31, "ha " * 3000),
         (32, "x" * 5000),
         (33, "x" * 300),

@@ -22,7 +22,7 @@ from tests.llm.made_up import frame, odd_docs, prose
 from tests.support.compare import bag
 
 EXAMPLES = settings(max_examples=300, deadline=None, database=None, derandomize=True)
-TRICKY = [*"ab Z1.'!\n\t\r\x1c\x85  　é語\U0001f695", "'s", "'ll", "<|endoftext|>"]
+TRICKY = [*"ab Z1.'!\n\t\r\x1c\x85\u00a0\u2003\u3000é語\U0001f695", "'s", "'ll", "<|endoftext|>"]
 
 
 def fibonacci_word(length: int) -> bytes:

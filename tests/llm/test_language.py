@@ -35,7 +35,7 @@ def test_families_are_told_apart_first_and_then_their_members(model):
 
 
 def test_unseen_texts(spark, model):
-    rows = [(lang, prose(n, 30, parts)) for lang, parts in SYLLABLES.items() for n in range(90, 120)]
+    rows = [(lang, prose(n, 30, SYLLABLES[lang])) for lang in SYLLABLES for n in range(90, 120)]
     for row in identify_languages(labelled(spark, rows), model).collect():
         assert row.lang_pred == row.lang and 0.5 < row.score <= 1
 

@@ -16,7 +16,7 @@ NOTICES = [
          " are permitted provided that these conditions are met"),
     (51, f"{prose(1, 500)}\nLicensed under CC BY-NC 4.0. MIT license; the mit\nLICENSE"),
     (52, "GNU General Public License apache license cc by cc"),
-    (53, "A summit licensed by an Apache; cc: bystanders. GNU general public. MİT license"),
+    (53, "A summit licensed by an Apache; cc: bystanders. GNU general public. M\u0130T license"),
 ]
 
 
@@ -49,7 +49,8 @@ def scanned_exactly(spark, docs, templates=TEMPLATES, threshold=0.8, stride=64):
 
 
 def test_notices_among_odd_documents(spark):
-    rows = scanned_exactly(spark, [*odd_docs(), *NOTICES, NOTICES[1], (None, "All rights reserved")])
+    docs = [*odd_docs(), *NOTICES, NOTICES[1], (None, "All rights reserved")]
+    rows = scanned_exactly(spark, docs)
     assert {row.doc_id: (row.labels, round(row.score, 2)) for row in rows if row.labels} == {
         50: (["bsd"], 0.85),
         51: (["cc-by", "cc-by-nc", "mit"], 1.0),
@@ -66,7 +67,8 @@ def test_the_filters_lose_no_match_over_a_tiny_vocabulary(spark, threshold):
         return " ".join(draw.choices("aaabbcde", k=draw.randrange(most)))
 
     templates = [(f"t{number}", text(14)) for number in range(25)]
-    rows = scanned_exactly(spark, [(n, text(70)) for n in range(60)], templates, threshold, stride=8)
+    docs = [(number, text(70)) for number in range(60)]
+    rows = scanned_exactly(spark, docs, templates, threshold, stride=8)
     assert any(row.matches for row in rows)
 
 

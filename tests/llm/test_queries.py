@@ -36,7 +36,9 @@ def test_repeated_substrings_match_brute_force(spark, data_dirs, docs):
 
 def test_fingerprints_are_sixteen_hex_digits(spark, data_dirs, docs):
     found = queries.simhash_groups(spark, data_dirs["small"]).select("doc_id", "fingerprint")
-    assert dict(found.collect()) == {n: f"{plain_fingerprint(text) % 2**64:016x}" for n, text in docs}
+    assert dict(found.collect()) == {
+        doc_id: f"{plain_fingerprint(text) % 2**64:016x}" for doc_id, text in docs
+    }
 
 
 def test_held_out_toxicity(spark, data_dirs):
@@ -69,7 +71,8 @@ def test_the_shard_manifest(spark, data_dirs, docs):
 
 
 def test_most_documents_pass_the_repetition_rules(spark, data_dirs, docs):
-    assert 0.8 < queries.repetition_rules(spark, data_dirs["small"]).where("kept").count() / len(docs) < 1
+    kept = queries.repetition_rules(spark, data_dirs["small"]).where("kept")
+    assert 0.8 < kept.count() / len(docs) < 1
 
 
 def test_just_the_documents_with_a_notice_get_a_licence(spark, data_dirs, docs):

@@ -33,7 +33,8 @@ def assert_measured_right(row):
 
 def test_odd_and_random_texts(spark):
     draw, parts = random.Random(0), ["a ", "a ", "bé ", "<b>\n", "\n"]
-    docs = odd_docs() + [(n, "".join(draw.choices(parts, k=draw.randrange(60)))) for n in range(300)]
+    texts = ("".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(300))
+    docs = [*odd_docs(), *enumerate(texts)]
     rows = judge_repetition(frame(spark, docs, clashing=True)).collect()
     assert Counter(row[:2] for row in rows) == Counter(docs)
     for row in rows:
