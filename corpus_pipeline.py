@@ -15,7 +15,7 @@ from cabledger.llm.substrings import remove_repeated_substrings
 from cabledger.llm.texts import unwrapped
 from cabledger.llm.tokens import BytePairEncoder
 from cabledger.llm.toxicity import drop_toxic, fit_toxicity
-from cabledger.storage import materialize
+from cabledger.storage import LoopTables
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +64,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    docs, results = read_table(spark, sf_dir, "documents"), LoopTables(spark, "corpus")
+    for _, stage in STAGES:
+        docs = results.store(stage(spark, docs, sf_dir))
+        results.keep_only(docs)
     return docs
