@@ -20,11 +20,15 @@ SPELLINGS = {
 }
 
 
-def parse_field(column: str, kind: str) -> Column:
-    """The text in ``column`` as a value of type ``kind``; null if it is empty or does not fit."""
+def parse_field(column: str, kind: str, known_right: str = "false") -> Column:
+    """The text in ``column`` as a value of type ``kind``; null if it is empty or does not fit.
+
+    The spelling is not checked again where the condition ``known_right`` holds.
+    """
     if kind == STRING:
         return F.expr(f"nullif({column}, '')")
-    return F.expr(f"CASE WHEN {_spelled_like(column, kind)} THEN try_cast({column} AS {kind}) END")
+    is_right = f"{known_right} OR {_spelled_like(column, kind)}"
+    return F.expr(f"CASE WHEN {is_right} THEN try_cast(nullif({column}, '') AS {kind}) END")
 
 
 def fits(column: str, kind: str) -> Column:

@@ -22,8 +22,7 @@ from cabledger.functions.literals import look_up
 from cabledger.storage import FAST_GZIP, Storage, staging_folder
 
 FILE_NAME = r"([a-z]+)_tripdata_([0-9]{4}-[0-9]{2})\.csv"
-MIN_LINES_PER_PART = 100_000
-MAX_LINES_PER_PART = 2_000_000
+LINES_PER_PART = 1_000_000
 
 
 def monthly_file(feed: Feed, month: date) -> str:
@@ -71,42 +70,35 @@ class Landing:
 
     def files(self, feed: Feed) -> dict[date, str]:
         """The landed file of each month. Where a month has both, the gzip file counts."""
-        stem = f"{feed.name}_tripdata_"
-        pattern = f"{self.feed_folder(feed)}/*/{stem}[0-9][0-9][0-9][0-9]-[01][0-9].csv*"
-        return {
-            date.fromisoformat(path.rpartition(stem)[2][:7] + "-01"): path
-            for path in self._storage.glob(pattern)
-            if path.endswith((".csv", ".csv.gz"))
-        }
+        return self._files(feed, ".csv") | self._files(feed, ".csv.gz")
+
+    def months_in_both_forms(self, feed: Feed) -> set[date]:
+        """The months that have a plain file as well as a gzip file."""
+        return self._files(feed, ".csv").keys() & self._files(feed, ".csv.gz").keys()
 
     def absent_files(self, months: Sequence[date]) -> list[str]:
         """The relative paths of the files that either feed has yet to land for ``months``."""
         landed = {feed: self.files(feed) for feed in FEEDS}
         return [monthly_file(feed, m) for feed in FEEDS for m in months if m not in landed[feed]]
 
-    def receive(self, lines: DataFrame, lines_per_part: int | None = None) -> list[str]:
+    def receive(self, lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> list[str]:
         """Land a delivery that is held as a table of ``file_path``, ``line_no`` and ``line``.
 
         Files that have landed before are skipped, and each new one appears by a rename, so that no
-        reader sees half of it. A file longer than ``lines_per_part``, which by default follows the
-        size of the delivery, becomes a folder of parts. Returns the new files' relative paths.
+        reader sees half of it. A file longer than ``lines_per_part`` becomes a folder of parts,
+        whose names are in the order of their lines. Returns the new files' relative paths.
         """
-        lengths = {
-            path: length
-            for path, length in lines.groupBy("file_path").count().collect()
-            if not self._storage.exists(f"{self.root}/{path}")
-        }
-        if not lengths:
+        extents = lines.groupBy("file_path").agg(F.count("*"), F.max("line_no")).collect()
+        parts, last_lines = {}, []
+        for path, length, last_line in sorted(extents):
+            if not self._storage.exists(f"{self.root}/{path}"):
+                parts[path] = ceil(length / lines_per_part)
+                last_lines.append(last_line)
+        if not parts:
             return []
-        cores = self.spark.sparkContext.defaultParallelism
-        total = sum(lengths.values())
-        even_share = min(max(total // cores, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
-        lines_per_part = lines_per_part or even_share
-        parts = {path: ceil(length / lines_per_part) for path, length in sorted(lengths.items())}
-        tasks = min(sum(parts.values()), max(ceil(total / lines_per_part), 2 * cores))
         with staging_folder(self.spark, self.root) as staging:
             written = f"{staging}/files"
-            dealt = _dealt_into_parts(lines, parts, tasks)
+            dealt = _dealt_into_parts(lines, parts, last_lines)
             dealt.write.options(**FAST_GZIP).partitionBy("file_no").text(written, "gzip")
             for file_no, path in enumerate(parts):
                 source = f"{written}/file_no={file_no}"
@@ -115,14 +107,23 @@ class Landing:
                 self._storage.move(source, f"{self.root}/{path}")
         return list(parts)
 
+    def _files(self, feed: Feed, suffix: str) -> dict[date, str]:
+        stem = f"{feed.name}_tripdata_"
+        pattern = f"{self.feed_folder(feed)}/*/{stem}[0-9][0-9][0-9][0-9]-[01][0-9]{suffix}"
+        return {
+            date.fromisoformat(path.rpartition(stem)[2][:7] + "-01"): path
+            for path in self._storage.glob(pattern)
+        }
+
 
-def _dealt_into_parts(lines: DataFrame, parts: dict[str, int], tasks: int) -> DataFrame:
-    """Arrange lines so that a task holds at most one part of a file: its header, then its lines."""
+def _dealt_into_parts(lines: DataFrame, parts: dict[str, int], last_lines: list[int]) -> DataFrame:
+    """Give each task one part of a file: its header, and then an even range of line numbers."""
     file_numbers = {path: number for number, path in enumerate(parts)}
     first_parts = list(accumulate(parts.values(), initial=0))
     part_count = F.get(F.lit(list(parts.values())), "file_no")
+    progress = F.col("line_no") / F.get(F.lit(last_lines), "file_no")
     in_parts = F.when(F.col("line_no") == 1, F.sequence(F.lit(0), part_count - 1)).otherwise(
-        F.array(F.pmod(F.hash("line_no"), part_count))
+        F.array(F.ceil(progress * part_count).cast("int") - 1)
     )
     return (
         lines.withColumn("file_no", look_up(file_numbers, "file_path"))
@@ -130,7 +131,7 @@ def _dealt_into_parts(lines: DataFrame, parts: dict[str, int], tasks: int) -> Da
         .withColumn("part", F.explode(in_parts))
         .withColumn("part", F.get(F.lit(first_parts), "file_no") + F.col("part"))
         .drop("file_path")
-        .repartitionById(max(tasks, *parts.values()), "part")
+        .repartitionById(first_parts[-1], "part")
         .sortWithinPartitions("file_no", "line_no")
         .select("file_no", "line")
     )

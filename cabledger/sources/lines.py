@@ -44,11 +44,13 @@ def read_landed_lines(landing: Landing, months: Sequence[date] | None = None) ->
         unpacked.groupBy(SPLIT)
         .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
         .withColumn("file_path", F.regexp_extract("part", RELATIVE_PATH, 0))
+        .withColumn("parts_before", F.count_if(F.col("first_byte") == 0).over(in_file_order) - 1)
         .withColumn("lines_before", F.sum("lines").over(in_file_order) - F.col("lines"))
     )
-    heads_later_part = F.expr("first_byte = 0 AND place = first_place AND lines_before > 0")
+    heads_later_part = F.expr("first_byte = 0 AND place = first_place AND parts_before > 0")
+    line_no = "lines_before - parts_before + place - first_place + 1 AS line_no"
     return (
         unpacked.join(lookup_table(splits, "landed-splits"), SPLIT)
         .where(~heads_later_part)
-        .selectExpr("file_path", "lines_before + place - first_place + 1 AS line_no", "line")
+        .selectExpr("file_path", line_no, "line")
     )

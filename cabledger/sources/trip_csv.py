@@ -2,28 +2,30 @@
 
 The first line and empty lines are skipped, and fields bind by position. A field that is missing,
 empty or ill-typed is null and never spoils its neighbours; surplus fields are ignored.
+
+Lines come from Spark's text source for every size and codec, in batch and stream. Its CSV reader
+would drop lines of white space, and fail on a junk line with too many commas.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from cabledger.feeds import Feed
-from cabledger.functions.fields import parse_field, split_fields
-from cabledger.operators.unify import stack
+from cabledger.functions.fields import is_spelled_right, parse_field, split_fields
+from cabledger.session import session_with
 from cabledger.sources.landing import month_of_path
 from cabledger.storage import Storage
 
-# Spark's CSV reader skips the header, but fails on a junk line with too many commas. With a
-# noncharacter for a separator it hands over whole lines, which are then split like in the audits.
-SPLIT_FILE_OPTIONS = {"header": "true", "sep": "\uffff", "quote": ""}
-WHOLE_FILE_OPTIONS = {**SPLIT_FILE_OPTIONS, "multiLine": "true"}
-# Downloads often keep their source's timestamp, and by default a stream ignores week-old files.
-STREAM_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.gz", "maxFileAge": "36500d"}
 BYTES_PER_TASK = 64 * 1024 * 1024
+# Downloads often keep their source's timestamp, and by default a stream ignores week-old files.
+STREAM_OPTIONS = {
+    "recursiveFileLookup": "true",
+    "pathGlobFilter": "*.{gz,csv}",
+    "maxFileAge": "36500d",
+}
 
 
 def read_trip_csv(
@@ -31,50 +33,82 @@ def read_trip_csv(
 ) -> DataFrame:
     """Monthly files, gzip or plain, as the feed's declared columns and each file's ``file_month``.
 
-    One task has to unpack a gzip file, but if that has over ``bytes_per_task``, its lines are
-    passed on to many tasks before they are typed and used. A plain file of that size is split by
-    Spark, whose reader for splits takes a line of nothing but white space for an empty one.
+    A plain file is read in splits of ``bytes_per_task``. One task has to unpack a gzip file, but if
+    that is larger, its lines are passed on to many tasks before they are typed and used.
     """
-    storage = Storage(spark)
-    sizes = {path: storage.size(path) for path in paths}
-    split = [path for path in paths if sizes[path] > bytes_per_task and not path.endswith(".gz")]
-    whole = {path: size for path, size in sizes.items() if path not in split}
+    storage, reader = Storage(spark), _split_per_task(spark, bytes_per_task).read
+    single_streams = [path for path in paths if path.endswith(".gz") and storage.is_file(path)]
+    shares = {path: ceil(storage.size(path) / bytes_per_task) for path in single_streams}
+    large = {path: tasks for path, tasks in shares.items() if tasks > 1}
 
-    lines = _scan(spark.read.options(**WHOLE_FILE_OPTIONS), list(whole))
-    if any(whole[path] > bytes_per_task and not storage.count(f"{path}/*") for path in whole):
-        lines = _spread(lines, whole, bytes_per_task)
-    if split:
-        lines = stack([lines, _scan(spark.read.options(**SPLIT_FILE_OPTIONS), split)])
-    return _typed(lines, feed)
+    lines = _data_lines(_located(reader.text([path for path in paths if path not in large])))
+    if large:
+        unpacked = _data_lines(_located(reader.text(list(large))))
+        lines = lines.union(_spread(unpacked, sum(large.values()), bytes_per_task))
+    # A union belongs to the session of its first part, which brings the lines back to the caller's.
+    return _typed(spark.read.schema(lines.schema).parquet().limit(0).union(lines), feed)
 
 
-def stream_trip_csv(spark: SparkSession, feed: Feed, folder: str, **options: str) -> DataFrame:
-    """The rows of :func:`read_trip_csv` for gzip files as they appear anywhere under ``folder``.
+def stream_csv_lines(
+    spark: SparkSession, folder: str, bytes_per_task: int = BYTES_PER_TASK, **options: str
+) -> DataFrame:
+    """The lines of monthly files as they appear anywhere under ``folder``, with their ``path``.
 
     ``options`` go to Spark's file source, for instance ``maxFilesPerTrigger``.
     """
-    reader = spark.readStream.options(**(WHOLE_FILE_OPTIONS | STREAM_OPTIONS | options))
-    return _typed(_scan(reader, folder), feed)
+    reader = _split_per_task(spark, bytes_per_task).readStream
+    return _located(reader.options(**STREAM_OPTIONS | options).text(folder))
+
+
+def type_micro_batch(
+    lines: DataFrame, feed: Feed, bytes_per_task: int = BYTES_PER_TASK
+) -> DataFrame:
+    """The rows of :func:`read_trip_csv` for a micro-batch of :func:`stream_csv_lines`."""
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _typed(_spread(_data_lines(lines), tasks, bytes_per_task), feed)
+
+
+def _split_per_task(spark: SparkSession, bytes_per_task: int) -> SparkSession:
+    """A session whose scans give each task one split, so that a header is its task's first row."""
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(bytes_per_task),
+        "spark.sql.files.openCostInBytes": str(bytes_per_task),
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
+    return session_with(spark, settings)
+
+
+def _located(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("first_byte"),
+        F.col("_metadata.file_block_length").alias("split_bytes"),
+    )
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, source: str | list[str]) -> DataFrame:
-    lines = reader.schema("line string").csv(source)
-    file_month = month_of_path("_metadata.file_path").alias("file_month")
-    return lines.select("line", file_month, "_metadata.file_size")
+def _data_lines(lines: DataFrame) -> DataFrame:
+    # The low 33 bits of the id count a task's rows. A split is always read in the same order.
+    place = F.monotonically_increasing_id() % 2**33
+    return (
+        lines.withColumns({"place": place, "file_month": month_of_path("path")})
+        .where("line != '' AND (first_byte > 0 OR place > 0)")
+        .drop("path")
+    )
 
 
-def _spread(lines: DataFrame, sizes: Mapping[str, int], bytes_per_task: int) -> DataFrame:
-    # A file is always read in the same order, so a repeated task cuts the same slices.
-    slice_no = F.monotonically_increasing_id() % F.ceil(F.col("file_size") / bytes_per_task)
-    tasks = sum(ceil(size / bytes_per_task) for size in sizes.values())
-    return lines.withColumn("slice_no", slice_no).repartition(tasks, "file_month", "slice_no")
+def _spread(lines: DataFrame, tasks: int, bytes_per_task: int) -> DataFrame:
+    share = F.col("place") % F.ceil(F.col("split_bytes") / bytes_per_task)
+    return lines.repartition(tasks, "file_month", "first_byte", "split_bytes", share)
 
 
 def _typed(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Most lines pass one check as a whole; only the others have each field checked."""
+    sound = is_spelled_right("line", feed.columns.values())
     texts = (f"get(fields, {at}) AS {name}" for at, name in enumerate(feed.columns))
-    values = (parse_field(name, kind).alias(name) for name, kind in feed.columns.items())
+    values = (parse_field(name, kind, "sound").alias(name) for name, kind in feed.columns.items())
     return (
-        lines.withColumn("fields", split_fields("line"))
-        .selectExpr(*texts, "file_month")
+        lines.withColumns({"fields": split_fields("line"), "sound": sound})
+        .selectExpr(*texts, "sound", "file_month")
         .select(*values, "file_month")
     )

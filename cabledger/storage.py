@@ -30,6 +30,11 @@ class Storage:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def is_file(self, path: str) -> bool:
+        """Whether ``path``, which must exist, is a file and not a folder."""
+        system, located = self._locate(path)
+        return system.getFileStatus(located).isFile()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a Hadoop glob pattern, sorted."""
         return sorted(status.getPath().toString() for status in self._matches(pattern))

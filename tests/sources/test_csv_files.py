@@ -1,7 +1,6 @@
 """Landing and reading CSV files. The damaged lines here are made up for the tests."""
 
 import gzip
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +10,10 @@ from cabledger.session import temporary_settings
 from cabledger.sources.landing import Landing, monthly_file
 from cabledger.sources.trip_csv import read_trip_csv
 from cabledger.sources.zone_csv import read_text_csv, write_lookup_csv
-from tests.support.compare import bag
+from cabledger.streaming.job import catch_up
+from cabledger.streaming.layers import RawTable
+from tests.support.compare import bag, plan_of
+from tests.support.landing import write_file
 from tests.support.rows import (
     LINE_COLUMNS,
     ZONES,
@@ -28,13 +30,6 @@ from tests.support.rows import (
 JANUARY = month("2021-01")
 
 
-def write_file(path: Path, lines: list[str], newline: str = "\n") -> str:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    content = "".join(line + newline for line in lines).encode()
-    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
-    return str(path)
-
-
 @pytest.mark.parametrize("feed", [YELLOW, GREEN], ids=lambda feed: feed.name)
 @pytest.mark.parametrize(("suffix", "newline"), [(".csv", "\n"), (".csv.gz", "\r\n")])
 def test_trips_survive_a_file_and_take_the_month_of_its_name(
@@ -78,6 +73,33 @@ def test_a_damaged_field_spoils_neither_its_neighbours_nor_its_line(spark, tmp_p
     }
 
 
+@pytest.mark.parametrize("bytes_per_task", [2**20, 100])
+@pytest.mark.parametrize("is_streamed", [False, True])
+def test_the_same_lines_give_the_same_rows_in_every_kind_of_file(
+    spark, tmp_path, bytes_per_task, is_streamed
+):
+    header, marked = csv_header(YELLOW), csv_line(YELLOW, trip(store_and_fwd_flag="\uffff"))
+    lines = [" ", "\t", "", header, marked] * 3
+    files = {"01.csv": header, "02.csv.gz": header, "03.csv": marked, "04.csv.gz": ""}
+    paths = [
+        write_file(tmp_path / f"raw/yellow/2021/yellow_tripdata_2021-{name}", [first, *lines])
+        for name, first in files.items()
+    ]
+    if is_streamed:
+        table = RawTable(Landing(spark, str(tmp_path)), YELLOW, f"{tmp_path}/out", bytes_per_task)
+        catch_up([table])
+        rows = table.read()
+    else:
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionNum": "1"}):
+            rows = read_trip_csv(spark, YELLOW, paths, bytes_per_task)
+        assert rows.sparkSession is spark
+
+    per_file = {(None, None): 6, ("store_and_fwd_flag", None): 3, ("\uffff", 13.3): 3}
+    assert bag(rows.selectExpr("month(file_month)", "store_and_fwd_flag", "total_amount")) == {
+        (number, *row): count for number in (1, 2, 3, 4) for row, count in per_file.items()
+    }
+
+
 def test_no_files_are_no_rows(spark):
     assert read_trip_csv(spark, GREEN, []).collect() == []
 
@@ -102,6 +124,7 @@ def test_a_large_plain_file_is_split_and_read_beside_a_small_one(spark, tmp_path
         found = rows.select("vendorid", F.spark_partition_id()).collect()
     assert sorted(vendor for vendor, _ in found) == [0, *range(200)]
     assert len({task for _, task in found}) > 3
+    assert "Exchange" not in plan_of(rows)
 
 
 def test_a_landed_file_holds_its_lines_in_order(spark, tmp_path):

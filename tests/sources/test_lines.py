@@ -36,9 +36,7 @@ def test_a_folder_of_parts_reads_as_one_file_with_one_header(spark, folder):
 
     lines = read_landed_lines(landing)
 
-    assert bag(lines.drop("line_no")) == bag(delivered.drop("line_no"))
-    assert lines.select("line_no").distinct().count() == len(LINES)
-    assert lines.where("line_no = 1").first().line == "header"
+    assert sorted(lines.select("line_no", "line").collect()) == list(enumerate(LINES, start=1))
 
 
 def test_no_files_are_no_lines(spark, folder):

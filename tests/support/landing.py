@@ -40,6 +40,14 @@ def land(spark: SparkSession, root: str, months: Iterable[date]) -> Landing:
     return landing
 
 
+def write_file(path: Path, lines: list[str], newline: str = "\n") -> str:
+    """Write lines to a file, packed if its name says so, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    content = "".join(line + newline for line in lines).encode()
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+    return str(path)
+
+
 def correct_in_place(landing: Landing, feed: Feed, month: date, trips: Iterable[Mapping]) -> None:
     """Give a landed file other trips, and discard the checksum that Hadoop keeps beside it."""
     path = Path(landing.root, monthly_file(feed, month))
