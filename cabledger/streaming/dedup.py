@@ -5,35 +5,56 @@ from pyspark.sql import functions as F
 
 from cabledger.feeds import COMMON_COLUMNS, TRIP_COLUMNS
 from cabledger.functions.clock import month_of
+from cabledger.functions.hashing import fingerprint
+from cabledger.storage import Storage
 from cabledger.streaming.inbox import only_trips
-from cabledger.streaming.job import AppendedTable, StreamTable, UpdatedTable, event_day, is_recent
+from cabledger.streaming.job import AppendedTable, StreamTable, UpdatedTable, is_recent
 
-# Longer than any month and shorter than any two: a pickup month is remembered while the next one's
-# file arrives, and forgotten with the first trip of the month after that.
-MEMORY = "32 days"
+RECORD = ("service_type", *COMMON_COLUMNS)
+# Two hashes, so that different records do not share an identity even among trillions.
+IDENTITY = ["identity_high", "identity_low"]
+REMEMBERED = "identity_high long, identity_low long, pickup_month date, batch long"
 
 
 def first_copies(stream: DataFrame, root: str) -> StreamTable:
     """Each recent trip once, stored in the micro-batch in which it first arrives.
 
-    This is an aggregation rather than ``dropDuplicates``, for two reasons. Copies combine before
-    the shuffle, so a flood of one record does not land on one task. And if a micro-batch holds
-    copies from two files, the earlier file month wins instead of an arbitrary one.
+    A micro-batch's copies combine before the shuffle, under their earliest file month, and are then
+    set against the stored fingerprints of earlier micro-batches. Those take 16 bytes a trip and lie
+    by pickup month, so a month is never read again once its copies can no longer be accepted.
     """
-    batch_time = F.current_timestamp()
-    firsts = (
-        only_trips(stream)
-        .where(is_recent())
-        .withColumns({"pickup_month": event_day(month_of("pickup_datetime")), "seen": batch_time})
-        .withWatermark("pickup_month", MEMORY)
-        .groupBy("pickup_month", "service_type", *COMMON_COLUMNS)
-        .agg(F.min("file_month").alias("file_month"), F.min("seen").alias("first_seen"))
-        .where(F.col("first_seen") == batch_time)
-        .select(*TRIP_COLUMNS)
-    )
-    return UpdatedTable(firsts, root)
+    return _FirstCopies(only_trips(stream).where(is_recent()), root)
 
 
 def trips_set_aside(stream: DataFrame, root: str) -> StreamTable:
     """The trips that are too late, too early or without a time to be checked for copies."""
     return AppendedTable(only_trips(stream).where(~is_recent()), root)
+
+
+class _FirstCopies(UpdatedTable):
+    def __init__(self, rows: DataFrame, root: str) -> None:
+        super().__init__(rows, root)
+        self._memory = f"{root}/fingerprints"
+        Storage(self.spark).make_folder(self._memory)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        pickup_month = month_of("pickup_datetime").alias("pickup_month")
+        identity = [fingerprint(RECORD, seed).alias(name) for seed, name in enumerate(IDENTITY)]
+        open_months = batch.select(pickup_month).distinct().collect()
+        folders = (f"{self._memory}/pickup_month={month}" for (month,) in open_months)
+        reader = self.spark.read.schema(REMEMBERED).option("basePath", self._memory)
+        passed = reader.parquet(*filter(Storage(self.spark).exists, folders))
+
+        firsts = (
+            batch.groupBy(*RECORD)
+            .agg(F.min("file_month").alias("file_month"))
+            .select("*", *identity)
+            .join(passed.where(F.col("batch") < batch_id), IDENTITY, "left_anti")
+        )
+        super()._store(firsts.select(*TRIP_COLUMNS), batch_id)
+        stored = self.spark.read.schema(batch.schema).parquet(self._batch_folder(batch_id))
+        (
+            stored.select(*identity, pickup_month, F.lit(batch_id).alias("batch"))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self._memory, "overwrite", ["pickup_month", "batch"])
+        )

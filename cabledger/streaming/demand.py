@@ -5,17 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.money import exact_sum
+from cabledger.functions.clock import MINUTE, from_seconds, to_seconds
+from cabledger.functions.money import hundredths, units
 from cabledger.streaming.inbox import END_OF_FEED
-from cabledger.streaming.job import (
-    AppendedTable,
-    StreamTable,
-    UpdatedTable,
-    event_day,
-    event_time,
-    is_recent,
-    wall_clock_of,
-)
+from cabledger.streaming.job import AppendedTable, StreamTable, event_day, event_time, is_recent
+from cabledger.streaming.totals import MonthlyTotals
 
 INPUT_COLUMNS = ("pickup_datetime", "pulocationid", "total_amount", "file_month")
 # A file's recent pickups span two calendar months and come in any order.
@@ -23,29 +17,45 @@ MAX_DISORDER = "62 days"
 END_OF_TIME = date(9999, 1, 1)
 
 
-def sliding_demand(
-    stream: DataFrame, root: str, length: str = "60 minutes", every: str = "15 minutes"
-) -> StreamTable:
-    """Pickups and revenue per zone and sliding window.
+class SlidingDemand(MonthlyTotals):
+    """Pickups and revenue per zone, in windows of ``steps`` steps that start at every step.
 
-    A window is stored as soon as it has a pickup and revised when late ones come, so the table is
-    always up to date. Its state is dropped once no accepted trip can fall into it any more.
+    A trip is counted once, into its step, and windows are derived from the steps' totals. A window
+    is stored as soon as it has a pickup and revised when late ones come.
     """
-    windows = (
-        stream.where(_is_accepted())
-        .withColumn("picked_up", event_time("pickup_datetime"))
-        .withWatermark("picked_up", MAX_DISORDER)
-        .groupBy("pulocationid", F.window("picked_up", length, every))
-        .agg(F.count("*").alias("pickups"), exact_sum("total_amount").alias("total_amount"))
-        .select(
+
+    time_column = "window_start"
+
+    def __init__(
+        self, stream: DataFrame, root: str, step_minutes: int = 15, steps: int = 4
+    ) -> None:
+        super().__init__(stream.where(_is_accepted()).select(*INPUT_COLUMNS), root)
+        self._step, self._steps = step_minutes * MINUTE, steps
+
+    def read(self) -> DataFrame:
+        """Every window with a pickup so far."""
+        return self._current_totals().select(
             "pulocationid",
-            wall_clock_of("window.start").alias("window_start"),
-            wall_clock_of("window.end").alias("window_end"),
+            "window_start",
+            from_seconds(to_seconds("window_start") + self._steps * self._step).alias("window_end"),
             "pickups",
-            "total_amount",
+            units("cents").alias("total_amount"),
         )
-    )
-    return UpdatedTable(windows, root, keys=["pulocationid", "window_start"])
+
+    def _totals_of(self, rows: DataFrame) -> DataFrame:
+        first_steps = F.sequence(F.col("step") - self._steps + 1, "step")
+        window_start = from_seconds(F.col("first_step") * self._step).alias("window_start")
+        return (
+            rows.withColumn("step", F.floor(to_seconds("pickup_datetime") / self._step))
+            .groupBy("pulocationid", "step")
+            .agg(F.count("*").alias("pickups"), F.sum(hundredths("total_amount")).alias("cents"))
+            .withColumn("first_step", F.explode(first_steps))
+            .select("pulocationid", window_start, "pickups", "cents")
+        )
+
+    def _added_up(self, totals: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("pickups", "cents"))
+        return totals.groupBy("pulocationid", "window_start").agg(*sums)
 
 
 def busy_spells(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cabledger.functions.clock import DAY, from_seconds, months_late, to_seconds
+from cabledger.functions.clock import DAY, months_late, to_seconds
 from cabledger.session import temporary_settings
 from cabledger.storage import COMMIT_MARKER, WRITE_COMMIT_MARKER, Storage
 
@@ -70,9 +70,8 @@ class AppendedTable(StreamTable):
 
     waits_for_watermark = True
 
-    def __init__(self, rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(self, rows: DataFrame, root: str) -> None:
         super().__init__(rows, root)
-        self._partition_by = list(partition_by)
         Storage(self.spark).make_folder(self.folder)
 
     def read(self) -> DataFrame:
@@ -80,18 +79,19 @@ class AppendedTable(StreamTable):
         return self.spark.read.schema(self.rows.schema).parquet(self.folder)
 
     def _writer(self) -> DataStreamWriter:
-        writer = self.rows.writeStream.format("parquet").option("path", self.folder)
-        return writer.partitionBy(self._partition_by)
+        return self.rows.writeStream.format("parquet").option("path", self.folder)
 
 
 class UpdatedTable(StreamTable):
-    """The output of an aggregation in update mode, in one folder per micro-batch.
+    """The output of a query in update mode, in one folder per micro-batch.
 
     A micro-batch that is run again overwrites its own folder. If rows can be revised, ``keys``
     names what identifies them, and readers get the latest revision; a write never touches earlier
     rows.
     """
 
+    partition_by: str | None = None
+
     def __init__(self, rows: DataFrame, root: str, keys: Sequence[str] = ()) -> None:
         super().__init__(rows, root)
         self._keys = list(keys)
@@ -99,7 +99,7 @@ class UpdatedTable(StreamTable):
     def read(self) -> DataFrame:
         """The latest revision of each row, from committed micro-batches."""
         markers = Storage(self.spark).glob(f"{self.folder}/batch=*/{COMMIT_MARKER}")
-        reader = self.spark.read.schema(f"{self.rows.schema.toDDL()}, batch bigint")
+        reader = self.spark.read.schema(f"{self._shaped(self.rows).schema.toDDL()}, batch bigint")
         if not markers:
             return reader.parquet().drop("batch")
         folders = [marker.rpartition("/")[0] for marker in markers]
@@ -113,9 +113,16 @@ class UpdatedTable(StreamTable):
     def _writer(self) -> DataStreamWriter:
         return self.rows.writeStream.outputMode("update").foreachBatch(self._store)
 
+    def _shaped(self, batch: DataFrame) -> DataFrame:
+        """What is stored of a micro-batch."""
+        return batch
+
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        folder = f"{self.folder}/batch={batch_id}"
-        batch.write.options(**WRITE_COMMIT_MARKER).parquet(folder, mode="overwrite")
+        writer = self._shaped(batch).write.options(**WRITE_COMMIT_MARKER)
+        writer.parquet(self._batch_folder(batch_id), "overwrite", self.partition_by)
+
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self.folder}/batch={batch_id}"
 
 
 def catch_up(tables: Sequence[StreamTable], state_partitions: int | None = None) -> None:
@@ -148,8 +155,3 @@ def event_time(wall_clock: str) -> Column:
 def event_day(day: Column) -> Column:
     """:func:`event_time` for the midnight at which a date begins."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY)
-
-
-def wall_clock_of(instant: str) -> Column:
-    """The inverse of :func:`event_time`."""
-    return from_seconds(F.unix_seconds(instant))

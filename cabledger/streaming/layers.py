@@ -4,24 +4,53 @@ They use the same operators as the monthly run, hold no state, and accept trips
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from cabledger.feeds import Feed
+from cabledger.operators.revenue import add_totals, named_totals, revenue_report
 from cabledger.operators.zones import trip_fact
-from cabledger.plans.stored_report import StoredReport
-from cabledger.sources.landing import Landing
-from cabledger.sources.trip_csv import stream_trip_csv
+from cabledger.sources.landing import Landing, month_of_path
+from cabledger.sources.trip_csv import BYTES_PER_TASK, stream_csv_lines, type_micro_batch
 from cabledger.storage import Storage
 from cabledger.streaming.inbox import only_trips
-from cabledger.streaming.job import AppendedTable, StreamTable
+from cabledger.streaming.job import AppendedTable, StreamTable, UpdatedTable
+from cabledger.streaming.totals import MonthlyTotals
 
 
-def raw_table(landing: Landing, feed: Feed, root: str, **source_options: str) -> StreamTable:
-    """A feed's typed rows by file month, taken from its gzip files as they land, in any order."""
-    folder = landing.feed_folder(feed)
-    Storage(landing.spark).make_folder(folder)
-    rows = stream_trip_csv(landing.spark, feed, folder, **source_options)
-    return AppendedTable(rows, root, partition_by=["file_month"])
+class RawTable(UpdatedTable):
+    """A feed's typed rows by file month, taken from its files as they land, in any order.
+
+    Of a month that lies there both plain and packed, one file counts: the first to be taken up, or
+    the packed one if they come together.
+    """
+
+    partition_by = "file_month"
+
+    def __init__(
+        self,
+        landing: Landing,
+        feed: Feed,
+        root: str,
+        bytes_per_task: int = BYTES_PER_TASK,
+        **source_options: str,
+    ) -> None:
+        folder = landing.feed_folder(feed)
+        Storage(landing.spark).make_folder(folder)
+        lines = stream_csv_lines(landing.spark, folder, bytes_per_task, **source_options)
+        super().__init__(lines, root)
+        self._landing, self._feed, self._bytes_per_task = landing, feed, bytes_per_task
+
+    def _shaped(self, batch: DataFrame) -> DataFrame:
+        return type_micro_batch(batch, self._feed, self._bytes_per_task)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        for month in self._landing.months_in_both_forms(self._feed):
+            stored = Storage(self.spark).glob(f"{self.folder}/batch=*/file_month={month}")
+            surplus = month_of_path("path") == month
+            if all(f"/batch={batch_id}/" in folder for folder in stored):
+                surplus &= ~F.col("path").endswith(".gz")
+            batch = batch.where(~surplus)
+        super()._store(batch, batch_id)
 
 
 def fact_table(stream: DataFrame, root: str, lookup: DataFrame) -> StreamTable:
@@ -29,19 +58,21 @@ def fact_table(stream: DataFrame, root: str, lookup: DataFrame) -> StreamTable:
     return AppendedTable(trip_fact(only_trips(stream), lookup), root)
 
 
-class RevenueReportTable(StreamTable):
-    """The revenue report, into which each micro-batch is merged once, under the batch's number."""
+class RevenueReportTable(MonthlyTotals):
+    """The revenue report, of which each micro-batch revises the months that it has trips for."""
+
+    time_column = "revenue_month"
 
     def __init__(self, stream: DataFrame, root: str, lookup: DataFrame) -> None:
         super().__init__(only_trips(stream), root)
-        self._report = StoredReport(self.spark, self.folder, lookup)
+        self._lookup = lookup
 
     def read(self) -> DataFrame:
         """The report of all trips so far."""
-        return self._report.read()
+        return revenue_report(self._current_totals())
 
-    def _writer(self) -> DataStreamWriter:
-        return self.rows.writeStream.foreachBatch(self._merge)
+    def _totals_of(self, rows: DataFrame) -> DataFrame:
+        return named_totals(rows, self._lookup)
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._report.merge(f"batch-{batch_id}", batch)
+    def _added_up(self, totals: DataFrame) -> DataFrame:
+        return add_totals(totals)

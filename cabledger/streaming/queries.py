@@ -35,7 +35,7 @@ def stream_file_ingest(
     """Rows, null pickups and revenue per monthly file, from raw tables fed by landing files."""
     lines = Tables(spark, data_dir).csv_lines()
     landing = Landing(spark, work_folder(spark, "landing"))
-    raw = {feed: layers.raw_table(landing, feed, work_folder(spark, feed.name)) for feed in FEEDS}
+    raw = {feed: layers.RawTable(landing, feed, work_folder(spark, feed.name)) for feed in FEEDS}
     lands_first = month_of_path("file_path") <= restart_after
     for arriving in (lines.where(lands_first), lines.where(~lands_first)):
         landing.receive(arriving)

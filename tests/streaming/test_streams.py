@@ -18,7 +18,7 @@ from cabledger.streaming.inbox import TripInbox
 from cabledger.streaming.job import catch_up
 from cabledger.streaming.reversals import ReversalMatches
 from tests.support.compare import assert_matches_sql, bag
-from tests.support.landing import land
+from tests.support.landing import land, write_file
 from tests.support.odd_tables import odd_trips
 from tests.support.rows import lookup_frame, trip, trips_frame, write_tables
 from tests.support.sessions import run_ahead
@@ -64,7 +64,7 @@ JOBS = {
     "stream_fact_append": lambda lookup: partial(layers.fact_table, lookup=lookup),
     "stream_revenue_report": lambda lookup: partial(layers.RevenueReportTable, lookup=lookup),
     "stream_trip_dedup": lambda _: dedup.first_copies,
-    "stream_sliding_zone_demand": lambda _: demand.sliding_demand,
+    "stream_sliding_zone_demand": lambda _: demand.SlidingDemand,
     "stream_zone_busy_spells": lambda _: demand.busy_spells,
     "stream_reversal_match": lambda _: ReversalMatches,
 }
@@ -101,10 +101,13 @@ def test_a_trip_passes_once_and_is_forgotten_when_no_copy_can_follow(spark, fold
     feeder.deliver(trip("2021-02-28"))
     feeder.deliver(trip(file_month=FEBRUARY), trip(vendorid=1, file_month=FEBRUARY))
     feeder.deliver(trip("2021-03-01"))
-    assert feeder.state_rows_removed() == 0
-    passed = feeder.deliver(trip("2021-03-02"))
+    # Deliberately corrupted: January is closed, so nothing may read its fingerprints any more.
+    closed = list(Path(folder).glob(f"job/fingerprints/pickup_month={JANUARY}/*/*.parquet"))
+    for path in closed:
+        path.write_text("unreadable")
+    passed = feeder.deliver(trip("2021-03-02"), trip("2021-02-28", file_month=MARCH))
 
-    assert feeder.state_rows_removed() == 2
+    assert closed and not feeder.last_run.lastProgress.stateOperators
     assert bag(passed.select("file_month")) == {(JANUARY,): 1, (FEBRUARY,): 2, (MARCH,): 2}
 
 
@@ -115,7 +118,7 @@ def test_trips_that_cannot_be_checked_for_copies_are_stored_apart(spark, folder)
 
 
 def test_a_window_is_stored_at_once_and_revised_by_a_trip_of_the_next_file(spark, folder):
-    feeder = Feeder(spark, folder, demand.sliding_demand)
+    feeder = Feeder(spark, folder, demand.SlidingDemand)
     first = feeder.deliver(trip("2021-01-01 00:00:00", total_amount=None))
     assert bag(first.select("pickups", "total_amount")) == {(1, None): 4}
 
@@ -128,6 +131,19 @@ def test_a_window_is_stored_at_once_and_revised_by_a_trip_of_the_next_file(spark
     }
 
 
+@pytest.mark.parametrize("name", ["stream_revenue_report", "stream_sliding_zone_demand"])
+def test_totals_rewrite_only_changed_months_and_need_no_superseded_files(spark, tmp_path, name):
+    feeder = Feeder(spark, tmp_path, JOBS[name](lookup_frame(spark)))
+    feeder.deliver(trip())
+    before = bag(feeder.deliver(trip("2021-02-15")))
+    feeder.deliver(trip("2021-02-15", pulocationid=5))
+    (tmp_path / "job/table/batch=1").rename(tmp_path / "expired")
+    after = bag(feeder.deliver(trip("2021-02-15", pulocationid=2)))
+
+    assert [path.name for path in tmp_path.glob("job/table/batch=3/month=*")] == ["month=2021-02"]
+    assert before <= after and after.total() == 2 * before.total()
+
+
 def test_a_late_trip_joins_two_spells_and_the_last_spell_ends_with_the_feed(spark, folder):
     feeder = Feeder(spark, folder, demand.busy_spells)
     feeder.deliver(*(trip(f"2021-01-01 {time}") for time in ("10:00", "10:30", "10:45:01")))
@@ -160,7 +176,7 @@ def test_files_are_ingested_once_in_whatever_order_they_land(spark, folder):
     def ingest(*months):
         land(spark, f"{folder}/landing", months)
         landing = Landing(spark, f"{folder}/landing")
-        table = layers.raw_table(landing, YELLOW, f"{folder}/raw", maxFilesPerTrigger="1")
+        table = layers.RawTable(landing, YELLOW, f"{folder}/raw", maxFilesPerTrigger="1")
         catch_up([table])
         return Counter(row.file_month for row in table.read().collect())
 
@@ -168,8 +184,20 @@ def test_files_are_ingested_once_in_whatever_order_they_land(spark, folder):
     assert ingest(JANUARY, FEBRUARY, MARCH) == {JANUARY: 3, FEBRUARY: 3, MARCH: 3}
 
 
+def test_plain_files_are_ingested_and_a_month_in_both_forms_counts_once(spark, tmp_path):
+    def ingest(*files):
+        for name in files:
+            write_file(tmp_path / f"raw/yellow/2021/yellow_tripdata_2021-{name}", ["header", "1"])
+        table = layers.RawTable(Landing(spark, str(tmp_path)), YELLOW, str(tmp_path / "out"))
+        catch_up([table])
+        return sorted(row.file_month for row in table.read().collect())
+
+    assert ingest("01.csv", "02.csv", "02.csv.gz") == [JANUARY, FEBRUARY]
+    assert ingest("01.csv.gz", "03.csv") == [JANUARY, FEBRUARY, MARCH]
+
+
 def test_a_file_that_lands_with_an_old_timestamp_is_not_overlooked(spark, folder):
-    table = layers.raw_table(land(spark, f"{folder}/landing", [MARCH]), YELLOW, f"{folder}/raw")
+    table = layers.RawTable(land(spark, f"{folder}/landing", [MARCH]), YELLOW, f"{folder}/raw")
     catch_up([table])
 
     landing = land(spark, f"{folder}/landing", [JANUARY])
