@@ -13,6 +13,7 @@ from cabledger.operators.revenue import revenue_by_location_id
 from cabledger.operators.unify import FILE_KEY
 from cabledger.outputs import Outputs
 from cabledger.plans.monthly_run import archive_files
+from cabledger.plans.reissues import newest_issues
 from cabledger.session import side_by_side
 from cabledger.sinks.folders import overwrite_folder
 from cabledger.sources.archive import RawArchive
@@ -22,8 +23,8 @@ from cabledger.sources.landing import Landing
 def backfill_year(spark: SparkSession, landing_dir: str, output_dir: str, year: int) -> DataFrame:
     """Convert every landed file of a year anew and report its revenue per pickup location id.
 
-    Unlike the monthly run, this replaces months that are archived already. The report is written
-    as a single file and returned as read back.
+    Unlike the monthly run, this replaces months that are archived already, unless they have been
+    reissued. The report is written as a single file and returned as read back.
     """
     months = month_window(12, year, 12)
     landing = Landing(spark, landing_dir)
@@ -35,8 +36,12 @@ def backfill_year(spark: SparkSession, landing_dir: str, output_dir: str, year:
 
 
 def archive_anew(landing: Landing, archive: RawArchive, feed: Feed, months: Sequence[date]) -> None:
-    """Replace each of ``months`` that has a landed file by what that file holds now."""
-    files = {month: path for month, path in landing.files(feed).items() if month in months}
+    """Replace each of ``months`` that has a landed file by what that file holds now.
+
+    A month that a later issue has replaced is newer than its file, and stays as it is.
+    """
+    due = set(months).difference(newest_issues(archive.read_with_issue(feed, months)))
+    files = {month: path for month, path in landing.files(feed).items() if month in due}
     archive_files(archive, feed, files)
 
 

@@ -1,28 +1,32 @@
 """A fact table that holds a moving window of file months.
 
-It is an external table of the session's catalog, partitioned by service and file month. A month
-becomes visible when its partition is added, after its files are complete. Retiring a month drops
-its partition; the files stay for the storage's retention policy to deal with.
+It is a Parquet folder per service and file month, and an external table of the session's catalog.
+The folders are the record of what is stored: each appears whole, by a rename, and the catalog is
+brought into line with them. A retired month moves to ``_retired``, which readers skip, and stays
+there for the storage's retention policy to deal with.
 """
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.feeds import FEEDS
 from cabledger.operators.layout import cluster_by_month
 from cabledger.operators.zones import trip_fact
-from cabledger.storage import Storage
+from cabledger.storage import Storage, staging_folder
 
 PARTITION_COLUMNS = ("service_type", "file_month")
 
+Partition = tuple[str, date]
+
 
 @dataclass(frozen=True)
 class WindowMove:
-    """The months that one move added to the table and retired from it."""
+    """The months for which one move added a feed to the table, and those that it retired."""
 
     added: list[date]
     retired: list[date]
@@ -33,37 +37,55 @@ def move_fact_window(
 ) -> WindowMove:
     """Make ``table`` hold the fact rows of just the months in ``window``, creating it if need be.
 
-    Only the trips of new months are read, and kept months are not touched.
+    Only the months that a feed does not have there yet are read, so a late file is loaded by the
+    next move. Kept months are not touched, even if the catalog has forgotten the table.
     """
-    spark = trips.sparkSession
-    columns = trip_fact(trips, lookup, "file_month").schema.toNullable().toDDL()
+    spark, storage = trips.sparkSession, Storage(trips.sparkSession)
+    stored = _stored_partitions(storage, location)
+    is_missing = F.lit(False)
+    for feed in FEEDS:
+        months = [month for month in window if (feed.name, month) not in stored]
+        is_missing |= (F.col("service_type") == feed.name) & F.col("file_month").isin(months)
+
+    with staging_folder(spark, location) as staging:
+        # Trips are shuffled before they get their zone names, which would double their size.
+        new_rows = trip_fact(cluster_by_month(trips.where(is_missing)), lookup, "file_month")
+        new_rows.write.partitionBy(*PARTITION_COLUMNS).parquet(f"{staging}/rows")
+        added = _stored_partitions(storage, f"{staging}/rows")
+        for partition in added:
+            storage.move(_folder(f"{staging}/rows", partition), _folder(location, partition))
+
+    retired = {(service, month) for service, month in stored if month not in window}
+    columns = new_rows.schema.toNullable().toDDL()
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
         f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION {{location}}",
-        location=Storage(spark).absolute(location),
+        location=storage.absolute(location),
     )
-    partitions = spark.sql(f"SHOW PARTITIONS {table}").collect()
-    stored = {date.fromisoformat(row.partition.rpartition("=")[2]) for row in partitions}
-    move = WindowMove(added=sorted(set(window) - stored), retired=sorted(stored - set(window)))
+    _register(spark, table, (stored | added) - retired)
+    attic = f"{location}/_retired/{uuid.uuid4().hex}"
+    for partition in retired:
+        storage.move(_folder(location, partition), _folder(attic, partition))
+    return WindowMove(*(sorted({month for _, month in each}) for each in (added, retired)))
 
-    if move.added:
-        # Trips are shuffled before they get their zone names, which would double their size.
-        new_trips = cluster_by_month(trips.where(F.col("file_month").isin(move.added)))
-        (
-            trip_fact(new_trips, lookup, "file_month")
-            .write.option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITION_COLUMNS)
-            .parquet(location, mode="overwrite")
-        )
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(_partitions(move.added))}")
-    if move.retired:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(_partitions(move.retired))}")
-    return move
-
-
-def _partitions(months: Iterable[date]) -> list[str]:
-    return [
-        f"PARTITION (service_type = '{feed.name}', file_month = '{month}')"
-        for month in months
-        for feed in FEEDS
-    ]
+
+def _register(spark: SparkSession, table: str, partitions: set[Partition]) -> None:
+    known = {_parsed(row.partition) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    clause = "PARTITION (service_type = '{}', file_month = '{}')"
+    if new := [clause.format(*partition) for partition in partitions - known]:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(new)}")
+    if gone := [clause.format(*partition) for partition in known - partitions]:
+        spark.sql(f"ALTER TABLE {table} DROP {', '.join(gone)}")
+
+
+def _stored_partitions(storage: Storage, root: str) -> set[Partition]:
+    return set(map(_parsed, storage.glob(f"{root}/service_type=*/file_month=*")))
+
+
+def _folder(root: str, partition: Partition) -> str:
+    return "{}/service_type={}/file_month={}".format(root, *partition)
+
+
+def _parsed(path: str) -> Partition:
+    service, month = (part.partition("=")[2] for part in path.split("/")[-2:])
+    return service, date.fromisoformat(month)

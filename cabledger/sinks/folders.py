@@ -1,22 +1,33 @@
 """Parquet folders. Each writer returns the rows as they are read back from what it wrote."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from cabledger.storage import Storage, staging_folder
+
 
 def overwrite_folder(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), single_file: bool = False
 ) -> DataFrame:
     """Replace all of a folder's rows.
 
+    The new rows are written beside the folder, and two renames then exchange the two, so a failed
+    write leaves the old rows readable. They end up under ``_retired`` in the folder's parent, for
+    the storage's retention policy to deal with.
+
     ``single_file`` is for reports that are handed on as one file. It shuffles the finished rows,
     so the work that produces them stays parallel.
     """
+    storage = Storage(rows.sparkSession)
+    parent, _, name = storage.absolute(folder).rpartition("/")
     writer = (rows.repartition(1) if single_file else rows).write
-    writer.option("partitionOverwriteMode", "static").parquet(
-        folder, mode="overwrite", partitionBy=list(partition_by) or None
-    )
+    with staging_folder(rows.sparkSession, parent) as staging:
+        writer.parquet(f"{staging}/{name}", partitionBy=list(partition_by) or None)
+        if storage.exists(folder):
+            storage.move(folder, f"{parent}/_retired/{name}-{uuid.uuid4().hex}")
+        storage.move(f"{staging}/{name}", folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,9 +1,9 @@
 """Report- and dimension-sized tables that are changed by merging into their own rows.
 
 Spark cannot safely overwrite the folder it is reading. So every change writes the next numbered
-Parquet folder, and readers take the newest one that has a commit marker. The folder's name also
-records which change made it, and that makes applying a change twice harmless. Earlier versions
-stay as the table's history.
+Parquet folder, and readers take the newest committed one. A version is committed by a list of all
+changes that have led to it, which makes applying a change twice harmless. Earlier versions are only
+history, and may be expired at any time.
 """
 
 import re
@@ -11,7 +11,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabledger.storage import COMMIT_MARKER, WRITE_COMMIT_MARKER, Storage
+from cabledger.storage import Storage
+
+CHANGE_LIST = "_CHANGES"
 
 
 class VersionedTable:
@@ -24,7 +26,8 @@ class VersionedTable:
 
     def changes(self) -> list[str]:
         """The names of the changes that were applied, oldest first."""
-        return list(self._versions())
+        newest = max(self._versions().values(), default=None)
+        return self._storage.read_text(f"{newest}/{CHANGE_LIST}").split() if newest else []
 
     def read(self, change: str | None = None) -> DataFrame:
         """The current rows, or the rows as the named change left them."""
@@ -44,8 +47,11 @@ class VersionedTable:
         if change in applied:
             return False
         revised = revise(self.read() if applied else None)
-        folder = f"{self.root}/v{len(applied):09d}-{change}"
-        revised.write.options(**WRITE_COMMIT_MARKER).parquet(folder, mode="overwrite")
+        names = (folder.rpartition("/v")[2] for folder in self._versions().values())
+        number = max((int(name.partition("-")[0]) + 1 for name in names), default=0)
+        folder = f"{self.root}/v{number:09d}-{change}"
+        revised.write.parquet(folder, mode="overwrite")
+        self._storage.write_text(f"{folder}/{CHANGE_LIST}", "\n".join([*applied, change]))
         return True
 
     def replace(self, change: str, rows: DataFrame) -> bool:
@@ -53,6 +59,6 @@ class VersionedTable:
         return self.apply(change, lambda _: rows)
 
     def _versions(self) -> dict[str, str]:
-        markers = self._storage.glob(f"{self.root}/v*/{COMMIT_MARKER}")
+        markers = self._storage.glob(f"{self.root}/v*/{CHANGE_LIST}")
         folders = (marker.rpartition("/")[0] for marker in markers)
         return {folder.rpartition("/")[2].partition("-")[2]: folder for folder in folders}

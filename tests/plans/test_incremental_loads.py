@@ -40,6 +40,29 @@ def test_moving_the_window_adds_and_retires_without_touching_kept_months(spark,
     assert kept and kept.items() <= file_stamps(folder).items()
 
 
+def test_a_late_feed_is_added_and_a_new_catalog_rewrites_nothing(spark, lookup, folder):
+    yellow = [trip(file_month=m) for m in (DECEMBER, JANUARY, FEBRUARY)]
+
+    def move_to(window, trips):
+        table = unique_table_name("fact")
+        move = move_fact_window(trips_frame(spark, trips), lookup, table, folder, window)
+        assert bag(spark.table(table)) == bag(spark.read.parquet(folder))
+        return move
+
+    move_to([JANUARY, DECEMBER], yellow)
+    move_to([FEBRUARY, JANUARY], yellow)
+    kept = file_stamps(folder)
+    late = move_to([FEBRUARY, JANUARY], [*yellow, trip(service_type="green")])
+
+    assert late == WindowMove(added=[JANUARY], retired=[])
+    assert kept.items() < file_stamps(folder).items()
+    assert bag(spark.read.parquet(folder).select("service_type", "file_month")) == {
+        ("yellow", JANUARY): 1,
+        ("yellow", FEBRUARY): 1,
+        ("green", JANUARY): 1,
+    }
+
+
 def test_a_window_at_a_relative_location_reads_the_files_it_wrote(spark, lookup, folder):
     table = unique_table_name("fact")
     move_fact_window(trips_frame(spark, [trip()]), lookup, table, relpath(folder), [JANUARY])

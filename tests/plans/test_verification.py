@@ -6,12 +6,23 @@ from cabledger.plans.backfill import archive_anew
 from cabledger.plans.reissues import apply_issues
 from cabledger.plans.verification import compare_months, stale_months
 from cabledger.sources.archive import RawArchive
+from tests.support.compare import bag
 from tests.support.landing import correct_in_place, land
 from tests.support.rows import feed_frame, trip
 
 MONTHS = JANUARY, FEBRUARY, MARCH, APRIL, MAY = month_window(5, 2021, 5)[::-1]
 
 
+def test_converting_anew_keeps_a_reissued_month(spark, folder):
+    landing, archive = land(spark, f"{folder}/landing", MONTHS[:2]), RawArchive(spark, folder)
+    issue = [trip(total_amount=99.0, issued_at=datetime(2021, 3, 1))]
+    apply_issues(archive, YELLOW, feed_frame(spark, YELLOW, issue, issued_at=TIMESTAMP))
+
+    archive_anew(landing, archive, YELLOW, MONTHS)
+    totals = archive.read(YELLOW).select("file_month", "total_amount")
+    assert bag(totals) == {(JANUARY, 99.0): 1, (FEBRUARY, 13.3): 3}
+
+
 def test_order_does_not_matter_but_copies_and_the_places_of_nulls_do(spark):
     one, other = trip(vendorid=None, ratecodeid=1), trip(vendorid=1, ratecodeid=None)
     sides = {

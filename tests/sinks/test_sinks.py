@@ -55,11 +55,44 @@ def test_a_change_is_applied_once_and_earlier_versions_stay_readable(spark, fold
     assert (table.read().count(), table.read("first").count()) == (4, 2)
 
 
+def test_old_versions_can_expire_without_harm(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    for size, change in enumerate(["first", "second", "third"]):
+        table.replace(change, spark.range(size))
+    for expired in sorted(tmp_path.glob("table/v*"))[:2]:
+        expired.rename(tmp_path / expired.name)
+
+    assert not table.replace("first", spark.range(9))
+    assert table.replace("fourth", spark.range(4))
+    assert table.read().count() == 4
+
+
+def test_a_failed_write_leaves_the_last_rows_readable(spark, folder):
+    overwrite_folder(spark.range(3), f"{folder}/rows")
+    failing = spark.range(5).where(F.raise_error("made-up failure").cast("boolean"))
+    with pytest.raises(Exception, match="made-up failure"):
+        overwrite_folder(failing, f"{folder}/rows")
+    assert spark.read.parquet(f"{folder}/rows").count() == 3
+
+
+@pytest.mark.parametrize("is_external", [False, True])
+def test_a_failed_publication_leaves_the_table_as_it_was(spark, report, tmp_path, is_external):
+    source, table = str(tmp_path / "report"), unique_table_name("report")
+    overwrite_folder(report.repartition(4), source)
+    publish_report(spark, source, table, str(tmp_path / "my table") if is_external else None)
+
+    # A deliberately corrupted file, which fails the load only once that has begun.
+    Path(source, "part-99999.parquet").write_text("no Parquet file")
+    with pytest.raises(Exception, match="part-99999"):
+        publish_report(spark, source, table)
+    assert bag(spark.table(table)) == bag(report)
+
+
 def test_a_change_that_was_not_committed_is_invisible_and_can_be_repeated(spark, folder):
     table = VersionedTable(spark, folder)
     table.replace("first", spark.range(2))
     table.replace("second", spark.range(9))
-    next(Path(folder).glob("*-second/_SUCCESS")).unlink()
+    next(Path(folder).glob("*-second/_CHANGES")).unlink()
 
     assert table.read().count() == 2
     assert table.replace("second", spark.range(3))
