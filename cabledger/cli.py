@@ -24,15 +24,17 @@ from cabledger.plans.verification import stale_months
 from cabledger.quality.cleaning import clean_and_store
 from cabledger.quality.quarantine import grade_files
 from cabledger.session import open_session
-from cabledger.sinks.database import Database
+from cabledger.sinks.database import URL_SETTING, Database
 from cabledger.sinks.folders import write_new_folder
+from cabledger.sinks.warehouse import export_report
 from cabledger.sources.archive import RawArchive
 from cabledger.sources.landing import Landing
 from cabledger.sources.lines import read_landed_lines
 from cabledger.sources.tables import Tables
 from cabledger.sources.zone_csv import read_text_csv
+from cabledger.storage import Storage
 from cabledger.streaming.job import catch_up
-from cabledger.streaming.layers import raw_table
+from cabledger.streaming.layers import RawTable
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -72,6 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--n-month", type=int, default=6, help="how many months to take")
     run.add_argument("--table", default="revenue_zones", help="the warehouse table")
     run.add_argument("--allow-missing", action="store_true", help="go on if a file has not landed")
+    run.add_argument("--jdbc", action="store_true", help=f"publish to {URL_SETTING}")
 
     whole_year = command("backfill", backfill, "landing", "output")
     whole_year.add_argument("--year", type=int, required=True, help="the year to convert")
@@ -85,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     to_database.add_argument("--table", required=True, help="the database table to replace")
 
     ask = command("ask", ask_sql, "output")
-    ask.add_argument("sql", help=f"SQL text in which the trips are called {explore.TRIPS_VIEW}")
+    ask.add_argument("sql", help="the question, as SQL text")
     query = command("query", run_query, "data")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see 'cabledger list'")
     for sub in (report, ask, query):
@@ -125,6 +128,7 @@ def run_months(spark: SparkSession, arguments: argparse.Namespace) -> None:
         arguments.year,
         arguments.month,
         arguments.allow_missing,
+        Database.configured(spark) if arguments.jdbc else None,
     )
     for (feed, month), action in summary.actions.items():
         print(f"{feed} {month:%Y-%m}: {action}")
@@ -166,9 +170,9 @@ def verify(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Append the gzip files that have landed since the last call to streamed raw tables."""
+    """Append the files that have landed since the last call to streamed raw tables."""
     landing, outputs = Landing(spark, arguments.landing), Outputs(arguments.output)
-    tables = [raw_table(landing, feed, outputs.streamed(feed.name)) for feed in FEEDS]
+    tables = [RawTable(landing, feed, outputs.streamed(feed.name)) for feed in FEEDS]
     catch_up(tables)
     for table in tables:
         print(f"{table.folder} holds {table.read().count()} rows")
@@ -197,13 +201,18 @@ def build_star_model(spark: SparkSession, arguments: argparse.Namespace) -> None
 
 def export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Copy the stored revenue report to the database that spark.cabledger.jdbc.url names."""
-    database = Database.configured(spark)
-    database.replace(arguments.table, spark.read.parquet(Outputs(arguments.output).revenue_zones))
-    print(f"{arguments.table} holds {database.read(arguments.table).count()} rows")
+    report = Outputs(arguments.output).revenue_zones
+    audit = export_report(Database.configured(spark), report, arguments.table)
+    if not audit.balanced:
+        raise SystemExit(f"{arguments.table} does not hold the report: {audit}")
+    print(f"{arguments.table} holds {audit.loaded_rows} rows")
 
 
 def ask_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Answer a SQL question about the archived trips."""
+    """Answer SQL about trips_data, and the last run's fact_trip, zone_lookup and revenue_zones."""
+    for view, folder in Outputs(arguments.output).views.items():
+        if Storage(spark).exists(folder):
+            spark.read.parquet(folder).createOrReplaceTempView(view)
     _hand_over(explore.ask(_archive(spark, arguments).trips(), arguments.sql), arguments)
 
 

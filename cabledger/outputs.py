@@ -49,6 +49,12 @@ class Outputs:
         """The fact table and the dimensions of the dashboard."""
         return f"{self.root}/star"
 
+    @property
+    def views(self) -> dict[str, str]:
+        """The folders that SQL questions can name beside the trips."""
+        names = ("fact_trip", "zone_lookup", "revenue_zones", "revenue")
+        return {name: getattr(self, name) for name in names}
+
     def streamed(self, name: str) -> str:
         """A table that a streaming job keeps current, with that job's checkpoint."""
         return f"{self.root}/stream/{name}"

@@ -14,8 +14,9 @@ from cabledger.operators.revenue import revenue_by_zone_name
 from cabledger.operators.zones import trip_fact
 from cabledger.outputs import Outputs
 from cabledger.session import together
+from cabledger.sinks.database import Database
 from cabledger.sinks.folders import overwrite_folder
-from cabledger.sinks.warehouse import LoadAudit, publish_report
+from cabledger.sinks.warehouse import LoadAudit, export_report, publish_report
 from cabledger.sources.archive import RawArchive
 from cabledger.sources.landing import Landing
 from cabledger.sources.trip_csv import read_trip_csv
@@ -45,6 +46,7 @@ def run_monthly_batch(
     year: int,
     month: int,
     allow_missing: bool = False,
+    database: Database | None = None,
 ) -> RunSummary:
     """Load the ``n_month`` months that end with ``year``-``month`` and publish their revenue.
 
@@ -52,6 +54,9 @@ def run_monthly_batch(
     archive is overwritten. So a run can be repeated, or restarted after a stop at any point, and
     ends with the same rows. If a file of the window has not landed, the run fails before it writes
     anything, unless ``allow_missing`` lets it go on with what there is.
+
+    ``table`` lies in ``database`` if one is given, and else in the session's catalog. Either way,
+    its rows and revenue are checked against the report.
     """
     months = month_window(n_month, year, month)
     landing = Landing(spark, landing_dir)
@@ -70,7 +75,10 @@ def run_monthly_batch(
     fact = overwrite_folder(trip_fact(archive.trips(months), lookup), outputs.fact_trip)
     overwrite_folder(revenue_by_zone_name(fact), outputs.revenue_zones)
 
-    audit = publish_report(spark, outputs.revenue_zones, table, outputs.warehouse(table))
+    if database:
+        audit = export_report(database, outputs.revenue_zones, table)
+    else:
+        audit = publish_report(spark, outputs.revenue_zones, table, outputs.warehouse(table))
     if not audit.balanced:
         raise RuntimeError(f"{table} does not hold the report that was published: {audit}")
     log.info("published %d rows to %s", audit.loaded_rows, table)

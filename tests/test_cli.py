@@ -10,7 +10,7 @@ from cabledger.cli import build_parser, main
 from cabledger.feeds import GREEN
 from cabledger.months import month_window
 from cabledger.session import temporary_settings
-from cabledger.sinks.database import URL_SETTING
+from cabledger.sinks.database import URL_SETTING, Database
 from cabledger.sinks.warehouse import unique_table_name
 from tests.support.landing import correct_in_place, land
 from tests.support.rows import month, trip
@@ -41,6 +41,8 @@ def test_the_commands_work_on_each_others_outputs(spark, cabledger, folder):
     assert "holds 2 rows" in cabledger(f"backfill --landing {landing.root} {output} --year 2020")
     assert "yellow: compacted 0 months" in cabledger(f"compact {output}")
     assert "|12 " in cabledger(f"ask {output} 'SELECT count(*) FROM trips_data'")
+    for view, rows in {"fact_trip": 8, "zone_lookup": 9, "revenue_zones": 4}.items():
+        assert f"|{rows} " in cabledger(f"ask {output} 'SELECT count(*) FROM {view}'")
     report = cabledger(f"report --landing {landing.root} {output} --year 2020 --month 12")
     assert (report.count("Harbour"), report.count("not archived")) == (2, 10)
     assert "holds 4 clean trips" in cabledger(f"clean {output}")
@@ -48,6 +50,8 @@ def test_the_commands_work_on_each_others_outputs(spark, cabledger, folder):
     assert "|unknown_dropoff|999 " in cabledger(f"query zone_join_loss --data {folder}/out")
     with temporary_settings(spark, {URL_SETTING: f"jdbc:derby:memory:{table};create=true"}):
         assert "report holds 4 rows" in cabledger(f"export {output} --table report")
+        cabledger(f"run --landing {landing.root} {output} --year 2021 --month 1 --n-month 1 --jdbc")
+        assert Database.configured(spark).read("revenue_zones").count() == 2
 
 
 def test_the_checks_fail_on_files_that_are_absent_damaged_or_changed(spark, cabledger, folder):
