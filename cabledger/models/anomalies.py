@@ -4,14 +4,12 @@ Each signal compares one value of a trip with that of similar trips, on a logari
 robust standard deviations, so the faults to be found do not distort the norms they are measured by.
 """
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import trip_seconds
-from cabledger.functions.literals import literal_table
-from cabledger.operators.joins import broadcast_if_small
+from cabledger.functions.hashing import fingerprint
+from cabledger.operators.joins import broadcast_if_small, lookup_table
 from cabledger.operators.order_statistics import at_fraction, order_statistics, value_counts
 from cabledger.operators.zones import ROUTE
 from cabledger.storage import materialize
@@ -22,8 +20,8 @@ STEPS_PER_LOG_UNIT = 50
 MIN_SPREAD_STEPS = 5
 MIN_PEERS = 8
 IQR_PER_STANDARD_DEVIATION = 1.349
-# Scores have two decimals and this ceiling, so ranking needs a table of at most 100,001 counts.
-MAX_SCORE = 1000
+# Scores are ranked within bands of 0.1%, of which there are some ten thousand at most.
+BANDS_PER_LOG_UNIT = 1000
 
 
 def learn_norms(trips: DataFrame) -> DataFrame:
@@ -54,7 +52,8 @@ def with_anomaly_scores(trips: DataFrame, norms: DataFrame) -> DataFrame:
     """Add each signal's signed deviation, their joint ``anomaly_score``, and the ``main_signal``.
 
     ``norms`` is the stored result of :func:`learn_norms`. A signal that a trip's nulls hide is null
-    and adds nothing to the score.
+    and adds nothing to the score. A negative fare marks a reversal and no fault: it is scored by
+    its size, and flagged as ``is_reversal``.
     """
     overall = {row.signal: row for row in norms.where("peers IS NULL").collect()}
     scored = trips
@@ -75,20 +74,33 @@ def with_anomaly_scores(trips: DataFrame, norms: DataFrame) -> DataFrame:
     if_strongest = (F.when(F.abs(name) == strongest, name) for name in SIGNALS)
     return scored.withColumns(
         {
-            "anomaly_score": F.rint(F.least(length, F.lit(MAX_SCORE)) * 100) / 100,
+            "anomaly_score": length,
             "main_signal": F.coalesce(*if_strongest),
+            "is_reversal": (F.col("fare_amount") < 0).eqNullSafe(True),
         }
     )
 
 
 def with_anomaly_rank(scored: DataFrame) -> DataFrame:
-    """Add ``anomaly_rank``, 1 plus the number of trips with a higher score, without a sort."""
-    counts = sorted(scored.groupBy("anomaly_score").count().collect(), reverse=True)
-    first_ranks = accumulate((trips for _, trips in counts), initial=1)
-    ranks = literal_table(
-        scored.sparkSession,
-        {"anomaly_score": "double", "anomaly_rank": "bigint"},
-        [(score, rank) for (score, _), rank in zip(counts, first_ranks)],
+    """Add ``anomaly_rank``, 1 plus the number of trips with a higher score.
+
+    Equal scores are counted first. Each is then ranked within its band, after the trips of all
+    higher bands, so no task sorts more than one band.
+    """
+    scored = materialize(scored, "anomaly-scores")
+    band = F.floor(F.log1p("anomaly_score") * BANDS_PER_LOG_UNIT).alias("band")
+
+    def above(window: WindowSpec) -> Column:
+        return F.sum("count").over(window) - F.col("count")
+
+    bands = scored.groupBy(band).count()
+    bands = bands.select("band", above(Window.orderBy(F.desc("band"))).alias("in_higher_bands"))
+    in_band = above(Window.partitionBy("band").orderBy(F.desc("anomaly_score")))
+    ranks = (
+        scored.groupBy("anomaly_score", band)
+        .count()
+        .join(lookup_table(bands, "score-bands"), "band")
+        .select("anomaly_score", (1 + F.col("in_higher_bands") + in_band).alias("anomaly_rank"))
     )
     return scored.join(ranks, "anomaly_score", "left")
 
@@ -97,10 +109,11 @@ def _signals() -> dict[str, tuple[Column, Column]]:
     """Each signal's key of similar trips, and the value that is compared among them."""
     distance = _log_steps(F.col("trip_distance"))
     distance_band = F.floor(distance / 10)
+    tariff = fingerprint(["service_type", "ratecodeid"])
     comparisons = (
-        (F.xxhash64(*ROUTE), distance),
+        (fingerprint(ROUTE), distance),
         (F.xxhash64(distance_band), _log_steps(trip_seconds())),
-        (F.xxhash64("service_type", "ratecodeid", distance_band), _log_steps(F.col("fare_amount"))),
+        (F.xxhash64(tariff, distance_band), _log_steps(F.abs("fare_amount"))),
     )
     return dict(zip(SIGNALS, comparisons))
 

@@ -103,6 +103,7 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "ratecodeid",
         "trip_distance",
         "fare_amount",
+        "is_reversal",
         *anomalies.SIGNALS,
         "anomaly_score",
         "main_signal",

@@ -1,12 +1,15 @@
 """The metered tariff, recovered from trips by least squares."""
 
+from fractions import Fraction
 from itertools import combinations_with_replacement
+from math import sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import MINUTE, has_plausible_duration, trip_seconds
-from cabledger.functions.money import has_plausible_distance, hundredths, units
+from cabledger.functions.literals import literal_table
+from cabledger.functions.money import has_plausible_distance, hundredths
 
 METERED_RATE = 1
 MAX_METERED_FARE = 500
@@ -14,14 +17,15 @@ MAX_METERED_FARE = 500
 # Distance in hundredths of a mile, time in seconds and fare in cents: all whole numbers.
 VARIABLES = ("d", "t", "f")
 PRODUCTS = {a + b: (a, b) for a, b in combinations_with_replacement(VARIABLES, 2)}
+PRICES = ("base_fare", "per_mile", "per_minute", "rmse")
 
 
 def fit_tariffs(trips: DataFrame) -> DataFrame:
     """Base fare, price per mile and price per minute for each service and file year.
 
-    One pass gathers exact sums of products, and the normal equations are solved from those. The
-    prices and ``rmse`` are null where distance and time do not vary independently, since many
-    tariffs then fit equally well.
+    One pass gathers exact sums of products, a row per service and year, and the normal equations
+    are solved from those in whole numbers of any size. The prices and ``rmse`` are null just where
+    distance and time do not vary independently, since many tariffs then fit equally well.
     """
     metered = trips.where(
         (F.col("ratecodeid") == METERED_RATE)
@@ -36,27 +40,29 @@ def fit_tariffs(trips: DataFrame) -> DataFrame:
         trip_seconds().alias("t"),
         hundredths("fare_amount").cast("long").alias("f"),
     )
+    fits = [
+        (sums.service_type, sums.file_year, int(sums.trips), *solve_tariff(sums))
+        for sums in _exact_sums(metered).collect()
+    ]
+    columns = {"service_type": "string", "file_year": "int", "trips": "bigint"}
+    return literal_table(trips.sparkSession, columns | dict.fromkeys(PRICES, "double"), fits)
+
+
+def solve_tariff(sums: Row) -> tuple[float | None, ...]:
+    """The ``PRICES`` from the number of ``trips`` and the sums of their variables and products."""
+    trips, total = int(sums["trips"]), {name: int(sums[name]) for name in (*VARIABLES, *PRODUCTS)}
     # Each covariance times the square of the number of trips, which keeps it a whole number.
-    spreads = {name: F.expr(f"trips * {name} - {a} * {b}") for name, (a, b) in PRODUCTS.items()}
-    determinant = _cross_difference("dd", "tt", "dt", "dt")
-    slopes = {
-        "per_d": F.try_divide(_cross_difference("df", "tt", "tf", "dt"), determinant),
-        "per_t": F.try_divide(_cross_difference("tf", "dd", "df", "dt"), determinant),
-    }
-    return (
-        _exact_sums(metered)
-        .withColumns(spreads)
-        .withColumns(slopes)
-        .select(
-            "service_type",
-            "file_year",
-            F.col("trips").cast("long").alias("trips"),
-            units(F.expr("(f - per_d * d - per_t * t) / trips")).alias("base_fare"),
-            F.col("per_d").alias("per_mile"),
-            units(F.col("per_t") * MINUTE).alias("per_minute"),
-            units(F.expr("sqrt(abs(ff - per_d * df - per_t * tf)) / trips")).alias("rmse"),
-        )
+    dd, dt, df, tt, tf, ff = (
+        trips * total[name] - total[a] * total[b] for name, (a, b) in PRODUCTS.items()
     )
+    determinant = dd * tt - dt * dt
+    if not determinant:
+        return (None,) * len(PRICES)
+    per_d = Fraction(df * tt - tf * dt, determinant)
+    per_t = Fraction(tf * dd - df * dt, determinant)
+    base_cents = (total["f"] - per_d * total["d"] - per_t * total["t"]) / trips
+    error_cents = sqrt(ff - per_d * df - per_t * tf) / trips
+    return float(base_cents / 100), float(per_d), float(per_t * MINUTE / 100), error_cents / 100
 
 
 def _exact_sums(metered: DataFrame) -> DataFrame:
@@ -70,11 +76,3 @@ def _exact_sums(metered: DataFrame) -> DataFrame:
         .groupBy("service_type", "file_year")
         .agg(*(F.expr(f"sum(CAST({name} AS decimal(28))) AS {name}") for name in terms))
     )
-
-
-def _cross_difference(a: str, b: str, c: str, d: str) -> Column:
-    """``a * b - c * d``: exact if it fits a decimal, else in doubles whose noise counts as 0."""
-    exact = f"double(try_subtract(try_multiply({a}, {b}), try_multiply({c}, {d})))"
-    left, right = f"double({a}) * double({b})", f"double({c}) * double({d})"
-    inexact = f"if(abs({left} - {right}) > 1e-14 * abs({left}), {left} - {right}, 0)"
-    return F.expr(f"coalesce({exact}, {inexact})")

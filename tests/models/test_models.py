@@ -1,5 +1,6 @@
 """Models are judged on trips that they did not learn from, or against a dense computation."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import product
 from random import Random
@@ -7,10 +8,12 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from cabledger.models import anomalies, duration, forecast, payment, queries, tariff, tipping
 from cabledger.models.zone_profiles import cluster_profiles, hourly_profiles
+from cabledger.operators.unify import stack
 from cabledger.sinks.folders import overwrite_folder
 from cabledger.sources.tables import Tables
 from tests.support.compare import ask_duckdb, bag
@@ -80,6 +83,16 @@ def test_a_tariff_is_exact_if_it_can_be_and_null_if_it_is_not_unique(spark):
     assert yellow == pytest.approx((4, 2.5, 2, 0.5, 0), abs=1e-6)
 
 
+def test_one_trip_off_the_line_makes_a_tariff_unique_among_any_number():
+    rides = {(100, 300): 10**18, (700, 2100): 10**18, (100, 360): 1}
+    sums = Counter()
+    for (distance, seconds), copies in rides.items():
+        values = {"d": distance, "t": seconds, "f": 250 + 2 * distance + seconds, "trips": 1}
+        values |= {name: values[a] * values[b] for name, (a, b) in tariff.PRODUCTS.items()}
+        sums.update({name: copies * value for name, value in values.items()})
+    assert tariff.solve_tariff(Row(**sums)) == (2.5, 2, 0.6, 0)
+
+
 @pytest.mark.parametrize("data", ALL_DATA)
 def test_every_later_trip_gets_a_positive_duration(result, figure, data):
     rows = result("trip_duration_model", data)
@@ -221,3 +234,21 @@ def test_planted_faults_rank_first_with_the_signal_that_shows_them(spark, folder
     ranked = anomalies.with_anomaly_rank(anomalies.with_anomaly_scores(trips, norms))
     top = ranked.where(F.col("anomaly_rank") <= 3).select("store_and_fwd_flag", "main_signal")
     assert set(bag(top)) == {(signal, signal) for signal in faulty}
+
+
+def test_faults_planted_among_the_sample_trips_reach_the_top_and_reversals_do_not(
+    spark, data_dirs, folder
+):
+    given = Tables(spark, data_dirs["medium"]).trips()
+    sound = given.where("ratecodeid = 1 AND fare_amount > 0 AND trip_distance BETWEEN 1 AND 20")
+    sound = sound.orderBy(F.xxhash64(*given.columns)).limit(30).withColumn("vendorid", F.lit(99))
+    faults = {"fare_amount": "fare_amount * 4", "trip_distance": "trip_distance * 10"}
+    planted = [sound.withColumn(column, F.expr(faulty)) for column, faulty in faults.items()]
+    trips = stack([given, *planted])
+    norms = overwrite_folder(anomalies.learn_norms(trips), folder)
+
+    ranked = anomalies.with_anomaly_rank(anomalies.with_anomaly_scores(trips, norms))
+    top = ranked.where(F.col("anomaly_rank") <= trips.count() / 100).collect()
+    assert sum(row.vendorid == 99 for row in top) >= 48
+    assert sum(row.is_reversal for row in top) < len(top) / 20
+    assert ranked.where("is_reversal").count() == given.where("fare_amount < 0").count() > 0
