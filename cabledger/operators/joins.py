@@ -1,6 +1,7 @@
-"""Join helpers: a broadcast behind a size check, and keys in which null equals null."""
+"""Join helpers: a broadcast behind a size check, a Bloom filter, and null-safe keys."""
 
 from collections.abc import Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from cabledger.storage import Storage, materialize
 
 BROADCAST_LIMIT_SETTING = "spark.cabledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+FILTER_WORDS = 2**20
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -38,14 +40,28 @@ def lookup_table(summary: DataFrame, label: str) -> DataFrame:
     return broadcast_if_small(materialize(summary, label))
 
 
-def with_key_among(rows: DataFrame, key: Column, wanted: DataFrame, label: str) -> DataFrame:
-    """The rows whose ``key`` occurs in the only column of ``wanted``.
+def with_hash_maybe_among(rows: DataFrame, hashed: Column, wanted: DataFrame) -> DataFrame:
+    """The rows whose 64-bit hash occurs in the only column of ``wanted``, and a few others.
 
-    With a hash for a key, this picks the few candidates out of many wide rows before those are
-    compared exactly. A collision lets a needless row through, and never loses one.
+    This picks the candidates out of many wide rows at the scan, before they are compared exactly.
+    The hashes are held in a Bloom filter of at most ``FILTER_WORDS`` words, so it can always be
+    broadcast. Beyond some ten million hashes it lets ever more needless rows through, but it never
+    loses one and never shuffles any.
     """
-    keys = lookup_table(wanted.toDF("_wanted"), label)
-    return rows.join(keys, key == F.col("_wanted"), "left_semi")
+
+    def word_of(value: Column) -> Column:
+        return value.bitwiseAND(FILTER_WORDS - 1)
+
+    def bits_of(value: Column) -> Column:
+        places = (F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return reduce(lambda some, other: some.bitwiseOR(other), bits)
+
+    words = wanted.groupBy(word_of(wanted[0]).alias("_word")).agg(
+        F.bit_or(bits_of(wanted[0])).alias("_bits")
+    )
+    all_set = bits_of(hashed).bitwiseAND(F.bitwise_not("_bits")) == 0
+    return rows.join(F.broadcast(words), (word_of(hashed) == F.col("_word")) & all_set, "left_semi")
 
 
 def join_null_safe(

@@ -7,7 +7,7 @@ from cabledger.feeds import COMMON_COLUMNS
 from cabledger.functions.clock import from_seconds, month_start, to_seconds
 from cabledger.functions.money import hundredths, units
 from cabledger.operators.components import connected_components
-from cabledger.operators.joins import join_null_safe, with_key_among
+from cabledger.operators.joins import join_null_safe, with_hash_maybe_among
 from cabledger.operators.zones import ROUTE
 from cabledger.storage import materialize
 
@@ -26,7 +26,7 @@ def find_duplicates(trips: DataFrame) -> DataFrame:
     """
     key = F.xxhash64(*TRIP_KEY)
     repeated = trips.groupBy(key).count().where("count > 1").drop("count")
-    candidates = with_key_among(trips, key, repeated, "repeated-keys")
+    candidates = with_hash_maybe_among(trips, key, repeated)
     versions = candidates.groupBy("service_type", *COMMON_COLUMNS).agg(
         F.count("*").alias("copies"),
         F.min("file_month").alias("first_file_month"),
@@ -50,21 +50,22 @@ def measure_overstatement(trips: DataFrame) -> DataFrame:
     Rows with one service, vendor, route and pair of times are versions of one charge, or of one
     reversal if their total is negative. The version from the latest file settles it; within a file
     the greatest total does, since tips are added afterwards. Rows without a pickup time or a total
-    cannot be told apart and are left out.
+    cannot be told apart, so each of them counts as settled.
     """
     cents = hundredths("total_amount")
     settled = F.max(F.struct("file_month", cents.alias("cents")))["cents"]
+    is_known = F.isnotnull("pickup_datetime") & F.isnotnull("is_reversal")
     return (
-        trips.dropna(subset=["pickup_datetime", "total_amount"])
-        .groupBy(*TRIP_KEY, "dropoff_datetime", F.col("total_amount") < 0)
+        trips.groupBy(*TRIP_KEY, "dropoff_datetime", F.expr("total_amount < 0 AS is_reversal"))
         .agg(F.count("*").alias("rows"), F.sum(cents).alias("reported"), settled.alias("settled"))
+        .withColumn("settled", F.when(is_known, F.col("settled")).otherwise(F.col("reported")))
         .groupBy("service_type", month_start("pickup_datetime").alias("revenue_month"))
         .agg(
             F.sum("rows").alias("reported_rows"),
-            F.count("*").alias("settled_rows"),
+            F.sum(F.when(is_known, 1).otherwise(F.col("rows"))).alias("settled_rows"),
             units(F.sum("reported")).alias("reported_total"),
             units(F.sum("settled")).alias("settled_total"),
-            units(F.sum("reported") - F.sum("settled")).alias("overstatement"),
+            units(F.zeroifnull(F.sum("reported") - F.sum("settled"))).alias("overstatement"),
         )
     )
 
@@ -122,7 +123,7 @@ def _without_loners(points: DataFrame, side: int) -> DataFrame:
         .where("is_crowded")
         .select("tile")
     )
-    return with_key_among(points, tile(0), crowded, "crowded-tiles")
+    return with_hash_maybe_among(points, tile(0), crowded)
 
 
 def _numbered_cells(points: DataFrame, side: int) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.money import hundredths, units
-from cabledger.operators.joins import lookup_table, with_key_among
+from cabledger.operators.joins import lookup_table, with_hash_maybe_among
 from cabledger.operators.order_statistics import at_fraction, value_counts, wide_order_statistics
 from cabledger.operators.zones import ROUTE
 from cabledger.storage import materialize
@@ -51,14 +51,14 @@ def net_reversals(trips: DataFrame) -> DataFrame:
 
     There is one row per trip and amount with a reversal; ``orphans`` are reversals that cancel
     nothing. Records of a group are interchangeable, so counting replaces pairing. Reversals are
-    rare, so charges are first narrowed to those that share a fingerprint with one.
+    rare, so charges are first narrowed to those that may share a fingerprint with one.
     """
     records = trips.where("total_amount != 0").withColumn("amount", F.abs("total_amount"))
     key = F.xxhash64(*CHARGE_KEY)
-    reversed_keys = records.where("total_amount < 0").select(key).distinct()
+    reversed_keys = records.where("total_amount < 0").select(key)
     cancelled = F.least("charges", "reversals")
     return (
-        with_key_among(records, key, reversed_keys, "reversed-keys")
+        with_hash_maybe_among(records, key, reversed_keys)
         .groupBy(*CHARGE_KEY)
         .agg(
             F.count_if(F.col("total_amount") > 0).alias("charges"),

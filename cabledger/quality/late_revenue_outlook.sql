@@ -28,12 +28,18 @@ rates AS (
     FROM later
     WHERE is_delivered
     GROUP BY service_type, delay
+),
+forecast AS (
+    SELECT service_type, month, count(*) FILTER (NOT is_delivered) AS files_awaited,
+           coalesce(sum(on_time * rate) FILTER (NOT is_delivered), 0)::DOUBLE AS expected_late_total
+    FROM later
+    LEFT JOIN rates USING (service_type, delay)
+    GROUP BY service_type, month
 )
 SELECT service_type, month::TIMESTAMP AS revenue_month,
-       max(on_time)::DOUBLE AS on_time_total,
-       sum(late)::DOUBLE AS late_total,
-       count(*) FILTER (NOT is_delivered) AS files_awaited,
-       coalesce(sum(on_time * rate) FILTER (NOT is_delivered), 0)::DOUBLE AS expected_late_total
-FROM later
-LEFT JOIN rates USING (service_type, delay)
-GROUP BY service_type, month
+       coalesce(sum(total) FILTER (month IS NULL OR file_month <= month), 0)::DOUBLE AS on_time_total,
+       coalesce(sum(total) FILTER (file_month > month), 0)::DOUBLE AS late_total,
+       files_awaited, expected_late_total
+FROM filed
+FULL JOIN forecast USING (service_type, month)
+GROUP BY ALL

@@ -75,8 +75,8 @@ def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each month's revenue is counted again by copies and superseded versions."""
-    return duplicates.measure_overstatement(Tables(spark, data_dir).trips())
+    """How much reported revenue each month counts again for copies and superseded versions."""
+    return duplicates.measure_overstatement(Tables(spark, data_dir).zoned_trips())
 
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

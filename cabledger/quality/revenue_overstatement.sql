@@ -5,9 +5,8 @@ WITH records AS (
                PARTITION BY service_type, vendorid, pickup_datetime, dropoff_datetime,
                             pulocationid, dolocationid, total_amount < 0
                ORDER BY file_month DESC, total_amount DESC
-           ) = 1 AS is_settled
-    FROM trips
-    WHERE pickup_datetime IS NOT NULL AND total_amount IS NOT NULL
+           ) = 1 OR pickup_datetime IS NULL OR total_amount IS NULL AS is_settled
+    FROM zoned_trips
 )
 SELECT service_type, revenue_month,
        count(*) AS reported_rows,

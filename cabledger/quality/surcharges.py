@@ -23,42 +23,51 @@ OCCASION = [
     "pickup_service_zone",
     "dropoff_service_zone",
 ]
+# What stands in for an occasion with too few trips. Its trips need not be charged alike, so far
+# more than half of them must agree.
+WIDER_OCCASION = ["service_type", "revenue_month", "ratecodeid"]
+WIDER_AGREEMENT_PERCENT = 90
 
 
 def audit_surcharges(zoned: DataFrame, min_trips: int = 5) -> DataFrame:
     """Per service, vendor, month and surcharge, the trips charged more or less than is usual.
 
-    An amount is usual if more than half of at least ``min_trips`` like trips carry it; where none
-    does, the trips are not judged. Only trips with a pickup time and a positive fare count, and a
-    null surcharge is no evidence. The trips are read once, into counts per occasion and amount.
+    An amount is usual if more than half of at least ``min_trips`` like trips carry it, or failing
+    that, nearly all trips of the month at the same rate. Where none is, trips count as
+    ``unjudged_trips``. Only trips with a pickup time and a positive fare count, and a null
+    surcharge is no evidence. The trips are read once, into counts per occasion and amount.
     """
-    counts = materialize(_charge_counts(zoned), "surcharge-counts")
-    rule = [*OCCASION, "surcharge"]
-    usual = (
-        counts.groupBy(*rule, "cents")
-        .agg(F.sum("trips").alias("trips"))
-        .groupBy(rule)
-        .agg(
-            F.max_by("cents", "trips").alias("usual"),
-            F.expr(f"sum(trips) >= {min_trips} AND max(trips) * 2 > sum(trips) AS is_clear"),
-        )
-        .where("is_clear")
-    )
-    excess = F.col("cents") - F.col("usual")
+    judged = counts = materialize(_charge_counts(zoned), "surcharge-counts")
+    for name, occasion, percent in (
+        ("close", OCCASION, 50),
+        ("wider", WIDER_OCCASION, WIDER_AGREEMENT_PERCENT),
+    ):
+        rule = [*occasion, "surcharge"]
+        usual = _usual_amounts(counts, rule, min_trips, percent).withColumnRenamed("usual", name)
+        judged = join_null_safe(judged, usual, rule, "left")
+    excess = F.col("cents") - F.coalesce("close", "wider")
 
     def summed(per_trip: Column) -> Column:
-        return F.sum(per_trip * F.col("trips"))
+        return F.zeroifnull(F.sum(per_trip * F.col("trips")))
+
+    return judged.groupBy("service_type", "vendorid", "revenue_month", "surcharge").agg(
+        summed(excess.isNotNull().cast("int")).alias("judged_trips"),
+        summed(excess.isNull().cast("int")).alias("unjudged_trips"),
+        summed((excess > 0).cast("int")).alias("overcharged_trips"),
+        summed((excess < 0).cast("int")).alias("undercharged_trips"),
+        units(summed(F.greatest(excess, F.lit(0)))).alias("overcharged_amount"),
+        units(summed(F.abs(F.least(excess, F.lit(0))))).alias("undercharged_amount"),
+    )
+
 
+def _usual_amounts(counts: DataFrame, rule: list[str], min_trips: int, percent: int) -> DataFrame:
+    """For each group of enough trips, the amount that over ``percent`` of them carry, if any."""
+    is_clear = f"sum(trips) >= {min_trips} AND max(trips) * 100 > sum(trips) * {percent}"
     return (
-        join_null_safe(counts, usual, rule)
-        .groupBy("service_type", "vendorid", "revenue_month", "surcharge")
-        .agg(
-            F.sum("trips").alias("judged_trips"),
-            summed((excess > 0).cast("int")).alias("overcharged_trips"),
-            summed((excess < 0).cast("int")).alias("undercharged_trips"),
-            units(summed(F.greatest(excess, F.lit(0)))).alias("overcharged_amount"),
-            units(summed(F.abs(F.least(excess, F.lit(0))))).alias("undercharged_amount"),
-        )
+        counts.groupBy(*rule, "cents")
+        .agg(F.sum("trips").alias("trips"))
+        .groupBy(rule)
+        .agg(F.when(F.expr(is_clear), F.max_by("cents", "trips")).alias("usual"))
     )
 
 

@@ -26,11 +26,15 @@ def late_arrivals(trips: DataFrame) -> DataFrame:
 
 
 def forecast_late_revenue(trips: DataFrame, horizon: int = 12) -> DataFrame:
-    """For each delivered month, its revenue so far and what later files can be expected to add.
+    """For each pickup month, all its revenue so far and what later files can be expected to add.
+
+    Revenue is late if a later month's file brought it, however much later, and otherwise on time.
+    Trips without a pickup time form a month of their own.
 
     The file that comes ``delay`` months later adds a share of a month's on-time revenue. That share
     is measured on the months whose later file is there, and applied to those still waiting for it,
-    up to ``horizon`` months. An absent file counts as awaited, not as one that added nothing.
+    up to ``horizon`` months. An absent file counts as awaited, not as one that added nothing. A
+    month whose own file is absent gives nothing to forecast from, and has nulls there.
     """
     filed = materialize(
         trips.groupBy(*FILE_KEY, months_late().alias("delay")).agg(
@@ -50,16 +54,24 @@ def forecast_late_revenue(trips: DataFrame, horizon: int = 12) -> DataFrame:
     same_delay = Window.partitionBy("service_type", "delay")
     base = F.sum(F.when(~is_awaited, F.col("on_time"))).over(same_delay)
     share = F.when(is_awaited & (base > 0), F.sum("cents").over(same_delay) / base)
-    return (
+    forecast = (
         later_files.withColumn("expected", F.col("on_time") * share)
-        .groupBy("service_type", F.col("month").cast("timestamp_ntz").alias("revenue_month"))
+        .groupBy("service_type", "month")
         .agg(
-            units(F.max("on_time")).alias("on_time_total"),
-            units(F.zeroifnull(F.sum("cents"))).alias("late_total"),
             F.count_if(is_awaited).alias("files_awaited"),
             units(F.zeroifnull(F.sum("expected"))).alias("expected_late_total"),
         )
     )
+    received = filed.groupBy("service_type", F.expr("add_months(file_month, -delay) AS month")).agg(
+        units(F.expr("zeroifnull(sum(if(delay > 0, 0, cents)))")).alias("on_time_total"),
+        units(F.expr("zeroifnull(sum(if(delay > 0, cents, 0)))")).alias("late_total"),
+    )
+    return (
+        received.join(forecast, ["service_type", "month"], "full")
+        .fillna(0, ["on_time_total", "late_total"])
+        .withColumn("month", F.col("month").cast("timestamp_ntz"))
+        .withColumnRenamed("month", "revenue_month")
+    )
 
 
 def reporting_gaps(trips: DataFrame) -> DataFrame:
