@@ -117,4 +117,4 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploration_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of 1,000 trips from each monthly file."""
-    return sampling.sample_files(Tables(spark, data_dir).trips())
+    return sampling.sample_files(Tables(spark, data_dir).positioned_trips())

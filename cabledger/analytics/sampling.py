@@ -1,59 +1,30 @@
 """A uniform sample of fixed size from each monthly file, the same on every run and cluster."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabledger.functions.hashing import fingerprint
 from cabledger.operators.joins import lookup_table
 from cabledger.operators.unify import FILE_KEY
 
-# Two hashes, so that different records do not share an identity even among trillions.
-IDENTITY = ["identity_high", "identity_low"]
-
 
 def sample_files(trips: DataFrame, size: int = 1000, seed: int = 0) -> DataFrame:
     """Draw ``size`` trips from each file without replacement, each with its ``weight`` in trips.
 
-    Every row runs a race with an exponentially distributed time, and the fastest of a file are
-    drawn. Times come from a hash of the record rather than from its position, so the layout of the
-    input does not matter. Copies of a record hash alike, so they are counted, and the times of
-    their first finishers are generated directly: with ``c`` copies still running, the next one
-    takes a further exponential time divided by ``c``. Only hashes are shuffled.
+    ``trips`` has a ``position`` that differs between rows, copies included, and the rows with the
+    least hashes of it are drawn. About twice as many pass a filter at the scan, and only those are
+    shuffled. That too few pass has a chance below 1e-40, and is an error.
     """
-    identified = trips.withColumns(
-        {name: fingerprint(trips.columns, 2 * seed + half) for half, name in enumerate(IDENTITY)}
-    )
     file_sizes = lookup_table(trips.groupBy(*FILE_KEY).agg(F.count("*").alias("n")), "file-sizes")
-    # About ``time * n`` rows finish by any time. That fewer than ``size`` do by this one has a
-    # chance below 1e-40.
-    expected_finishers = F.lit(2 * size + 200)
-    cutoff = F.when(F.col("n") > expected_finishers, -F.log1p(-expected_finishers / F.col("n")))
-    records = (
-        identified.groupBy(*FILE_KEY, *IDENTITY)
-        .agg(F.count("*").alias("copies"))
-        .join(file_sizes, list(FILE_KEY))
-        .where(cutoff.isNull() | (_time_to_next_finish(F.lit(0).cast("long")) <= cutoff))
-    )
-    finished = F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(size)) - 1))
-    in_record = Window.partitionBy(*FILE_KEY, *IDENTITY).orderBy("finished")
-    in_file = Window.partitionBy(*FILE_KEY).orderBy("time", *IDENTITY)
-    drawn = (
-        records.withColumn("finished", finished)
-        .withColumn("time", F.sum(_time_to_next_finish(F.col("finished"))).over(in_record))
-        .withColumn("place", F.row_number().over(in_file))
-        .where(F.col("place") <= size)
-        .groupBy(*IDENTITY, (F.col("n") / F.least("n", F.lit(size))).alias("weight"))
-        .agg(F.count("*").alias("draws"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "position"), 11) / 2.0**53
+    file, wanted = Window.partitionBy(*FILE_KEY), F.least("n", F.lit(size))
+    weight = F.when(F.count("*").over(file) >= wanted, F.col("n") / wanted).otherwise(
+        F.raise_error("too few trips passed the filter; try another seed")
     )
+    place = F.row_number().over(file.orderBy(draw, "position"))
     return (
-        identified.join(lookup_table(drawn, "drawn-records"), IDENTITY)
-        .distinct()
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), "draws")))
-        .select(*trips.columns, "weight")
+        trips.join(file_sizes, list(FILE_KEY))
+        .where(draw * F.col("n") < 2 * size + 200)
+        .withColumns({"weight": weight, "place": place})
+        .where(F.col("place") <= size)
+        .select(*trips.drop("position").columns, "weight")
     )
-
-
-def _time_to_next_finish(finished: Column) -> Column:
-    """The time until one more copy of a record finishes, after ``finished`` of them have."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(*IDENTITY, finished), 11) + 1) / 2.0**53
-    return -F.log(uniform) / (F.col("copies") - finished)

@@ -22,20 +22,16 @@ def unify(read_feed: Callable[[Feed], DataFrame], own_columns: Sequence[str] = (
     """All rows of both feeds: the common columns, ``service_type`` and ``file_month``.
 
     ``read_feed`` gives a feed's rows with their ``file_month``, as a batch or as a stream. Columns
-    pair by name and repeats stay. ``own_columns`` names columns of a single feed to keep as well;
-    they are null for the other feed.
+    pair by name and repeats stay. ``own_columns`` names further columns to keep; they are null for
+    a feed that lacks them.
     """
-    return stack(
-        [
-            harmonise(feed, read_feed(feed)).selectExpr(
-                *COMMON_COLUMNS,
-                "service_type",
-                "file_month",
-                *(name for name in own_columns if name in feed.columns),
-            )
-            for feed in FEEDS
-        ]
-    )
+
+    def shaped(feed: Feed) -> DataFrame:
+        rows = harmonise(feed, read_feed(feed))
+        own = (name for name in own_columns if name in rows.columns)
+        return rows.selectExpr(*COMMON_COLUMNS, *FILE_KEY, *own)
+
+    return stack([shaped(feed) for feed in FEEDS])
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:

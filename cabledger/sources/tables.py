@@ -10,6 +10,7 @@ and it has the zone lookup but none of the other tables.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabledger.feeds import FEEDS, LOOKUP_COLUMNS, YELLOW, Feed, ddl
 from cabledger.operators.unify import unify
@@ -39,6 +40,17 @@ class Tables:
         """Both feeds in one shape; see :func:`cabledger.operators.unify.unify`."""
         return unify(self.feed, own_columns)
 
+    def positioned_trips(self) -> DataFrame:
+        """The trips with ``position``, a hash of where in the data folder each row is stored."""
+
+        def positioned(feed: Feed) -> DataFrame:
+            rows = self.feed(feed)
+            in_folder = F.substring_index("_metadata.file_path", f"/{feed.name}", -1)
+            position = F.xxhash64(F.lit(feed.name), in_folder, "_metadata.row_index")
+            return rows.withColumn("position", position if rows.inputFiles() else F.lit(0))
+
+        return unify(positioned, ["position"])
+
     def zoned_trips(self) -> DataFrame:
         """The trips between known zones, with the names of both ends."""
         return with_zones(self.trips(), self.zone_lookup())

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from cabledger.analytics import queries, sketches
 from cabledger.analytics.sampling import sample_files
+from cabledger.feeds import TRIP_COLUMNS
 from cabledger.sources.tables import Tables
 from tests.support.compare import ask_duckdb, bag
-from tests.support.rows import trip, trips_frame
+from tests.support.rows import frame, trip
 
 
 @pytest.mark.parametrize("data", ["odd", "medium"])
@@ -63,18 +64,20 @@ def test_distinct_counts_are_within_five_percent_per_file_and_overall(spark, dat
 
 
 def test_a_sample_has_the_right_size_and_weight_and_only_rows_of_its_file(spark, data_dirs):
-    trips = Tables(spark, data_dirs["odd"]).trips()
+    trips = Tables(spark, data_dirs["odd"]).positioned_trips()
+    assert max(bag(trips.select("position")).values()) == 1
     sample = sample_files(trips, size=20)
     sizes = bag(trips.select("service_type", "file_month"))
 
-    assert bag(sample.drop("weight")) <= bag(trips)
+    assert bag(sample.drop("weight")) <= bag(trips.drop("position"))
     assert bag(sample.select("service_type", "file_month", "weight")) == {
         (*file, n / min(n, 20)): min(n, 20) for file, n in sizes.items()
     }
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark):
-    trips = trips_frame(spark, [trip(vendorid=n % 150) for n in range(300)])
+    rows = [trip(vendorid=n % 150, position=n) for n in range(300)]
+    trips = frame(spark, {**TRIP_COLUMNS, "position": "bigint"}, rows)
     sample = bag(sample_files(trips, size=30))
     assert bag(sample_files(trips.repartition(7), size=30)) == sample
     assert bag(sample_files(trips, size=30, seed=1)) != sample
@@ -85,6 +88,7 @@ def test_copies_of_a_record_are_each_as_likely_to_be_drawn_as_other_rows(spark):
     trips = spark.range(90_000).selectExpr(
         "'yellow' AS service_type",
         "DATE '2021-01-01' AS file_month",
+        "id AS position",
         "id % 3 AS kind",
         "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id DIV 15 ELSE id END AS record",
     )

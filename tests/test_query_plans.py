@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from cabledger.analytics.sampling import sample_files
 from cabledger.feeds import FEEDS
 from cabledger.operators import queries
+from cabledger.operators.joins import BROADCAST_LIMIT_SETTING
 from cabledger.operators.revenue import revenue_by_zone_name, revenue_without_fact
 from cabledger.operators.zones import trip_fact
-from cabledger.quality import deliveries
+from cabledger.quality import deliveries, duplicates, fares
+from cabledger.session import temporary_settings
 from cabledger.sources.tables import Tables
 from tests.support.compare import plan_of
 
@@ -61,5 +64,27 @@ def test_a_preview_does_not_sort_the_table(spark, data_dirs):
     assert "Sort" not in operators
 
 
+@pytest.mark.parametrize(
+    "audit", [duplicates.find_duplicates, duplicates.cluster_near_duplicates, fares.net_reversals]
+)
+def test_audits_of_copies_shuffle_only_combined_rows_at_any_size(spark, tables, audit, monkeypatch):
+    stored, store = [], duplicates.materialize
+    monkeypatch.setattr(
+        duplicates, "materialize", lambda rows, label: stored.append(rows) or store(rows, label)
+    )
+    never = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, never):
+        result = audit(tables.trips())
+        operators = operators_of([*stored, result][0])
+    feeding = {before for before, name in zip(operators, operators[1:]) if name == "Exchange"}
+    assert feeding and all(name.endswith("Aggregate") for name in feeding)
+
+
+def test_a_sample_is_filtered_before_its_only_shuffle(tables):
+    sample = sample_files(tables.positioned_trips())
+    assert operators_of(sample).count("Exchange") == 1
+    assert "< 2200" in plan_of(sample).split(") Exchange")[0]
+
+
 def test_reading_by_header_does_not_shuffle_lines(tables):
     assert "Exchange" not in operators_of(deliveries.read_by_header(tables.csv_lines()))
