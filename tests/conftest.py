@@ -1,6 +1,7 @@
 """The fixtures that all test modules share."""
 
 import os
+from collections import UserDict
 from collections.abc import Iterator
 
 import pytest
@@ -18,16 +19,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         yield session
 
 
+class DataDirs(UserDict):
+    """Data folders by name. Only a test that asks for sample data needs ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> str:
+        sample = {"small": "sf0.001", "medium": "sf0.01"}[name]
+        if "TEST_DATA_DIR" not in os.environ:
+            raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds {sample}")
+        return f"{os.environ['TEST_DATA_DIR']}/{sample}"
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Data folders by name: two sizes of sample data, made-up odd tables, and empty tables."""
-    samples = os.environ["TEST_DATA_DIR"]
-    return {
-        "small": f"{samples}/sf0.001",
-        "medium": f"{samples}/sf0.01",
-        "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> DataDirs:
+    """``small`` and ``medium`` sample data, made-up ``odd`` tables, and ``empty`` tables."""
+    return DataDirs(
+        odd=write_odd_tables(tmp_path_factory.mktemp("odd")),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture
