@@ -33,7 +33,7 @@ def settle(
     before_jump, least_change, reach = None, inf, MAX_JUMP
     steps = LoopTables(start.sparkSession, "settling")
     for _ in range(MAX_STRETCHES):
-        nodes, change, products = _stored_and_measured(steps, _advanced(nodes, step, stretch))
+        nodes, change, products = _measured(steps, _advanced(nodes, step, stretch))
         if change <= tolerance:
             steps.keep_only(nodes)
             return nodes.select("node", "value")
@@ -68,8 +68,8 @@ def _advanced(nodes: DataFrame, step: Callable[[DataFrame], DataFrame], stretch:
     )
 
 
-def _stored_and_measured(steps: LoopTables, nodes: DataFrame) -> tuple[DataFrame, float, np.ndarray]:
-    """The nodes, the greatest change in the last stretch, and inner products of recent changes."""
+def _measured(steps: LoopTables, nodes: DataFrame) -> tuple[DataFrame, float, np.ndarray]:
+    """The nodes as stored, their greatest last change, and inner products of recent changes."""
     pairs = combinations_with_replacement(range(REMEMBERED_STRETCHES), 2)
     named = {f"product_{a}_{b}": (a, b) for a, b in pairs}
     sums = {

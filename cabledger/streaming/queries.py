@@ -70,7 +70,7 @@ def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's pickups and revenue of the last hour, every quarter of an hour."""
-    return _replayed(Tables(spark, data_dir), [demand.sliding_demand], demand.INPUT_COLUMNS)
+    return _replayed(Tables(spark, data_dir), [demand.SlidingDemand], demand.INPUT_COLUMNS)
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
