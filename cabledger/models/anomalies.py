@@ -7,7 +7,7 @@ robust standard deviations, so the faults to be found do not distort the norms t
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import trip_seconds
+from cabledger.functions.clock import MINUTE, trip_seconds
 from cabledger.functions.hashing import fingerprint
 from cabledger.operators.joins import broadcast_if_small, lookup_table
 from cabledger.operators.order_statistics import at_fraction, order_statistics, value_counts
@@ -112,12 +112,16 @@ def _signals() -> dict[str, tuple[Column, Column]]:
     tariff = fingerprint(["service_type", "ratecodeid"])
     comparisons = (
         (fingerprint(ROUTE), distance),
-        (F.xxhash64(distance_band), _log_steps(trip_seconds())),
+        (F.xxhash64(distance_band), _log_steps(trip_seconds() / MINUTE)),
         (F.xxhash64(tariff, distance_band), _log_steps(F.abs("fare_amount"))),
     )
     return dict(zip(SIGNALS, comparisons))
 
 
 def _log_steps(value: Column) -> Column:
-    """A logarithmic scale that continues through zero and negative values."""
+    """A logarithmic scale that continues through zero and negative values.
+
+    It is linear below one unit, so the unit decides how far away zero lies. In seconds, the common
+    stopped clocks would outweigh every overcharge.
+    """
     return F.asinh(value) * STEPS_PER_LOG_UNIT
