@@ -261,8 +261,8 @@ class _Snippets(NamedTuple):
 
 
 def _anchor_runs(texts: list[bytes], width: int) -> tuple[np.ndarray, ...]:
-    """Runs end with their text, and after as many windows as one gram can lie in."""
-    gram = (width + 15) // 16
+    """A gram is about half a window. Runs end with their text, or when no gram can last longer."""
+    gram = max(width // 16, 1)
     longest = width - 8 * gram + 1
     offsets = offsets_of([len(text) for text in texts])
     limits = np.maximum(offsets[1:] - width + 1, offsets[:-1])
