@@ -8,6 +8,7 @@ Keys travel in lists, one row per block and bucket, which costs a few bytes per
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from cabledger.operators.joins import broadcast_if_small
 from cabledger.storage import materialize
 
 BLOCK_BYTES = 4 * 1024 * 1024
-BLOCKS_PER_TASK = 8
+BLOCKS_PER_TASK = 4
 COUNTS = "block int, bucket int, keys array<int>, counts array<long>"
 
 # What a row weighs beside its text, so that a block of empty texts is bounded too.
@@ -118,11 +119,14 @@ class Blocks:
         """Enough blocks for the sum of a ``weight`` column."""
         count = (weighed.agg(F.sum("weight")).first()[0] or 0) // block_bytes + 1
         cores = weighed.sparkSession.sparkContext.defaultParallelism
-        return cls(count, max(2 * cores, count // BLOCKS_PER_TASK))
+        return cls(count, max(2 * cores, ceil(count / BLOCKS_PER_TASK)))
 
     def deal(self, rows: DataFrame, by: str = "block") -> GroupedData:
-        """Group rows so that passes over the same rows share a shuffle, and cogroups need none."""
-        return rows.repartition(self.tasks, by).groupBy(by)
+        """Deal the groups out to the tasks in turn.
+
+        Passes over the same dealt rows share one shuffle, and cogroups of them need no other.
+        """
+        return rows.repartitionById(self.tasks, by).groupBy(by)
 
     def owner(self, hashes: np.ndarray) -> np.ndarray:
         """Which of ``count`` buckets each hash belongs to."""

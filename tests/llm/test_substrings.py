@@ -72,3 +72,11 @@ def test_other_columns_pass_through_and_null_stays_null(spark):
 
 def test_an_empty_table(spark):
     assert remove_repeated_substrings(frame(spark, [])).collect() == []
+
+
+def test_the_texts_are_shuffled_once_for_all_three_passes(spark):
+    remains = remove_repeated_substrings(frame(spark, odd_docs()), block_bytes=20_000)
+    remains.collect()
+    final = remains._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"ReusedExchange .*text#", final)) >= 2
+    assert "hashpartitioning(block" not in final
