@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cabledger.catalog import named_queries
 from cabledger.feeds import FEEDS
 from cabledger.months import month_window
-from cabledger.operators import explore
 from cabledger.outputs import Outputs
 from cabledger.plans.backfill import archive_anew, backfill_year
 from cabledger.plans.compaction import compact_feed
+from cabledger.plans.evolving_table import EvolvingTable
 from cabledger.plans.file_summaries import FileSummaries
 from cabledger.plans.monthly_run import run_monthly_batch
+from cabledger.plans.questions import ask_warehouse
+from cabledger.plans.scheduled_refresh import PUBLISHED, read_run_log, refresh_warehouse
 from cabledger.plans.star_model import audit_star_model, load_star_model
 from cabledger.plans.verification import stale_months
 from cabledger.quality.cleaning import clean_and_store
@@ -32,7 +34,6 @@ from cabledger.sources.landing import Landing
 from cabledger.sources.lines import read_landed_lines
 from cabledger.sources.tables import Tables
 from cabledger.sources.zone_csv import read_text_csv
-from cabledger.storage import Storage
 from cabledger.streaming.job import catch_up
 from cabledger.streaming.layers import RawTable
 
@@ -68,7 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
     check = command("check", check_files, "landing")
     run = command("run", run_months, "landing", "output")
     report = command("report", report_window, "landing", "output")
-    for sub in (check, run, report):
+    scheduled = command("refresh", refresh, "landing", "output", "warehouse")
+    scheduled.add_argument("--runs", type=int, default=1, help="how many monthly runs to make")
+    for sub in (check, run, report, scheduled):
         sub.add_argument("--year", type=int, required=True, help="the year of the newest month")
         sub.add_argument("--month", type=int, required=True, help="the newest month, 1 to 12")
         sub.add_argument("--n-month", type=int, default=6, help="how many months to take")
@@ -81,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
     verification = command("verify", verify, "landing", "output")
     verification.add_argument("--repair", action="store_true", help="convert stale months anew")
     command("ingest", ingest, "landing", "output")
+    command("evolve", evolve, "landing", "output")
     command("compact", compact, "output")
     command("clean", clean, "output")
     command("star", build_star_model, "output")
@@ -135,6 +139,17 @@ def run_months(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"{arguments.table} holds {summary.published.loaded_rows} rows")
 
 
+def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Make the monthly runs up to a month, into a warehouse folder that outlives them."""
+    anchors = reversed(month_window(arguments.runs, arguments.year, arguments.month))
+    statuses = refresh_warehouse(
+        spark, arguments.landing, arguments.output, arguments.warehouse, arguments.n_month, anchors
+    )
+    read_run_log(spark, arguments.output).orderBy("run", ascending=False).show()
+    if failed := [f"{month:%Y-%m}" for month, status in statuses.items() if status != PUBLISHED]:
+        raise SystemExit(f"not published: {', '.join(failed)}")
+
+
 def report_window(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Report a window of archived months under the landed lookup, reading only new trips."""
     months = month_window(arguments.n_month, arguments.year, arguments.month)
@@ -178,6 +193,15 @@ def ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(f"{table.folder} holds {table.read().count()} rows")
 
 
+def evolve(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load new files by their own headers into raw tables that keep every column."""
+    landing = Landing(spark, arguments.landing)
+    for feed in FEEDS:
+        table = EvolvingTable(spark, Outputs(arguments.output).evolving, feed)
+        months = table.load(landing.files(feed))
+        print(f"{feed.name}: loaded {len(months)} months; {len(table.read().columns)} columns")
+
+
 def compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rewrite the archived months that consist of many small files."""
     for feed in FEEDS:
@@ -210,10 +234,7 @@ def export(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def ask_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Answer SQL about trips_data, and the last run's fact_trip, zone_lookup and revenue_zones."""
-    for view, folder in Outputs(arguments.output).views.items():
-        if Storage(spark).exists(folder):
-            spark.read.parquet(folder).createOrReplaceTempView(view)
-    _hand_over(explore.ask(_archive(spark, arguments).trips(), arguments.sql), arguments)
+    _hand_over(ask_warehouse(spark, arguments.output, arguments.sql), arguments)
 
 
 def run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -49,6 +49,16 @@ class Outputs:
         """The fact table and the dimensions of the dashboard."""
         return f"{self.root}/star"
 
+    @property
+    def evolving(self) -> str:
+        """The raw tables that keep every column that a file has brought."""
+        return f"{self.root}/evolving"
+
+    @property
+    def run_log(self) -> str:
+        """The outcomes of the scheduled runs."""
+        return f"{self.root}/runs"
+
     @property
     def views(self) -> dict[str, str]:
         """The folders that SQL questions can name beside the trips."""

@@ -64,8 +64,26 @@ def run_monthly_batch(
     absent = landing.absent_files(months)
     if absent and not allow_missing:
         raise FileNotFoundError(f"not landed in {landing_dir}: {', '.join(absent)}")
-    landed_lookup = read_text_csv(spark, landing.lookup_path)
+    actions = build_layers(landing, outputs, months)
+    if database:
+        audit = export_report(database, outputs.revenue_zones, table)
+    else:
+        audit = publish_report(spark, outputs.revenue_zones, table, outputs.warehouse(table))
+    if not audit.balanced:
+        raise RuntimeError(f"{table} does not hold the report that was published: {audit}")
+    log.info("published %d rows to %s", audit.loaded_rows, table)
+    return RunSummary(actions, audit)
+
+
+def build_layers(
+    landing: Landing, outputs: Outputs, months: list[date]
+) -> dict[tuple[str, date], str]:
+    """Archive the new ones of ``months`` and write the fact table and report of all of them.
 
+    Returns what was done with each feed and month.
+    """
+    spark = landing.spark
+    landed_lookup = read_text_csv(spark, landing.lookup_path)
     archive = RawArchive(spark, outputs.archive)
     lookup, *per_feed = together(
         spark,
@@ -74,15 +92,7 @@ def run_monthly_batch(
     )
     fact = overwrite_folder(trip_fact(archive.trips(months), lookup), outputs.fact_trip)
     overwrite_folder(revenue_by_zone_name(fact), outputs.revenue_zones)
-
-    if database:
-        audit = export_report(database, outputs.revenue_zones, table)
-    else:
-        audit = publish_report(spark, outputs.revenue_zones, table, outputs.warehouse(table))
-    if not audit.balanced:
-        raise RuntimeError(f"{table} does not hold the report that was published: {audit}")
-    log.info("published %d rows to %s", audit.loaded_rows, table)
-    return RunSummary({key: did for actions in per_feed for key, did in actions.items()}, audit)
+    return {key: did for actions in per_feed for key, did in actions.items()}
 
 
 def archive_files(archive: RawArchive, feed: Feed, files: Mapping[date, str]) -> None:

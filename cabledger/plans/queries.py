@@ -14,17 +14,24 @@ from cabledger.feeds import FEEDS, YELLOW, Feed
 from cabledger.functions.literals import literal_table
 from cabledger.functions.money import exact_sum
 from cabledger.months import add_months, month_window
-from cabledger.operators.revenue import moved_figures, revenue_by_location_id, revenue_without_fact
+from cabledger.operators.revenue import (
+    moved_figures,
+    revenue_by_location_id,
+    revenue_by_zone_name,
+    revenue_without_fact,
+)
 from cabledger.operators.unify import FILE_KEY, harmonise, stack
 from cabledger.operators.zone_history import newest_fetch, zone_history
 from cabledger.operators.zones import trip_fact, with_zone_labels
 from cabledger.outputs import Outputs
 from cabledger.plans import reissues
 from cabledger.plans.backfill import backfill_year, months_to_fetch
+from cabledger.plans.evolving_table import EvolvingTable
 from cabledger.plans.fact_window import move_fact_window
 from cabledger.plans.file_summaries import FileSummaries
 from cabledger.plans.lookup_refresh import refresh_lookup, with_affected_trips
 from cabledger.plans.monthly_run import run_monthly_batch
+from cabledger.plans.questions import REVENUE_LEAVING_THE_BOROUGH, ask_warehouse
 from cabledger.plans.star_model import audit_star_model, load_star_model
 from cabledger.plans.stored_report import StoredReport
 from cabledger.plans.verification import compare_months
@@ -108,6 +115,16 @@ def archive_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([compare_months(feed, archive.read(feed), published[feed]) for feed in FEEDS])
 
 
+def archive_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of raw tables that have kept every column of every CSV file, and their values."""
+    landing, root = Landing(spark, work_folder(spark, "landing")), _outputs(spark).evolving
+    landing.receive(Tables(spark, data_dir).csv_lines())
+    tables = [EvolvingTable(spark, root, feed) for feed in FEEDS]
+    for table in tables:
+        table.load(landing.files(table.feed))
+    return stack([table.describe() for table in tables])
+
+
 def fact_trip_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table: each trip with the names of its pickup and dropoff zone."""
     tables = Tables(spark, data_dir)
@@ -158,6 +175,15 @@ def revenue_zones_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return overwrite_folder(_main_report(Tables(spark, data_dir)), _outputs(spark).revenue_zones)
 
 
+def warehouse_sql_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each zone's reported revenue leaves its borough, asked as SQL text."""
+    tables, outputs = Tables(spark, data_dir), _outputs(spark)
+    lookup = overwrite_folder(tables.zone_lookup(), outputs.zone_lookup)
+    fact = overwrite_folder(trip_fact(tables.trips(), lookup), outputs.fact_trip)
+    overwrite_folder(revenue_by_zone_name(fact), outputs.revenue_zones)
+    return ask_warehouse(spark, outputs.root, REVENUE_LEAVING_THE_BOROUGH)
+
+
 def location_revenue_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report by location id, with zone names in place of the ids."""
     tables = Tables(spark, data_dir)

@@ -50,7 +50,7 @@ class VersionedTable:
         names = (folder.rpartition("/v")[2] for folder in self._versions().values())
         number = max((int(name.partition("-")[0]) + 1 for name in names), default=0)
         folder = f"{self.root}/v{number:09d}-{change}"
-        revised.write.parquet(folder, mode="overwrite")
+        self._write(revised, folder)
         self._storage.write_text(f"{folder}/{CHANGE_LIST}", "\n".join([*applied, change]))
         return True
 
@@ -58,6 +58,9 @@ class VersionedTable:
         """Make ``rows`` the table's content."""
         return self.apply(change, lambda _: rows)
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder, mode="overwrite")
+
     def _versions(self) -> dict[str, str]:
         markers = self._storage.glob(f"{self.root}/v*/{CHANGE_LIST}")
         folders = (marker.rpartition("/")[0] for marker in markers)

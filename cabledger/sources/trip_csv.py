@@ -49,6 +49,12 @@ def read_trip_csv(
     return _typed(spark.read.schema(lines.schema).parquet().limit(0).union(lines), feed)
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The names in a file's first line, in lower case."""
+    first = spark.read.text(path).where("_metadata.file_block_start = 0").first()
+    return first.value.lower().split(",") if first else []
+
+
 def stream_csv_lines(
     spark: SparkSession, folder: str, bytes_per_task: int = BYTES_PER_TASK, **options: str
 ) -> DataFrame:

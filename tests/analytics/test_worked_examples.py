@@ -117,6 +117,18 @@ EXAMPLES = {
         columns="rush_hour, trips, p50_seconds, p90_seconds, p99_seconds",
         expected=[(True, 10, 300, 540, 600), (False, 1, 10_800, 10_800, 10_800)],
     ),
+    "warehouse_sql_questions": Example(
+        trips=[
+            trip(pulocationid=start, dolocationid=end, total_amount=total)
+            for start, end, total in ((2, 1, 30), (3, 1, 10), (6, 6, 5), (1, 6, -2))
+        ],
+        columns="* EXCEPT (revenue_month, service_type)",
+        expected=[
+            ("Old Town", 2, 2, 1, 40, 10, 0.25),
+            (None, 1, 1, 0, 5, None, 0),
+            ("Harbour", 1, 1, 1, -2, -2, None),
+        ],
+    ),
     "approx_frequent_routes": Example(
         trips=[trip()] * 2996 + [trip(dolocationid=99)] * 3 + [trip(dolocationid=3), trip(None)],
         columns="dolocationid, pickup_hour, estimated_trips, service_trips",

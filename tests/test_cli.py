@@ -45,6 +45,10 @@ def test_the_commands_work_on_each_others_outputs(spark, cabledger, folder):
         assert f"|{rows} " in cabledger(f"ask {output} 'SELECT count(*) FROM {view}'")
     report = cabledger(f"report --landing {landing.root} {output} --year 2020 --month 12")
     assert (report.count("Harbour"), report.count("not archived")) == (2, 10)
+    assert "green: loaded 2 months; 21" in cabledger(f"evolve --landing {landing.root} {output}")
+    refresh = f"refresh --landing {landing.root} {output} --warehouse {folder}/warehouse"
+    with pytest.raises(SystemExit, match="not published: 2020-12$"):
+        cabledger(f"{refresh} --year 2021 --month 1 --n-month 2 --runs 2")
     assert "holds 4 clean trips" in cabledger(f"clean {output}")
     assert "|vendor_key      |dim_vendor |12 " in cabledger(f"star {output}")
     assert "|unknown_dropoff|999 " in cabledger(f"query zone_join_loss --data {folder}/out")
