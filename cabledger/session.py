@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from operator import call
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -54,8 +55,11 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A new session on the same cluster, with the SQL settings of ``spark`` and then the given."""
     session = spark.newSession()
-    changed = spark.conf.getAll.items() - session.conf.getAll.items()
-    for key, value in [*changed, *settings.items()]:
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A builder can leave settings of the cluster in a session, where they cannot be set.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session
 

@@ -2,9 +2,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.session import side_by_side, temporary_settings
+from cabledger.session import session_with, side_by_side, temporary_settings
 from cabledger.storage import (
     CHECKPOINT_DIR_SETTING,
     LoopTables,
@@ -68,6 +69,14 @@ def test_temporary_settings_are_taken_back_after_an_error(spark):
     assert {key: spark.conf.get(key, None) for key in changed} == before
 
 
+def test_a_derived_session_takes_over_the_settings_that_can_be_set(spark):
+    spark = SparkSession.builder.config("spark.executor.memory", "1g").getOrCreate()
+    with temporary_settings(spark, {"spark.cabledger.first": "1"}):
+        derived = session_with(spark, {"spark.cabledger.second": "2"})
+    assert [derived.conf.get(f"spark.cabledger.{key}") for key in ("first", "second")] == ["1", "2"]
+    assert spark.conf.get("spark.cabledger.second", None) is None
+
+
 def test_jobs_side_by_side_keep_their_order_and_their_errors(spark):
     assert side_by_side(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
