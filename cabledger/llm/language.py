@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from cabledger.functions.literals import literal_table
 from cabledger.llm.arrays import octets, run_bounds
 from cabledger.llm.texts import with_measures
-from cabledger.session import temporary_settings
+from cabledger.operators.joins import lookup_table
+from cabledger.storage import materialize
 
 UNDETERMINED = "und"
 FEATURE_BITS = 16
@@ -167,17 +168,19 @@ def fit_linear_svm(
 def _sample_cutoffs(rows: DataFrame, size: int) -> dict[str, int]:
     """For each language, the ``draw`` up to which it has ``size`` distinct ones.
 
-    Each task passes on only its own least draws, so no task sees all of a language.
+    Draws are uniform, so a language's count tells below which of them about twice as many lie. Only
+    those are ranked, however large the language is.
     """
+    draws = materialize(rows.select("lang", "draw").distinct(), "language-draws")
+    counts = lookup_table(draws.groupBy("lang").count(), "language-counts")
+    expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
     least = (
-        rows.select("lang", "draw")
-        .distinct()
+        draws.join(counts, "lang")
+        .where(expected_place <= 2 * size + 200)
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("place") <= size)
     )
-    limited_per_task = {"spark.sql.optimizer.windowGroupLimitThreshold": str(size)}
-    with temporary_settings(rows.sparkSession, limited_per_task):
-        return dict(least.groupBy("lang").agg(F.max("draw")).take(MAX_MACHINES + 2))
+    return dict(least.groupBy("lang").agg(F.max("draw")).take(MAX_MACHINES + 2))
 
 
 def _measure(texts: list[bytes]) -> dict:
