@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from cabledger.llm.arrays import offsets_of
 from cabledger.llm.texts import BATCH_BYTES, arrow_schema, list_array
 from cabledger.llm.tokens import BytePairEncoder
+from cabledger.operators.joins import join_null_safe, lookup_table
 
 BEGIN, STOP = "<s>", "</s>"
 TURN_MARKERS = {
@@ -51,6 +52,8 @@ DIGESTS = (
     "formatted_chars long"
 )
 
+TURNS_PER_ROW = 1024
+
 Turn = tuple[str, str]
 
 
@@ -115,7 +118,7 @@ def parse_turns(rendered: str) -> Iterator[Turn]:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate, turns_per_row: int = 1024
+    turns: DataFrame, template: ChatTemplate, turns_per_row: int = TURNS_PER_ROW
 ) -> DataFrame:
     """The ``input_ids`` and ``loss_mask`` of each conversation, with its rows in ``turn`` order.
 
@@ -127,14 +130,7 @@ def format_conversations(
     repeated row is a turn each time. Rows with a null ``conv_id`` are one conversation. Texts count
     whole, other columns are ignored, and an empty table gives an empty result.
     """
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    rows = turns.select(
-        F.col("conv_id").cast("long"),
-        F.call_function("div", turn, F.lit(turns_per_row)).alias("section"),
-        turn.alias("turn"),
-        *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
-    )
-    schema = arrow_schema(FORMATTED)
+    rows, schema = _in_sections(turns, turns_per_row), arrow_schema(FORMATTED)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts in _in_batches(_parts(batches, turns_per_row)):
@@ -154,7 +150,38 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     length and SHA-256 of the text under the mask, and the rendered length. A digest has to see its
     rows in order, so they stream through one task, a row at a time.
     """
-    schema, keys = arrow_schema(DIGESTS), ["conv_id", "section", "part"]
+    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return _digests(in_order, template)
+
+
+def round_trip(
+    turns: DataFrame, template: ChatTemplate, turns_per_row: int = TURNS_PER_ROW
+) -> DataFrame:
+    """:func:`read_back` of :func:`format_conversations`, shuffling as few ids as possible.
+
+    A conversation of one section is read back in the task that formats it.
+    """
+    rows = _in_sections(turns, turns_per_row)
+    sections = rows.groupBy("conv_id").agg((F.min("section") < F.max("section")).alias("several"))
+    divided = lookup_table(sections.where("several").select("conv_id"), "long-conversations")
+    kinds = (join_null_safe(rows, divided, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    short, long = (format_conversations(kind, template, turns_per_row) for kind in kinds)
+    return _digests(short, template).unionByName(read_back(long, template))
+
+
+def _in_sections(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """The turns without nulls, with their columns in the order by which they are sorted."""
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    return turns.select(
+        F.col("conv_id").cast("long"),
+        F.call_function("div", turn, F.lit(turns_per_row)).alias("section"),
+        turn.alias("turn"),
+        *(F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")),
+    )
+
+
+def _digests(in_order: DataFrame, template: ChatTemplate) -> DataFrame:
+    schema = arrow_schema(DIGESTS)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
@@ -170,7 +197,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
         while some := list(islice(digests, 1024)):
             yield pa.record_batch(dict(zip(schema.names, zip(*some))), schema)
 
-    return formatted.repartition("conv_id").sortWithinPartitions(keys).mapInArrow(digest, DIGESTS)
+    return in_order.mapInArrow(digest, DIGESTS)
 
 
 def _layout(turns: list[Turn]) -> Iterator[tuple[str, str]]:

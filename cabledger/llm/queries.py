@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.llm.chat import ChatTemplate, format_conversations, read_back
+from cabledger.llm.chat import ChatTemplate, round_trip
 from cabledger.llm.corpus import held_out, read_table, training_rows
 from cabledger.llm.decontamination import find_contamination
 from cabledger.llm.language import fit_languages, identify_languages
@@ -105,8 +105,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """What each conversation says once it has been formatted and read back."""
-    template = ChatTemplate(BytePairEncoder())
-    return read_back(format_conversations(conversations, template), template)
+    return round_trip(conversations, ChatTemplate(BytePairEncoder()))
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

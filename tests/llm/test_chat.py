@@ -15,10 +15,12 @@ from cabledger.llm.chat import (
     format_conversations,
     parse_turns,
     read_back,
+    round_trip,
     unescape,
 )
 from cabledger.llm.tokens import BytePairEncoder
 from tests.llm.made_up import prose, with_clashing
+from tests.support.compare import bag
 
 FRAGMENTS = [*MARKERS, *"<[\\/ \né", "s>", "INST]"]
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
@@ -89,8 +91,9 @@ def test_odd_conversations_read_back_exactly(spark, template, turns_per_row, row
     formatted = format_conversations(table(spark, TURNS), template, turns_per_row)
     rows = read_back(formatted, template).collect()
     assert {row[:5] for row in rows} == expected and len(rows) == len(expected)
+    assert bag(round_trip(table(spark, TURNS), template, turns_per_row)) == dict.fromkeys(rows, 1)
     assert formatted.where("conv_id IN (5, 6)").count() == rows_of_long_ones
 
 
 def test_an_empty_table(spark, template):
-    assert read_back(format_conversations(table(spark, []), template), template).collect() == []
+    assert round_trip(table(spark, []), template).collect() == []
