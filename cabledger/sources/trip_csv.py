@@ -7,7 +7,7 @@ Lines come from Spark's text source for every size and codec, in batch and strea
 would drop lines of white space, and fail on a junk line with too many commas.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +36,8 @@ def read_trip_csv(
     A plain file is read in splits of ``bytes_per_task``. One task has to unpack a gzip file, but if
     that is larger, its lines are passed on to many tasks before they are typed and used.
     """
-    storage, reader = Storage(spark), _split_per_task(spark, bytes_per_task).read
-    single_streams = [path for path in paths if path.endswith(".gz") and storage.is_file(path)]
-    shares = {path: ceil(storage.size(path) / bytes_per_task) for path in single_streams}
-    large = {path: tasks for path, tasks in shares.items() if tasks > 1}
-
+    reader = _split_per_task(spark, bytes_per_task).read
+    large = _large_gzip_files(spark, paths, bytes_per_task)
     lines = _data_lines(_located(reader.text([path for path in paths if path not in large])))
     if large:
         unpacked = _data_lines(_located(reader.text(list(large))))
@@ -67,11 +64,23 @@ def stream_csv_lines(
 
 
 def type_micro_batch(
-    lines: DataFrame, feed: Feed, bytes_per_task: int = BYTES_PER_TASK
+    lines: DataFrame, feed: Feed, paths: Iterable[str], bytes_per_task: int = BYTES_PER_TASK
 ) -> DataFrame:
-    """The rows of :func:`read_trip_csv` for a micro-batch of :func:`stream_csv_lines`."""
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _typed(_spread(_data_lines(lines), tasks, bytes_per_task), feed)
+    """The rows of :func:`read_trip_csv` for a micro-batch of :func:`stream_csv_lines`.
+
+    Its lines are passed on to many tasks if any of the ``paths`` that it may hold calls for that.
+    """
+    tasks = sum(_large_gzip_files(lines.sparkSession, paths, bytes_per_task).values())
+    lines = _data_lines(lines)
+    return _typed(_spread(lines, tasks, bytes_per_task) if tasks else lines, feed)
+
+
+def _large_gzip_files(spark: SparkSession, paths: Iterable[str], bytes_per_task: int) -> dict:
+    """The files that cannot be split but are work for several tasks, with the number of those."""
+    storage = Storage(spark)
+    single_streams = [path for path in paths if path.endswith(".gz") and storage.is_file(path)]
+    shares = {path: ceil(storage.size(path) / bytes_per_task) for path in single_streams}
+    return {path: tasks for path, tasks in shares.items() if tasks > 1}
 
 
 def _split_per_task(spark: SparkSession, bytes_per_task: int) -> SparkSession:

@@ -41,7 +41,8 @@ class RawTable(UpdatedTable):
         self._landing, self._feed, self._bytes_per_task = landing, feed, bytes_per_task
 
     def _shaped(self, batch: DataFrame) -> DataFrame:
-        return type_micro_batch(batch, self._feed, self._bytes_per_task)
+        landed = self._landing.files(self._feed).values()
+        return type_micro_batch(batch, self._feed, landed, self._bytes_per_task)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         for month in self._landing.months_in_both_forms(self._feed):

@@ -114,6 +114,16 @@ def test_a_large_gzip_file_is_typed_by_many_tasks(spark, tmp_path):
     assert len({task for _, task in found}) > 3
 
 
+def test_a_large_gzip_file_is_streamed_through_many_tasks(spark, tmp_path):
+    lines = [csv_header(YELLOW), *(csv_line(YELLOW, trip(vendorid=n)) for n in range(2000))]
+    write_file(tmp_path / monthly_file(YELLOW, JANUARY), lines)
+
+    table = RawTable(Landing(spark, str(tmp_path)), YELLOW, f"{tmp_path}/out", bytes_per_task=500)
+    catch_up([table])
+    assert sorted(row.vendorid for row in table.read().collect()) == list(range(2000))
+    assert len(table.read().inputFiles()) > 3
+
+
 def test_a_large_plain_file_is_split_and_read_beside_a_small_one(spark, tmp_path):
     lines = [csv_header(YELLOW), *(csv_line(YELLOW, trip(vendorid=n)) for n in range(200))]
     large = write_file(tmp_path / "yellow_tripdata_2021-01.csv", lines)
