@@ -22,7 +22,6 @@ from cabledger.operators.joins import broadcast_if_small
 from cabledger.storage import materialize
 
 BLOCK_BYTES = 4 * 1024 * 1024
-BLOCKS_PER_TASK = 4
 COUNTS = "block int, bucket int, keys array<int>, counts array<long>"
 
 # What a row weighs beside its text, so that a block of empty texts is bounded too.
@@ -115,11 +114,11 @@ class Blocks:
     tasks: int
 
     @classmethod
-    def of(cls, weighed: DataFrame, block_bytes: int) -> "Blocks":
+    def of(cls, weighed: DataFrame, block_bytes: int, per_task: int = 4) -> "Blocks":
         """Enough blocks for the sum of a ``weight`` column."""
         count = (weighed.agg(F.sum("weight")).first()[0] or 0) // block_bytes + 1
         cores = weighed.sparkSession.sparkContext.defaultParallelism
-        return cls(count, max(2 * cores, ceil(count / BLOCKS_PER_TASK)))
+        return cls(count, max(2 * cores, ceil(count / per_task)))
 
     def deal(self, rows: DataFrame, by: str = "block") -> GroupedData:
         """Deal the groups out to the tasks in turn.

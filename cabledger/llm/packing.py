@@ -34,6 +34,8 @@ from cabledger.storage import materialize
 K1, B = 1.2, 0.75
 
 CELLS = 2**16
+# A task remembers the words that it has encoded, which pays off over several shards.
+SHARDS_PER_TASK = 10
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long, relevance double"
@@ -58,8 +60,8 @@ def pack_documents(
     smaller ``doc_id``. Other columns are ignored, and an empty table gives no pieces.
     """
     rows = with_spread(docs.select(F.col("doc_id").cast("long"), "text"), shard_bytes)
-    rows = with_measures(rows, _sketch, "cell int, n_terms long")
-    totals = rows.groupBy("cell").agg(
+    sketched = with_measures(rows, _cells_and_terms, "cell int, n_terms long")
+    totals = sketched.groupBy("cell").agg(
         F.sum(row_weight()).alias("weight"),
         F.sum("n_terms").alias("terms"),
         F.count("*").alias("documents"),
@@ -69,16 +71,16 @@ def pack_documents(
         totals.withColumn("end", F.sum("weight").over(Window.orderBy("cell"))), "cells"
     )
     documents, terms = cells.agg(F.sum("documents"), F.sum("terms")).first()
-    shards = Blocks.of(cells, shard_bytes)
+    shards = Blocks.of(cells, shard_bytes, SHARDS_PER_TASK)
     corpus = Corpus(documents or 0, terms / documents if terms else 1.0)
     packer = _Packer(shards, corpus, encoder, window, end_id)
 
     # A cell takes as many shards as its bytes need, so a large group of copies is split.
     place = F.col("end") - 1 - F.pmod("spread", "weight")
     texts = shards.deal(
-        rows.join(F.broadcast(cells), "cell", "left").select(
-            F.floor(place / shard_bytes).cast("int").alias("block"), "doc_id", "text"
-        )
+        with_measures(rows, _cells, "cell int")
+        .join(F.broadcast(cells), "cell", "left")
+        .select(F.floor(place / shard_bytes).cast("int").alias("block"), "doc_id", "text")
     )
     frequencies = shards.corpus_counts(each_group(texts, packer.count_terms, COUNTS))
     return each_cogroup(texts, frequencies, packer.pack, PIECES)
@@ -212,6 +214,9 @@ def _by_owner(values: np.ndarray, owners: np.ndarray, size: int) -> list[np.ndar
     return np.split(grouped, np.cumsum(np.bincount(owners, minlength=size)))
 
 
-def _sketch(texts: list[bytes]) -> dict[str, np.ndarray]:
-    cells = min_hashes(texts, gram_octets=1) % CELLS
-    return {"cell": cells, "n_terms": Words(texts, NOT_ALPHANUMERIC).counts}
+def _cells(texts: list[bytes]) -> dict[str, np.ndarray]:
+    return {"cell": min_hashes(texts, gram_octets=1) % CELLS}
+
+
+def _cells_and_terms(texts: list[bytes]) -> dict[str, np.ndarray]:
+    return _cells(texts) | {"n_terms": Words(texts, NOT_ALPHANUMERIC).counts}
