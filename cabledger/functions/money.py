@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 def hundredths(amount: str | Column) -> Column:
     """An amount as a whole number of cents, or of hundredths of a mile."""
     if isinstance(amount, str):
-        return F.expr(f"rint({amount} * 100)")
-    return F.rint(amount * 100)
+        return F.expr(f"rint({amount} * 100D)")
+    return F.rint(amount * 100.0)
 
 
 def units(count: str | Column) -> Column:

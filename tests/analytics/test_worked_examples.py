@@ -129,6 +129,11 @@ EXAMPLES = {
             ("Harbour", 1, 1, 1, -2, -2, None),
         ],
     ),
+    "revenue_zones_report": Example(
+        trips=[trip(passenger_count=2**31 - 1), trip()],
+        columns="revenue_zone, revenue_monthly_total_amount, avg_monthly_passenger_count",
+        expected=[("Harbour", 26.6, 2**30)],
+    ),
     "approx_frequent_routes": Example(
         trips=[trip()] * 2996 + [trip(dolocationid=99)] * 3 + [trip(dolocationid=3), trip(None)],
         columns="dolocationid, pickup_hour, estimated_trips, service_trips",
