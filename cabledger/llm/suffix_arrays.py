@@ -11,8 +11,11 @@ PENDING = -1
 def induced_suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, by induced sorting.
 
-    This is SA-IS (Nong, Zhang and Chan, 2009). It suits long texts over small alphabets whose runs
-    of one symbol are short, since each symbol of a run takes a step of its own.
+    Suffixes are classified as smaller or larger than the next. The leftmost smaller ones are the
+    seeds: the substrings between them are named in order, the text of names is sorted recursively,
+    and the order of all other suffixes is induced from theirs in two linear scans (Nong, Zhang and
+    Chan, 2009). This suits long texts whose runs of one symbol are short, since each symbol of a
+    run takes a step of its own.
     """
     return _sort_suffixes(np.append(symbols.astype(np.int32) + 1, np.int32(0)))[1:]
 
@@ -22,15 +25,10 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     if len(text) == 1:
         return np.zeros(1, np.int32)
     smaller = _smaller_than_next(text)
-    leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
-    seeds = np.flatnonzero(leftmost)
-
-    order = _induce(text, smaller, seeds[np.argsort(text[seeds])])
-    sorted_seeds = order[leftmost.take(order)]
-    names = _name_substrings(text, seeds, sorted_seeds)
-    if names.max() + 1 < len(seeds):
-        sorted_seeds = seeds[_sort_suffixes(names)]
-    return _induce(text, smaller, sorted_seeds)
+    seeds = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    names = _name_substrings(2 * text + smaller, seeds)
+    order = _sort_suffixes(names) if names.max() + 1 < len(seeds) else np.argsort(names)
+    return _induce(text, smaller, seeds[order])
 
 
 def _smaller_than_next(text: np.ndarray) -> np.ndarray:
@@ -40,16 +38,27 @@ def _smaller_than_next(text: np.ndarray) -> np.ndarray:
     return np.repeat(np.append(runs[:-1] < runs[1:], True), np.diff(bounds))
 
 
-def _name_substrings(text: np.ndarray, seeds: np.ndarray, sorted_seeds: np.ndarray) -> np.ndarray:
-    """The rank of the substring from each seed to the next; equal substrings share one."""
-    at_seed = np.empty(len(text), np.int32)
-    at_seed[seeds] = np.diff(seeds, append=seeds[-1]) + 1
-    lengths = at_seed[sorted_seeds]
-    spelled = text.take(ranges(sorted_seeds, lengths))
-    previous = spelled.take(np.arange(len(spelled)) - np.repeat(lengths, lengths))
-    differs = np.logical_or.reduceat(spelled != previous, offsets_of(lengths)[:-1])
-    at_seed[sorted_seeds] = offsets_of(differs[1:] | (lengths[1:] != lengths[:-1]))
-    return at_seed[seeds]
+def _name_substrings(classified: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The rank of the substring from each seed to the next; equal substrings share one.
+
+    This is a radix sort, by as many symbols at a time as fit a number. With each symbol's class in
+    its lowest bit, no substring is the beginning of another.
+    """
+    lasts, bits = np.append(seeds[1:], seeds[-1]), int(classified.max()).bit_length()
+    preceding = np.zeros(len(seeds), np.int64)
+    tied, read = np.arange(len(seeds)), 0
+    while len(tied):
+        keys, starts, limits = preceding[tied], seeds[tied], lasts[tied]
+        for _ in range((63 - int(keys.max()).bit_length()) // bits):
+            keys = keys << bits | classified.take(np.minimum(starts + read, limits))
+            read += 1
+        order = np.argsort(keys)
+        tied = tied[order]
+        before, after = run_bounds(preceding[tied]), run_bounds(keys[order])
+        sizes = np.diff(after)
+        preceding[tied] += after[:-1].repeat(sizes) - before[:-1].repeat(np.diff(before))
+        tied = tied[(sizes > 1).repeat(sizes) & (starts + read <= limits)[order]]
+    return (np.cumsum(np.bincount(preceding) > 0, dtype=np.int32) - 1)[preceding]
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, sorted_seeds: np.ndarray) -> np.ndarray:
@@ -84,7 +93,7 @@ def _scan(slots: np.ndarray, heads: np.ndarray, bucket_before: np.ndarray) -> No
         done, reach = done + len(wave), min(2 * len(wave) + 1024, 32768)
 
         buckets = bucket_before.take(wave)
-        movers = buckets.nonzero()[0]
+        movers = (buckets != 0).nonzero()[0]
         if len(movers):
             queue = buckets.take(movers).astype(np.int64) << 32 | movers
             queue.sort()
