@@ -1,13 +1,19 @@
-"""Corpora cut into blocks that fit a task's memory, and exact counts across all blocks.
+"""Corpora cut into blocks that fit a task's memory, and what the blocks send each other.
 
 Some operators must know, for every term or anchor of a block, how many documents of the whole
 corpus have it. That table grows with the corpus, so it is never collected or broadcast. Each block
-sends its own counts to the buckets that own their keys, and each bucket answers with the totals.
-Keys travel in lists, one row per block and bucket, which costs a few bytes per key.
+sends its own counts to the blocks that own their keys, and those answer with the totals.
+
+Items travel in lists, one row per sender and receiver, which costs a few bytes per item. If each of
+a million blocks wrote to all others, the lists would hold one item each, and the owner of a common
+word would get a million rows. So a block writes to at most ``fan_out`` others, and items take one
+shuffle per digit of their target's number. Counts are added up at every stop, and the totals return
+the way they came (the nested butterfly of Zhao and Canny, "Kylix", 2014).
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property, partial
 from math import ceil
 
 import numpy as np
@@ -15,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabledger.llm.arrays import run_bounds
 from cabledger.llm.texts import list_array, text_bytes
@@ -22,12 +29,21 @@ from cabledger.operators.joins import broadcast_if_small
 from cabledger.storage import materialize
 
 BLOCK_BYTES = 4 * 1024 * 1024
-COUNTS = "block int, bucket int, keys array<int>, counts array<long>"
+# A further hop shuffles the items again, which pays once a block has only a few for each partner.
+# With blocks of 4 MiB, they take one hop up to 64 GiB of text and two up to 1 PiB.
+FAN_OUT = 2**14
+# Spark keeps a size for each pair of tasks around a shuffle, so further blocks make tasks longer.
+MAX_TASKS = 100_000
+
+ENVELOPE = "block int, sender int, targets array<int>"
+COUNTS = f"{ENVELOPE}, keys array<int>, counts array<long>"
 
 # What a row weighs beside its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 256
 REPEATS_PER_ROW = 4096
 
+Items = np.ndarray | pa.Array
+
 
 def row_weight() -> Column:
     """The bytes that a row with a ``text`` takes of its block."""
@@ -65,7 +81,7 @@ def with_spread(docs: DataFrame, block_bytes: int) -> DataFrame:
     return docs.join(crowds, "spread", "left_anti").unionByName(scattered.select(docs.columns))
 
 
-def each_group(groups: GroupedData, step: Callable, schema: str) -> DataFrame:
+def each_group(groups: GroupedData, step: Callable, schema: StructType | str) -> DataFrame:
     """Apply a step to each group's Arrow table. Unlike Spark, this takes bound methods too."""
     return groups.applyInArrow(lambda rows: step(rows), schema)
 
@@ -75,13 +91,9 @@ def each_cogroup(left: GroupedData, right: GroupedData, step: Callable, schema:
     return left.cogroup(right).applyInArrow(lambda rows, others: step(rows, others), schema)
 
 
-def packed(name: str, targets: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
-    """A row per distinct target, called ``name``, with its share of each column as a list."""
-    queue = np.sort(targets.astype(np.int64) << 32 | np.arange(len(targets)))
-    order, targets = queue & 0xFFFFFFFF, (queue >> 32).astype(np.int32)
-    bounds = run_bounds(targets)
-    lists = {key: list_array(values.take(order), bounds) for key, values in columns.items()}
-    return pa.table({name: targets[bounds[:-1]], **lists})
+def number_of(rows: pa.Table) -> int:
+    """The number of the block to which a group's rows were dealt."""
+    return rows["block"][0].as_py()
 
 
 def unpacked(rows: pa.Table, name: str) -> np.ndarray:
@@ -108,59 +120,125 @@ class Postings:
 
 @dataclass(frozen=True)
 class Blocks:
-    """How many blocks a corpus has, and how many tasks share them."""
+    """How many blocks a corpus has, how many tasks share them, and to how many each one writes."""
 
     count: int
     tasks: int
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self) -> None:
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
 
     @classmethod
-    def of(cls, weighed: DataFrame, block_bytes: int, per_task: int = 4) -> "Blocks":
-        """Enough blocks for the sum of a ``weight`` column."""
+    def of(
+        cls, weighed: DataFrame, block_bytes: int, per_task: int = 4, fan_out: int = FAN_OUT
+    ) -> "Blocks":
+        """Enough blocks for the sum of a ``weight`` column. A task takes its blocks one by one."""
         count = (weighed.agg(F.sum("weight")).first()[0] or 0) // block_bytes + 1
         cores = weighed.sparkSession.sparkContext.defaultParallelism
-        return cls(count, max(2 * cores, ceil(count / per_task)))
+        return cls(count, max(2 * cores, min(ceil(count / per_task), MAX_TASKS)), fan_out)
+
+    @cached_property
+    def strides(self) -> list[int]:
+        """For each hop, the place value of the digit of a target's number that it puts right."""
+        hops = next(hops for hops in range(1, 64) if self.fan_out**hops >= self.count)
+        base = next(base for base in range(1, self.fan_out + 1) if base**hops >= self.count)
+        return [base**place for place in reversed(range(hops))]
 
-    def deal(self, rows: DataFrame, by: str = "block") -> GroupedData:
-        """Deal the groups out to the tasks in turn.
+    def deal(self, rows: DataFrame) -> GroupedData:
+        """Deal the groups of ``block`` out to the tasks in turn.
 
         Passes over the same dealt rows share one shuffle, and cogroups of them need no other.
         """
-        return rows.repartitionById(self.tasks, by).groupBy(by)
+        return rows.repartitionById(self.tasks, "block").groupBy("block")
 
     def owner(self, hashes: np.ndarray) -> np.ndarray:
-        """Which of ``count`` buckets each hash belongs to."""
+        """The block that each hash belongs to."""
         return ((hashes >> 32) * self.count >> 32).astype(np.int64)
 
-    def own_counts(self, block: int, postings: Postings) -> pa.Table:
-        """A block's document counts as rows of ``COUNTS``.
+    def send(self, sender: int, targets: np.ndarray, hop: int = 0, **columns: Items) -> pa.Table:
+        """Items for ``targets``, as rows of ``ENVELOPE`` and lists, one for each next stop."""
+        stride = self.strides[hop]
+        return _packed(sender, targets // stride * stride + sender % stride, targets, columns)
 
-        A key is its bucket and 32 more bits of its hash. Keys that collide share a total.
-        """
-        keys = postings.hashes.astype(np.int32)
-        rows = packed("bucket", self.owner(postings.hashes), keys=keys, counts=postings.counts)
-        return rows.append_column("block", [np.full(len(rows), block, np.int32)])
+    def deliver(self, sent: DataFrame, relay: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
+        """Rows of :meth:`send`, passed on by ``relay(hop, rows)`` until they name their targets."""
+        for hop in range(1, len(self.strides)):
+            sent = each_group(self.deal(sent), partial(relay, hop), sent.schema)
+        return sent
+
+    def own_counts(self, block: int, postings: Postings) -> pa.Table:
+        """A block's document counts as rows of ``COUNTS``."""
+        return self._send_counts(block, self._keys(postings.hashes), postings.counts, hop=0)
 
     def corpus_counts(self, own_counts: DataFrame) -> GroupedData:
         """For each block, the corpus's totals of the keys that it sent, if they are over 1."""
-        return self.deal(each_group(self.deal(own_counts, "bucket"), _answer, COUNTS))
+        stops = [self.deal(own_counts)]
+        for hop in range(1, len(self.strides)):
+            stops.append(self.deal(each_group(stops[-1], partial(self._add_up, hop), COUNTS)))
+        answers = self.deal(each_group(stops.pop(), _answer, COUNTS))
+        for asked in reversed(stops):
+            answers = self.deal(each_cogroup(asked, answers, _pass_back, COUNTS))
+        return answers
 
     def look_up(self, corpus_counts: pa.Table, hashes: np.ndarray) -> np.ndarray:
         """The total of each hash among a block's answers; 1 where there is none."""
-        buckets = _per_key(corpus_counts, "bucket").astype(np.int64)
-        known = buckets << 32 | unpacked(corpus_counts, "keys").astype(np.uint32)
-        places = pc.index_in(self.owner(hashes) << 32 | hashes.astype(np.uint32), pa.array(known))
-        return np.append(unpacked(corpus_counts, "counts"), 1)[places.fill_null(-1).to_numpy()]
+        return _totals(corpus_counts, self._keys(hashes))
+
+    def _keys(self, hashes: np.ndarray) -> np.ndarray:
+        """A key is its owner and 32 more bits of its hash. Keys that collide share a total."""
+        return self.owner(hashes) << 32 | hashes.astype(np.uint32)
+
+    def _send_counts(self, sender: int, keys: np.ndarray, counts: np.ndarray, hop: int) -> pa.Table:
+        return self.send(sender, keys >> 32, hop, keys=keys.astype(np.int32), counts=counts)
+
+    def _add_up(self, hop: int, asked: pa.Table) -> pa.Table:
+        keys, _, sums = _summed(asked)
+        return self._send_counts(number_of(asked), keys, sums, hop)
+
+
+def _packed(sender: int, stops: np.ndarray, targets: np.ndarray, columns: dict) -> pa.Table:
+    """A row per distinct stop, with its share of the targets and of each column as a list."""
+    queue = np.sort(stops.astype(np.int64) << 32 | np.arange(len(stops)))
+    order, stops = queue & 0xFFFFFFFF, (queue >> 32).astype(np.int32)
+    bounds = run_bounds(stops)
+    columns = {"targets": targets.astype(np.int32), **columns}
+    lists = {name: list_array(values.take(order), bounds) for name, values in columns.items()}
+    senders = np.full(len(bounds) - 1, sender, np.int32)
+    return pa.table({"block": stops[bounds[:-1]], "sender": senders, **lists})
+
+
+def _listed_keys(rows: pa.Table) -> np.ndarray:
+    owners = unpacked(rows, "targets").astype(np.int64)
+    return owners << 32 | unpacked(rows, "keys").astype(np.uint32)
+
+
+def _summed(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, which of them each listed one is, and the sums of their counts."""
+    encoded = pa.array(_listed_keys(asked)).dictionary_encode()
+    places = encoded.indices.to_numpy()
+    sums = np.bincount(places, unpacked(asked, "counts")).astype(np.int64)
+    return encoded.dictionary.to_numpy(), places, sums
+
+
+def _totals(answers: pa.Table, keys: np.ndarray) -> np.ndarray:
+    places = pc.index_in(keys, pa.array(_listed_keys(answers)))
+    return np.append(unpacked(answers, "counts"), 1)[places.fill_null(-1).to_numpy()]
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    _, places, sums = _summed(asked)
+    return _reply(asked, sums[places])
 
 
-def _answer(bucket: pa.Table) -> pa.Table:
-    keys = unpacked(bucket, "keys")
-    numbers = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(numbers, unpacked(bucket, "counts")).astype(np.int64)[numbers]
-    shared = totals > 1
-    blocks = _per_key(bucket, "block")[shared]
-    rows = packed("block", blocks, keys=keys[shared], counts=totals[shared])
-    return rows.append_column("bucket", pa.repeat(bucket["bucket"][0], len(rows)))
+def _pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    return _reply(asked, _totals(answers, _listed_keys(asked)))
 
 
-def _per_key(rows: pa.Table, name: str) -> np.ndarray:
-    return np.repeat(rows[name].to_numpy(), pc.list_value_length(rows["keys"]).to_numpy())
+def _reply(asked: pa.Table, totals: np.ndarray) -> pa.Table:
+    """Tell each sender the totals of its keys that are over 1."""
+    shared = np.flatnonzero(totals > 1)
+    senders = asked["sender"].to_numpy().repeat(pc.list_value_length(asked["keys"]).to_numpy())
+    columns = {"keys": unpacked(asked, "keys")[shared], "counts": totals[shared]}
+    return _packed(number_of(asked), senders[shared], unpacked(asked, "targets")[shared], columns)

@@ -19,10 +19,12 @@ from cabledger.llm.arrays import min_hashes, offsets_of, ranges
 from cabledger.llm.blocks import (
     BLOCK_BYTES,
     COUNTS,
+    FAN_OUT,
     Blocks,
     Postings,
     each_cogroup,
     each_group,
+    number_of,
     row_weight,
     with_spread,
 )
@@ -48,6 +50,7 @@ def pack_documents(
     window: int = 1024,
     end_id: int = 0,
     shard_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Put the ids of each ``text``, and then ``end_id``, into sequences of at most ``window`` ids.
 
@@ -57,7 +60,8 @@ def pack_documents(
 
     A null or empty text is just ``end_id``, and a long one spans as many sequences as it needs.
     Every row is packed, also one that is repeated or has a null ``doc_id``. Equal scores go to the
-    smaller ``doc_id``. Other columns are ignored, and an empty table gives no pieces.
+    smaller ``doc_id``. Other columns are ignored, and an empty table gives no pieces. ``fan_out``
+    bounds the shards with which one exchanges term counts, and does not change the result.
     """
     rows = with_spread(docs.select(F.col("doc_id").cast("long"), "text"), shard_bytes)
     sketched = with_measures(rows, _cells_and_terms, "cell int, n_terms long")
@@ -71,7 +75,7 @@ def pack_documents(
         totals.withColumn("end", F.sum("weight").over(Window.orderBy("cell"))), "cells"
     )
     documents, terms = cells.agg(F.sum("documents"), F.sum("terms")).first()
-    shards = Blocks.of(cells, shard_bytes, SHARDS_PER_TASK)
+    shards = Blocks.of(cells, shard_bytes, SHARDS_PER_TASK, fan_out)
     corpus = Corpus(documents or 0, terms / documents if terms else 1.0)
     packer = _Packer(shards, corpus, encoder, window, end_id)
 
@@ -176,7 +180,7 @@ class _Packer:
     end_id: int
 
     def count_terms(self, shard: pa.Table) -> pa.Table:
-        return self.shards.own_counts(shard["block"][0].as_py(), term_postings(utf8(shard["text"])))
+        return self.shards.own_counts(number_of(shard), term_postings(utf8(shard["text"])))
 
     def pack(self, shard: pa.Table, corpus_counts: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -202,7 +206,7 @@ class _Packer:
                 "length": np.diff(cuts),
                 "ids": binary_array(stream, 4 * cuts).cast(pa.binary()),
                 "doc_tokens": lengths[order[places]],
-                "sequence_id": (shard["block"][0].as_py() << 32) + starts // self.window,
+                "sequence_id": (number_of(shard) << 32) + starts // self.window,
                 "offset": starts % self.window,
                 "relevance": relevance[places],
             }

@@ -11,9 +11,10 @@ matches between parts. So shards are chosen by content:
 4. A shard sorts the suffixes of its snippets by induced sorting. Neighbours whose common prefix is
    a whole window form a class, and each member from a later document than the first is removed.
 
-A passage in a third of the corpus overloads no shard. A block sends on only its first copy of a
-snippet, and the snippets of a crowded anchor are spread by their own hashes and then, once each,
-cut into single windows that are spread by theirs. Hashes only route; bytes decide every match.
+A passage in a third of the corpus overloads no shard. A block, and each stop on the way, sends on
+only its first copy of a snippet, so a shard hears of it from at most ``fan_out`` senders. The
+snippets of a crowded anchor are spread by their own hashes and then, once each, cut into single
+windows that are spread by theirs. Hashes only route; bytes decide every match.
 """
 
 from dataclasses import dataclass
@@ -40,12 +41,14 @@ from cabledger.llm.arrays import (
 from cabledger.llm.blocks import (
     BLOCK_BYTES,
     COUNTS,
+    ENVELOPE,
+    FAN_OUT,
     ROW_BYTES,
     Blocks,
     Postings,
     each_cogroup,
     each_group,
-    packed,
+    number_of,
     row_weight,
     unpacked,
     with_spread,
@@ -61,17 +64,17 @@ ANCHOR_BATCH_BYTES = 48 * 1024
 # An address is a block's number, times 2**32, plus a position in that block's texts. A gap of one
 # after each text keeps the spans of neighbouring texts apart.
 SNIPPETS = (
-    "shard int, data array<binary>, ranks array<long>, addresses array<long>, "
+    f"{ENVELOPE}, data array<binary>, ranks array<long>, addresses array<long>, "
     "lanes array<short>, crowded array<boolean>"
 )
-SPANS = "block int, starts array<long>, ends array<long>"
+SPANS = f"{ENVELOPE}, starts array<long>, ends array<long>"
 REMAINS = (
     "n_bytes long, removed array<struct<start:long, end:long>>, kept_bytes binary, text string"
 )
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Cut from each ``text`` all strings of ``min_bytes`` that a smaller ``doc_id`` has too.
 
@@ -85,7 +88,8 @@ def remove_repeated_substrings(
 
     A null text counts as empty and stays null. A null ``doc_id`` comes after all others. Repeated
     rows get the same result each. A text longer than ``block_bytes`` is handled whole, in a task
-    that needs memory in proportion. An empty table gives an empty result.
+    that needs memory in proportion. An empty table gives an empty result. Neither ``block_bytes``
+    nor ``fan_out``, the number of blocks to which one writes, changes the result.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
@@ -99,7 +103,7 @@ def remove_repeated_substrings(
     digests = materialize(
         rows.select("spread", "rank", "digest", row_weight().alias("weight")), "digests"
     )
-    blocks = Blocks.of(digests, block_bytes)
+    blocks = Blocks.of(digests, block_bytes, fan_out=fan_out)
     placed = {
         "block": F.pmod("spread", F.lit(blocks.count)).cast("int"),
         "name": F.concat("digest", F.col("rank").cast("string").cast("binary")),
@@ -133,28 +137,27 @@ class _Search:
 
     def spans(self, texts: GroupedData, copies: DataFrame) -> DataFrame:
         """The ``SPANS`` of the blocks in ``texts`` that repeated windows cover."""
-        deal = self.blocks.deal
+        deal, deliver = self.blocks.deal, self.blocks.deliver
         anchors = each_cogroup(texts, deal(copies), self.count_anchors, COUNTS)
         totals = self.blocks.corpus_counts(anchors)
-        snippets = deal(each_cogroup(texts, totals, self.cut_snippets, SNIPPETS), "shard")
-        windows = deal(each_group(snippets, self.split_crowded, SNIPPETS), "shard")
-        return each_group(snippets, self.find_repeats, SPANS).unionByName(
+        cut = each_cogroup(texts, totals, self.cut_snippets, SNIPPETS)
+        snippets = deal(deliver(cut, self.relay_snippets))
+        split = each_group(snippets, self.split_crowded, SNIPPETS)
+        windows = deal(deliver(split, self.relay_snippets))
+        found = each_group(snippets, self.find_repeats, SPANS).unionByName(
             each_group(windows, self.find_repeats, SPANS)
         )
+        return deliver(found, self.relay_spans)
 
     def count_anchors(self, block: pa.Table, copies: pa.Table) -> pa.Table:
         """In how many of a block's documents each anchor occurs."""
         originals = block["text"].filter(pc.invert(_is_among(block, copies)))
         anchors, owners, _, _ = self._runs(utf8(originals))
-        return self.blocks.own_counts(block["block"][0].as_py(), Postings(anchors, owners))
+        return self.blocks.own_counts(number_of(block), Postings(anchors, owners))
 
     def cut_snippets(self, block: pa.Table, corpus_counts: pa.Table) -> pa.Table:
-        """Send the snippets of shared anchors to their shards.
-
-        A snippet that the block has from several documents goes there from the first one only.
-        Its other copies meet that one in the shard that has the block's own number.
-        """
-        number, block = block["block"][0].as_py(), block.sort_by("name")
+        """Send the snippets of shared anchors to their shards."""
+        number, block = number_of(block), block.sort_by("name")
         texts = utf8(block["text"])
         runs = self._runs(texts)
         totals = self.blocks.look_up(corpus_counts, runs[0])
@@ -169,12 +172,17 @@ class _Search:
             anchors.astype(np.int16),
             crowded,
         )
-        _, kinds, first_ranks = snippets.distinct()
-        is_first = snippets.ranks == first_ranks[kinds]
-        away, home = np.flatnonzero(is_first), np.flatnonzero(np.isin(kinds, kinds[~is_first]))
-        home = home[np.argsort(kinds[home], kind="stable")]
-        shards = np.append(self.blocks.owner(anchors[away]), np.full(len(home), number))
-        return packed("shard", shards, **snippets.take(np.append(away, home))._asdict())
+        return self._send_firsts(number, snippets, self.blocks.owner(anchors), hop=0)
+
+    def relay_snippets(self, hop: int, stop: pa.Table) -> pa.Table:
+        """Send on the first copy of each snippet that has reached a stop."""
+        shards = unpacked(stop, "targets")
+        return self._send_firsts(number_of(stop), _Snippets.of(stop), shards, hop)
+
+    def relay_spans(self, hop: int, stop: pa.Table) -> pa.Table:
+        """Send on the spans that have reached a stop."""
+        spans = {name: unpacked(stop, name) for name in ("starts", "ends")}
+        return self.blocks.send(number_of(stop), unpacked(stop, "targets"), hop, **spans)
 
     def split_crowded(self, shard: pa.Table) -> pa.Table:
         """Send on each window of the first copies of crowded snippets, by its own hash."""
@@ -195,7 +203,7 @@ class _Search:
             hashes.astype(np.int16),
             np.zeros(len(starts), bool),
         )
-        return packed("shard", self.blocks.owner(hashes), **windows._asdict())
+        return self.blocks.send(number_of(shard), self.blocks.owner(hashes), **windows._asdict())
 
     def find_repeats(self, shard: pa.Table) -> pa.Table:
         """The spans to remove. Lanes divide a large shard among several suffix arrays."""
@@ -205,7 +213,23 @@ class _Search:
         parts = (snippets.take(np.flatnonzero(array_of == array)) for array in np.unique(array_of))
         windows = np.concatenate([self._repeated_windows(part) for part in parts])
         starts, ends = merge_spans(windows, windows + self.width)
-        return packed("block", starts >> 32, starts=starts & 0xFFFFFFFF, ends=ends & 0xFFFFFFFF)
+        spans = {"starts": starts & 0xFFFFFFFF, "ends": ends & 0xFFFFFFFF}
+        return self.blocks.send(number_of(shard), starts >> 32, **spans)
+
+    def _send_firsts(
+        self, sender: int, snippets: "_Snippets", shards: np.ndarray, hop: int
+    ) -> pa.Table:
+        """Send a snippet that several documents have toward its shard from the first one only.
+
+        Its other copies meet that one in the shard that has the sender's own number.
+        """
+        _, kinds, first_ranks = snippets.distinct()
+        is_first = snippets.ranks == first_ranks[kinds]
+        away, home = np.flatnonzero(is_first), np.flatnonzero(np.isin(kinds, kinds[~is_first]))
+        home = home[np.argsort(kinds[home], kind="stable")]
+        shards = np.append(shards[away], np.full(len(home), sender))
+        sent = snippets.take(np.append(away, home))
+        return self.blocks.send(sender, shards, hop, **sent._asdict())
 
     def _repeated_windows(self, snippets: "_Snippets") -> np.ndarray:
         """The addresses of the windows that also occur under a smaller rank."""

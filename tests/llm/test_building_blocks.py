@@ -1,7 +1,7 @@
 """Suffix arrays, the encoder and corpus counts, against their definitions."""
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cabledger.llm.arrays import merge_spans, piece_hashes, window_minima
-from cabledger.llm.blocks import COUNTS, Blocks, Postings, with_spread
+from cabledger.llm.blocks import BLOCK_BYTES, COUNTS, MAX_TASKS, Blocks, Postings, with_spread
 from cabledger.llm.suffix_arrays import (
     doubled_suffix_array,
     induced_suffix_array,
@@ -110,8 +110,9 @@ def test_piece_hashes_depend_on_the_bytes_alone():
     assert len(pairs) == len(dict(pairs)) == len({value for _, value in pairs})
 
 
-def test_each_block_learns_the_corpus_totals_of_its_own_keys(spark):
-    draw, blocks = np.random.default_rng(0), Blocks(count=5, tasks=3)
+@pytest.mark.parametrize("fan_out", [1024, 3, 2])
+def test_each_block_learns_the_corpus_totals_of_its_own_keys(spark, fan_out):
+    draw, blocks = np.random.default_rng(0), Blocks(count=5, tasks=3, fan_out=fan_out)
     universe = draw.integers(0, 2**64, 900, np.uint64)
     postings = [Postings(draw.choice(universe, 300), draw.integers(0, 9, 300)) for _ in range(5)]
     totals = sum((Counter(dict(zip(own.hashes, own.counts))) for own in postings), Counter())
@@ -123,6 +124,38 @@ def test_each_block_learns_the_corpus_totals_of_its_own_keys(spark):
         assert found.tolist() == [totals[key] for key in own.hashes]
 
 
+@pytest.mark.parametrize(("count", "fan_out"), [(1, 2), (7, 7), (8, 7), (50, 4), (64, 4), (65, 4)])
+def test_items_reach_their_targets_and_no_block_has_more_partners_than_the_fan_out(count, fan_out):
+    blocks = Blocks(count, tasks=1, fan_out=fan_out)
+    held = {block: [(target, block) for target in range(count)] for block in range(count)}
+    for hop in range(len(blocks.strides)):
+        sent = []
+        for block, items in held.items():
+            targets, origins = np.array(items).T
+            sent += blocks.send(block, targets, hop, origins=origins).to_pylist()
+        for end in ("sender", "block"):
+            assert max(Counter(row[end] for row in sent).values()) <= fan_out
+        held = defaultdict(list)
+        for row in sent:
+            held[row["block"]] += zip(row["targets"], row["origins"])
+    assert {block: sorted(items) for block, items in held.items()} == {
+        block: [(block, origin) for origin in range(count)] for block in range(count)
+    }
+
+
+def test_a_hundred_terabytes_take_two_hops_and_a_bounded_number_of_tasks(spark):
+    blocks = Blocks.of(spark.createDataFrame([(10**14,)], "weight long"), BLOCK_BYTES)
+    assert (len(blocks.strides), blocks.tasks) == (2, MAX_TASKS)
+    hashes = np.random.default_rng(0).integers(0, 2**64, 60_000, np.uint64)
+    sent = blocks.own_counts(blocks.count - 1, Postings(hashes, np.zeros(len(hashes), np.int64)))
+    assert len(hashes) / len(sent) > 10
+
+
+def test_a_fan_out_that_reaches_nobody_is_refused():
+    with pytest.raises(ValueError, match="fan_out"):
+        Blocks(count=5, tasks=1, fan_out=1)
+
+
 def test_a_crowd_of_identical_rows_is_spread_and_none_is_lost(spark):
     docs = frame(spark, [(1, "same")] * 9000 + [(None, None)] * 500 + [(2, "rare")] * 2)
     spread = with_spread(docs, block_bytes=10_000)

@@ -17,6 +17,7 @@ from cabledger.llm.packing import (
 )
 from cabledger.llm.tokens import BytePairEncoder
 from tests.llm.made_up import frame, odd_docs, plain_words, prose
+from tests.support.compare import bag
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +88,15 @@ def test_shards_score_with_the_statistics_of_the_whole_corpus(spark, encoder):
         assert expected == pytest.approx(sorted(expected, reverse=True), 1e-5)
 
 
+def test_the_number_of_hops_does_not_change_the_pieces(spark, encoder):
+    docs = frame(spark, [(seed, f"{prose(seed, 15)} everywhere") for seed in range(90)])
+    direct, relayed = (
+        bag(pack_documents(docs, encoder, 256, shard_bytes=3000, fan_out=fan_out))
+        for fan_out in (1024, 3)
+    )
+    assert direct == relayed
+
+
 def test_documents_of_one_topic_are_packed_together(spark, encoder):
     topics = ["ba be", "ko ku", "ri ro", "za zu"]
     docs = [(number, prose(number, 25, topics[number % 4])) for number in range(80)]

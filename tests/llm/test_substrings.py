@@ -43,10 +43,17 @@ def test_chance_repeats_over_a_tiny_alphabet(spark, width):
     assert_exact(spark, docs, width, block_bytes=1500)
 
 
-def test_a_crowded_passage_and_a_crowd_of_identical_rows(spark):
+def test_chance_repeats_are_found_over_several_hops(spark):
+    draw = random.Random(0)
+    docs = [(n, "".join(draw.choices("ab", k=draw.randrange(200)))) for n in range(80)]
+    assert_exact(spark, docs, 13, block_bytes=1500, fan_out=5)
+
+
+@pytest.mark.parametrize("fan_out", [1024, 4])
+def test_a_crowded_passage_and_a_crowd_of_identical_rows(spark, fan_out):
     line, ends = prose(1, 9), [prose(seed, 12) for seed in range(10, 30)]
     docs = [(n, f"{ends[n % 20]}{n % 7}{line}{n % 11}{ends[n % 13]}") for n in range(400, 0, -1)]
-    assert_exact(spark, docs + [(7, prose(2, 40))] * 200, block_bytes=8000)
+    assert_exact(spark, docs + [(7, prose(2, 40))] * 200, block_bytes=8000, fan_out=fan_out)
 
 
 def test_just_the_minimum_length_goes_and_matches_never_cross_documents(spark):
