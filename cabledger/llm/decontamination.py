@@ -35,7 +35,7 @@ from cabledger.llm.texts import (
     wrapped,
 )
 from cabledger.operators.joins import broadcast_if_small, lookup_table
-from cabledger.storage import materialize
+from cabledger.storage import LoopTables
 
 # The Bloom filter has two 64-bit words per fingerprint, and at most 16 MiB.
 MAX_FILTER_WORDS = 2**21
@@ -63,10 +63,8 @@ def find_contamination(
     """
     if not 0 < gram <= window:
         raise ValueError("gram must lie between 1 and window")
-    winnower = _Winnower(window, gram)
-    items = benchmark.select(F.col("item_id").cast("string"), "text")
-    items = with_measures(items, winnower.mark_items, MARKS)
-    items = materialize(items.select("item_id", "n_words", F.inline("marks")), "item-marks")
+    winnower, tables = _Winnower(window, gram), LoopTables(docs.sparkSession, "contamination")
+    items = tables.store(_item_marks(benchmark, winnower))
     count, guarantees = items.agg(F.count("*"), F.collect_set("guarantee")).first()
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items, count))
 
@@ -75,13 +73,12 @@ def find_contamination(
         lambda texts: winnower.mark_documents(texts, guarantees, bloom.value),
         MARKS,
     )
-    scanned = materialize(
-        scanned.select("doc_id", row_key().alias("row_key"), "n_words", "marks"), "document-marks"
-    )
-    hits = _extended_hits(scanned.select("row_key", F.inline("marks")), items, window)
+    scanned = tables.store(scanned.select("doc_id", row_key().alias("row_key"), "n_words", "marks"))
+    hits = tables.store(_extended_hits(scanned.select("row_key", F.inline("marks")), items, window))
+    tables.keep_only(scanned, hits)
     n_hit = F.size("hit_words").cast("long")
     return (
-        scanned.join(materialize(hits, "hits"), "row_key", "left")
+        scanned.join(hits, "row_key", "left")
         .select(
             "doc_id",
             "row_key",
@@ -100,6 +97,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> Dat
     return unwrapped(wrapped(docs, row_key=row_key()).join(contaminated, "row_key", "left_anti"))
 
 
+def _item_marks(benchmark: DataFrame, winnower: "_Winnower") -> DataFrame:
+    """Each item's fingerprints, once for each context.
+
+    Otherwise an item and a document that repeat the same phrase would pair up all their repeats.
+    """
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    marked = with_measures(items, winnower.mark_items, MARKS)
+    return marked.select("item_id", "n_words", F.inline("marks")).drop("position").distinct()
+
+
 def _extended_hits(marks: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """Per document, the words and items of the hits that extend to a whole window."""
     start = F.col("doc.position") - _common_prefix("doc.before", "item.before")

@@ -75,6 +75,11 @@ def test_a_twentieth_of_the_words_is_enough_and_twelve_words_are_no_window(spark
     assert Counter(row[:2] for row in kept.collect()) == Counter([docs[1], docs[2], docs[4]])
 
 
+def test_a_phrase_that_both_sides_repeat_is_not_paired_up_repeat_by_repeat(spark):
+    docs = [(1, "ha " * 50_000), (2, "ho hum " * 20_000), (3, "ha " * 12)]
+    assert_exact(spark, docs, [(1, "ha " * 50_000), *[(2, "hum ho " * 100)] * 500])
+
+
 def test_empty_tables(spark):
     assert_exact(spark, [], [(1, "an item")])
     assert_exact(spark, [(1, "a document")], [])
