@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabledger.feeds import COMMON_COLUMNS, INT
 from cabledger.functions.fields import parse_field
-from cabledger.operators.joins import broadcast_if_small
+from cabledger.operators.joins import broadcast_if_small, lookup_table
 
 ZONE_ATTRIBUTES = ("borough", "zone", "service_zone")
 ROLE_KEYS = {"pickup": "pulocationid", "dropoff": "dolocationid"}
@@ -87,4 +87,6 @@ def with_loss_reason(trips: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def _dimension(lookup: DataFrame) -> DataFrame:
-    return broadcast_if_small(with_zone_id(lookup))
+    """The lookup, marked for broadcast if small. One without files is stored to be measured."""
+    zones = with_zone_id(lookup)
+    return broadcast_if_small(zones) if lookup.inputFiles() else lookup_table(zones, "zones")

@@ -31,6 +31,14 @@ def test_the_fact_table_is_built_without_a_shuffle(tables):
     assert "Exchange" not in operators
 
 
+def test_a_lookup_that_has_no_files_does_not_make_the_trips_shuffle(spark, tables, lookup):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        operators = operators_of(trip_fact(tables.trips(), lookup))
+    assert not lookup.inputFiles()
+    assert operators.count("BroadcastHashJoin") == 2
+    assert "Exchange" not in operators
+
+
 def test_the_report_shuffles_once_and_only_partial_totals(tables):
     operators = operators_of(revenue_by_zone_name(tables.zoned_trips()))
     assert operators.count("Exchange") == 1
