@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from cabledger.functions.literals import literal_table
 from cabledger.llm.arrays import octets, run_bounds
 from cabledger.llm.texts import with_measures
-from cabledger.operators.joins import lookup_table
-from cabledger.storage import materialize
+from cabledger.operators.joins import broadcast_if_small
+from cabledger.storage import LoopTables
 
 UNDETERMINED = "und"
 FEATURE_BITS = 16
@@ -171,8 +171,9 @@ def _sample_cutoffs(rows: DataFrame, size: int) -> dict[str, int]:
     Draws are uniform, so a language's count tells below which of them about twice as many lie. Only
     those are ranked, however large the language is.
     """
-    draws = materialize(rows.select("lang", "draw").distinct(), "language-draws")
-    counts = lookup_table(draws.groupBy("lang").count(), "language-counts")
+    tables = LoopTables(rows.sparkSession, "language-draws")
+    draws = tables.store(rows.select("lang", "draw").distinct())
+    counts = broadcast_if_small(tables.store(draws.groupBy("lang").count()))
     expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
     least = (
         draws.join(counts, "lang")
@@ -180,7 +181,9 @@ def _sample_cutoffs(rows: DataFrame, size: int) -> dict[str, int]:
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("place") <= size)
     )
-    return dict(least.groupBy("lang").agg(F.max("draw")).take(MAX_MACHINES + 2))
+    cutoffs = dict(least.groupBy("lang").agg(F.max("draw")).take(MAX_MACHINES + 2))
+    tables.keep_only()
+    return cutoffs
 
 
 def _measure(texts: list[bytes]) -> dict:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cabledger.llm.texts import unwrapped, wrapped
 from cabledger.operators.joins import lookup_table
-from cabledger.storage import materialize
+from cabledger.storage import LoopTables
 
 LEVELS = 3
 
@@ -88,9 +88,11 @@ def place_rows(rows: DataFrame, tree: Sequence[Shard], key: str = "doc_id") -> D
         order=F.xxhash64(F.col(key).cast("string")),
         tie=F.monotonically_increasing_id(),
     )
+    tables, by = LoopTables(rows.sparkSession, "placement"), ["shard", "order", "tie"]
     # Stored first, so that a repeated task deals out equal keys just as the lost one did.
-    keyed, by = materialize(keyed, "keyed"), ["shard", "order", "tie"]
-    filed = materialize(keyed.repartitionByRange(*by).sortWithinPartitions(*by), "sorted").select(
+    ordered = tables.store(tables.store(keyed).repartitionByRange(*by).sortWithinPartitions(*by))
+    tables.keep_only(ordered)
+    filed = ordered.select(
         "*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("line")
     )
     runs = filed.groupBy("shard", "file").agg(

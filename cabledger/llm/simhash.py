@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cabledger.llm.texts import row_key, unwrapped, with_measures, wrapped
 from cabledger.operators.components import connected_components
-from cabledger.storage import materialize
+from cabledger.storage import LoopTables
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 2**15
@@ -43,24 +43,23 @@ def near_duplicate_groups(
         return {"fingerprint": [fingerprint(text, shingle_words) for text in texts]}
 
     hashed = with_measures(docs.select("doc_id", "text"), measure, "fingerprint long")
-    members = materialize(
-        hashed.select("doc_id", row_key().alias("row_key"), "fingerprint"), "fingerprints"
-    )
+    tables = LoopTables(docs.sparkSession, "fingerprints")
+    members = tables.store(hashed.select("doc_id", row_key().alias("row_key"), "fingerprint"))
     seniority = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")
-    classes = materialize(
-        members.groupBy("fingerprint").agg(F.min(seniority).alias("first")), "classes"
-    )
+    classes = tables.store(members.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
     components = connected_components(close_pairs(classes, max_distance, segment_bits))
-    linked = materialize(
-        classes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"), "linked"
+    linked = tables.store(
+        classes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
     )
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     # Summaries are stored before they are joined back, which lets Spark split a hot key's rows.
-    led = linked.join(materialize(leaders, "leaders"), "component").select("fingerprint", "leader")
+    led = linked.join(tables.store(leaders), "component").select("fingerprint", "leader")
     firsts = classes.join(led, "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "first").alias("first")
     )
-    return members.join(materialize(firsts, "firsts"), "fingerprint").select(
+    firsts = tables.store(firsts)
+    tables.keep_only(members, firsts)
+    return members.join(firsts, "fingerprint").select(
         *members.columns,
         F.col("first.doc_id").alias("component_id"),
         (F.col("first.row_key") == F.col("row_key")).alias("is_first"),

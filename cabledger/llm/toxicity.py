@@ -34,7 +34,7 @@ from cabledger.llm.toxicity_features import (
     Lexicon,
     text_features,
 )
-from cabledger.storage import materialize
+from cabledger.storage import LoopTables
 
 FOLDS = 5
 THRESHOLD = 0.3
@@ -84,15 +84,16 @@ def fit_toxicity(
         .groupBy("doc_id", "toxic")
         .agg(F.min("text").alias("text"))
     )
-    sample = materialize(
+    tables = LoopTables(docs.sparkSession, "toxicity-sample")
+    sample = tables.store(
         with_measures(labelled, _signatures, "signature long")
         .groupBy("signature", "toxic")
         .agg(F.min(F.struct("doc_id", "text")).alias("first"))
-        .select("first.*", "toxic", F.pmod("signature", F.lit(FOLDS)).alias("fold")),
-        "toxicity-sample",
+        .select("first.*", "toxic", F.pmod("signature", F.lit(FOLDS)).alias("fold"))
     )
     *without_fold, lexicon = _learn_lexicons(sample, max_entries)
     rows, toxic, folds = _feature_matrix(sample, without_fold)
+    tables.keep_only()
     margins = np.zeros(len(rows))
     for fold in range(FOLDS):
         own = folds == fold
