@@ -2,8 +2,13 @@
 
 Each stage is a function of a session, the documents that the stage before kept, and the data folder
 with the labels and the benchmark. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,8 @@ from cabledger.llm.substrings import remove_repeated_substrings
 from cabledger.llm.texts import unwrapped
 from cabledger.llm.tokens import BytePairEncoder
 from cabledger.llm.toxicity import drop_toxic, fit_toxicity
-from cabledger.storage import LoopTables
+from cabledger.session import open_session
+from cabledger.storage import LoopTables, Storage, staging_folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +75,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = results.store(stage(spark, docs, sf_dir))
         results.keep_only(docs)
     return docs
+
+
+def build(spark: SparkSession, data_dir: str, output: str) -> dict[str, DataFrame]:
+    """:func:`run` that keeps each stage's table in ``output`` and can resume; returns the tables.
+
+    A stage's folder appears only once it is complete, and a stage that has one is not run again. So
+    repeat the call after a failure, and take a new ``output`` for other data.
+    """
+    storage, tables = Storage(spark), {}
+    docs = read_table(spark, data_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        folder = f"{output}/{number}-{name}"
+        if not storage.exists(folder):
+            with staging_folder(spark, output) as staging:
+                stage(spark, docs, data_dir).write.parquet(f"{staging}/{name}")
+                storage.move(f"{staging}/{name}", folder)
+        docs = tables[name] = spark.read.parquet(folder)
+    return tables
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run :func:`build` from the command line, and print how many rows each stage returned."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="the folder for the stages' tables; reuse it to resume")
+    given = parser.parse_args(arguments)
+    with open_session("corpus-pipeline") as spark:
+        for name, table in build(spark, given.data, given.output).items():
+            print(f"{name}: {table.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
