@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from cabledger.storage import materialize
@@ -75,3 +76,26 @@ def test_all_that_is_left_is_packed(kept):
 def test_an_empty_corpus(spark, folder):
     data_folder(spark, folder, [])
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_a_build_resumes_at_the_stage_that_failed(spark, folder, monkeypatch):
+    data_folder(spark, folder, [(number, "text") for number in range(10)])
+    begun = []
+
+    def keeping(name, condition):
+        def stage(spark, docs, data_dir):
+            begun.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    even, output = keeping("even", "doc_id % 2 = 0"), f"{folder}/built"
+    broken = keeping("small", "doc_id < 5 OR raise_error('lost') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [even, broken])
+    with pytest.raises(PySparkException, match="lost"):
+        corpus_pipeline.build(spark, folder, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [even, keeping("small", "doc_id < 5")])
+    tables = corpus_pipeline.build(spark, folder, output)
+    assert begun == ["even", "small", "small"]
+    assert sorted(row.doc_id for row in tables["small"].collect()) == [0, 2, 4]
