@@ -113,8 +113,10 @@ def close_pairs(distinct: DataFrame, max_distance: int = 2, segment_bits: int =
     halfway = (_distance("from_a", "cell") == F.shiftright(manhattan, 1)) & (
         _distance("from_b", "cell") == F.shiftright(manhattan + 1, 1)
     )
+    # Spark takes the visits to be about as small as the fingerprints, though there are dozens for
+    # each, and would broadcast them all.
     return (
-        left.join(right, "cell")
+        left.join(right.hint("merge"), "cell")
         .where((F.col("a") < F.col("b")) & (manhattan <= max_distance) & halfway)
         .where(_distance("a", "b") <= max_distance)
         .select("a", "b")

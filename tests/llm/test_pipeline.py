@@ -9,6 +9,7 @@ import corpus_pipeline
 from cabledger.storage import materialize
 from tests.llm.made_up import frame, odd_docs, prose
 from tests.llm.test_toxicity import comment
+from tests.support.events import recorded_work
 
 ITEM, PASSAGE = prose(60, 40), prose(61, 70)
 PLANTED = {
@@ -99,3 +100,11 @@ def test_a_build_resumes_at_the_stage_that_failed(spark, folder, monkeypatch):
     tables = corpus_pipeline.build(spark, folder, output)
     assert begun == ["even", "small", "small"]
     assert sorted(row.doc_id for row in tables["small"].collect()) == [0, 2, 4]
+
+
+def test_dropping_near_duplicates_does_not_broadcast_the_grid_cells(spark, tmp_path):
+    docs = frame(spark, [(number, prose(number // 2, 30)) for number in range(6)])
+    with recorded_work(spark, tmp_path) as work:
+        stayed = corpus_pipeline.near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in stayed) == [0, 2, 4]
+    assert work.nodes("Generate") and not work.broadcast_unmeasured("cell")
