@@ -8,8 +8,10 @@ import pytest
 import xxhash
 
 from cabledger.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
+from cabledger.storage import materialize
 from tests.llm.made_up import CLASHING, ascii_lower, frame, odd_docs, prose, spaced_words
 from tests.support.compare import bag
+from tests.support.events import recorded_work
 
 
 def signed(value):
@@ -77,5 +79,12 @@ def test_the_range_join_finds_just_the_close_pairs(spark, limit, segment_bits):
     )
 
 
+def test_the_cells_of_a_small_stored_table_are_not_broadcast(spark, tmp_path):
+    table = materialize(spark.createDataFrame([(0,), (3,), (-1,)], "fingerprint long"), "prints")
+    with recorded_work(spark, tmp_path) as work:
+        assert close_pairs(table).collect() == [(0, 3)]
+    assert work.nodes("Generate") and not work.broadcast_unmeasured("cell")
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(frame(spark, [])).collect() == []
