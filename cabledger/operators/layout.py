@@ -1,11 +1,11 @@
-"""How rows are spread over tasks, and so over files, before they are written."""
+"""How rows are spread over tasks, and so over files, before they are grouped or written."""
 
 from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.functions.literals import look_up
@@ -14,6 +14,8 @@ ROWS_PER_SLICE = 100_000
 # A month is shared between writing tasks in portions of about this many rows.
 ROWS_PER_PORTION = 20_000
 MAX_ROWS_PER_TASK = 5_000_000
+# Where nearly every row is a group of its own, a task holds all of its rows in memory.
+ROWS_PER_GROUPING_TASK = 300_000
 
 
 @dataclass(frozen=True)
@@ -82,6 +84,20 @@ def cluster_by_month(rows: DataFrame) -> DataFrame:
     return MonthLayout.of(rows).arrange(rows)
 
 
+def grouping_tasks(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep all cores busy and to group so many ``rows`` in bounded memory."""
+    return max(spark.sparkContext.defaultParallelism, ceil(rows / ROWS_PER_GROUPING_TASK))
+
+
+def task_settings(tasks: int) -> dict[str, str]:
+    """The SQL settings under which every scan and every shuffle is dealt to so many tasks."""
+    return {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
 def repeat_rows(rows: DataFrame, count_column: str) -> DataFrame:
     """Each row as often as its positive ``count_column`` says, without that column.
 

@@ -8,11 +8,12 @@ what they were holding back for late trips.
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.feeds import TRIP_COLUMNS, ddl
 from cabledger.functions.literals import look_up
+from cabledger.operators import layout
 from cabledger.operators.calendar import file_months
 from cabledger.storage import Storage, staging_folder
 
@@ -44,7 +45,7 @@ class TripInbox:
     def deliver(self, trips: DataFrame) -> None:
         """Hand over some trips."""
         with self._staging() as folder:
-            trips.write.parquet(folder)
+            _in_small_files(trips).parquet(folder)
             self._publish(folder)
 
     def close(self) -> None:
@@ -61,7 +62,7 @@ class TripInbox:
         delivery_of = {month: at * deliveries // len(months) for at, month in enumerate(months)}
         with self._staging() as folder:
             numbered = trips.withColumn("delivery", look_up(delivery_of, "file_month").cast("int"))
-            numbered.write.partitionBy("delivery").parquet(folder)
+            _in_small_files(numbered).partitionBy("delivery").parquet(folder)
             for earlier, number in enumerate(sorted(set(delivery_of.values()))):
                 if earlier:
                     yield
@@ -77,3 +78,8 @@ class TripInbox:
     def _publish(self, folder: str) -> None:
         number = self._storage.count(f"{self._deliveries}/*")
         self._storage.move(folder, f"{self._deliveries}/{number:09d}")
+
+
+def _in_small_files(trips: DataFrame) -> DataFrameWriter:
+    """Tasks cannot share a row group, and that of a large file holds millions of trips."""
+    return trips.write.option("maxRecordsPerFile", layout.ROWS_PER_GROUPING_TASK)

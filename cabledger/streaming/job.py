@@ -22,6 +22,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+UNLOAD_STATE = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 class StreamTable(ABC):
@@ -53,10 +54,15 @@ class StreamTable(ABC):
         """Start the query; ``trigger`` is as for ``DataStreamWriter.trigger``.
 
         ``state_partitions`` defaults to the session's shuffle partitions. Spark fixes it for good
-        on the first start. ``STATE_SETTINGS`` apply where the session has not chosen otherwise.
+        on the first start. If there are more of them than cores, a query that only catches up
+        closes each partition's store after its task, since open stores hold write buffers. This and
+        ``STATE_SETTINGS`` apply where the session has not chosen otherwise.
         """
+        defaults, cores = dict(STATE_SETTINGS), self.spark.sparkContext.defaultParallelism
+        if trigger.get("availableNow") and (state_partitions or 0) > cores:
+            defaults |= UNLOAD_STATE
         chosen = self.spark.conf.getAll
-        settings = {key: value for key, value in STATE_SETTINGS.items() if key not in chosen}
+        settings = {key: value for key, value in defaults.items() if key not in chosen}
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(self.waits_for_watermark)
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cabledger.feeds import FEEDS, TRIP_COLUMNS
 from cabledger.functions.money import exact_sum
+from cabledger.operators.layout import grouping_tasks, task_settings
 from cabledger.operators.unify import FILE_KEY, unify
+from cabledger.session import temporary_settings
 from cabledger.sources.landing import Landing, month_of_path
 from cabledger.sources.tables import Tables
 from cabledger.storage import work_folder
@@ -65,7 +67,8 @@ def stream_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of each recent trip; all other trips go to a table of their own."""
-    return _replayed(Tables(spark, data_dir), [dedup.first_copies, dedup.trips_set_aside])
+    jobs = [dedup.first_copies, dedup.trips_set_aside]
+    return _replayed(Tables(spark, data_dir), jobs, group_per_trip=True)
 
 
 def stream_sliding_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,21 +83,41 @@ def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reversal_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reversal with the file month of the recent charge that it matches, if any."""
-    return _replayed(Tables(spark, data_dir), [reversals.ReversalMatches], reversals.INPUT_COLUMNS)
+    jobs = [reversals.ReversalMatches]
+    return _replayed(Tables(spark, data_dir), jobs, reversals.INPUT_COLUMNS, group_per_trip=True)
 
 
 def _replayed(
-    tables: Tables, jobs: Sequence[StreamJob], columns: Iterable[str] = TRIP_COLUMNS
+    tables: Tables,
+    jobs: Sequence[StreamJob],
+    columns: Iterable[str] = TRIP_COLUMNS,
+    group_per_trip: bool = False,
 ) -> DataFrame:
-    """Stream some ``columns`` of all trips through the jobs, and read the first job's table."""
+    """Stream some ``columns`` of all trips through the jobs, and read the first job's table.
+
+    Jobs that form a ``group_per_trip`` get as many tasks as the largest delivery calls for. A file
+    source follows its session's current settings, so these must last until the jobs have stopped.
+    """
     spark = tables.spark
     size = tables.trip_bytes()
     deliveries = max(MIN_DELIVERIES, ceil(size / STORED_BYTES_PER_DELIVERY))
     state_partitions = max(
         spark.sparkContext.defaultParallelism, ceil(size / STORED_BYTES_PER_STATE_PARTITION)
     )
+    trips, settings = tables.trips().select(*columns), {}
+    if group_per_trip:
+        at_once = _most_trips_per_delivery(trips, deliveries)
+        state_partitions = max(state_partitions, grouping_tasks(spark, at_once))
+        settings = task_settings(state_partitions)
     inbox = TripInbox(spark, work_folder(spark, "inbox"))
     stored = [job(inbox.stream(), work_folder(spark, "stream")) for job in jobs]
-    for _ in inbox.replay(tables.trips().select(*columns), deliveries):
-        catch_up(stored, state_partitions)
+    for _ in inbox.replay(trips, deliveries):
+        with temporary_settings(spark, settings):
+            catch_up(stored, state_partitions)
     return stored[0].read()
+
+
+def _most_trips_per_delivery(trips: DataFrame, deliveries: int) -> int:
+    """Deliveries share the months evenly, so none has more trips than so many of the largest."""
+    sizes = [size for _, size in trips.groupBy("file_month").count().collect()]
+    return sum(sorted(sizes, reverse=True)[: ceil(len(sizes) / deliveries)])
