@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.functions.clock import DAY, HOUR, MINUTE, from_seconds, month_start, to_seconds
+from cabledger.operators.layout import grouping_tasks, task_settings
 from cabledger.operators.zones import ROUTE
+from cabledger.session import temporary_settings
+from cabledger.storage import materialize
 
 
 def peak_concurrency(trips: DataFrame) -> DataFrame:
@@ -104,7 +107,7 @@ def pooling_potential(trips: DataFrame, max_gap: int = 5 * MINUTE) -> DataFrame:
         until = route_day.rangeBetween(Window.unboundedPreceding, offset)
         return F.zeroifnull(F.sum("rides").over(until))
 
-    return (
+    potential = (
         _in_days_within_reach(starts, before=max_gap, after=max_gap)
         .withColumn("partners", rides_until(max_gap) - rides_until(-max_gap - 1) - 1)
         .where(_is_in_own_day())
@@ -115,6 +118,7 @@ def pooling_potential(trips: DataFrame, max_gap: int = 5 * MINUTE) -> DataFrame:
             F.max("partners").alias("max_partners"),
         )
     )
+    return _in_bounded_tasks(potential, trips, "pooling")
 
 
 def minimum_fleet(trips: DataFrame, max_idle: int = 30 * MINUTE) -> DataFrame:
@@ -152,12 +156,24 @@ def minimum_fleet(trips: DataFrame, max_idle: int = 30 * MINUTE) -> DataFrame:
         }
     ).where("departures > 0")
     timeline = F.sort_array(F.collect_list(F.struct("second", "departures", "arrived", "gave_up")))
-    return (
+    chains = (
         departures.groupBy(zone_day)
         .agg(F.sum("departures").alias("rides"), _hand_overs(timeline).alias("hand_overs"))
         .groupBy("service_type", _date_of("day").alias("trip_date"))
         .agg(F.sum("rides").alias("rides"), F.expr("sum(rides - hand_overs) AS min_chains"))
     )
+    return _in_bounded_tasks(chains, trips, "fleet")
+
+
+def _in_bounded_tasks(summary: DataFrame, trips: DataFrame, label: str) -> DataFrame:
+    """Compute and store a summary of distinct rides, in as many tasks as the ``trips`` call for.
+
+    Spark sizes tasks by compressed bytes, and a ride takes about twenty times as many in the hash
+    tables. Settings size every stage and, unlike a repartition, let rows combine before a shuffle.
+    """
+    spark = trips.sparkSession
+    with temporary_settings(spark, task_settings(grouping_tasks(spark, trips.count()))):
+        return materialize(summary.repartition(spark.sparkContext.defaultParallelism), label)
 
 
 def _hand_overs(timeline: Column) -> Column:

@@ -4,8 +4,10 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from cabledger.analytics import fleet
+from cabledger.operators import layout
 from cabledger.sources.tables import Tables
 from tests.support.compare import ask_duckdb, bag
+from tests.support.events import recorded_work
 from tests.support.rows import trip, trips_frame
 
 
@@ -82,3 +84,18 @@ def test_partners_are_found_across_months_and_feeds_but_not_among_copies(spark):
         (datetime(2021, 1, 1), 1, 1, 1),
         (datetime(2021, 2, 1), 2, 1, 1),
     }
+
+
+@pytest.mark.parametrize("summary", [fleet.minimum_fleet, fleet.pooling_potential])
+def test_more_rides_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch, summary):
+    monkeypatch.setattr(layout, "ROWS_PER_GROUPING_TASK", 100, raising=False)
+    rides = [
+        trip(datetime(2021, 1, 1) + timedelta(minutes=20 * at), pulocationid=at % 5)
+        for at in range(2000)
+    ]
+    trips, settings = trips_frame(spark, rides), spark.conf.getAll
+    with recorded_work(spark, tmp_path) as work:
+        assert sum(row.rides for row in summary(trips).collect()) == len(rides)
+    # A ride is shuffled as a departure and an arrival, and hashing deals them out unevenly.
+    assert work.most_shuffled_rows() <= 500
+    assert spark.conf.getAll == settings
