@@ -15,10 +15,14 @@ from cabledger.feeds import TRIP_COLUMNS, ddl
 from cabledger.functions.literals import look_up
 from cabledger.operators import layout
 from cabledger.operators.calendar import file_months
+from cabledger.session import temporary_settings
 from cabledger.storage import Storage, staging_folder
 
 # True on the one row that closes the inbox, whose other columns are null; null on trips.
 END_OF_FEED = "end_of_feed"
+# With one open file, Spark first sorts all of a task's trips by delivery. With these it only sorts
+# what is left once a task has met so many deliveries.
+OPEN_FILES_PER_TASK = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 def only_trips(stream: DataFrame) -> DataFrame:
@@ -55,14 +59,16 @@ class TripInbox:
     def replay(self, trips: DataFrame, deliveries: int) -> Iterator[None]:
         """Hand over stored trips in up to ``deliveries`` runs of months, and close the inbox.
 
-        The trips are read once. The iterator pauses whenever jobs have something new to catch up
-        on; the last delivery and the end of the feed arrive together.
+        The trips are read once and go straight to their deliveries' files. The iterator pauses
+        whenever jobs have something new to catch up on; the last delivery and the end of the feed
+        arrive together.
         """
         months = file_months(trips)
         delivery_of = {month: at * deliveries // len(months) for at, month in enumerate(months)}
         with self._staging() as folder:
             numbered = trips.withColumn("delivery", look_up(delivery_of, "file_month").cast("int"))
-            _in_small_files(numbered).partitionBy("delivery").parquet(folder)
+            with temporary_settings(trips.sparkSession, OPEN_FILES_PER_TASK):
+                _in_small_files(numbered).partitionBy("delivery").parquet(folder)
             for earlier, number in enumerate(sorted(set(delivery_of.values()))):
                 if earlier:
                     yield

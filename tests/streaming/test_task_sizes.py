@@ -42,3 +42,8 @@ def test_a_large_delivery_lies_in_files_that_tasks_can_share(spark, tmp_path, mo
     list(inbox.replay(trips, 1))
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("deliveries/*/*.parquet")]
     assert sorted(sizes) == [1, 50, 50, 100, 100, 100, 100]
+
+
+def test_trips_reach_the_fact_table_without_being_sorted(spark, data_dir, tmp_path):
+    work = work_of(queries.stream_fact_append, spark, data_dir, tmp_path)
+    assert work.nodes("WriteFiles") and not work.nodes("Sort")
