@@ -47,3 +47,9 @@ def test_a_large_delivery_lies_in_files_that_tasks_can_share(spark, tmp_path, mo
 def test_trips_reach_the_fact_table_without_being_sorted(spark, data_dir, tmp_path):
     work = work_of(queries.stream_fact_append, spark, data_dir, tmp_path)
     assert work.nodes("WriteFiles") and not work.nodes("Sort")
+
+
+def test_the_revenue_report_sorts_only_its_totals(spark, data_dir, tmp_path):
+    work = work_of(queries.stream_revenue_report, spark, data_dir, tmp_path)
+    sorts = [node["simpleString"] for node in work.nodes("Sort")]
+    assert sorts and all(sort.startswith("Sort [month#") for sort in sorts)
