@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cabledger.llm.texts import row_key, unwrapped, with_measures, wrapped
 from cabledger.operators.components import connected_components
+from cabledger.operators.joins import never_broadcast
 from cabledger.storage import LoopTables
 
 HASH_SEED = 42
@@ -48,18 +49,17 @@ def near_duplicate_groups(
     seniority = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")
     classes = tables.store(members.groupBy("fingerprint").agg(F.min(seniority).alias("first")))
     components = connected_components(close_pairs(classes, max_distance, segment_bits))
-    linked = tables.store(
-        classes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    )
-    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    components = components.withColumnRenamed("node", "fingerprint")
+    linked = tables.store(classes.join(never_broadcast(components), "fingerprint"))
     # Summaries are stored before they are joined back, which lets Spark split a hot key's rows.
-    led = linked.join(tables.store(leaders), "component").select("fingerprint", "leader")
-    firsts = classes.join(led, "fingerprint", "left").select(
+    leaders = tables.store(linked.groupBy("component").agg(F.min("first").alias("leader")))
+    led = linked.join(never_broadcast(leaders), "component").select("fingerprint", "leader")
+    firsts = classes.join(never_broadcast(led), "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "first").alias("first")
     )
     firsts = tables.store(firsts)
     tables.keep_only(members, firsts)
-    return members.join(firsts, "fingerprint").select(
+    return members.join(never_broadcast(firsts), "fingerprint").select(
         *members.columns,
         F.col("first.doc_id").alias("component_id"),
         (F.col("first.row_key") == F.col("row_key")).alias("is_first"),
@@ -72,7 +72,8 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each of the :func:`near_duplicate_groups`."""
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first")
     rows = wrapped(docs, row_key=row_key()).dropDuplicates(["row_key"])
-    return unwrapped(rows.join(firsts.select("row_key").distinct(), "row_key", "left_semi"))
+    kept = firsts.select("row_key").distinct()
+    return unwrapped(rows.join(never_broadcast(kept), "row_key", "left_semi"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -116,7 +117,7 @@ def close_pairs(distinct: DataFrame, max_distance: int = 2, segment_bits: int =
     # Spark takes the visits to be about as small as the fingerprints, though there are dozens for
     # each, and would broadcast them all.
     return (
-        left.join(right.hint("merge"), "cell")
+        left.join(never_broadcast(right), "cell")
         .where((F.col("a") < F.col("b")) & (manhattan <= max_distance) & halfway)
         .where(_distance("a", "b") <= max_distance)
         .select("a", "b")

@@ -10,9 +10,12 @@ aggregation and two joins; no task ever holds a component.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.operators.joins import broadcast_if_small
+from cabledger.operators.joins import broadcast_if_small, never_broadcast
 from cabledger.storage import LoopTables
 
+# Node ids pack so well that small files can hold millions. This many take about 4 MB in memory.
+MAX_BROADCAST_NODES = 50_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` at either end (``a``, ``b``) of an edge with its ``component``.
@@ -22,8 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps, merges = LoopTables(edges.sparkSession, "components"), []
     edges, left = steps.store_and_measure(edges.select("a", "b"), edges=F.count("*"))
     while left["edges"]:
-        merges.append(steps.store(_merge_targets(edges, step=len(merges))))
-        contracted = _contracted(edges, broadcast_if_small(merges[-1]))
+        targets = _merge_targets(edges, step=len(merges))
+        merged, size = steps.store_and_measure(targets, nodes=F.count("*"))
+        are_few = size["nodes"] <= MAX_BROADCAST_NODES
+        merges.append(merged if are_few else never_broadcast(merged))
+        contracted = _contracted(edges, broadcast_if_small(merged) if are_few else merges[-1])
         edges, left = steps.store_and_measure(contracted, edges=F.count("*"))
         steps.keep_only(edges, *merges)
 

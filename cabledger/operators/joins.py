@@ -31,6 +31,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if files else table
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Make the next join with ``table`` shuffle both of its sides, however small they seem.
+
+    Spark judges a side by its compressed files, scaled down by the columns that are not read. A
+    table of millions of narrow rows passes for a few megabytes, and is then collected whole.
+    """
+    return table.hint("merge")
+
+
 def lookup_table(summary: DataFrame, label: str) -> DataFrame:
     """Store a summary that is about to be joined to trip-sized data, and broadcast it if small.
 

@@ -86,5 +86,12 @@ def test_the_cells_of_a_small_stored_table_are_not_broadcast(spark, tmp_path):
     assert work.nodes("Generate") and not work.broadcast_unmeasured("cell")
 
 
+@pytest.mark.parametrize("operator", [near_duplicate_groups, drop_near_duplicates])
+def test_no_table_of_documents_or_groups_is_broadcast(spark, corpus, tmp_path, operator):
+    with recorded_work(spark, tmp_path) as work:
+        assert operator(frame(spark, [row[:2] for row in corpus])).collect()
+    assert not work.broadcast_columns() & {"doc_id", "row_key", "fingerprint", "leader"}
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(frame(spark, [])).collect() == []

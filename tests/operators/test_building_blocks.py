@@ -17,6 +17,7 @@ from cabledger.operators.order_statistics import (
 from cabledger.session import temporary_settings
 from cabledger.storage import materialize
 from tests.support.compare import bag, plan_of
+from tests.support.events import recorded_work
 from tests.support.rows import frame
 
 
@@ -76,6 +77,15 @@ def test_a_chain_that_takes_many_steps_to_contract_is_one_component(spark):
     assert [size for _, size in sizes.collect()] == [200_001]
 
 
+def test_many_nodes_are_not_broadcast_though_their_files_are_small(spark, tmp_path):
+    pairs = spark.range(60_000).selectExpr("2 * id AS a", "2 * id + 1 AS b")
+    with recorded_work(spark, tmp_path) as work:
+        labels = connected_components(pairs)
+    assert not work.nodes("BroadcastExchange")
+    sizes = labels.where("node div 2 = component div 2").groupBy("component").count()
+    assert bag(sizes.select("count")) == {(2,): 60_000}
+
+
 def test_a_row_is_repeated_across_slices(spark):
     counts = {1: 1, 2: ROWS_PER_SLICE, 3: 2 * ROWS_PER_SLICE + 1}
     rows = frame(spark, {"key": "int", "copies": "bigint"}, counts.items())

@@ -1,6 +1,7 @@
 """What Spark planned and what its tasks did during a block, taken from an event log."""
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -28,6 +29,15 @@ class Work:
             for node in _walk(broadcast, until="Exchange")
         )
 
+    def broadcast_columns(self) -> set[str]:
+        """The names of all columns from which a broadcast table was computed."""
+        return {
+            name
+            for broadcast in self.nodes("BroadcastExchange")
+            for node in _walk(broadcast)
+            for name in re.findall(r"(\w+)#\d", node["simpleString"])
+        }
+
     def most_shuffled_rows(self) -> int:
         """The most rows that one task read from a shuffle."""
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self.tasks)
