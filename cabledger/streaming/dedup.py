@@ -1,6 +1,6 @@
 """Passing each trip on once, although feeds resend it in the same or the next file."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabledger.feeds import COMMON_COLUMNS, TRIP_COLUMNS
@@ -38,23 +38,33 @@ class _FirstCopies(UpdatedTable):
         Storage(self.spark).make_folder(self._memory)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
+        """The fingerprints go first, because their folders tell which months the batch touches."""
+        storage = Storage(self.spark)
         pickup_month = month_of("pickup_datetime").alias("pickup_month")
         identity = [fingerprint(RECORD, seed).alias(name) for seed, name in enumerate(IDENTITY)]
-        open_months = batch.select(pickup_month).distinct().collect()
-        folders = (f"{self._memory}/pickup_month={month}" for (month,) in open_months)
+        months = storage.glob(f"{self._memory}/pickup_month=*")
+        (
+            batch.select(*identity, pickup_month, F.lit(batch_id).alias("batch"))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self._memory, "overwrite", ["pickup_month", "batch"])
+        )
+        open_months = (month for month in months if storage.exists(f"{month}/batch={batch_id}"))
         reader = self.spark.read.schema(REMEMBERED).option("basePath", self._memory)
-        passed = reader.parquet(*filter(Storage(self.spark).exists, folders))
+        passed = reader.parquet(*open_months).where(F.col("batch") < batch_id)
 
         firsts = (
             batch.groupBy(*RECORD)
             .agg(F.min("file_month").alias("file_month"))
             .select("*", *identity)
-            .join(passed.where(F.col("batch") < batch_id), IDENTITY, "left_anti")
+            .join(_without_copies(passed), IDENTITY, "left_anti")
         )
         super()._store(firsts.select(*TRIP_COLUMNS), batch_id)
-        stored = self.spark.read.schema(batch.schema).parquet(self._batch_folder(batch_id))
-        (
-            stored.select(*identity, pickup_month, F.lit(batch_id).alias("batch"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self._memory, "overwrite", ["pickup_month", "batch"])
-        )
+
+
+def _without_copies(fingerprints: DataFrame) -> DataFrame:
+    """Each fingerprint once; a task drops its own copies before the shuffle.
+
+    Unlike ``distinct``, this shares the sort of the join that follows and adds no hash table to it.
+    """
+    copy = F.row_number().over(Window.partitionBy(IDENTITY).orderBy(IDENTITY))
+    return fingerprints.withColumn("copy", copy).where("copy = 1").select(IDENTITY)

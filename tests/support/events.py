@@ -38,6 +38,10 @@ class Work:
             for name in re.findall(r"(\w+)#\d", node["simpleString"])
         }
 
+    def rows_read(self) -> int:
+        """The rows that all tasks together read from files."""
+        return sum(task["Input Metrics"]["Records Read"] for task in self.tasks)
+
     def most_shuffled_rows(self) -> int:
         """The most rows that one task read from a shuffle."""
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self.tasks)
