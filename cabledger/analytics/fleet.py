Count per second only in crowded zones for minimum_fleet_size

Symptom: minimum_fleet_size wrote and read 327 MB of shuffle for 0.09 GB of trips.
Evidence: Both ends of every ride were shuffled twice, to be counted per second (119 MB) and again by zone and day (128 MB). The count only took 7,978,235 rows down to 7,956,549.
Fix: The pass that sizes the tasks now also finds the zones and days with more trip ends than a day has seconds. Only their trips are still counted per second, in a scan of their own; the others go straight to their zone's day, so no window outgrows 86,400 rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 899 -> 835 s, shuffle 3.78 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.88 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 126 -> 101 MB; at 6 GB of input CPU 4243 -> 4036 s, shuffle 22.33 -> 14.39 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 11.30 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 210 -> 135 MB; with hot keys, at 1 GB of input CPU 1019 -> 770 s, shuffle 3.75 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.87 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 126 -> 101 MB.

@@ -3,8 +3,12 @@
 These read like joins of trips with trips, but none is computed that way. Meters record whole
 seconds, so trips are first counted per second, which combines on the map side. The ordered pass
 that follows covers one day, and so at most a day's seconds, however busy a zone or route is.
+A zone's day that has no more rows than that to begin with can skip the count and its shuffle.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +18,12 @@ from cabledger.operators.zones import ROUTE
 from cabledger.session import temporary_settings
 from cabledger.storage import materialize
 
+# A zone is crowded on a day if more trips start and end there than the day has seconds.
+CROWDED_ABOVE = DAY
+# A trip as two rows, one for its departure and one for its arrival.
+_ENDS = """stack(2, pulocationid, 1, 0, pickup,
+                    dolocationid, 0, 1, dropoff) AS (zone, departures, arrivals, second)"""
+
 
 def peak_concurrency(trips: DataFrame) -> DataFrame:
     """The most trips under way at once per service and day, and when that is first reached.
@@ -118,7 +128,7 @@ def pooling_potential(trips: DataFrame, max_gap: int = 5 * MINUTE) -> DataFrame:
             F.max("partners").alias("max_partners"),
         )
     )
-    return _in_bounded_tasks(potential, trips, "pooling")
+    return _in_bounded_tasks(potential, trips.count(), "pooling")
 
 
 def minimum_fleet(trips: DataFrame, max_idle: int = 30 * MINUTE) -> DataFrame:
@@ -130,23 +140,18 @@ def minimum_fleet(trips: DataFrame, max_idle: int = 30 * MINUTE) -> DataFrame:
     that has waited longest, because all cabs wait equally long.
     """
     zone_day = ["day", "zone", "service_type"]
-    seconds = (
-        _distinct_rides(trips)
-        .where("dropoff > pickup")
-        .withColumn("day", _day_of(F.col("pickup")))
-        .selectExpr(
-            "service_type",
-            "day",
-            """stack(2, pulocationid, pickup, true,
-                     dolocationid, dropoff, false) AS (zone, second, departs)""",
-        )
-        .where(_is_in_own_day())
-        .groupBy(*zone_day, "second")
-        .agg(
-            F.count_if("departs").alias("departures"),
-            F.count_if(~F.col("departs")).alias("arrivals"),
+
+    def ends_of(some: DataFrame) -> DataFrame:
+        return (
+            _distinct_rides(some)
+            .where("dropoff > pickup")
+            .withColumn("day", _day_of(F.col("pickup")))
+            .selectExpr("service_type", "day", _ENDS)
+            .where(_is_in_own_day())
         )
-    )
+
+    traffic = _Traffic.of(trips)
+    seconds = traffic.counted_where_crowded(ends_of)
     in_time_order = Window.partitionBy(zone_day).orderBy("second")
     too_long_ago = in_time_order.rangeBetween(Window.unboundedPreceding, -max_idle - 1)
     departures = seconds.withColumns(
@@ -162,17 +167,61 @@ def minimum_fleet(trips: DataFrame, max_idle: int = 30 * MINUTE) -> DataFrame:
         .groupBy("service_type", _date_of("day").alias("trip_date"))
         .agg(F.sum("rides").alias("rides"), F.expr("sum(rides - hand_overs) AS min_chains"))
     )
-    return _in_bounded_tasks(chains, trips, "fleet")
+    return _in_bounded_tasks(chains, traffic.trips, "fleet")
+
+
+@dataclass(frozen=True)
+class _Traffic:
+    """The number of ``trips``, and the trips themselves in two parts. Copies stay together.
+
+    Every trip that starts or ends in a zone on one of its crowded days is among the ``crowded``.
+    """
+
+    trips: int
+    quiet: DataFrame
+    crowded: DataFrame
+
+    @classmethod
+    def of(cls, trips: DataFrame) -> "_Traffic":
+        """Measure in one pass. Zones and days are listed apart, so that both lists stay short."""
+        is_crowded = F.col("count") > CROWDED_ABOVE
+        ends, zones, days = (
+            _in_seconds(trips)
+            .selectExpr(_ENDS)
+            .groupBy("zone", _day_of(F.col("second")).alias("day"))
+            .count()
+            .agg(
+                F.zeroifnull(F.sum("count")),
+                F.collect_set(F.when(is_crowded, F.col("zone"))),
+                F.collect_set(F.when(is_crowded, F.col("day"))),
+            )
+            .first()
+        )
+
+        def in_crowd(zone: str, time: str) -> Column:
+            return F.col(zone).isin(zones) & _day_of(to_seconds(time)).isin(days)
+
+        starts_in_crowd = in_crowd("pulocationid", "pickup_datetime")
+        meets_crowd = starts_in_crowd | in_crowd("dolocationid", "dropoff_datetime")
+        return cls(ends // 2, trips.where(~meets_crowd.eqNullSafe(True)), trips.where(meets_crowd))
+
+    def counted_where_crowded(self, ends_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The ``ends_of`` all trips, the crowded ones summed per second; others can share one."""
+        counts = ("departures", "arrivals")
+        crowded = ends_of(self.crowded)
+        per_second = crowded.groupBy(crowded.drop(*counts).columns)
+        counted = per_second.agg(*(F.sum(name).alias(name) for name in counts))
+        return ends_of(self.quiet).unionByName(counted)
 
 
-def _in_bounded_tasks(summary: DataFrame, trips: DataFrame, label: str) -> DataFrame:
+def _in_bounded_tasks(summary: DataFrame, trips: int, label: str) -> DataFrame:
     """Compute and store a summary of distinct rides, in as many tasks as the ``trips`` call for.
 
     Spark sizes tasks by compressed bytes, and a ride takes about twenty times as many in the hash
     tables. Settings size every stage and, unlike a repartition, let rows combine before a shuffle.
     """
-    spark = trips.sparkSession
-    with temporary_settings(spark, task_settings(grouping_tasks(spark, trips.count()))):
+    spark = summary.sparkSession
+    with temporary_settings(spark, task_settings(grouping_tasks(spark, trips))):
         return materialize(summary.repartition(spark.sparkContext.defaultParallelism), label)
 
 

@@ -99,3 +99,62 @@ def test_more_rides_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeyp
     # A ride is shuffled as a departure and an arrival, and hashing deals them out unevenly.
     assert work.most_shuffled_rows() <= 500
     assert spark.conf.getAll == settings
+
+
+def steady_rides(count: int) -> list[dict]:
+    """A ride every minute, in five zones."""
+    return [
+        trip(datetime(2021, 1, 1) + timedelta(minutes=at), 90, pulocationid=at % 5)
+        for at in range(count)
+    ]
+
+
+def test_the_minimum_fleet_shuffles_a_ride_once_and_each_of_its_ends_once(spark, tmp_path):
+    trips = trips_frame(spark, steady_rides(2000))
+    with recorded_work(spark, tmp_path) as work:
+        assert sum(row.rides for row in fleet.minimum_fleet(trips).collect()) == 2000
+    assert work.rows_shuffled() <= 3 * 2000 + 100
+
+
+@pytest.mark.parametrize("crowded_above", [0, 5, 1000])
+def test_rides_in_one_second_hand_over_and_odd_rides_are_left_out(
+    spark, monkeypatch, crowded_above
+):
+    monkeypatch.setattr(fleet, "CROWDED_ABOVE", crowded_above, raising=False)
+    trips = [
+        *(trip(pulocationid=zone) for zone in (1, 1, 3)),
+        *(trip("2021-01-15 12:10:00", pulocationid=2, dolocationid=zone) for zone in (4, 5, 6)),
+        trip("2021-01-15 12:10:00", pulocationid=7, dolocationid=4),
+        *(trip("2021-01-15 12:50:00", pulocationid=4, dolocationid=zone) for zone in (8, 9)),
+        *(trip(**{name: None}) for name in ("pulocationid", "dolocationid", "dropoff_datetime")),
+        trip(None),
+        trip(seconds=0),
+    ]
+    chains = fleet.minimum_fleet(trips_frame(spark, trips))
+    assert chains.collect() == [("yellow", date(2021, 1, 15), 8, 4)]
+
+
+@pytest.mark.parametrize("data", ["odd", "empty"])
+@pytest.mark.parametrize("summary", [fleet.minimum_fleet])
+def test_no_result_depends_on_which_zones_are_crowded(spark, data_dirs, monkeypatch, summary, data):
+    trips = Tables(spark, data_dirs[data]).trips()
+    expected = bag(summary(trips))
+    assert bool(expected) == (data == "odd")
+    for crowded_above in (0, 20):
+        monkeypatch.setattr(fleet, "CROWDED_ABOVE", crowded_above, raising=False)
+        assert bag(summary(trips)) == expected
+
+
+@pytest.mark.parametrize("summary", [fleet.minimum_fleet])
+def test_a_crowd_is_counted_before_it_meets_in_one_task(spark, tmp_path, monkeypatch, summary):
+    monkeypatch.setattr(fleet, "CROWDED_ABOVE", 200, raising=False)
+    monkeypatch.setattr(layout, "ROWS_PER_GROUPING_TASK", 100)
+    leaving = [trip(dolocationid=10 + at % 100, seconds=1 + at) for at in range(1000)]
+    arriving = [
+        trip(datetime(2021, 2, 1, 12) - timedelta(seconds=at), at, pulocationid=10 + at % 100)
+        for at in range(1, 1000)
+    ]
+    trips = trips_frame(spark, [*leaving, *arriving, *[trip("2021-03-01")] * 1000])
+    with recorded_work(spark, tmp_path) as work:
+        assert summary(trips).collect()
+    assert work.most_shuffled_rows() <= 600

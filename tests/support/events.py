@@ -42,6 +42,10 @@ class Work:
         """The rows that all tasks together read from files."""
         return sum(task["Input Metrics"]["Records Read"] for task in self.tasks)
 
+    def rows_shuffled(self) -> int:
+        """The rows that all tasks together wrote to shuffles."""
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in self.tasks)
+
     def most_shuffled_rows(self) -> int:
         """The most rows that one task read from a shuffle."""
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self.tasks)
