Shuffle pickups and dropoffs once in wait_to_next_pickup

Symptom: wait_to_next_pickup wrote and read 219 MB of shuffle for 0.09 GB of trips.
Evidence: Every pickup and dropoff was shuffled twice, to be counted per second (95 MB) and again by zone and day (123 MB). The count only took 8.3 million rows down to 8.1 million.
Fix: Count per second only where a zone's day has more pickups and dropoffs than seconds, and send the rest straight to their zone's day. A first pass finds those days and sizes the tasks by rows, so the result is now computed at the call and stored in the shared folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 673 -> 562 s, shuffle 2.43 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.88 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 638 -> 118 MB; at 6 GB of input CPU 2801 -> 2679 s, shuffle 14.02 -> 6.63 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 11.30 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 705 -> 118 MB; with hot keys, at 1 GB of input CPU 835 -> 606 s, shuffle 2.37 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.87 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 638 -> 118 MB.

@@ -65,39 +65,35 @@ def waits_after_dropoff(trips: DataFrame, max_wait: int = HOUR) -> DataFrame:
     A dropoff is ``followed`` if that takes at most ``max_wait`` seconds. Pickups early in a day
     also show up in the day before, where they can follow its last dropoffs.
     """
+
+    def ends_of(some: DataFrame) -> DataFrame:
+        return _in_seconds(some).selectExpr(_ENDS).where("zone IS NOT NULL AND second IS NOT NULL")
+
+    traffic = _Traffic.of(trips)
+    seconds = traffic.counted_where_crowded(ends_of).withColumnRenamed("zone", "locationid")
     second = F.col("second")
-    seconds = (
-        _in_seconds(trips)
-        .selectExpr(
-            """stack(2, pulocationid, pickup, true,
-                     dolocationid, dropoff, false) AS (locationid, second, is_pickup)"""
-        )
-        .where("locationid IS NOT NULL AND second IS NOT NULL")
-        .groupBy("locationid", "second")
-        .agg(
-            F.count_if(~F.col("is_pickup")).alias("dropoffs"),
-            F.bool_or("is_pickup").alias("has_pickup"),
-        )
-    )
     later_seconds = (
         Window.partitionBy("locationid", "day")
         .orderBy(second.desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
-    wait = F.min(F.when(F.col("has_pickup"), second)).over(later_seconds) - second
-    followed = F.when(F.col("wait") <= max_wait, F.col("dropoffs")).otherwise(0)
+    wait = F.min(F.when(F.col("departures") > 0, second)).over(later_seconds) - second
+    followed = F.when(F.col("wait") <= max_wait, F.col("arrivals")).otherwise(0)
     seconds_waited = F.sum(followed * F.col("wait"))
-    return (
+    waits = (
         _in_days_within_reach(seconds, before=max_wait, after=0)
+        # The window's own shuffle would carry each pickup's second twice.
+        .repartition("locationid", "day")
         .withColumn("wait", wait)
-        .where(_is_in_own_day() & (F.col("dropoffs") > 0))
+        .where(_is_in_own_day() & (F.col("arrivals") > 0))
         .groupBy("locationid", (F.pmod(second, DAY) / HOUR).cast("int").alias("dropoff_hour"))
         .agg(
-            F.sum("dropoffs").alias("dropoffs"),
+            F.sum("arrivals").alias("dropoffs"),
             F.sum(followed).alias("followed"),
             F.try_divide(seconds_waited, F.sum(followed)).alias("avg_wait_seconds"),
         )
     )
+    return _in_bounded_tasks(waits, 2 * traffic.trips, "waits")
 
 
 def pooling_potential(trips: DataFrame, max_gap: int = 5 * MINUTE) -> DataFrame:
@@ -214,14 +210,14 @@ class _Traffic:
         return ends_of(self.quiet).unionByName(counted)
 
 
-def _in_bounded_tasks(summary: DataFrame, trips: int, label: str) -> DataFrame:
-    """Compute and store a summary of distinct rides, in as many tasks as the ``trips`` call for.
+def _in_bounded_tasks(summary: DataFrame, rows: int, label: str) -> DataFrame:
+    """Compute and store a summary of rides or their ends, in as many tasks as the ``rows`` need.
 
     Spark sizes tasks by compressed bytes, and a ride takes about twenty times as many in the hash
     tables. Settings size every stage and, unlike a repartition, let rows combine before a shuffle.
     """
     spark = summary.sparkSession
-    with temporary_settings(spark, task_settings(grouping_tasks(spark, trips))):
+    with temporary_settings(spark, task_settings(grouping_tasks(spark, rows))):
         return materialize(summary.repartition(spark.sparkContext.defaultParallelism), label)
 
 

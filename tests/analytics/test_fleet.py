@@ -135,7 +135,7 @@ def test_rides_in_one_second_hand_over_and_odd_rides_are_left_out(
 
 
 @pytest.mark.parametrize("data", ["odd", "empty"])
-@pytest.mark.parametrize("summary", [fleet.minimum_fleet])
+@pytest.mark.parametrize("summary", [fleet.minimum_fleet, fleet.waits_after_dropoff])
 def test_no_result_depends_on_which_zones_are_crowded(spark, data_dirs, monkeypatch, summary, data):
     trips = Tables(spark, data_dirs[data]).trips()
     expected = bag(summary(trips))
@@ -145,7 +145,7 @@ def test_no_result_depends_on_which_zones_are_crowded(spark, data_dirs, monkeypa
         assert bag(summary(trips)) == expected
 
 
-@pytest.mark.parametrize("summary", [fleet.minimum_fleet])
+@pytest.mark.parametrize("summary", [fleet.minimum_fleet, fleet.waits_after_dropoff])
 def test_a_crowd_is_counted_before_it_meets_in_one_task(spark, tmp_path, monkeypatch, summary):
     monkeypatch.setattr(fleet, "CROWDED_ABOVE", 200, raising=False)
     monkeypatch.setattr(layout, "ROWS_PER_GROUPING_TASK", 100)
@@ -158,3 +158,36 @@ def test_a_crowd_is_counted_before_it_meets_in_one_task(spark, tmp_path, monkeyp
     with recorded_work(spark, tmp_path) as work:
         assert summary(trips).collect()
     assert work.most_shuffled_rows() <= 600
+
+
+def test_waits_shuffle_each_end_of_a_trip_once_to_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_GROUPING_TASK", 200)
+    days = [datetime(2021, 1, 1, 12) + timedelta(days=at) for at in range(200)]
+    rides = [trip(day + timedelta(minutes=at), 90) for day in days for at in range(10)]
+    trips = trips_frame(spark, rides)
+    with recorded_work(spark, tmp_path) as work:
+        assert fleet.waits_after_dropoff(trips).collect() == [(2, 12, len(rides), 0, None)]
+    # Beside the ends, there is a count for each day of the two zones, and a few totals.
+    assert work.rows_shuffled() <= 2 * len(rides) + 2 * len(days) + 100
+    assert work.most_shuffled_rows() <= 500
+
+
+@pytest.mark.parametrize("crowded_above", [0, 5, 1000])
+def test_copies_wait_alike_and_a_pickup_in_their_own_second_follows_none(
+    spark, monkeypatch, crowded_above
+):
+    monkeypatch.setattr(fleet, "CROWDED_ABOVE", crowded_above, raising=False)
+    at_once = trip("2021-01-15 12:10:00", pulocationid=2, dolocationid=None)
+    trips = [
+        *[at_once, trip(), at_once] * 2,
+        trip(pickup_datetime=None, pulocationid=None),
+        trip("2021-01-15 12:10:07", pulocationid=2, dropoff_datetime=None),
+        trip(seconds=-60, pulocationid=3, dolocationid=3),
+        trip(dolocationid=999),
+        trip(None),
+    ]
+    assert bag(fleet.waits_after_dropoff(trips_frame(spark, trips))) == {
+        (2, 12, 3, 3, 7): 1,
+        (3, 11, 1, 1, 60): 1,
+        (999, 12, 1, 0, None): 1,
+    }
